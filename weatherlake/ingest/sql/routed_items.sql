@@ -9,7 +9,7 @@ SELECT *,
     END AS reason
 FROM (
     SELECT DISTINCT item_id, item_type, fetch_id, city, fetched_at, country, humidity, weather_desc, day_idx,
-        avg_humidity, nullif(COLUMNS('.*_(?:c|kmh|mm)$'), CAST('NaN' AS DOUBLE)) AS '\0',
+        avg_humidity, if(isnan(COLUMNS('.*_(?:c|kmh|mm)$')), NULL, COLUMNS('.*_(?:c|kmh|mm)$')) AS '\0',
         TRY_CAST(regexp_extract(forecast_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS forecast_date
     FROM feed_items
 )

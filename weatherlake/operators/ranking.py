@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlake.session import materialize
+from weatherlake.session import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -66,7 +66,7 @@ def global_rank(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     The sort is spread over range partitions. A row's rank is its place in its partition plus the
     sizes of the partitions before it, so only one count per partition is fetched.
     """
-    placed = materialize(
+    placed = checkpoint(
         rows.orderBy(*order).withColumns(
             {
                 "_partition": F.spark_partition_id(),

@@ -66,6 +66,8 @@ DASHBOARD = Table(
     },
 )
 
+REPORT_TABLES = (TEMP_COMPARISON, HOT_TREND, HEATMAP, HUMIDITY_RANKING, BUBBLE, BUBBLE_LEGEND, DASHBOARD)
+
 # The five charts, each with the column that it plots. The other two tables are side panels.
 PLOTTED_COLUMNS = {
     TEMP_COMPARISON: "temp_c",

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherlake.sources.folders import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -55,7 +57,21 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+
+    A Parquet table, unlike a checkpoint, is compressed, can be read by column and has a true size.
+    It also sheds the plan's inferred constraints, which multiply in a loop. Row order is not kept.
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    Folder(spark, folder).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A folder on a Hadoop-compatible file system. Nothing in it is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -44,5 +44,9 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._hadoop_path(source), self._child(name)):
             raise FileExistsError(f"could not move {source} to {self.path}/{name}")
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that it made for itself."""
+        self._files.deleteOnExit(self._location)
+
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -69,7 +69,8 @@ class Store:
         folders = [f"{self._folder(table)}/{load}" for load in self.loads(table)]
         if not folders:
             return self.spark.range(0).select(*_typed(table, lambda _: F.lit(None))).where(F.lit(False))
-        rows = self.spark.read.schema(table.ddl).option("basePath", self._folder(table)).parquet(*folders)
+        reader = self.spark.read.schema(f"{table.ddl}, {LOAD} string").option("basePath", self._folder(table))
+        rows = reader.parquet(*folders)
         if table.key and len(folders) > 1:
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(LOAD)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
