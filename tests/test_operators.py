@@ -120,8 +120,8 @@ def test_percentiles_equal_numpy(build):
 
 
 @pytest.mark.usefixtures("heavy_keys_split")
-@pytest.mark.parametrize(("radius", "crowded_above"), [(0.02, 4), (0.3, 1000)])
-def test_tally_within_equals_comparing_all_points(build, radius, crowded_above):
+@pytest.mark.parametrize(("radius", "sites_per_cell"), [(0.02, 4), (0.3, 1000)])
+def test_tally_within_equals_comparing_all_points(build, radius, sites_per_cell):
     points = [(n % 2, *point, n % 3) for n, point in enumerate(clustered_points(1, 2))]
     expected = Counter(
         (*site, value)
@@ -130,7 +130,7 @@ def test_tally_within_equals_comparing_all_points(build, radius, crowded_above):
         if run == site[0] and math.dist(site[1:], (x, y)) <= radius
     )
     rows = build.frame(points, run="int", x="double", y="double", value="int")
-    actual = tally_within(rows, ["run"], ["x", "y"], "value", radius, crowded_above)
+    actual = tally_within(rows, ["run"], ["x", "y"], "value", radius, sites_per_cell)
     assert sorted(tuples(actual)) == sorted((*key, count) for key, count in expected.items())
 
 

@@ -7,7 +7,7 @@ from weatherlake.analytics.daily import daily_means
 from weatherlake.functions.coercion import clock_minutes
 from weatherlake.functions.readings import FORECAST_ORDER, TIME_ORDER, in_band
 from weatherlake.functions.times import utc_date
-from weatherlake.ingest.validation import PLAUSIBLE, Limits
+from weatherlake.ingest.validation import PLAUSIBLE
 from weatherlake.operators.series import Series, max_of
 from weatherlake.operators.skew import salted_join
 from weatherlake.reports.forecasts import dedup_forecast
@@ -16,13 +16,17 @@ CITY_DATE = ("city", "forecast_date")
 MINUTES_PER_DAY = 24 * 60
 
 
-def with_observed(forecast: DataFrame, current: DataFrame, limits: Limits = PLAUSIBLE) -> DataFrame:
-    """The forecasts with a plausible daily mean, their ``lead_days``, and the mean later ``observed_c``, if any."""
-    plausible = forecast.where(F.col("avg_temp_c").between(*limits.temp_c))
+def with_observed(forecast: DataFrame, current: DataFrame, *also: str) -> DataFrame:
+    """The plausible forecast daily means, their ``lead_days``, and the mean later ``observed_c``, if any.
+
+    ``also`` names further columns of ``forecast`` to keep.
+    """
+    means = forecast.select(*CITY_DATE, *FORECAST_ORDER, "avg_temp_c", *also)
+    plausible = means.where(F.col("avg_temp_c").between(*PLAUSIBLE.temp_c))
     observed = daily_means(current).select(
         "city", F.col("obs_date").alias("forecast_date"), F.col("mean_temp_c").alias("observed_c")
     )
-    paired = salted_join(plausible.select(*CITY_DATE, *FORECAST_ORDER, "avg_temp_c"), observed, CITY_DATE, "left")
+    paired = salted_join(plausible, observed, CITY_DATE, "left")
     return paired.withColumn("lead_days", F.datediff("forecast_date", utc_date("fetched_at")))
 
 

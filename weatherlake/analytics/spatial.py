@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.functions.coercion import clamp
 from weatherlake.functions.geo import EARTH_RADIUS_KM, chord_km, great_circle_km, is_placed, position_km, surface_km
 from weatherlake.functions.readings import hottest_first
 from weatherlake.operators.components import connected_components
@@ -82,7 +83,7 @@ def temperature_grid(current: DataFrame, radius_km: float = 75.0) -> DataFrame:
         .withColumn("distance_km", great_circle_km(latitude, longitude, *node))
         .where(F.col("distance_km") <= radius_km)
         .groupBy("lat_idx", "lon_idx")
-        .agg(F.sum("cities").alias("cities"), F.greatest(F.min("low"), F.least(mean, F.max("high"))).alias("temp_c"))
+        .agg(F.sum("cities").alias("cities"), clamp(mean, F.min("low"), F.max("high")).alias("temp_c"))
     )
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.functions.coercion import or_default
+from weatherlake.functions.coercion import clamp, or_default
 from weatherlake.functions.compass import COMPASS_POINTS
 from weatherlake.functions.readings import TIME_ORDER, country_or_blank, hottest_first, obs_date, snapshot_order
 from weatherlake.functions.times import utc_date
@@ -103,7 +103,7 @@ def metric_correlations(current: DataFrame) -> DataFrame:
             F.lit(a).alias("metric_a"),
             F.lit(b).alias("metric_b"),
             F.count(x).alias("pairs"),
-            F.when(both_vary, F.greatest(F.lit(-1.0), F.least(coefficient, F.lit(1.0)))).alias("correlation"),
+            F.when(both_vary, clamp(coefficient, -1.0, 1.0)).alias("correlation"),
         )
 
     correlations = F.array(*[correlation(a, b) for a, b in combinations(METRICS, 2)])

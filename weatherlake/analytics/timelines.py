@@ -25,12 +25,13 @@ def area_change_history(current: DataFrame) -> DataFrame:
     """
     placed = current.where(has_required(*PLACE) & ~is_default_position()).select("city", *TIME_ORDER, *PLACE)
     series = Series.of(placed, ["city"], TIME_ORDER).with_neighbours(*PLACE, "fetched_at")
+    moves_next = F.col("next").dropFields("fetched_at") != F.struct(*PLACE)
     return (
         series.with_stretch_number("version", *PLACE)
         .rows.groupBy("city", F.col("version").cast("int").alias("version"), *PLACE)
         .agg(
             F.min("fetched_at").alias("valid_from"),
-            F.max_by("next.fetched_at", F.struct(*TIME_ORDER)).alias("valid_to"),
+            F.max(F.when(moves_next, F.col("next.fetched_at"))).alias("valid_to"),
             F.count("*").alias("readings"),
         )
     )

@@ -43,3 +43,8 @@ def nan_as_null(value: Column) -> Column:
 
 def or_default(value: Column, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
+
+
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """``value`` moved into ``low..high``. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

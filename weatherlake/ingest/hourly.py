@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import number, or_default, real_date, whole_number
 from weatherlake.functions.readings import FORECAST_ORDER
-from weatherlake.ingest.payloads import answered, first_slot_rain, once_per_fetch
+from weatherlake.ingest.payloads import answered, first_slot_rain, once_per_fetch, raw_days
+from weatherlake.ingest.validation import check_forecast_dates
 from weatherlake.operators.ranking import last_per_key
 
 
@@ -29,14 +30,13 @@ def hourly_forecast_slots(parsed: DataFrame) -> DataFrame:
 def daily_rain_totals(parsed: DataFrame) -> DataFrame:
     """Each city's rain over a whole date by its newest forecast, beside the first slot's, which is stored."""
     slots = F.col("day.hourly")
-    days = parsed.select("city", "fetch_id", "fetched_at", F.posexplode("doc.weather").alias("day_idx", "day"))
-    amounts = days.select(
+    amounts = check_forecast_dates(raw_days(parsed)).accepted.select(
         "city",
-        real_date(F.col("day.date")).alias("forecast_date"),
+        "forecast_date",
         *FORECAST_ORDER,
         F.array_compact(F.transform(slots["precipMM"], number)).alias("amounts"),
         first_slot_rain(slots).alias("first_slot_mm"),
-    ).where(F.col("forecast_date").isNotNull())
+    )
     measured = or_default(F.array_size("amounts"), 0)
     return last_per_key(amounts, ["city", "forecast_date"], FORECAST_ORDER).select(
         "city",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weatherlake.functions.coercion import nan_as_null, real_date
 from weatherlake.ingest.payloads import answered
 from weatherlake.ingest.validation import PLAUSIBLE, Limits, check_forecast_dates, has_required
+from weatherlake.operators.ranking import one_per_key
 from weatherlake.schemas import OBSERVATION_FIELDS, WEATHER_CURRENT, WEATHER_FORECAST
 
 CURRENT = "current"
@@ -49,7 +50,7 @@ def tagged_items(fetches: DataFrame) -> DataFrame:
 
 
 def once_per_item(items: DataFrame) -> DataFrame:
-    return items.dropDuplicates(["item_id"])
+    return one_per_key(items, ["item_id"])
 
 
 def without_nan(items: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.compass import compass_point
+from weatherlake.operators.ranking import one_per_key
 from weatherlake.schemas import RESPONSE_TYPE, WEATHER_CURRENT
 
 REQUEST_FAILED = "request_failed"
@@ -55,7 +56,7 @@ def answered(parsed: DataFrame) -> DataFrame:
 
 def once_per_fetch(rows: DataFrame, *parts: str) -> DataFrame:
     """Drop the rows of redelivered payloads. ``parts`` tell the rows of one fetch apart."""
-    return rows.dropDuplicates(["fetch_id", *parts])
+    return one_per_key(rows, ["fetch_id", *parts])
 
 
 def fetch_failures(parsed: DataFrame) -> DataFrame:
@@ -64,6 +65,12 @@ def fetch_failures(parsed: DataFrame) -> DataFrame:
     return failed.select("fetch_id", "city", "url", "fetched_at", F.col("failure").alias("reason"), "error")
 
 
+def raw_days(parsed: DataFrame) -> DataFrame:
+    """One row per forecast day, with the feed's untyped ``day`` and its ``forecast_date`` text."""
+    days = parsed.select("fetch_id", "city", "fetched_at", F.posexplode("doc.weather").alias("day_idx", "day"))
+    return days.withColumn("forecast_date", F.col("day.date"))
+
+
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One narrow row per payload: its envelope, ``failure``, the typed observation and an array of ``days``."""
     doc = F.col("doc")

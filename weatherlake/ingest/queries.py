@@ -5,13 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlake.ingest import hourly, items, manifests, payloads
-from weatherlake.ingest.payloads import (
-    extract_current,
-    extract_forecast,
-    flatten_payloads,
-    once_per_fetch,
-    parse_payloads,
-)
+from weatherlake.ingest.payloads import extract_current, flatten_payloads, once_per_fetch, parse_payloads, raw_days
 from weatherlake.ingest.validation import check_forecast_dates, check_observations
 from weatherlake.schemas import LOCATIONS, PAYLOADS
 from weatherlake.session import work_folder
@@ -49,7 +43,7 @@ def rejected_observations(spark: SparkSession, tables: str) -> DataFrame:
 
 def undated_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     """The forecast days that cannot be stored for want of a real date."""
-    refused = check_forecast_dates(extract_forecast(flatten_payloads(read_payloads(spark, tables)))).refused
+    refused = check_forecast_dates(raw_days(parse_payloads(read_payloads(spark, tables)))).refused
     return once_per_fetch(refused.select("fetch_id", "day_idx", "city", "fetched_at", "date_text", "reason"), "day_idx")
 
 

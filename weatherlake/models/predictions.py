@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 
 from weatherlake.analytics.daily import city_calendar
 from weatherlake.analytics.forecasts import with_observed
-from weatherlake.functions.coercion import or_default
-from weatherlake.functions.readings import obs_date
+from weatherlake.functions.coercion import clamp, or_default
+from weatherlake.functions.readings import FORECAST_ORDER, obs_date
 from weatherlake.ingest.validation import has_required
 from weatherlake.operators.skew import salted_join
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
 # A felt temperature further than this from the measured one is a faulty reading, not weather.
 LARGEST_FELT_DIFFERENCE_C = 15.0
 
+# Wind outside this range is treated as its nearest end, so that a faulty value cannot dominate the fit.
+WIND_RANGE_KMH = (0.0, 150.0)
+
 # A forecast miss counts as this much at most, so that one faulty value cannot set a city's bias.
 LARGEST_MISS_C = 12.0
 
+# Lead times outside this range are too rare to extend the line to.
+LEAD_RANGE_DAYS = (-1, 7)
+
 # A city's bias is shrunk towards none as if it had this many more forecasts without a miss.
 PRIOR_FORECASTS = 3
 
@@ -41,7 +47,7 @@ def feels_like_model(current: DataFrame, cutoff: date) -> DataFrame:
     wind chill. Without training data that difference is 0.
     """
     usable = current.where(has_required("humidity", "wind_speed_kmh"))
-    temp, wind = F.col("temp_c"), F.greatest(F.least("wind_speed_kmh", F.lit(150.0)), F.lit(0.0))
+    temp, wind = F.col("temp_c"), clamp(F.col("wind_speed_kmh"), *WIND_RANGE_KMH)
     # The Magnus formula for the pressure of the water vapour in the air, in hPa.
     vapour = F.col("humidity") / 100 * 6.105 * F.exp(17.27 * temp / (237.7 + temp))
     features = [temp, F.col("humidity"), vapour, wind, F.sqrt(wind), temp * F.sqrt(wind)]
@@ -63,19 +69,30 @@ def forecast_bias_correction(forecast: DataFrame, current: DataFrame, cutoff: da
     The bias is a line over lead time that all cities share, plus each city's own shrunken mean miss.
     A city without past forecasts gets the shared part only.
     """
-    scored = materialize(with_observed(forecast, current))
     miss = F.col("avg_temp_c") - F.col("observed_c")
-    past = scored.where(_fetched_before(cutoff) & (F.col("forecast_date") < cutoff) & miss.isNotNull())
-    capped_miss = F.greatest(F.least(miss, F.lit(LARGEST_MISS_C)), F.lit(-LARGEST_MISS_C))
-    lead = F.greatest(F.least("lead_days", F.lit(7)), F.lit(-1))
+    lead = clamp(F.col("lead_days"), *LEAD_RANGE_DAYS)
+    past = with_observed(forecast.where(_fetched_before(cutoff)), current.where(_fetched_before(cutoff)))
+    misses = materialize_table(
+        past.where(miss.isNotNull())
+        .groupBy("city", lead.alias("lead_days"))
+        .agg(F.count("*").alias("forecasts"), F.avg(clamp(miss, -LARGEST_MISS_C, LARGEST_MISS_C)).alias("mean_miss"))
+    )
+
+    def summed(value: Column) -> Column:
+        return F.sum(F.col("forecasts") * value)
 
-    slope, mean_miss, mean_lead = past.agg(F.regr_slope(capped_miss, lead), F.avg(capped_miss), F.avg(lead)).first()
-    shared_bias = (mean_miss or 0.0) + (slope or 0.0) * (lead - (mean_lead or 0.0))
-    city_bias = F.sum(capped_miss - shared_bias) / (F.count("*") + PRIOR_FORECASTS)
-    cities = past.groupBy("city").agg(city_bias.alias("city_bias"))
+    mean_miss = F.col("mean_miss")
+    moments = [or_default(summed(x) / F.sum("forecasts"), 0.0) for x in (lead, mean_miss, lead * lead, lead * mean_miss)]
+    usual_lead, usual_miss, lead_squared, lead_times_miss = misses.agg(*moments).first()
+    lead_variance = lead_squared - usual_lead**2
+    slope = (lead_times_miss - usual_lead * usual_miss) / lead_variance if lead_variance > 0 else 0.0
+    shared_bias = usual_miss + slope * (lead - usual_lead)
+    city_bias = summed(mean_miss - shared_bias) / (F.sum("forecasts") + PRIOR_FORECASTS)
+    cities = misses.groupBy("city").agg(city_bias.alias("city_bias"))
 
+    later = forecast.where(~_fetched_before(cutoff)).select("city", "forecast_date", *FORECAST_ORDER, "avg_temp_c")
     corrected = F.col("avg_temp_c") - shared_bias - or_default(F.col("city_bias"), 0.0)
-    return salted_join(scored.where(~_fetched_before(cutoff)), cities, ["city"], "left").select(
+    return with_observed(salted_join(later, cities, ["city"], "left"), current, "city_bias").select(
         "fetch_id", "day_idx", "city", "forecast_date", "avg_temp_c", "observed_c", corrected.alias("corrected_c")
     )
 

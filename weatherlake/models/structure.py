@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import or_default
 from weatherlake.operators.skew import salted_join
-from weatherlake.session import materialize
+from weatherlake.session import materialize_table
 
 MEASUREMENTS = ("temp_c", "feels_like_c", "humidity", "wind_speed_kmh", "visibility_km", "pressure_mb", "uv_index")
 
@@ -18,18 +18,15 @@ LOADINGS = pa.schema(
     {"component": pa.int32(), "metric": pa.string(), "explained_share": pa.float64(), "loading": pa.float64()}
 )
 
-# A normal distribution has this many standard deviations between its 10th and 90th percentile.
-DECILE_SPAN = 2.563
+# A value more standard deviations out than this is left out of what counts as normal.
+ORDINARY_DEVIATION = 5.0
 
-# A city's spread is blended with the typical one, which counts as this many readings.
+# A city's variance is blended with the one within all cities, which counts as this many readings.
 PRIOR_READINGS = 10
 
 # The feed reports whole units, so a smaller spread would make an ordinary step look odd.
 SMALLEST_SPREAD = 0.5
 
-# Observations with a deviation beyond this many spreads do not shape the usual pattern.
-ORDINARY_DEVIATION = 4.0
-
 # Added to the variances, so that measurements that move in lockstep leave the matrix invertible.
 RIDGE = 0.02
 
@@ -38,106 +35,100 @@ def metric_principal_components(current: DataFrame, k: int = 3) -> DataFrame:
     """The loadings of the ``k`` leading principal components of the measurements' correlations.
 
     Only complete observations count, and a measurement that is constant among them is left out.
-    Each component is signed so that its largest loading is positive.
+    Each component is signed so that its largest loading is positive. Spark reduces the history to
+    the matrix, which is seven by seven at most, in two scans without a shuffle of rows.
     """
-    complete = current.select(*[F.col(name).cast("double") for name in MEASUREMENTS]).dropna()
-    varies = F.array(*[F.min(name) < F.max(name) for name in MEASUREMENTS])
-    summary = complete.agg(varies.alias("varies"), _covariances(MEASUREMENTS).alias("covariances")).first()
+    complete = current.dropna(subset=MEASUREMENTS)
+    summary = complete.agg(*[F.when(F.min(name) < F.max(name), F.avg(name)) for name in MEASUREMENTS]).first()
+    means = {name: mean for name, mean in zip(MEASUREMENTS, summary) if mean is not None}
 
-    used = np.flatnonzero([bool(flag) for flag in summary["varies"]])
-    covariance = _symmetric(summary["covariances"])[np.ix_(used, used)]
-    deviations = np.sqrt(covariance.diagonal())
-    eigenvalues, eigenvectors = np.linalg.eigh(covariance / np.outer(deviations, deviations))
+    _, scatter = _sum_of_products(complete, [F.col(name) - mean for name, mean in means.items()])
+    lengths = np.sqrt(scatter.diagonal())
+    eigenvalues, eigenvectors = np.linalg.eigh(scatter / np.outer(lengths, lengths))
 
     rows = []
     for component, index in enumerate(np.argsort(-eigenvalues)[:k], start=1):
         vector = eigenvectors[:, index]
-        for metric, loading in zip(used, vector * np.sign(vector[np.abs(vector).argmax()])):
-            values = (component, MEASUREMENTS[metric], eigenvalues[index] / len(used), loading)
-            rows.append(dict(zip(LOADINGS.names, values)))
+        for metric, loading in zip(means, vector * np.sign(max(vector, key=abs))):
+            rows.append(dict(zip(LOADINGS.names, (component, metric, eigenvalues[index] / len(means), loading))))
     return current.sparkSession.createDataFrame(pa.Table.from_pylist(rows, LOADINGS))
 
 
 def unusual_observation_scores(current: DataFrame) -> DataFrame:
     """How odd each observation's combination of measurements is for its city.
 
-    Measurements are expressed as deviations from their city's median in units of its robust spread.
-    ``score`` is the Mahalanobis length of those deviations, per measurement present, under the
-    covariance that ordinary observations of all cities share. It is near 1 for ordinary weather, and
-    high both for one wild value and for values that are each plausible but do not occur together.
+    Measurements are expressed in standard deviations from their city's mean. ``score`` is the
+    Mahalanobis length of those deviations, per measurement present, under the covariance that the
+    ordinary observations of all cities share. It is near 1 for ordinary weather, and high both for
+    one wild value and for values that are each plausible but do not occur together.
     ``oddest_metric`` is the measurement that the others explain worst.
     """
-    deviations = materialize(_city_deviations(current))
-    ordinary = deviations.dropna().where(F.greatest(*map(F.abs, MEASUREMENTS)) <= ORDINARY_DEVIATION)
-    readings, covariances = ordinary.agg(F.count("*"), _covariances(MEASUREMENTS)).first()
-    identity = np.eye(len(MEASUREMENTS))
-    covariance = (readings * _symmetric(covariances) + PRIOR_READINGS * identity) / (readings + PRIOR_READINGS)
-
-    # One row for each of the 128 subsets of the measurements.
-    precisions = F.broadcast(current.sparkSession.createDataFrame(_precisions(covariance + RIDGE * identity)))
-    subset = sum(F.col(name).isNotNull().cast("bigint") * 2**bit for bit, name in enumerate(MEASUREMENTS))
-    known = [or_default(F.col(name), 0.0) for name in MEASUREMENTS]
-    precision, pull = F.col("precision"), F.col("pull")
-    pulls = F.array(*[sum(precision[i][j] * value for j, value in enumerate(known)) for i in range(len(known))])
-    squared_length = F.greatest(sum(pull[i] * value for i, value in enumerate(known)), F.lit(0.0))
-    surprises = [
-        F.struct(F.try_divide(pull[i] * pull[i], precision[i][i]).alias("surprise"), F.lit(name).alias("metric"))
-        for i, name in enumerate(MEASUREMENTS)
-    ]
-    return (
-        deviations.withColumn("subset", subset)
-        .join(precisions, "subset")
-        .withColumn("pull", pulls)
-        .select(
-            "fetch_id",
-            "city",
-            "fetched_at",
-            F.bit_count("subset").alias("measurements"),
-            F.sqrt(F.try_divide(squared_length, F.bit_count("subset"))).alias("score"),
-            F.greatest(*surprises)["metric"].alias("oddest_metric"),
-        )
-    )
+    deviations = _city_deviations(current)
+    columns = [F.col(name) for name in MEASUREMENTS]
+    ordinary = deviations.dropna().where(F.greatest(*map(F.abs, columns)) <= ORDINARY_DEVIATION)
+    readings, scatter = _sum_of_products(ordinary, columns)
+    identity = np.eye(len(columns))
+    covariance = (scatter + PRIOR_READINGS * identity) / (readings + PRIOR_READINGS) + RIDGE * identity
+    scored = deviations.withColumn("verdict", _mahalanobis(covariance, MEASUREMENTS))
+    return scored.select("fetch_id", "city", "fetched_at", "verdict.*")
 
 
 def _city_deviations(current: DataFrame) -> DataFrame:
-    """Replace each measurement by its distance from the city's median, in spreads."""
-
-    def normal(name: str) -> Column:
-        deciles = F.percentile_approx(F.col(name).cast("double"), [0.1, 0.5, 0.9], 1000)
-        spread = (deciles[2] - deciles[0]) / DECILE_SPAN
-        return F.struct(F.count(name).alias("readings"), deciles[1].alias("median"), spread.alias("spread"))
-
-    normals = materialize(current.groupBy("city").agg(*[normal(name).alias(f"{name}_normal") for name in MEASUREMENTS]))
-    typical = normals.agg(*[F.percentile_approx(f"{name}_normal.spread", 0.5) for name in MEASUREMENTS]).first()
-
-    def deviation(name: str, typical_spread: float | None) -> Column:
-        own = F.col(f"{name}_normal")
-        evidence = own["readings"] * own["spread"] + PRIOR_READINGS * (typical_spread or 0.0)
-        spread = F.greatest(evidence / (own["readings"] + PRIOR_READINGS), F.lit(SMALLEST_SPREAD))
-        return ((F.col(name) - own["median"]) / spread).alias(name)
-
-    observations = current.select("fetch_id", "city", "fetched_at", *MEASUREMENTS)
-    return salted_join(observations, normals, ["city"]).select(
-        "fetch_id", "city", "fetched_at", *map(deviation, MEASUREMENTS, typical)
+    """Replace each measurement by its distance from the city's mean, in the city's standard deviations."""
+    overall = current.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASUREMENTS]).first()
+
+    def normal(name: str, mean: float | None, spread: float | None) -> Column:
+        ordinary = F.when(F.abs(F.col(name) - mean) <= ORDINARY_DEVIATION * F.lit(spread), F.col(name))
+        return F.struct(
+            F.count(ordinary).alias("readings"),
+            or_default(F.avg(ordinary), mean).alias("mean"),
+            or_default(F.var_pop(ordinary) * F.count(ordinary), 0.0).alias("squares"),
+        ).alias(f"{name}_normal")
+
+    normals = materialize_table(
+        current.groupBy("city").agg(*[normal(name, *figures) for name, figures in zip(MEASUREMENTS, overall)])
     )
+    within_cities = normals.agg(
+        *[F.try_divide(F.sum(f"{name}_normal.squares"), F.sum(f"{name}_normal.readings")) for name in MEASUREMENTS]
+    ).first()
 
-
-def _precisions(covariance: np.ndarray) -> pa.Table:
-    """For each subset of the measurements, as a bit mask, the inverse of their covariance, padded with 0."""
-    size = len(covariance)
-    precisions = np.zeros((2**size, size, size))
-    for subset, precision in enumerate(precisions):
-        present = [bit for bit in range(size) if subset >> bit & 1]
-        precision[np.ix_(present, present)] = np.linalg.inv(covariance[np.ix_(present, present)])
-    return pa.table({"subset": np.arange(2**size), "precision": precisions.tolist()})
-
-
-def _covariances(columns: Sequence[str]) -> Column:
-    """Aggregate: the upper triangle of the covariance matrix, row by row; zeros without rows."""
-    return F.array(*[or_default(F.covar_pop(a, b), 0.0) for a, b in combinations_with_replacement(columns, 2)])
-
-
-def _symmetric(upper_triangle: Sequence[float]) -> np.ndarray:
-    matrix = np.zeros((len(MEASUREMENTS), len(MEASUREMENTS)))
+    def deviation(name: str, usual_variance: float | None) -> Column:
+        own = F.col(f"{name}_normal")
+        variance = (own["squares"] + PRIOR_READINGS * (usual_variance or 0.0)) / (own["readings"] + PRIOR_READINGS)
+        return ((F.col(name) - own["mean"]) / F.greatest(F.sqrt(variance), F.lit(SMALLEST_SPREAD))).alias(name)
+
+    identifiers = ["fetch_id", "city", "fetched_at"]
+    observations = salted_join(current.select(*identifiers, *MEASUREMENTS), normals, ["city"])
+    return observations.select(*identifiers, *map(deviation, MEASUREMENTS, within_cities))
+
+
+def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
+    """The verdict on the deviations in the columns ``names``. Rows that lack the same ones share a matrix."""
+
+    @F.arrow_udf("measurements int, score double, oddest_metric string")
+    def judge(*columns: pa.Array) -> pa.Array:
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+        present = ~np.isnan(values)
+        patterns = present @ 2 ** np.arange(len(names))
+        score, oddest = np.zeros(len(values)), np.zeros(len(values), dtype=int)
+        for pattern in np.unique(patterns[patterns > 0]):
+            rows = np.flatnonzero(patterns == pattern)
+            used = np.flatnonzero(present[rows[0]])
+            precision, known = np.linalg.inv(covariance[np.ix_(used, used)]), values[np.ix_(rows, used)]
+            pull = np.einsum("ij,jk->ik", known, precision)
+            score[rows] = np.sqrt((pull * known).mean(axis=1))
+            oddest[rows] = used[(pull**2 / precision.diagonal()).argmax(axis=1)]
+        fields = [present.sum(axis=1, dtype=np.int32), score, pa.array(names).take(oddest)]
+        return pa.StructArray.from_arrays(fields, ["measurements", "score", "oddest_metric"])
+
+    return judge(*names)
+
+
+def _sum_of_products(rows: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
+    """The number of rows, and for every two of ``columns`` the sum of their products."""
+    vectors = rows.select(*[column.alias(f"x{n}") for n, column in enumerate(columns)])
+    products = [or_default(F.sum(F.col(a) * F.col(b)), 0.0) for a, b in combinations_with_replacement(vectors.columns, 2)]
+    count, *upper_triangle = vectors.agg(F.count("*"), *products).first()
+    matrix = np.zeros((len(columns), len(columns)))
     matrix[np.triu_indices_from(matrix)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
+    return count, matrix + np.triu(matrix, 1).T

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _lot(node: str, seed: int) -> Column:
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct())
+    return materialize_table(edges.where(F.col("a") != F.col("b")).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

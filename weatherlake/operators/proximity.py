@@ -1,6 +1,7 @@
 """Count what lies within a fixed distance of every site, exactly, also where sites are dense."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 
 from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
 from weatherlake.operators.skew import salted_join
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
-# A cell with more entries than this is summarised and subdivided instead of being searched.
-CROWDED_ABOVE = 64
+# A cell with more sites than this is subdivided.
+SITES_PER_CELL = 128
 
-# Each subdivision cuts a cell's side by this power of two, so finer cells nest exactly.
-SUBDIVISION = 4
+# Each subdivision halves a cell's side this often, so finer cells nest exactly.
+HALVINGS = 2
 
 # After this many subdivisions a cell is near the precision of its coordinates.
-DEEPEST_LEVEL = 18
+DEEPEST_LEVEL = 20
 
 
 def tally_within(
@@ -26,62 +27,80 @@ def tally_within(
     axes: Sequence[str],
     value: str,
     radius: float,
-    crowded_above: int = CROWDED_ABOVE,
+    sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
     """For every site, how many points of each ``value`` lie within ``radius``, its own included.
 
     A site is a distinct combination of ``keys`` and ``axes``, and sees only points with its keys.
     Returns ``keys``, ``axes``, ``value`` and ``count``.
 
-    Equal points are counted once up front. Each site then visits the grid cells around it, and is
-    compared point by point only with sparse ones. A crowded cell that lies wholly in range
-    contributes its ready-made tally, one wholly out of range nothing, and only one that the edge
-    of the range cuts is subdivided. So a dense cluster never yields all of its pairs.
+    Equal points are counted once up front. Each then visits the grid cells around it and is
+    compared with the sites there. A cell with many sites is subdivided first, and the visitors
+    that reach all of a subcell merge into one count per value. So a visitor never meets more than
+    ``sites_per_cell`` sites at a time, and a dense cluster does not yield all of its pairs.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
-    site, cell = [*keys, *axes], [*keys, *cell_columns(axes)]
-    side = 2.0 * radius
-    entries = materialize(points.groupBy(*site, value).count())
-    visits = with_cells_between(entries.select(site).distinct(), box_around(axes, radius), side)
-
-    to_point = length(F.col(axis) - F.col("point")[axis] for axis in axes)
-    box = {axis: (F.col("low")[axis], F.col("high")[axis]) for axis in axes}
-    to_nearest = length(F.greatest(low - F.col(a), F.col(a) - high, F.lit(0.0)) for a, (low, high) in box.items())
-    to_farthest = length(F.greatest(F.col(a) - low, high - F.col(a)) for a, (low, high) in box.items())
-
-    def compare_one_by_one(visits: DataFrame, entries: DataFrame) -> DataFrame:
-        candidates = entries.select(*cell, F.struct(*axes).alias("point"), value, "count")
-        return salted_join(visits, candidates, cell).where(to_point <= radius)
+    search = _Search(list(keys), list(axes), value, radius)
+    entries = materialize(points.groupBy(*keys, *axes, value).count())
+    side = 4.0 * radius
+    sites = with_own_cell(entries.select(*keys, *axes).distinct(), axes, side)
+    visits = with_cells_between(entries, box_around(axes, radius), side)
+    visits = visits.select(*search.cell, F.struct(*axes).alias("point"), value, "count")
 
     found = []
-    for level in range(DEEPEST_LEVEL + 1):
-        entries = with_own_cell(entries, axes, side)
-        crowded = materialize(_cell_extents(entries, cell, axes).where(F.col("entries") > crowded_above))
-        if level == DEEPEST_LEVEL or crowded.isEmpty():
-            found.append(compare_one_by_one(visits, entries))
-            break
-        found.append(compare_one_by_one(visits, entries.join(crowded, cell, "left_anti")))
-
-        entries = materialize(entries.join(crowded, cell, "left_semi"))
-        reaching = materialize(salted_join(visits, crowded, cell).where(to_nearest <= radius))
-        tallies = entries.groupBy(*cell, value).agg(F.sum("count").alias("count"))
-        found.append(salted_join(reaching.where(to_farthest <= radius).select(*cell, *axes), tallies, cell))
-
-        cut = reaching.where(to_farthest > radius)
-        if cut.isEmpty():
+    for _ in range(DEEPEST_LEVEL):
+        crowded = materialize_table(sites.groupBy(search.cell).count().where(F.col("count") > sites_per_cell))
+        if crowded.isEmpty():
             break
-        side /= SUBDIVISION
-        visits = with_cells_between(cut, box, side).select(*cell, *axes)
-
-    parts = reduce(DataFrame.union, [part.select(*site, value, "count") for part in found])
-    return parts.groupBy(*site, value).agg(F.sum("count").alias("count"))
-
-
-def _cell_extents(entries: DataFrame, cell: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """The number of entries in each cell, and the tightest box around them."""
-    return entries.groupBy(*cell).agg(
-        F.count("*").alias("entries"),
-        F.struct(*[F.min(axis).alias(axis) for axis in axes]).alias("low"),
-        F.struct(*[F.max(axis).alias(axis) for axis in axes]).alias("high"),
-    )
+        found.append(search.compare(*(rows.join(crowded, search.cell, "left_anti") for rows in (sites, visits))))
+        side /= 2**HALVINGS
+        sites = materialize_table(with_own_cell(sites.join(crowded, search.cell, "left_semi"), axes, side))
+        visits = materialize_table(search.descend(sites, visits))
+    found.append(search.compare(sites, visits))
+    return reduce(DataFrame.union, found)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The two steps of ``tally_within``. A visit with a null ``point`` reaches its whole cell."""
+
+    keys: list[str]
+    axes: list[str]
+    value: str
+    radius: float
+
+    @property
+    def cell(self) -> list[str]:
+        return [*self.keys, *cell_columns(self.axes)]
+
+    def compare(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
+        """The tallies of ``sites`` from the visitors of their cells."""
+        distance = length(F.col(axis) - F.col("point")[axis] for axis in self.axes)
+        return (
+            salted_join(visits, sites, self.cell)
+            .where(F.col("point").isNull() | (distance <= self.radius))
+            .groupBy(*self.cell, *self.axes, self.value)
+            .agg(F.sum("count").alias("count"))
+            .drop(*cell_columns(self.axes))
+        )
+
+    def descend(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
+        """Pass ``visits`` on to the subcells that they reach. ``sites`` already lie in those."""
+        indices, point = cell_columns(self.axes), F.col("point")
+        subcells = (
+            sites.groupBy(self.cell)
+            .agg(*[F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in self.axes])
+            .withColumn("subcell", F.struct(*indices))
+            .withColumns({index: F.shiftright(index, HALVINGS) for index in indices})
+        )
+        offsets = [(F.col(axis)["low"] - point[axis], point[axis] - F.col(axis)["high"]) for axis in self.axes]
+        to_nearest = length(F.greatest(below, above, F.lit(0.0)) for below, above in offsets)
+        to_farthest = length(F.least(below, above) for below, above in offsets)
+
+        met = salted_join(visits, subcells, self.cell)
+        columns = [*self.keys, "subcell.*", "point", self.value, "count"]
+        reach_part = met.where((to_nearest <= self.radius) & (to_farthest > self.radius)).select(columns)
+        reach_all = met.where(point.isNull() | (to_farthest <= self.radius)).select(columns)
+        merged = reach_all.groupBy(*self.cell, self.value).agg(F.sum("count").alias("count"))
+        return reach_part.unionByName(merged, allowMissingColumns=True)

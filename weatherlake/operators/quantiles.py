@@ -1,5 +1,6 @@
 """Exact order statistics from value counts, without holding a group's values in memory."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,18 +9,15 @@ from pyspark.sql import functions as F
 from weatherlake.operators.series import Series, sum_of
 
 
-def with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_positions(counts: DataFrame, keys: Sequence[str], value: str, most_values: float = math.inf) -> DataFrame:
     """Place each distinct ``value`` of a key, which occurs ``count`` times, in the key's sorted values.
 
     Adds ``below``, how many of the key's values are smaller, and ``total``, how many it has.
+    ``most_values`` is a bound on a key's distinct values, where one is known.
     """
     count = F.col("count")
-    series = Series.of(counts, keys, [value]).with_running(up_to=sum_of(count))
-    return (
-        series.with_remaining(onwards=sum_of(count))
-        .rows.withColumns({"below": F.col("up_to") - count, "total": F.col("up_to") + F.col("onwards") - count})
-        .drop("up_to", "onwards")
-    )
+    series = Series.of(counts, keys, [value], most_values).with_running(up_to=sum_of(count))
+    return series.with_totals(total=sum_of(count)).rows.withColumn("below", F.col("up_to") - count).drop("up_to")
 
 
 def value_at(value: str, position: Column) -> Column:

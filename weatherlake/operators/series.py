@@ -6,6 +6,7 @@ what they would have seen beyond its ends comes from a summary with one row per
 stay whole and cost no more than a plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weatherlake.operators.skew import heavy_keys
+from weatherlake.operators.skew import heavy_key_rows, heavy_keys
 from weatherlake.session import materialize, parallelism
 
 SLICE = "_slice"
@@ -50,9 +51,12 @@ class Series:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Cut up the heavy keys of ``rows``. They are read more than once, so materialize costly ones."""
-        heavy = heavy_keys(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], longest: float = math.inf) -> "Series":
+        """Cut up the heavy keys of ``rows``. They are read more than once, so materialize costly ones.
+
+        If no key can have more than ``longest`` rows and that is light, the search for heavy ones is saved.
+        """
+        heavy = longest > heavy_key_rows(rows.sparkSession) and heavy_keys(rows, keys)
         if heavy:
             ranges = rows.where(heavy.contains_row()).repartitionByRange(
                 parallelism(rows.sparkSession), *keys, *order
@@ -84,6 +88,19 @@ class Series:
         """Add each fold over this row and all later rows of the key."""
         return self._with_folds(folds, F.desc)
 
+    def with_totals(self, **folds: Fold) -> "Series":
+        """Add each fold over all rows of the key."""
+        inside = {name: fold.aggregate(fold.value).over(self._within_slice()) for name, fold in folds.items()}
+        if not self.sliced:
+            return replace(self, rows=self.rows.withColumns(inside))
+        slices = Window.partitionBy(*self.keys)
+        rows = self._with_outside(
+            summary={name: fold.aggregate(fold.value) for name, fold in folds.items()},
+            outside={name: fold.aggregate(F.col(name)).over(slices) for name, fold in folds.items()},
+        )
+        merged = {name: F.coalesce(F.col("_outside")[name], own) for name, own in inside.items()}
+        return replace(self, rows=rows.withColumns(merged).drop("_outside"))
+
     def with_stretch_number(self, name: str, *columns: str) -> "Series":
         """Number each key's maximal stretches of rows equal in ``columns``, from 1. Null equals null.
 

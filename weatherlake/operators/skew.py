@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.session import parallelism
@@ -42,6 +42,11 @@ class HeavyKeys:
         return F.when(self.contains_row(), by_hash[self.key_hash]).otherwise(1)
 
 
+def heavy_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is heavy."""
+    return int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     """The keys with more rows than the ``spark.weatherlake.heavyKeyRows`` setting.
 
@@ -49,7 +54,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     partition. The sizes are estimates. They choose between equivalent plans and never alter a result.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+    threshold = heavy_key_rows(spark)
     fraction = min(1.0, EXPECTED_HITS / threshold)
     most_tasks = parallelism(spark)
     key_hash = F.xxhash64(*keys)

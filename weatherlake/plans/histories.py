@@ -104,14 +104,9 @@ def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limit
     An item is skipped if its history already holds its fetch, so deliver a fetch's forecast days
     together.
     """
-    delivery = materialize(once_per_item(items))
-    routed = route_items(delivery, limits)
-    accepted = {CURRENT_HISTORY: routed.observations, FORECAST_HISTORY: routed.forecasts}
-    refused = {ITEM_QUARANTINE: routed.refused.hint("rebalance")}
-    store.append(
-        not_yet_stored(store, accepted, delivery, "fetch_id") | not_yet_stored(store, refused, delivery, "item_id"),
-        batch,
-    )
+    observations, forecasts, refused = map(once_per_item, route_items(items, limits))
+    accepted = not_yet_stored(store, {CURRENT_HISTORY: observations, FORECAST_HISTORY: forecasts}, items, "fetch_id")
+    store.append(accepted | not_yet_stored(store, {ITEM_QUARANTINE: refused}, items, "item_id"), batch)
 
 
 def load_closed_runs(store: Store, payloads: DataFrame, crawl_runs: DataFrame) -> None:

@@ -13,9 +13,9 @@ from weatherlake.ingest.payloads import answered, first_of, once_per_fetch
 from weatherlake.operators.series import Series
 from weatherlake.session import materialize
 
-# In valid JSON: a key, whose text is captured, or else a string or number value.
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-KEY_OR_VALUE = rf'"({STRING_CONTENT})"(?=\s*+:)|"{STRING_CONTENT}"|-?[0-9][0-9.eE+-]*+'
+# A member's value that is a plain word or numeral in quotes. In valid JSON this cannot match from
+# inside a string: a quote after a colon is not escaped, and one before a letter or digit closes nothing.
+PLAIN_VALUE = r': ?"[-\w][^"\\]*"'
 
 
 def fetch_outages(parsed: DataFrame, min_failures: int = 2) -> DataFrame:
@@ -104,7 +104,7 @@ def payload_key_census(parsed: DataFrame) -> DataFrame:
     A body with its values blanked is its outline. Most responses share theirs with many others,
     so only the distinct outlines have to be walked.
     """
-    outline = F.regexp_replace("body", KEY_OR_VALUE, '"$1"')
+    outline = F.regexp_replace("body", PLAIN_VALUE, ":0")
     outlines = (
         once_per_fetch(answered(parsed).select("fetch_id", "fetched_at", outline.alias("outline")))
         .groupBy("outline")

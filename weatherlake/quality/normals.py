@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
 # A value exactly on the limit is kept, also when float error puts it a hair beyond.
 LIMIT_TOLERANCE = 1 + 1e-12
@@ -29,7 +29,7 @@ def clipped_city_normals(current: DataFrame, deviations: float = 3.0) -> DataFra
     counts = current.groupBy("city", "temp_c").count()
     passes = [materialize(_unclipped(current))]
     while not passes[-1].where(unsettled).isEmpty():
-        survivors = materialize(counts.join(passes[-1].where(unsettled), "city").where(~is_outlier("temp_c")))
+        survivors = materialize_table(counts.join(passes[-1].where(unsettled), "city").where(~is_outlier("temp_c")))
         passes.append(materialize(_recomputed(survivors)))
         counts = survivors.select(counts.columns)
 

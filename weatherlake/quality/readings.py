@@ -14,7 +14,7 @@ from weatherlake.operators.quantiles import value_at, with_positions
 from weatherlake.operators.ranking import first_per_key
 from weatherlake.operators.series import Series
 from weatherlake.operators.skew import salted_join
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
 # A reading counts as repeated when all of these are.
 STUCK_COLUMNS = ("temp_c", "humidity", "wind_speed_kmh", "pressure_mb")
@@ -34,7 +34,7 @@ def forecast_audit(forecast: DataFrame, limits: Limits = PLAUSIBLE) -> DataFrame
 
     fetch_date = ["fetch_id", "forecast_date"]
     days = forecast.select(*fetch_date, "day_idx", "city")
-    given_twice = (
+    given_twice = materialize_table(
         days.groupBy(fetch_date)
         .agg(F.min("day_idx").alias("first_idx"), F.count("*").alias("times"))
         .where(F.col("times") > 1)
@@ -66,10 +66,14 @@ def temperature_spikes(current: DataFrame, jump_c: float = 20.0) -> DataFrame:
 def stuck_readings(current: DataFrame, min_readings: int = 3) -> DataFrame:
     """The stretches in which the feed returned the same reading for a city again and again."""
     series = Series.of(current.select("city", *TIME_ORDER, *STUCK_COLUMNS), ["city"], TIME_ORDER)
+    reading = F.struct(*STUCK_COLUMNS)
+    # Nearly every reading is a stretch of its own, and need not be shuffled to find that out.
+    may_qualify = (F.col("previous") == reading) | (F.col("next") == reading) | (min_readings <= 1)
     return (
         series.with_neighbours(*STUCK_COLUMNS)
         .with_stretch_number("stretch", *STUCK_COLUMNS)
-        .rows.groupBy("city", "stretch", "temp_c")
+        .rows.where(may_qualify)
+        .groupBy("city", "stretch", "temp_c")
         .agg(
             F.min_by("fetch_id", F.struct(*TIME_ORDER)).alias("first_fetch_id"),
             F.min("fetched_at").alias("started_at"),
@@ -95,7 +99,7 @@ def neighbour_temperature_check(
         first_per_key(placed, ["city", "fetched_at"], ["fetch_id"]).withColumns(position).drop("latitude", "longitude")
     )
     site = ["fetched_at", *position]
-    around = materialize(tally_within(readings, ["fetched_at"], list(position), "temp_c", chord_km(radius_km)))
+    around = tally_within(readings, ["fetched_at"], list(position), "temp_c", chord_km(radius_km))
 
     # The counts include the reading itself. Once it is taken out, a position holds the value
     # that was there if that is below the reading's own, and otherwise the one after.
@@ -107,7 +111,7 @@ def neighbour_temperature_check(
 
     neighbours = F.col("total") - 1
     middles = (
-        with_positions(around, site, "temp_c")
+        with_positions(around, site, "temp_c", most_values=readings.select("temp_c").distinct().count())
         .where(neighbours >= max(min_neighbours, 1))
         .groupBy(site)
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from weatherlake.functions.readings import FORECAST_ORDER, TIME_ORDER
 from weatherlake.operators.ranking import first_per_key, last_per_key
+from weatherlake.session import materialize_table
 
 
 def dedup_forecast(forecast: DataFrame, keep: Literal["first", "last"] = "first") -> DataFrame:
@@ -24,4 +25,5 @@ def forecast_for_cities(forecast: DataFrame, cities: DataFrame) -> DataFrame:
 def newest_outlook(forecast: DataFrame, cities: DataFrame) -> DataFrame:
     """All days of the newest fetch of each of ``cities``."""
     newest = last_per_key(forecast.select("city", *TIME_ORDER), ["city"], TIME_ORDER)
-    return forecast.join(forecast_for_cities(newest, cities), ["city", "fetch_id"], "left_semi")
+    wanted = materialize_table(forecast_for_cities(newest, cities))
+    return forecast.join(wanted, ["city", "fetch_id"], "left_semi")

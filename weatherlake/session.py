@@ -57,11 +57,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+    """Compute ``rows`` once into a checkpoint in the shared folder, which outlives the loss of any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which is removed when the application ends.
 
-    A Parquet table, unlike a checkpoint, is compressed, can be read by column and has a true size.
-    It also sheds the plan's inferred constraints, which multiply in a loop. Row order is not kept.
-    The table is removed when the application ends.
+    That is slower to write and loses the row order, but Spark learns the true size and can choose
+    a join strategy by it. Loops need it: a checkpoint keeps the old plan's estimates and
+    constraints, and those multiply with every pass.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
@@ -70,14 +78,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all of them have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from weatherlake.operators.ranking import one_per_key
 from weatherlake.plans.incremental import not_yet_stored
 from weatherlake.schemas import Table
 from weatherlake.session import materialize
@@ -37,7 +38,7 @@ def first_seen(store: Store, seen: Table, rows: DataFrame, id_column: str) -> Da
     Without a watermark, ids must be remembered for ever. A table does that in a compressed column,
     where Spark's own deduplication would keep them all in operator state.
     """
-    distinct = materialize(rows.dropDuplicates([id_column]))
+    distinct = materialize(one_per_key(rows, [id_column]))
     if not store.loads(seen):
         return distinct
     return materialize(not_yet_stored(store, {seen: distinct}, distinct, id_column)[seen])
