@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from weatherlake.catalog import plain_sql
+from weatherlake.plain_sql import plain_sql
 from weatherlake.schemas import INPUT_TABLES
 
 

@@ -1,23 +1,39 @@
+import shlex
+
 import pandas as pd
 import pytest
 
+from tests.building import hour, write_tables
+from tests.comparing import records
 from weatherlake.cli import main
-from weatherlake.schemas import LOCATIONS
+from weatherlake.schemas import LOCATIONS, WEATHER_CURRENT
 from weatherlake.sources.landing import write_landed
 
 
 @pytest.fixture
 def command(spark, tmp_path):
     """Run a command line in which a word that starts with @ is a path in the test's folder."""
-    return lambda line: main([str(tmp_path / word[1:]) if word[0] == "@" else word for word in line.split()])
+    return lambda line: main([str(tmp_path / word[1:]) if word[0] == "@" else word for word in shlex.split(line)])
+
+
+@pytest.fixture
+def answer(command, tmp_path_factory):
+    """The rows that a SQL statement finds in the test's store."""
+
+    def run(statement):
+        output = tmp_path_factory.mktemp("answer") / "rows"
+        assert command(f"sql '{statement}' --store @store --output {output}") == 0
+        return sorted(pd.read_parquet(output).itertuples(index=False, name=None))
+
+    return run
 
 
 def test_one_command_goes_from_landed_files_to_reports(command, build, tmp_path):
-    write_landed(build.payloads({}, {"city": 'B, "the other"'}), str(tmp_path / "landing"))
+    write_landed(build.payloads({}, {"city": ' B, "the other" '}), str(tmp_path / "landing"))
     assert command("run --landing @landing --store @store --reports @reports --at 2024-06-01T09:30+03:30") == 0
     assert command("export report_dashboard --store @reports --output @out --output-format csv") == 0
     dashboard = pd.concat(map(pd.read_csv, (tmp_path / "out").glob("*.csv")))
-    assert set(dashboard.city) == {"A", 'B, "the other"'} and set(dashboard.generated_at) == {"2024-06-01 06:00 UTC"}
+    assert set(dashboard.city) == {"A", ' B, "the other" '} and set(dashboard.generated_at) == {"2024-06-01 06:00 UTC"}
 
 
 def test_batch_stream_and_item_loads_share_a_store(command, build, tmp_path, capsys):
@@ -34,6 +50,31 @@ def test_batch_stream_and_item_loads_share_a_store(command, build, tmp_path, cap
     assert "report_heatmap" in capsys.readouterr().out
 
 
+def test_an_open_run_is_held_back_and_a_backfill_adds_only_what_is_missing(command, answer, build, tmp_path):
+    write_landed(build.payloads({}, {"fetched_at": hour(6)}), str(tmp_path / "landing"))
+    write_landed(build.runs({"fetched_at": hour(6)}), str(tmp_path / "runs"))
+    assert command("ingest --landing @landing --store @store --runs @runs") == 0
+    assert answer("SELECT fetch_id FROM weather_current") == [(1,)]
+    assert command("backfill --landing @landing --store @store --name june --batches 2") == 0
+    assert answer("SELECT fetch_id FROM weather_current JOIN weather_forecast USING (fetch_id)") == [(1,), (2,)]
+
+
+def test_items_update_derived_tables_and_raise_alerts_on_adopted_histories(command, answer, build, tmp_path):
+    write_tables(tmp_path, {WEATHER_CURRENT: records(build.current({}))})
+    write_landed(build.items({"fetch_id": 2, "fetched_at": hour(6), "temp_c": 30}), str(tmp_path / "items"))
+    assert command("adopt --tables @ --store @store") == 0
+    assert command("merge-items --landing @items --store @store --tables @") == 0
+    assert command("stream --job record-alerts --landing @items --store @store --checkpoint @progress") == 0
+    assert answer("SELECT temp_c, readings FROM snapshot JOIN daily_summary USING (city)") == [(30, 2)]
+    assert answer("SELECT kind, record_c FROM record_alerts") == [("high", 20)]
+
+
+def test_the_retry_list_names_the_failed_cities(command, build, tmp_path):
+    write_landed(build.payloads({}, {"city": "B", "error": "timeout"}), str(tmp_path / "landing"))
+    assert command("refetch --landing @landing --requests @work") == 0
+    assert list(pd.concat(pd.read_json(path, lines=True) for path in (tmp_path / "work").glob("*.json")).city) == ["B"]
+
+
 def test_reporting_on_no_data_fails_and_writes_nothing(command, tmp_path, capsys):
     assert command("report --store @store --reports @reports") == 1
     assert "empty" in capsys.readouterr().err and list(tmp_path.iterdir()) == []

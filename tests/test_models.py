@@ -56,8 +56,7 @@ def test_adjusted_means_equal_least_squares(spark, tables, readings):
     assert_same_rows(tuples(queries.coverage_adjusted_daily_mean(spark, tables)), levels_by_least_squares(readings))
 
 
-def test_adjusted_means_of_a_chain_of_dates_and_of_separate_sets(build, monkeypatch):
-    monkeypatch.setattr(trends, "CITIES_PER_BLOCK", 7)
+def test_adjusted_means_of_a_chain_of_dates_and_of_separate_sets(build):
     cells = [(f"link {n}", n + step, (7 * n + 3 * step) % 11) for n in range(40) for step in (0, 1)]
     cells += [("apart", 60, 5), ("apart", 61, 9), ("apart too", 61, 29), ("alone", 70, 13)]
     current = build.current(*[{"city": city, "fetched_at": hour(24 * day), "temp_c": temp} for city, day, temp in cells])

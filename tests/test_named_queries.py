@@ -4,7 +4,8 @@ import pytest
 
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
-from weatherlake.catalog import has_plain_sql, named_queries
+from weatherlake.catalog import named_queries
+from weatherlake.plain_sql import has_plain_sql
 from weatherlake.plans.reporting import NoObservationsError
 
 QUERIES = named_queries()

@@ -50,6 +50,11 @@ def test_a_heavy_key_is_found_from_a_fraction_of_the_rows(spark):
     assert tuples(rows.where(heavy.contains_row()).select("key").distinct()) == [(-1,)]
 
 
+def test_large_keys_are_light_while_a_partition_holds_several(spark):
+    keys = 2 * parallelism(spark)
+    assert not heavy_keys(spark.range(keys * 2 * skew.LIGHT_KEY_ROWS).withColumn("key", F.col("id") % keys), ["key"])
+
+
 @pytest.mark.usefixtures("heavy_keys_split")
 def test_no_slice_is_much_larger_than_a_fair_share(spark, skewed_rows, skewed):
     slices = Series.of(skewed_rows, ["key"], ["position"]).rows.groupBy("key", SLICE).count()
@@ -152,9 +157,13 @@ def test_nearest_neighbours_equal_comparing_all_points(spark, build, dimensions,
     assert_same_rows(tuples(actual.withColumn("neighbour", F.col("neighbour.name"))), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(build):
+@pytest.mark.parametrize("rows_per_file", ["0", "40"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, build, rows_per_file):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000 + n, 1000) for n in range(1, 100)]
-    labels = connected_components(build.frame([*chain, *star, (2000, 2001), (2001, 2000), (7000, 7000)], a="int", b="int"))
+    edges = build.frame([*chain, *star, (2000, 2001), (2001, 2000), (7000, 7000)], a="int", b="int")
+    # Small files spread the edges over many tasks, so that no task sees a whole component.
+    with settings_changed(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+        labels = connected_components(edges)
     members = sorted(sorted(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect())
     assert members == [list(range(301)), list(range(1000, 1100)), [2000, 2001]]

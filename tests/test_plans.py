@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import body, hour, june
-from tests.comparing import tuples
+from tests.building import body, hour, june, write_tables
+from tests.comparing import records, tuples
 from weatherlake.plans import accounting, histories, maintenance, reporting
 from weatherlake.plans.histories import CURRENT_HISTORY, FORECAST_HISTORY, ITEM_QUARANTINE, PAYLOAD_QUARANTINE
+from weatherlake.schemas import WEATHER_CURRENT
 from weatherlake.sources.store import Store
 
 TOO_HOT = body({"current_condition.0.temp_C": "70"})
@@ -43,8 +44,8 @@ def test_the_quarantine_keeps_reasons_and_offending_values(store, build):
     assert kept["invalid_date"]["date_text"] == "today"
 
 
-def test_each_history_skips_only_the_fetches_that_it_holds(store, build):
-    histories.import_histories(store, build.current({"fetch_id": 7}), build.forecast())
+def test_each_history_skips_only_the_fetches_that_it_holds(store, build, tmp_path):
+    histories.adopt_histories(store, write_tables(tmp_path, {WEATHER_CURRENT: records(build.current({"fetch_id": 7}))}))
     forecast = {"fetch_id": 7, "item_type": "forecast", "forecast_date": "2024-06-01", "max_temp_c": float("nan")}
     for _ in range(2):
         histories.load_items(store, build.items({"fetch_id": 7}, forecast, {"item_type": "alert"}))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.building import hour
 from tests.comparing import tuples
-from weatherlake.plans import incremental
+from weatherlake.plans.incremental import in_batches
 from weatherlake.schemas import PAYLOADS, Table
 from weatherlake.session import shared_folder, work_folder
 from weatherlake.sources.landing import read_landed, write_landed
@@ -80,12 +80,48 @@ def test_an_overtaken_writer_fails(store, rows):
 
 
 def test_an_often_upserted_table_is_compacted(store, rows, monkeypatch):
-    monkeypatch.setattr(incremental, "MOST_LOADS", 2)
+    monkeypatch.setattr("weatherlake.sources.store.MOST_LOADS", 2)
     for value, name in enumerate("aba"):
-        incremental.upsert(store, {STATE: rows((name, value))})
+        store.append({STATE: rows((name, value))})
     assert len(store.loads(STATE)) == 1 and seen(store, STATE) == [("a", 2), ("b", 1)]
 
 
+@pytest.mark.parametrize(("large_bytes", "loads_left"), [(10**6, 2), (1, 3)])
+def test_only_the_newest_loads_of_a_log_are_merged_and_only_if_small(store, rows, monkeypatch, large_bytes, loads_left):
+    monkeypatch.setattr("weatherlake.sources.store.MOST_LOADS", 2)
+    monkeypatch.setattr("weatherlake.sources.store.LARGE_LOAD_BYTES", large_bytes)
+    store.append({LOG: rows(("a", 0))})
+    (first,) = store.loads(LOG)
+    for value in (1, 2):
+        store.append({LOG: rows(("a", value))})
+    assert store.loads(LOG)[0] == first and len(store.loads(LOG)) == loads_left
+    assert seen(store, LOG) == [("a", 0), ("a", 1), ("a", 2)]
+
+
+def test_a_read_can_be_narrowed_to_some_keys(store, rows):
+    for load in (rows(("a", 1), ("b", 2), ("c", 3)), rows(("a", 4), ("c", 5))):
+        store.append({STATE: load})
+    assert sorted(tuples(store.read(STATE, keys=rows(("a", 0), ("a", 0), ("b", 0), ("x", 0))))) == [("a", 4), ("b", 2)]
+
+
+def test_adopted_files_are_extended_without_being_touched(store, rows, tmp_path):
+    source = tmp_path / "existing files"
+    rows(("a", 1), ("b", 2)).write.parquet(str(source))
+    before = {path: path.read_bytes() for path in source.iterdir()}
+    store.adopt({LOG: str(source), STATE: str(source)})
+    store.append({LOG: rows(("a", 3)), STATE: rows(("a", 3))})
+    assert seen(store, LOG) == [("a", 1), ("a", 3), ("b", 2)] and seen(store, STATE) == [("a", 3), ("b", 2)]
+    assert {path: path.read_bytes() for path in source.iterdir()} == before
+    with pytest.raises(ValueError, match="only empty tables"):
+        store.adopt({LOG: str(source)})
+
+
+@pytest.mark.parametrize("values", [[], [5], [-(2**63), -1, 0, 0, 2**63 - 1], list(range(10))])
+def test_batches_hold_every_row_once_in_id_order(rows, values):
+    batches = in_batches(rows(*[("a", value) for value in values]), "value", 3)
+    assert len(batches) == 3 and [value for batch in batches for _, value in sorted(tuples(batch))] == values
+
+
 @pytest.mark.usefixtures("unusual_session")
 def test_landed_files_keep_every_character_and_microsecond(spark, build, tmp_path):
     payloads = build.payloads(

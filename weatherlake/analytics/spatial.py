@@ -114,7 +114,7 @@ def hot_regions(current: DataFrame, hot_c: float = 30.0, link_km: float = 50.0)
     """
     link = chord_km(link_km)
     side = link / math.sqrt(len(AXES))
-    cube = F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES])
+    cube = F.concat_ws(" ", *[F.floor(F.col(axis) / side) for axis in AXES])
     cities = materialize(placed_cities(current).where(F.col("temp_c") >= hot_c).withColumn("node", cube))
 
     in_reach = tally_within(cities, [], AXES, "node", link)

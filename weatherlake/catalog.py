@@ -1,28 +1,57 @@
-"""Find the named queries, and the plain SQL that states what each of them returns.
-
-A named query is a public function ``(spark, tables) -> DataFrame`` in an area's ``queries`` module,
-where ``tables`` is a folder of the input tables. Where its result is fixed, ``sql/<name>.sql`` in the
-same area says it in DuckDB's dialect, with no regard for scale, and the tests compare the two.
-"""
+"""What the library offers by name: queries, streaming jobs and stored tables."""
 
 import inspect
 from collections.abc import Callable
-from functools import cache
-from graphlib import TopologicalSorter
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherlake.plans import histories, maintenance, reporting
+from weatherlake.schemas import FEED_ITEMS, PAYLOADS, WEATHER_CURRENT
+from weatherlake.sources.store import Store
+from weatherlake.streaming import ingest, items, observations
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("plans", "ingest", "reports", "quality", "analytics", "models", "streaming")
 
-# A statement that reads the results of others names them on a first line that starts like this.
-USES = "-- uses:"
+# Each streaming job, after the shape of the files that it reads.
+STREAMS = {
+    "ingest": (PAYLOADS, ingest.stream_ingest),
+    "feed-health": (PAYLOADS, ingest.stream_feed_health),
+    "latest": (WEATHER_CURRENT, observations.stream_latest),
+    "hottest-cities": (WEATHER_CURRENT, observations.stream_hottest_cities),
+    "reporting-sessions": (WEATHER_CURRENT, observations.stream_reporting_sessions),
+    "first-forecast": (FEED_ITEMS, items.stream_first_forecast),
+    "country-windows": (FEED_ITEMS, items.stream_country_windows),
+    "observation-vs-forecast": (FEED_ITEMS, items.stream_observation_vs_forecast),
+    "record-alerts": (FEED_ITEMS, items.stream_record_alerts),
+}
+
+# The tables that jobs publish for readers, as opposed to those that they keep for themselves.
+STORED_TABLES = {
+    table.name: table
+    for table in (
+        *histories.HISTORY_TABLES,
+        *reporting.REPORT_TABLES,
+        maintenance.SNAPSHOT,
+        maintenance.LATEST_FORECAST,
+        maintenance.DAILY_SUMMARY,
+        maintenance.OBSERVATIONS_BY_DAY,
+        ingest.HOURLY_HEALTH,
+        observations.LIVE_CONDITIONS,
+        observations.HOTTEST_BOARD,
+        observations.REPORTING_SESSIONS,
+        items.FIRST_FORECASTS,
+        items.COUNTRY_WINDOWS,
+        items.OBSERVED_VS_FORECAST,
+        items.RECORD_ALERTS,
+    )
+}
 
 
 def named_queries() -> dict[str, Query]:
+    """The public functions of each area's ``queries`` module. Each takes a session and a folder of input tables."""
     modules = [import_module(f"weatherlake.{area}.queries") for area in AREAS]
     return {
         name: member
@@ -32,22 +61,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def has_plain_sql(name: str) -> bool:
-    return name in _statements()
-
-
-def plain_sql(name: str) -> str:
-    """The statement ``name`` as one query, with all that it uses as common table expressions."""
-    needs, pending = {}, [name]
-    while pending:
-        step = pending.pop()
-        first_line = _statements()[step].partition("\n")[0]
-        needs[step] = first_line.removeprefix(USES).split() if first_line.startswith(USES) else []
-        pending.extend(needs[step])
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in TopologicalSorter(needs).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+def summary(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).partition("\n")[0]
 
 
-@cache
-def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def register_views(store: Store) -> None:
+    """Make the tables of ``store``, as they stand now, available to Spark SQL under their names."""
+    for table in filter(store.has_table, STORED_TABLES.values()):
+        store.read(table).createOrReplaceTempView(table.name)

@@ -1,29 +1,40 @@
 """Run the weather jobs from the command line or with spark-submit."""
 
 import argparse
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from weatherlake.catalog import named_queries
-from weatherlake.ingest.manifests import request_manifest
-from weatherlake.plans import histories, reporting
-from weatherlake.schemas import FEED_ITEMS, LOCATIONS, PAYLOADS
+from weatherlake.catalog import STORED_TABLES, STREAMS, named_queries, register_views, summary
+from weatherlake.ingest.manifests import refetch_manifest, request_manifest
+from weatherlake.plans import histories, maintenance, reporting
+from weatherlake.plans.incremental import in_batches
+from weatherlake.schemas import CRAWL_RUNS, FEED_ITEMS, LOCATIONS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST
 from weatherlake.session import build_session
 from weatherlake.sources.landing import read_landed, stream_landed, write_landed
 from weatherlake.sources.store import Store
-from weatherlake.streaming.ingest import stream_ingest
+from weatherlake.sources.tables import read_table
 from weatherlake.streaming.replay import catch_up
 
-EXPORTABLE = {table.name: table for table in (*histories.HISTORY_TABLES, *reporting.REPORT_TABLES)}
-
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of landed files, searched at any depth"},
-    "--format": {"default": "json", "choices": ["json", "parquet"], "help": "format of the input (default: JSON lines)"},
+    "--format": {"default": "json", "choices": ["json", "parquet"], "help": "input format (default: JSON lines)"},
     "--store": {"required": True, "help": "folder of the stored tables"},
+    "--tables": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--reports": {"required": True, "help": "folder in which the reports are published"},
+    "--requests": {"required": True, "help": "new folder for the work list"},
+    "--locations": {"required": True, "help": "file or folder with the list of cities"},
+    "--template": {"required": True, "help": "URL with {city} in place of the name"},
+    "--runs": {"help": "file or folder with the scheduled runs; those not closed yet are held back"},
+    "--name": {"required": True, "help": "name under which finished batches are recorded; new for each backfill"},
+    "--batches": {"type": int, "required": True, "help": "number of batches to load one by one"},
+    "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
+    "--job": {"default": "ingest", "choices": list(STREAMS), "help": "streaming job (default: ingest)"},
+    "--every": {"help": "interval between batches, such as '5 minutes' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--at": {"type": datetime.fromisoformat, "help": "ISO instant to stamp the output with (default: now)"},
     "--output": {"help": "new folder to write the rows to (default: print the first ones)"},
     "--output-format": {"default": "parquet", "choices": ["parquet", "json", "csv"]},
@@ -38,10 +49,37 @@ def run(args: argparse.Namespace) -> None:
     reporting.report_totals(reports).show(truncate=False)
 
 
+def manifest(args: argparse.Namespace) -> None:
+    """Write one run's work list for the fetcher."""
+    locations = read_landed(build_session(), args.locations, LOCATIONS, args.format)
+    write_landed(request_manifest(locations, args.template, args.at), args.requests)
+
+
+def refetch(args: argparse.Namespace) -> None:
+    """Write the work list of the cities whose newest request is worth retrying."""
+    write_landed(refetch_manifest(read_landed(build_session(), args.landing, PAYLOADS, args.format)), args.requests)
+
+
+def adopt(args: argparse.Namespace) -> None:
+    """Start the histories from existing Parquet tables, without copying them."""
+    histories.adopt_histories(histories.open_histories(build_session(), args.store), args.tables)
+
+
 def ingest(args: argparse.Namespace) -> None:
     """Load landed responses into the histories."""
     store = histories.open_histories(build_session(), args.store)
-    histories.load_payloads(store, read_landed(store.spark, args.landing, PAYLOADS, args.format))
+    payloads = read_landed(store.spark, args.landing, PAYLOADS, args.format)
+    if args.runs:
+        histories.load_closed_runs(store, payloads, read_landed(store.spark, args.runs, CRAWL_RUNS, args.format))
+    else:
+        histories.load_payloads(store, payloads)
+
+
+def backfill(args: argparse.Namespace) -> None:
+    """Load a large, complete folder of responses in batches. The same command resumes after a stop."""
+    store = histories.open_histories(build_session(), args.store)
+    payloads = read_landed(store.spark, args.landing, PAYLOADS, args.format)
+    histories.backfill(store, f"{args.name}/{args.batches}", in_batches(payloads, "fetch_id", args.batches))
 
 
 def ingest_items(args: argparse.Namespace) -> None:
@@ -50,13 +88,22 @@ def ingest_items(args: argparse.Namespace) -> None:
     histories.load_items(store, read_landed(store.spark, args.landing, FEED_ITEMS, args.format))
 
 
+def merge_items(args: argparse.Namespace) -> None:
+    """Merge landed feed items into the snapshot, the latest forecasts and the daily summary."""
+    spark = build_session()
+    current, forecast = (read_table(spark, args.tables, table) for table in (WEATHER_CURRENT, WEATHER_FORECAST))
+    items = read_landed(spark, args.landing, FEED_ITEMS, args.format)
+    maintenance.merge_into_derived_tables(Store(spark, args.store), items, current, forecast)
+
+
 def stream(args: argparse.Namespace) -> None:
-    """Load the responses that have landed since the last start, and keep doing so if an interval is given."""
+    """Run a streaming job on the files that have landed since its last start."""
     spark = build_session()
-    payloads = stream_landed(spark, args.landing, PAYLOADS, args.format, args.files_per_batch)
-    writer = stream_ingest(payloads, Store(spark, args.store))
+    source, job = STREAMS[args.job]
+    rows = stream_landed(spark, args.landing, source, args.format, args.files_per_batch)
+    writer = job(rows, Store(spark, args.store))
     if args.every:
-        writer.option("checkpointLocation", args.checkpoint).trigger(processingTime=args.every).start().awaitTermination()
+        writer.trigger(processingTime=args.every).start(checkpointLocation=args.checkpoint).awaitTermination()
     else:
         catch_up(writer, args.checkpoint)
 
@@ -68,20 +115,21 @@ def report(args: argparse.Namespace) -> None:
     reporting.report_totals(reporting.build_reports(current, forecast, args.reports, args.at)).show(truncate=False)
 
 
-def manifest(args: argparse.Namespace) -> None:
-    """Write one run's work list for the fetcher."""
-    locations = read_landed(build_session(), args.locations, LOCATIONS, args.format)
-    write_landed(request_manifest(locations, args.template, args.at), args.requests)
-
-
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the histories, which gain files with every load, into few large files."""
     histories.open_histories(build_session(), args.store).compact(*histories.HISTORY_TABLES)
 
 
 def export(args: argparse.Namespace) -> None:
-    """Print a published history or report, or copy it out for other tools."""
-    _emit(Store(build_session(), args.store).read(EXPORTABLE[args.table]), args)
+    """Print a stored table, or copy it out for other tools."""
+    _emit(Store(build_session(), args.store).read(STORED_TABLES[args.table]), args)
+
+
+def sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the tables of a store."""
+    store = Store(build_session(), args.store)
+    register_views(store)
+    _emit(store.spark.sql(args.statement), args)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -92,12 +140,14 @@ def query(args: argparse.Namespace) -> None:
 def queries(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, function in named_queries().items():
-        print(f"{name:32}{function.__doc__}")
+        print(f"{name:32}{summary(function)}")
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        rows.write.format(args.output_format).options(header=True, escape='"').save(args.output)
+        # By default the CSV writer trims text, but spaces are part of a city's name.
+        csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.format(args.output_format).options(**csv).save(args.output)
     else:
         rows.show(truncate=40)
 
@@ -106,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weatherlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command, *options: str) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in options:
@@ -115,32 +165,27 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(run, "--landing", "--format", "--store", "--reports", "--at")
-    add(ingest, "--landing", "--format", "--store")
+    add(manifest, "--locations", "--format", "--template", "--requests", "--at")
+    add(refetch, "--landing", "--format", "--requests")
+    add(adopt, "--tables", "--store")
+    add(ingest, "--landing", "--format", "--store", "--runs")
+    add(backfill, "--landing", "--format", "--store", "--name", "--batches")
     add(ingest_items, "--landing", "--format", "--store")
+    add(merge_items, "--landing", "--format", "--store", "--tables")
+    add(stream, "--job", "--landing", "--format", "--store", "--checkpoint", "--every", "--files-per-batch")
     add(report, "--store", "--reports", "--at")
     add(compact, "--store")
+    add(export, "--store", "--output", "--output-format").add_argument("table", choices=STORED_TABLES, metavar="table")
+    add(sql, "--store", "--output", "--output-format").add_argument("statement")
+    add(query, "--tables", "--output", "--output-format").add_argument("name", choices=named_queries(), metavar="name")
     add(queries)
-
-    streaming = add(stream, "--landing", "--format", "--store")
-    streaming.add_argument("--checkpoint", required=True, help="folder in which the stream records its progress")
-    streaming.add_argument("--every", help="interval between batches, such as '5 minutes'")
-    streaming.add_argument("--files-per-batch", type=int)
-
-    listing = add(manifest, "--format", "--at")
-    listing.add_argument("--locations", required=True, help="file or folder with the list of cities")
-    listing.add_argument("--template", required=True, help="URL with {city} in place of the name")
-    listing.add_argument("--requests", required=True, help="new folder for the work list")
-
-    add(export, "--store", "--output", "--output-format").add_argument("table", choices=list(EXPORTABLE))
-
-    querying = add(query, "--output", "--output-format")
-    querying.add_argument("name", choices=list(named_queries()), metavar="name")
-    querying.add_argument("--tables", required=True, help="folder with one <table>.parquet per input table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("weatherlake").setLevel(logging.INFO)
     try:
         args.command(args)
     except reporting.NoObservationsError as error:

@@ -1,7 +1,8 @@
 """Strict conversions from feed text. Whatever does not have the expected form becomes null.
 
 Spark's casts alone are too forgiving: they accept ``nan`` and ``1d`` as numbers and ``2024-6``
-as a date, so each cast stands behind a pattern.
+as a date, so each cast stands behind a pattern. That also keeps dirty data fast, because a cast
+that fails costs an exception.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
-DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-(?!02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])\z"
 CLOCK_PATTERN = r"^(?:0[1-9]|1[0-2]):[0-5][0-9] [AP]M\z"
 
 

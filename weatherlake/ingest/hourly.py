@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.functions.arrays import array_sum
 from weatherlake.functions.coercion import number, or_default, real_date, whole_number
 from weatherlake.functions.readings import FORECAST_ORDER
 from weatherlake.ingest.payloads import answered, first_slot_rain, once_per_fetch, raw_days
@@ -44,6 +45,6 @@ def daily_rain_totals(parsed: DataFrame) -> DataFrame:
         "fetch_id",
         measured.alias("slots"),
         or_default(F.array_size(F.filter("amounts", lambda mm: mm > 0)), 0).alias("wet_slots"),
-        F.when(measured > 0, F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b)).alias("day_rain_mm"),
+        F.when(measured > 0, array_sum(F.col("amounts"))).alias("day_rain_mm"),
         "first_slot_mm",
     )

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.functions.arrays import array_sum, first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.compass import compass_point
 from weatherlake.operators.ranking import one_per_key
@@ -93,11 +94,6 @@ def extract_forecast(fetches: DataFrame) -> DataFrame:
     return days.select("fetch_id", "day_idx", "city", "day.*", "fetched_at")
 
 
-def first_of(wrapper: Column) -> Column:
-    """The feed wraps single objects in arrays. An absent or empty wrapper gives null."""
-    return F.get(wrapper, 0)
-
-
 def daily_avg_temp(slots: Column) -> Column:
     """The mean of the hourly temperatures that are numbers, to one decimal, half to even."""
     return F.bround(_mean(slots["tempC"], number), 1)
@@ -149,15 +145,8 @@ def _forecast_day(day: Column) -> Column:
 def _mean(texts: Column, parse: Callable[[Column], Column]) -> Column:
     """The mean of the ``texts`` that ``parse`` accepts; null if there are none."""
 
-    def tally(total: Column, count: Column) -> Column:
-        return F.struct(total.alias("total"), count.alias("count"))
+    def mean(values: Column) -> Column:
+        return F.try_divide(array_sum(values), F.array_size(values))
 
-    def add(so_far: Column, value: Column) -> Column:
-        return F.when(value.isNull(), so_far).otherwise(tally(so_far["total"] + value, so_far["count"] + 1))
-
-    return F.aggregate(
-        F.transform(texts, parse),
-        tally(F.lit(0.0), F.lit(0)),
-        add,
-        lambda so_far: F.try_divide(so_far["total"], so_far["count"]),
-    )
+    # Handed over as the only element of an array, the values are parsed once and not at each use.
+    return first_of(F.transform(F.array(F.array_compact(F.transform(texts, parse))), mean))

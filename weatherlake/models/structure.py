@@ -1,7 +1,9 @@
 """How the seven measurements of an observation vary together, and which observations break the pattern."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import or_default
 from weatherlake.operators.skew import salted_join
-from weatherlake.session import materialize_table
+from weatherlake.session import materialize, materialize_table
 
 MEASUREMENTS = ("temp_c", "feels_like_c", "humidity", "wind_speed_kmh", "visibility_km", "pressure_mb", "uv_index")
 
@@ -65,7 +67,7 @@ def unusual_observation_scores(current: DataFrame) -> DataFrame:
     """
     deviations = _city_deviations(current)
     columns = [F.col(name) for name in MEASUREMENTS]
-    ordinary = deviations.dropna().where(F.greatest(*map(F.abs, columns)) <= ORDINARY_DEVIATION)
+    ordinary = deviations.where(reduce(and_, [F.abs(column) <= ORDINARY_DEVIATION for column in columns]))
     readings, scatter = _sum_of_products(ordinary, columns)
     identity = np.eye(len(columns))
     covariance = (scatter + PRIOR_READINGS * identity) / (readings + PRIOR_READINGS) + RIDGE * identity
@@ -75,31 +77,35 @@ def unusual_observation_scores(current: DataFrame) -> DataFrame:
 
 def _city_deviations(current: DataFrame) -> DataFrame:
     """Replace each measurement by its distance from the city's mean, in the city's standard deviations."""
-    overall = current.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASUREMENTS]).first()
+    identifiers = ["fetch_id", "city", "fetched_at"]
+    observations = salted_join(current.select(*identifiers, *MEASUREMENTS), _city_normals(current), ["city"])
+    deviations = {name: (F.col(name) - F.col(f"{name}_mean")) * F.col(f"{name}_scale") for name in MEASUREMENTS}
+    return observations.withColumns(deviations).select(*identifiers, *MEASUREMENTS)
+
+
+def _city_normals(current: DataFrame) -> DataFrame:
+    """Per city, each measurement's ``_mean`` and ``_scale``, which is one over its standard deviation."""
+    everywhere = current.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASUREMENTS]).first()
 
-    def normal(name: str, mean: float | None, spread: float | None) -> Column:
+    def moments(name: str, mean: float | None, spread: float | None) -> Column:
         ordinary = F.when(F.abs(F.col(name) - mean) <= ORDINARY_DEVIATION * F.lit(spread), F.col(name))
         return F.struct(
             F.count(ordinary).alias("readings"),
             or_default(F.avg(ordinary), mean).alias("mean"),
             or_default(F.var_pop(ordinary) * F.count(ordinary), 0.0).alias("squares"),
-        ).alias(f"{name}_normal")
+        ).alias(name)
 
-    normals = materialize_table(
-        current.groupBy("city").agg(*[normal(name, *figures) for name, figures in zip(MEASUREMENTS, overall)])
+    cities = materialize(
+        current.groupBy("city").agg(*[moments(name, *figures) for name, figures in zip(MEASUREMENTS, everywhere)])
     )
-    within_cities = normals.agg(
-        *[F.try_divide(F.sum(f"{name}_normal.squares"), F.sum(f"{name}_normal.readings")) for name in MEASUREMENTS]
-    ).first()
-
-    def deviation(name: str, usual_variance: float | None) -> Column:
-        own = F.col(f"{name}_normal")
+    pooled = [F.try_divide(F.sum(f"{name}.squares"), F.sum(f"{name}.readings")) for name in MEASUREMENTS]
+    normals = {}
+    for name, usual_variance in zip(MEASUREMENTS, cities.agg(*pooled).first()):
+        own = F.col(name)
         variance = (own["squares"] + PRIOR_READINGS * (usual_variance or 0.0)) / (own["readings"] + PRIOR_READINGS)
-        return ((F.col(name) - own["mean"]) / F.greatest(F.sqrt(variance), F.lit(SMALLEST_SPREAD))).alias(name)
-
-    identifiers = ["fetch_id", "city", "fetched_at"]
-    observations = salted_join(current.select(*identifiers, *MEASUREMENTS), normals, ["city"])
-    return observations.select(*identifiers, *map(deviation, MEASUREMENTS, within_cities))
+        normals[f"{name}_mean"] = own["mean"]
+        normals[f"{name}_scale"] = 1 / F.greatest(F.sqrt(variance), F.lit(SMALLEST_SPREAD))
+    return materialize_table(cities.withColumns(normals).select("city", *normals))
 
 
 def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
@@ -127,7 +133,8 @@ def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
 def _sum_of_products(rows: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
     """The number of rows, and for every two of ``columns`` the sum of their products."""
     vectors = rows.select(*[column.alias(f"x{n}") for n, column in enumerate(columns)])
-    products = [or_default(F.sum(F.col(a) * F.col(b)), 0.0) for a, b in combinations_with_replacement(vectors.columns, 2)]
+    pairs = combinations_with_replacement(map(F.col, vectors.columns), 2)
+    products = [or_default(F.sum(a * b), 0.0) for a, b in pairs]
     count, *upper_triangle = vectors.agg(F.count("*"), *products).first()
     matrix = np.zeros((len(columns), len(columns)))
     matrix[np.triu_indices_from(matrix)] = upper_triangle

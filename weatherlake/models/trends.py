@@ -1,22 +1,23 @@
 """Least-squares fits of temperature over time: a line per city, and one level per date for all cities."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.analytics.daily import daily_means
+from weatherlake.functions.arrays import array_sum
 from weatherlake.functions.times import DAY, micros, micros_between
 from weatherlake.operators.scaling import overall
 from weatherlake.session import materialize
 
-# The joint fit solves one dense equation per date. This many, about eleven years, take 128 MB.
-MOST_DATES = 4000
+# The joint fit has converged once the mean residual of every date is below this many degrees.
+TOLERANCE_C = 1e-12
 
-# How many cities enter one matrix product.
-CITIES_PER_BLOCK = 1000
+# Without rounding errors the joint fit would need one step per date at most.
+STEPS_PER_DATE = 20
 
 
 def city_temperature_trends(current: DataFrame) -> DataFrame:
@@ -42,78 +43,81 @@ def city_temperature_trends(current: DataFrame) -> DataFrame:
 def coverage_adjusted_daily_mean(current: DataFrame) -> DataFrame:
     """A mean temperature per date that does not jump when cities join, leave or miss days.
 
-    Each city's daily means are fitted as the date's level plus the city's offset. The offsets are
-    eliminated city by city in the executors, which leaves one equation per date whatever the number
-    of cities. That small system is solved directly, so there is nothing to iterate.
+    Each city's daily means are fitted as the date's level plus the city's offset. An offset is
+    the city's mean minus the mean level of its dates, so only the levels are unknown: one number per
+    date, whatever the number of cities. Each step towards them is one aggregate over the distinct
+    sets of dates that cities have.
     """
-    cells = materialize(daily_means(current).drop("readings"))
-    per_date = cells.groupBy("obs_date").agg(F.count("*").alias("cities"), F.avg("mean_temp_c").alias("raw_mean_c"))
-    dates = sorted(day for (day,) in cells.select("obs_date").distinct().collect())
-    if len(dates) > MOST_DATES:
-        raise ValueError(f"the history has {len(dates)} dates; fit at most {MOST_DATES} together")
-
-    def by_date(**columns: np.ndarray) -> DataFrame:
-        table = pa.table({"obs_date": pa.array(dates, pa.date32()), **columns})
-        return F.broadcast(current.sparkSession.createDataFrame(table))
-
-    indexed = cells.join(by_date(date_idx=np.arange(len(dates))), "obs_date")
-    levels = _solve_levels(_normal_equations(indexed, len(dates)))
-    return per_date.join(by_date(adjusted_mean_c=levels), "obs_date")
+    days, temps, temp = F.col("cells.day"), F.col("cells.mean_temp_c"), F.col("mean_temp_c")
+    cell = F.struct(F.unix_date("obs_date").alias("day"), temp)
+    # A city has one cell per date at most.
+    cities = materialize(daily_means(current).groupBy("city").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
+    per_date = materialize(
+        cities.select("cells", F.size(days).alias("dates"), (array_sum(temps) / F.size(days)).alias("city_mean"))
+        .select("dates", "city_mean", F.inline("cells"))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("cities"),
+            F.avg(temp).alias("raw_mean_c"),
+            F.sum(temp - F.col("city_mean")).alias("excess"),
+            F.sum(1 / F.col("dates")).alias("weight"),
+            F.sum(temp / F.col("dates")).alias("weighted_sum"),
+        )
+    )
+    level = _fitted_level(per_date, cities.groupBy(days.alias("days")).count())
+    return per_date.select(
+        F.date_from_unix_date("day").alias("obs_date"), "cities", "raw_mean_c", level.alias("adjusted_mean_c")
+    )
 
 
-def _normal_equations(cells: DataFrame, dates: int) -> np.ndarray:
-    """Sums over the cities, with a row per date. For a city with ``n`` dates, each of those rows gets:
+def _fitted_level(per_date: DataFrame, calendars: DataFrame) -> Column:
+    """The level of a row's ``day``. ``calendars`` holds the ``count`` of cities for each set of ``days``.
 
-    1/n in the column of each of its dates, then the cell's excess over the city's mean, then the cell over n.
+    Within a connected set of cities, the offsets add up to 0 exactly if the levels times ``weight``
+    add up to ``weighted_sum``. The start is such a point, and steps scaled by ``weight`` keep it one.
     """
-    block_size = CITIES_PER_BLOCK
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((dates, dates + 2))
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_size):
-                block = batch.column("cells").slice(start, block_size)
-                date_idx, temp = (field.to_numpy() for field in block.flatten().flatten())
-                counts = block.value_lengths().to_numpy()
-                city_idx = np.repeat(np.arange(len(block)), counts)
-                present = np.zeros((len(block), dates))
-                present[city_idx, date_idx] = 1
-                city_means = np.bincount(city_idx, temp) / counts
-                sums[:, :dates] += present.T @ (present / counts[:, None])
-                sums[:, dates] += np.bincount(date_idx, temp - city_means[city_idx], dates)
-                sums[:, dates + 1] += np.bincount(date_idx, temp / counts[city_idx], dates)
-        (entries,) = np.nonzero(sums.ravel())
-        yield pa.record_batch({"entry": entries, "value": sums.ravel()[entries]})
-
-    # A city has one cell per date at most.
-    cities = cells.groupBy("city").agg(F.collect_list(F.struct("date_idx", "mean_temp_c")).alias("cells"))
-    partial_sums = cities.select("cells").mapInArrow(add_up, "entry bigint, value double")
-    totals = partial_sums.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    equations = np.zeros(dates * (dates + 2))
-    equations[totals["entry"].to_numpy()] = totals["value"].to_numpy()
-    return equations.reshape(dates, dates + 2)
-
-
-def _solve_levels(equations: np.ndarray) -> np.ndarray:
-    """The level of each date, such that the offsets add up to 0 within each set of connected dates."""
-    shared, excess, mean_share = equations[:, :-2], equations[:, -2], equations[:, -1]
-    laplacian = np.diag(shared.sum(axis=1)) - shared
-    levels = np.zeros(len(shared))
-    for group in _connected_dates(shared > 0):
-        # The equations fix a group's levels up to a constant: pin the first date, then shift all.
-        free = group[1:]
-        levels[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-        city_shares = shared[group, group]
-        levels[group] += (mean_share[group].sum() - city_shares @ levels[group]) / city_shares.sum()
-    return levels
-
-
-def _connected_dates(linked: np.ndarray) -> Iterator[np.ndarray]:
-    unseen = np.ones(len(linked), dtype=bool)
-    while unseen.any():
-        before = unseen.copy()
-        frontier = linked[unseen.argmax()]
-        while frontier.any():
-            unseen &= ~frontier
-            frontier = linked[frontier].any(axis=0) & unseen
-        yield np.flatnonzero(before & ~unseen)
+    dates = per_date.toArrow()
+    if dates.num_rows == 0:
+        return F.lit(None).cast("double")
+    day, cities, excess, weight, weighted_sum = (
+        dates[name].to_numpy() for name in ("day", "cities", "excess", "weight", "weighted_sum")
+    )
+    calendars, first_day = materialize(calendars), int(day.min())
+
+    def by_day(values: np.ndarray) -> Callable[[Column], Column]:
+        table = F.from_json(F.lit(json.dumps(np.bincount(day - first_day, values).tolist())), "array<double>")
+        return lambda of_day: table[of_day - first_day]
+
+    def excess_of(levels: np.ndarray) -> np.ndarray:
+        level = by_day(levels)
+        sums = dict(
+            calendars.withColumn("mean_level", array_sum(F.transform("days", level)) / F.size("days"))
+            .select("count", "mean_level", F.explode("days").alias("day"))
+            .groupBy("day")
+            .agg(F.sum(F.col("count") * (level(F.col("day")) - F.col("mean_level"))))
+            .collect()
+        )
+        return np.array([sums[number] for number in day])
+
+    levels = _conjugate_gradients(excess_of, excess, weighted_sum / weight, weight, TOLERANCE_C * cities)
+    return by_day(levels)(F.col("day"))
+
+
+def _conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    start: np.ndarray,
+    scale: np.ndarray,
+    tolerance: np.ndarray,
+) -> np.ndarray:
+    """Solve ``product(x) = target`` for a symmetric, semi-definite product, preconditioned by ``scale``."""
+    solution, residual = start, target - product(start)
+    direction = residual / scale
+    for _ in range(STEPS_PER_DATE * len(start)):
+        if (np.abs(residual) <= tolerance).all():
+            return solution
+        size, effect = residual @ (residual / scale), product(direction)
+        step = size / (direction @ effect)
+        solution, residual = solution + step * direction, residual - step * effect
+        direction = residual / scale + direction * (residual @ (residual / scale)) / size
+    raise ArithmeticError("the fit of daily levels did not converge")

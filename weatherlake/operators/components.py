@@ -1,24 +1,29 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.session import materialize, materialize_table
+from weatherlake.session import materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes that an undirected edge ``a``, ``b`` links to another.
 
-    A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): every node merges into whichever of itself and its neighbours draws the lowest
-    lot. The graph shrinks by a constant factor per pass, so even a long chain takes only
-    logarithmically many passes.
+    Nodes are numbers or strings, and a component is named after one of its own. This is randomised
+    contraction: in each pass the nodes draw lots, and every node merges into the one with the
+    lowest lot that some task can reach from it. The graph shrinks by a constant factor per pass,
+    so even a long chain takes only logarithmically many.
     """
     remaining = _distinct_links(edges.select("a", "b").union(edges.select("b", "a")))
     passes = []
     while not remaining.isEmpty():
-        lowest = F.min(F.least(_lot("a", len(passes)), _lot("b", len(passes))))
-        merges = materialize(remaining.groupBy(F.col("a").alias("node")).agg(lowest["node"].alias("component")))
+        lots = {f"lot_{end}": F.xxhash64(F.lit(len(passes)), end) for end in ("a", "b")}
+        offers = _lowest_within_tasks(remaining.withColumns(lots))
+        merges = materialize_table(offers.groupBy("node").agg(F.min_by("component", "lot").alias("component")))
         remaining = _distinct_links(_renamed(_renamed(remaining, "a", merges), "b", merges))
         passes.append(merges)
 
@@ -30,8 +35,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lot(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+def _lowest_within_tasks(edges: DataFrame) -> DataFrame:
+    """For each partition and ``node`` in it, the ``component`` with the lowest ``lot`` that its edges lead to."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        names = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
+        lots = np.zeros(len(names.dictionary), dtype=np.int64)
+        lots[names.indices] = np.concatenate([batch[end] for end in ("lot_a", "lot_b") for batch in batches])
+        # From here on a node is its rank by lot. Roots hook on to lower roots until no edge joins two trees.
+        by_lot = np.argsort(lots)
+        ends = np.argsort(by_lot)[names.indices].reshape(2, -1)
+        root = np.arange(len(lots))
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        nodes = names.dictionary.take(by_lot)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root), "lot": lots[by_lot][root]})
+
+    kind = dict(edges.dtypes)["a"]
+    return edges.mapInArrow(follow, f"node {kind}, component {kind}, lot bigint")
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

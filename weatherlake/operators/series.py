@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weatherlake.operators.skew import heavy_key_rows, heavy_keys
+from weatherlake.operators.skew import heavy_keys, light_key_rows
 from weatherlake.session import materialize, parallelism
 
 SLICE = "_slice"
@@ -56,11 +56,9 @@ class Series:
 
         If no key can have more than ``longest`` rows and that is light, the search for heavy ones is saved.
         """
-        heavy = longest > heavy_key_rows(rows.sparkSession) and heavy_keys(rows, keys)
+        heavy = longest > light_key_rows(rows.sparkSession) and heavy_keys(rows, keys)
         if heavy:
-            ranges = rows.where(heavy.contains_row()).repartitionByRange(
-                parallelism(rows.sparkSession), *keys, *order
-            )
+            ranges = rows.where(heavy.contains_row()).repartitionByRange(parallelism(rows.sparkSession), *keys, *order)
             slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
             rows = rows.where(~heavy.contains_row()).withColumn(SLICE, F.lit(WHOLE_KEY)).unionByName(slices)
         return cls(rows, tuple(keys), tuple(order), bool(heavy))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from weatherlake.session import parallelism
 
+# The session setting that fixes how many rows make a key heavy.
 HEAVY_KEY_ROWS = "spark.weatherlake.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 50_000
 
-# A key right at the threshold shows up this often among the rows from which sizes are estimated.
+# Without that setting, a key with no more rows than this is never worth splitting.
+LIGHT_KEY_ROWS = 50_000
+
+# The smallest heavy key shows up this often among the rows from which sizes are estimated.
 EXPECTED_HITS = 200
 
 SALT = "_salt"
@@ -42,33 +45,33 @@ class HeavyKeys:
         return F.when(self.contains_row(), by_hash[self.key_hash]).otherwise(1)
 
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is heavy."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+def light_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is light in any table."""
+    return int(spark.conf.get(HEAVY_KEY_ROWS, None) or LIGHT_KEY_ROWS)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-    """The keys with more rows than the ``spark.weatherlake.heavyKeyRows`` setting.
+    """The keys with more rows than an average shuffle partition, or than the ``HEAVY_KEY_ROWS`` setting.
 
-    At most one key per shuffle partition is fetched; any further key is smaller than an average
-    partition. The sizes are estimates. They choose between equivalent plans and never alter a result.
+    At most one key per shuffle partition is fetched. The sizes are estimates: they choose between
+    equivalent plans and never alter a result.
     """
     spark = rows.sparkSession
-    threshold = heavy_key_rows(spark)
-    fraction = min(1.0, EXPECTED_HITS / threshold)
-    most_tasks = parallelism(spark)
+    light, partitions = light_key_rows(spark), parallelism(spark)
+    fraction = min(1.0, EXPECTED_HITS / light)
     key_hash = F.xxhash64(*keys)
-    sizes = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
+    sizes = dict(
+        rows.sample(fraction, seed=0)
+        .rollup(key_hash)
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > threshold)
+        .where(F.col("size") > light)
         .orderBy(F.desc("size"))
-        .limit(most_tasks)
-        .collect()
+        .take(partitions + 1)
     )
-    return HeavyKeys(key_hash, {key: min(most_tasks, math.ceil(size / threshold)) for key, size in sizes})
+    total = sizes.pop(None, 0)
+    limit = light if spark.conf.get(HEAVY_KEY_ROWS, None) else total / partitions
+    tasks = {key: min(partitions, math.ceil(size / light)) for key, size in sizes.items() if size > limit}
+    return HeavyKeys(key_hash, tasks)
 
 
 def salted_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,7 +84,8 @@ def salted_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     heavy = heavy_keys(large, keys)
     if not heavy:
         return large.join(lookup, list(keys), how)
-    dealt = large.withColumn(SALT, F.pmod(F.hash(*large.columns), heavy.tasks_of_row()))
+    # The partition number parts rows that are exact copies.
+    dealt = large.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *large.columns), heavy.tasks_of_row()))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), heavy.tasks_of_row() - 1)))
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 

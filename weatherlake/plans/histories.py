@@ -23,6 +23,7 @@ from weatherlake.plans.incremental import not_yet_stored
 from weatherlake.schemas import FEED_ITEMS, WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Batch, Store
+from weatherlake.sources.tables import table_path
 
 # item_id traces a row to the feed item that it came from. It is null for rows from payloads.
 CURRENT_HISTORY = WEATHER_CURRENT.with_columns(item_id="bigint")
@@ -65,19 +66,12 @@ def scan_forecast(store: Store) -> DataFrame:
     return store.read(FORECAST_HISTORY).select(WEATHER_FORECAST.columns)
 
 
-def import_histories(store: Store, current: DataFrame, forecast: DataFrame) -> None:
-    """Copy histories that were validated elsewhere into the store."""
-    rows = {
-        CURRENT_HISTORY: current.withColumn("item_id", F.lit(None)),
-        FORECAST_HISTORY: forecast.withColumn("item_id", F.lit(None)),
-    }
-    fetches = current.select("fetch_id").union(forecast.select("fetch_id"))
-    store.append(not_yet_stored(store, rows, fetches, "fetch_id"))
+def adopt_histories(store: Store, tables: str) -> None:
+    """Start both histories from the already validated ones in the folder ``tables``, which are left as they are."""
+    store.adopt({history: table_path(tables, history) for history in (CURRENT_HISTORY, FORECAST_HISTORY)})
 
 
-def load_payloads(
-    store: Store, payloads: DataFrame, batch: Batch | None = None, limits: Limits = PLAUSIBLE
-) -> None:
+def load_payloads(store: Store, payloads: DataFrame, batch: Batch | None = None, limits: Limits = PLAUSIBLE) -> None:
     """Parse a delivery of responses, once, and append its observations and forecasts.
 
     A rejected observation does not keep the same response's forecasts out.

@@ -1,16 +1,15 @@
 """Bring stored tables up to date from a delivery, writing only what it changes."""
 
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.operators.ranking import Order, first_per_key
+from weatherlake.operators.ranking import Order, first_per_key, one_per_key
 from weatherlake.schemas import Table
-from weatherlake.sources.store import Batch, Store
-
-# An upserted table is compacted once its readers would have to reconcile more loads than this.
-MOST_LOADS = 32
+from weatherlake.session import materialize
+from weatherlake.sources.store import Store
 
 
 def id_range(delivery: DataFrame, id_column: str) -> Column:
@@ -21,6 +20,14 @@ def id_range(delivery: DataFrame, id_column: str) -> Column:
     return F.col(id_column).between(*delivery.agg(F.min(id_column), F.max(id_column)).first())
 
 
+def in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]:
+    """All of ``rows`` as consecutive ranges of ids. The same rows are always cut in the same places."""
+    ids = F.col(id_column)
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(ids), F.max(ids)).first())
+    ends = [lowest + (highest - lowest) * number // batches for number in range(1, batches + 1)]
+    return [rows.where(ids <= ends[0])] + [rows.where((ids > start) & (ids <= end)) for start, end in pairwise(ends)]
+
+
 def not_yet_stored(
     store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str
 ) -> dict[Table, DataFrame]:
@@ -29,28 +36,37 @@ def not_yet_stored(
         return dict(candidates)
     in_range = id_range(delivery, id_column)
     return {
-        table: rows.join(store.read(table).where(in_range).select(id_column), id_column, "left_anti")
+        table: rows.join(store.read(table).where(in_range).select(id_column).distinct(), id_column, "left_anti")
         for table, rows in candidates.items()
     }
 
 
+def first_seen(store: Store, seen: Table, rows: DataFrame, delivery: DataFrame, id_column: str) -> DataFrame:
+    """One of ``rows``, which come from ``delivery``, for each id that ``seen`` does not hold yet, computed once.
+
+    A copy may come however late, so ids must be remembered for ever. A table does that in a
+    compressed column, where a stream's own deduplication would keep them all in operator state.
+    """
+    return materialize(not_yet_stored(store, {seen: one_per_key(rows, [id_column])}, delivery, id_column)[seen])
+
+
 def with_stored(store: Store, table: Table, incoming: DataFrame) -> DataFrame:
     """``incoming`` plus the stored rows of the keys that it touches; ``is_new`` tells them apart.
 
     Partition folders that ``incoming`` does not touch are not read.
     """
-    stored = store.read(table)
+    new = incoming.select(table.columns).withColumn("is_new", F.lit(True))
+    if not store.loads(table):
+        return new
+    new = materialize(new)
+    stored = store.read(table, keys=new)
     for column in table.partition_by:
-        folders = [value for (value,) in incoming.select(column).distinct().collect()]
+        folders = [value for (value,) in new.select(column).distinct().collect()]
         stored = stored.where(F.col(column).isin(folders))
-    touched = stored.join(incoming.select(*table.key), list(table.key), "left_semi")
-    new = incoming.select(table.columns).withColumn("is_new", F.lit(True))
-    return new.unionByName(touched.withColumn("is_new", F.lit(False)))
+    return new.unionByName(stored.withColumn("is_new", F.lit(False)))
 
 
-def folded_in(
-    store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def folded_in(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The new state of the keys that ``partials`` touch.
 
     ``combine`` reduces rows with the table's columns to the table's rows, and must accept its own
@@ -63,11 +79,3 @@ def winners(store: Store, table: Table, challengers: DataFrame, order: Order) ->
     """The ``challengers``, at most one per key, that come before the stored row in ``order``, if there is one."""
     contest = with_stored(store, table, challengers)
     return first_per_key(contest, table.key, [*order, "is_new"]).where("is_new").select(table.columns)
-
-
-def upsert(store: Store, changes: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
-    """Publish the changed rows of several tables together, and keep the upserted ones quick to read."""
-    store.append(changes, batch)
-    fragmented = [table for table in changes if table.key and len(store.loads(table)) > MOST_LOADS]
-    if fragmented:
-        store.compact(*fragmented)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.functions.readings import obs_date, snapshot_order
-from weatherlake.ingest.items import once_per_item, route_items
+from weatherlake.ingest.items import once_per_item, refused_items, valid_forecasts, valid_observations
 from weatherlake.operators.ranking import Order, first_per_key
 from weatherlake.plans.histories import ITEM_QUARANTINE
-from weatherlake.plans.incremental import folded_in, not_yet_stored, upsert, winners
+from weatherlake.plans.incremental import folded_in, id_range, not_yet_stored, winners
 from weatherlake.schemas import WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
@@ -64,8 +64,7 @@ def start_snapshot(store: Store, current: DataFrame) -> None:
 
 def merge_snapshot(store: Store, items: DataFrame) -> None:
     """Let a delivery's valid observations replace older ones. A late, older row displaces nothing."""
-    routed = route_items(items)
-    _merge(store, SNAPSHOT, routed.observations, routed.refused, snapshot_order())
+    _merge(store, SNAPSHOT, items, valid_observations(items), snapshot_order())
 
 
 def start_latest_forecast(store: Store, forecast: DataFrame) -> None:
@@ -75,8 +74,7 @@ def start_latest_forecast(store: Store, forecast: DataFrame) -> None:
 
 def merge_latest_forecast(store: Store, items: DataFrame) -> None:
     """Let a delivery's valid forecasts replace those made before them."""
-    routed = route_items(items)
-    _merge(store, LATEST_FORECAST, routed.forecasts, routed.refused, _newest_forecast_first())
+    _merge(store, LATEST_FORECAST, items, valid_forecasts(items), _newest_forecast_first())
 
 
 def with_change(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -102,13 +100,14 @@ def refresh_daily_summary(store: Store, items: DataFrame, current: DataFrame) ->
     Fetches in ``current``, the history that the summary was started from, are already counted,
     as are the items of earlier refreshes.
     """
-    observations = route_items(items).observations.select(
+    observations = valid_observations(items).select(
         "item_id", "fetch_id", "city", "fetched_at", "temp_c", "humidity", "wind_speed_kmh"
     )
-    uncounted = once_per_item(observations).join(current.select("fetch_id"), "fetch_id", "left_anti")
+    summarised = current.where(id_range(items, "fetch_id")).select("fetch_id")
+    uncounted = once_per_item(observations).join(summarised, "fetch_id", "left_anti")
     fresh = materialize(not_yet_stored(store, {SUMMARISED_ITEMS: uncounted}, items, "item_id")[SUMMARISED_ITEMS])
     days = folded_in(store, DAILY_SUMMARY, _as_day_partials(fresh), _add_up_days)
-    upsert(store, {DAILY_SUMMARY: days, SUMMARISED_ITEMS: fresh})
+    store.append({DAILY_SUMMARY: days, SUMMARISED_ITEMS: fresh})
 
 
 def daily_summary(store: Store) -> DataFrame:
@@ -125,6 +124,22 @@ def daily_summary(store: Store) -> DataFrame:
     )
 
 
+def merge_into_derived_tables(store: Store, items: DataFrame, current: DataFrame, forecast: DataFrame) -> None:
+    """Bring all three derived tables up to date with a delivery, starting any absent one from the histories.
+
+    Pass the same histories each time: the summary takes the fetches in ``current`` to be counted already.
+    """
+    if not store.has_table(SNAPSHOT):
+        start_snapshot(store, current)
+    if not store.has_table(LATEST_FORECAST):
+        start_latest_forecast(store, forecast)
+    if not store.has_table(DAILY_SUMMARY):
+        start_daily_summary(store, current)
+    merge_snapshot(store, items)
+    merge_latest_forecast(store, items)
+    refresh_daily_summary(store, items, current)
+
+
 def compact_observations(store: Store, current: DataFrame) -> None:
     """Write a copy of the history with a folder per UTC date and only a city's first answer in each run."""
     kept = first_per_key(current, ["city", "fetched_at"], ["fetch_id"]).withColumn("obs_date", obs_date())
@@ -157,11 +172,12 @@ def _start(store: Store, table: Table, history: DataFrame, order: Order) -> None
     store.replace({table: first_per_key(rows, table.key, order)})
 
 
-def _merge(store: Store, table: Table, accepted: DataFrame, refused: DataFrame, order: Order) -> None:
+def _merge(store: Store, table: Table, items: DataFrame, accepted: DataFrame, order: Order) -> None:
+    """Upsert the ``accepted`` part of ``items``, and quarantine the items that no history would take."""
     order = [*order, "item_id"]
     challengers = first_per_key(accepted.select(table.columns), table.key, order)
-    set_aside = not_yet_stored(store, {ITEM_QUARANTINE: refused}, refused, "item_id")
-    upsert(store, {table: winners(store, table, challengers, order), **set_aside})
+    set_aside = not_yet_stored(store, {ITEM_QUARANTINE: once_per_item(refused_items(items))}, items, "item_id")
+    store.append({table: winners(store, table, challengers, order), **set_aside})
 
 
 def _as_day_partials(observations: DataFrame) -> DataFrame:

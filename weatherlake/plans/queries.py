@@ -9,20 +9,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlake.plans import accounting, histories, maintenance, reporting
+from weatherlake.plans.incremental import in_batches
 from weatherlake.plans.maintenance import LATEST_FORECAST, SNAPSHOT
 from weatherlake.reports.queries import GENERATED_AT
 from weatherlake.schemas import CRAWL_RUNS, FEED_ITEMS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import work_folder
-from weatherlake.sources.landing import read_landed, write_deliveries, write_landed
+from weatherlake.sources.landing import read_landed, write_landed
 from weatherlake.sources.store import Store
-from weatherlake.sources.tables import read_payloads, read_table
+from weatherlake.sources.tables import on_all_cores, read_payloads, read_table
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def ingest_and_report(spark: SparkSession, tables: str, at: datetime = GENERATED_AT) -> DataFrame:
-    """Extend copies of both histories with the payloads, publish all reports, and return the trend report."""
-    store = _copy_of_histories(spark, tables)
+    """Extend both histories with the payloads, publish all reports, and return the trend report."""
+    store = _given_histories(spark, tables)
     output = work_folder(spark, "reports")
     reports = reporting.ingest_and_report(spark, read_payloads(spark, tables), store.root, output, at)
     return reports.read(reporting.HOT_TREND)
@@ -67,7 +68,7 @@ def publish_closed_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 def resume_stopped_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Rehearse a recovery: stop a backfill between two table writes, restart it, and count each city's rows."""
-    deliveries = _deliveries(spark, read_payloads(spark, tables), PAYLOADS)
+    deliveries = [on_all_cores(batch) for batch in in_batches(read_table(spark, tables, PAYLOADS), "fetch_id", BATCHES)]
     root = _empty_histories(spark).root
     with suppress(InterruptedError):
         histories.backfill(_StoreThatStops(spark, root), "backfill", deliveries)
@@ -83,8 +84,8 @@ def store_feed_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def append_to_histories(spark: SparkSession, tables: str) -> DataFrame:
-    """Add the feed items to copies of both histories, twice over, and count what each city gained."""
-    root = _copy_of_histories(spark, tables).root
+    """Add the feed items to both histories, twice over, and count what each city gained."""
+    root = _given_histories(spark, tables).root
     for _ in range(2):
         histories.load_items(histories.open_histories(spark, root), read_table(spark, tables, FEED_ITEMS))
     return accounting.item_contributions(Store(spark, root))
@@ -95,7 +96,7 @@ def upsert_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     store = Store(spark, work_folder(spark, "snapshot"))
     maintenance.start_snapshot(store, read_table(spark, tables, WEATHER_CURRENT))
     before = store.read(SNAPSHOT)
-    for items in _deliveries(spark, read_table(spark, tables, FEED_ITEMS), FEED_ITEMS):
+    for items in in_batches(read_table(spark, tables, FEED_ITEMS), "item_id", BATCHES):
         maintenance.merge_snapshot(store, items)
     return maintenance.with_change(SNAPSHOT, before, store.read(SNAPSHOT)).drop("item_id")
 
@@ -105,7 +106,7 @@ def upsert_latest_forecast(spark: SparkSession, tables: str) -> DataFrame:
     store = Store(spark, work_folder(spark, "latest-forecast"))
     maintenance.start_latest_forecast(store, read_table(spark, tables, WEATHER_FORECAST))
     before = store.read(LATEST_FORECAST)
-    for items in _deliveries(spark, read_table(spark, tables, FEED_ITEMS), FEED_ITEMS):
+    for items in in_batches(read_table(spark, tables, FEED_ITEMS), "item_id", BATCHES):
         maintenance.merge_latest_forecast(store, items)
     return maintenance.with_change(LATEST_FORECAST, before, store.read(LATEST_FORECAST)).drop("day_idx", "item_id")
 
@@ -140,13 +141,7 @@ def _empty_histories(spark: SparkSession) -> Store:
     return histories.open_histories(spark, work_folder(spark, "histories"))
 
 
-def _copy_of_histories(spark: SparkSession, tables: str) -> Store:
+def _given_histories(spark: SparkSession, tables: str) -> Store:
     store = _empty_histories(spark)
-    current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
-    histories.import_histories(store, current, forecast)
+    histories.adopt_histories(store, tables)
     return store
-
-
-def _deliveries(spark: SparkSession, rows: DataFrame, table: Table) -> list[DataFrame]:
-    folders = write_deliveries(rows, work_folder(spark, "deliveries"), DELIVERIES)
-    return [read_landed(spark, folder, table, "parquet") for folder in folders]

@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.functions.arrays import first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.readings import TIME_ORDER
-from weatherlake.ingest.payloads import answered, first_of, once_per_fetch
+from weatherlake.ingest.payloads import answered, once_per_fetch
 from weatherlake.operators.series import Series
 from weatherlake.session import materialize
 

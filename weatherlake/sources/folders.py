@@ -15,6 +15,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def full_path(self) -> str:
+        """The absolute path with its file system. Fails if nothing is there."""
+        return self._files.getFileStatus(self._location).getPath().toString()
+
     def names(self) -> list[str]:
         """The sorted names inside, without those that Spark hides; none if the folder is absent."""
         if not self._files.exists(self._location):
@@ -25,6 +29,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def bytes_in(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

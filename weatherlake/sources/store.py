@@ -13,9 +13,10 @@ store at a time; a writer that finds itself overtaken fails instead of publishin
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +26,19 @@ from weatherlake.schemas import Table
 from weatherlake.session import concurrently
 from weatherlake.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 LOAD = "load"
 
+# Versions are padded to this width, so that names sort by age.
+VERSION_DIGITS = 10
+
+# Loads are merged once a table has more than this many, so that frequent appends do not slow reads.
+MOST_LOADS = 32
+
+# In an append-only table, a load of this size is not worth rewriting.
+LARGE_LOAD_BYTES = 2**30
+
 
 class Batch(NamedTuple):
     """One of a job's consecutively numbered batches."""
@@ -43,43 +55,60 @@ class Store:
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         names = self._manifests.names()
-        self._manifest = (
-            json.loads(self._manifests.read_text(names[-1]))
-            if names
-            else {"version": 0, "loads": {}, "finished": {}}
-        )
+        empty = {"version": 0, "loads": {}, "finished": {}}
+        self._manifest = json.loads(self._manifests.read_text(names[-1])) if names else empty
 
-    def ensure_tables(self, *tables: Table) -> None:
-        """Create the tables that do not exist yet. Those that do keep their rows."""
-        absent = [table for table in tables if table.name not in self._manifest["loads"]]
-        for table in absent:
-            Folder(self.spark, self._folder(table)).create()
-        if absent:
-            self._publish({table.name: [] for table in absent})
+    def has_table(self, table: Table) -> bool:
+        return table.name in self._manifest["loads"]
 
     def has_finished(self, batch: Batch) -> bool:
         return batch.number <= self._manifest["finished"].get(batch.job, -1)
 
     def loads(self, table: Table) -> list[str]:
-        """The folders that make up ``table``, oldest first."""
+        """What ``table`` is made of, oldest first: the names of its own folders, or the path of adopted files."""
         return self._manifest["loads"].get(table.name, [])
 
-    def read(self, table: Table) -> DataFrame:
-        """The published rows of ``table``; for a table with a key, those of each key's newest load."""
-        folders = [f"{self._folder(table)}/{load}" for load in self.loads(table)]
-        if not folders:
-            return self.spark.range(0).select(*_typed(table, lambda _: F.lit(None))).where(F.lit(False))
-        reader = self.spark.read.schema(f"{table.ddl}, {LOAD} string").option("basePath", self._folder(table))
-        rows = reader.parquet(*folders)
-        if table.key and len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(LOAD)))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The published rows of ``table``; for a table with a key, those of each key's newest load.
+
+        ``keys`` narrows such a table to the keys in it before the loads are reconciled.
+        """
+        rows = self._rows_of(table, self.loads(table))
+        if keys is not None:
+            rows = rows.join(keys.select(*table.key), list(table.key), "left_semi")
+        if table.key and len(self.loads(table)) > 1:
+            version = F.substring(LOAD, 1, VERSION_DIGITS).cast("bigint")
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(version.desc()))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(table.columns)
 
+    def ensure_tables(self, *tables: Table) -> None:
+        """Create the tables that do not exist yet. Those that do keep their rows."""
+        absent = [table for table in tables if not self.has_table(table)]
+        for table in absent:
+            Folder(self.spark, self._folder(table)).create()
+        if absent:
+            self._publish({table.name: [] for table in absent})
+
+    def adopt(self, paths: Mapping[Table, str]) -> None:
+        """Start empty tables from Parquet files that lie elsewhere, without copying or changing those.
+
+        The files must stay as they are until the table is next compacted.
+        """
+        if filled := [table.name for table in paths if self.loads(table)]:
+            raise ValueError(f"only empty tables can adopt files, not {', '.join(filled)}")
+        self._publish({table.name: [Folder(self.spark, path).full_path()] for table, path in paths.items()})
+
     def append(self, additions: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
-        """Add rows to several tables, and record ``batch`` as finished, in one step."""
+        """Add rows to several tables, and record ``batch`` as finished, in one step.
+
+        For a table with a key this is an upsert.
+        """
         written = self._write_all(additions)
         self._publish({table.name: [*self.loads(table), load] for table, load in written.items()}, batch)
+        for table in additions:
+            if len(self.loads(table)) > MOST_LOADS:
+                self._merge_loads(table)
 
     def replace(self, contents: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
         """Give several tables new contents, and record ``batch`` as finished, in one step."""
@@ -91,8 +120,8 @@ class Store:
 
     def write_load(self, table: Table, rows: DataFrame) -> str:
         """Write ``rows`` to a new, still unpublished folder of ``table`` and return its name."""
-        load = f"{LOAD}={self._manifest['version'] + 1:010d}-{uuid.uuid4().hex}"
-        rows = rows.select(*_typed(table, F.col))
+        load = f"{LOAD}={self._next_version()}-{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()])
         if table.partition_by:
             # Few, well-sized files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *table.partition_by)
@@ -103,6 +132,25 @@ class Store:
         writes = [partial(self.write_load, table, table_rows) for table, table_rows in rows.items()]
         return dict(zip(rows, concurrently(self.spark, writes)))
 
+    def _rows_of(self, table: Table, loads: Sequence[str]) -> DataFrame:
+        if not loads:
+            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        schema = f"{table.ddl}, {LOAD} string"
+        parts = [self.spark.read.schema(schema).parquet(adopted) for adopted in loads if "/" in adopted]
+        if folders := [f"{self._folder(table)}/{name}" for name in loads if "/" not in name]:
+            parts.append(self.spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*folders))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _merge_loads(self, table: Table) -> None:
+        """Drop the superseded rows of a table with a key. Of any other, rewrite only a run of small loads."""
+        older, newest = self.loads(table)[:-MOST_LOADS], self.loads(table)[-MOST_LOADS:]
+        folder = Folder(self.spark, self._folder(table))
+        if table.key:
+            self.compact(table)
+        elif all(folder.bytes_in(load) < LARGE_LOAD_BYTES for load in newest):
+            self._publish({table.name: [*older, self.write_load(table, self._rows_of(table, newest))]})
+
     def _publish(self, loads: dict[str, list[str]], batch: Batch | None = None) -> None:
         manifest = {
             "version": self._manifest["version"] + 1,
@@ -111,12 +159,12 @@ class Store:
         }
         draft = f"_draft-{uuid.uuid4().hex}"
         self._manifests.write_text(draft, json.dumps(manifest))
-        self._manifests.move_in(f"{self._manifests.path}/{draft}", f"{manifest['version']:010d}.json")
+        self._manifests.move_in(f"{self._manifests.path}/{draft}", f"{self._next_version()}.json")
         self._manifest = manifest
+        logger.info("published version %d of %s: %s", manifest["version"], self.root, ", ".join(loads))
+
+    def _next_version(self) -> str:
+        return str(self._manifest["version"] + 1).zfill(VERSION_DIGITS)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
-
-
-def _typed(table: Table, source) -> list:
-    return [source(column).cast(kind).alias(column) for column, kind in table.types.items()]

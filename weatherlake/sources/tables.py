@@ -5,17 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherlake.schemas import PAYLOADS, Table
 
 
+def table_path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table under its declared schema, so no file is opened to infer one."""
-    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The payloads, in at least as many partitions as there are cores.
+    return on_all_cores(read_table(spark, folder, PAYLOADS))
+
+
+def on_all_cores(payloads: DataFrame) -> DataFrame:
+    """Spread a small delivery over the cluster. One that already fills it is not shuffled.
 
-    Bodies compress so well that a small delivery is one file split although parsing it is real
-    work. A delivery that already fills the cluster is not shuffled.
+    Bodies compress so well that a delivery can be a single file split although parsing it is real work.
     """
-    payloads = read_table(spark, folder, PAYLOADS)
-    cores = spark.sparkContext.defaultParallelism
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
     return payloads.repartition(cores) if 2 * payloads.rdd.getNumPartitions() <= cores else payloads

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from weatherlake.functions.times import HOUR, period_start
 from weatherlake.ingest.payloads import BAD_JSON, REQUEST_FAILED, parse_payloads
 from weatherlake.plans.histories import HISTORY_TABLES, load_payloads
-from weatherlake.plans.incremental import folded_in, upsert
+from weatherlake.plans.incremental import first_seen, folded_in
 from weatherlake.schemas import Table
 from weatherlake.sources.store import Batch, Store
-from weatherlake.streaming.sink import first_seen, once_per_batch
+from weatherlake.streaming.sink import once_per_batch
 
 COUNTS = ("payloads", REQUEST_FAILED, BAD_JSON)
 
@@ -32,16 +32,17 @@ def stream_feed_health(payloads: DataFrame, store: Store) -> DataStreamWriter:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("window_start").agg(*[F.sum(column).alias(column) for column in COUNTS])
 
-    def count_batch(outcomes: DataFrame, batch: Batch) -> None:
-        fresh = first_seen(store, COUNTED_FETCHES, outcomes, "fetch_id")
+    def count_batch(delivery: DataFrame, batch: Batch) -> None:
+        outcomes = parse_payloads(delivery).select("fetch_id", "fetched_at", "failure")
+        fresh = first_seen(store, COUNTED_FETCHES, outcomes, delivery, "fetch_id")
         counts = fresh.select(
             period_start("fetched_at", HOUR).alias("window_start"),
             F.lit(1).alias("payloads"),
             *[F.col("failure").eqNullSafe(kind).cast("int").alias(kind) for kind in (REQUEST_FAILED, BAD_JSON)],
         )
-        upsert(store, {HOURLY_HEALTH: folded_in(store, HOURLY_HEALTH, counts, add_up), COUNTED_FETCHES: fresh}, batch)
+        store.append({HOURLY_HEALTH: folded_in(store, HOURLY_HEALTH, counts, add_up), COUNTED_FETCHES: fresh}, batch)
 
-    return once_per_batch(parse_payloads(payloads).select("fetch_id", "fetched_at", "failure"), store, count_batch)
+    return once_per_batch(payloads.select("fetch_id", "fetched_at", "body", "error"), store, count_batch)
 
 
 def feed_health(store: Store) -> DataFrame:

@@ -13,17 +13,19 @@ from weatherlake.ingest.items import (
     FORECAST,
     is_tagged,
     is_valid_observation,
+    once_per_item,
     valid_forecasts,
     valid_observations,
     without_nan,
 )
 from weatherlake.operators.ranking import first_per_key
 from weatherlake.operators.skew import salted_join
-from weatherlake.plans.incremental import folded_in, id_range, upsert
+from weatherlake.plans.histories import scan_current
+from weatherlake.plans.incremental import first_seen, folded_in, id_range, not_yet_stored
 from weatherlake.schemas import FEED_ITEMS, Table
-from weatherlake.session import materialize
+from weatherlake.session import materialize_table
 from weatherlake.sources.store import Batch, Store
-from weatherlake.streaming.sink import first_seen, once_per_batch
+from weatherlake.streaming.sink import once_per_batch
 
 FIRST_FORECASTS = Table(
     "first_forecasts",
@@ -73,7 +75,7 @@ def stream_first_forecast(items: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the first forecast made for each city and date. An older one that arrives late replaces it."""
     forecasts = valid_forecasts(items).select(*FIRST_FORECASTS.columns, "fetch_id", "day_idx")
     firsts = first_per_key(forecasts, FIRST_FORECASTS.key, [*FORECAST_ORDER, "item_id"])
-    return once_per_batch(firsts, store, lambda rows, batch: upsert(store, {FIRST_FORECASTS: rows}, batch))
+    return once_per_batch(firsts, store, lambda rows, batch: store.append({FIRST_FORECASTS: rows}, batch))
 
 
 def stream_country_windows(
@@ -91,7 +93,7 @@ def stream_country_windows(
         )
 
     def fold_batch(observations: DataFrame, batch: Batch) -> None:
-        fresh = first_seen(store, WINDOWED_ITEMS, observations, "item_id")
+        fresh = first_seen(store, WINDOWED_ITEMS, observations, observations, "item_id")
         partials = fresh.select(
             "country",
             window["start"].alias("window_start"),
@@ -99,7 +101,7 @@ def stream_country_windows(
             *[F.col("temp_c").alias(column) for column in ("min_temp_c", "max_temp_c", "temp_sum")],
         )
         windows = folded_in(store, COUNTRY_WINDOWS, partials, add_up)
-        upsert(store, {COUNTRY_WINDOWS: windows, WINDOWED_ITEMS: fresh}, batch)
+        store.append({COUNTRY_WINDOWS: windows, WINDOWED_ITEMS: fresh}, batch)
 
     observations = valid_observations(items).select("item_id", country_or_blank(), "fetched_at", "temp_c")
     return once_per_batch(observations, store, fold_batch)
@@ -125,7 +127,7 @@ def stream_observation_vs_forecast(items: DataFrame, store: Store) -> DataStream
         return observed.join(bands, "fetch_id").withColumn("in_band", inside)
 
     def pair_batch(halves: DataFrame, batch: Batch) -> None:
-        fresh = first_seen(store, PAIRABLE_ITEMS, halves, "item_id")
+        fresh = first_seen(store, PAIRABLE_ITEMS, halves, halves, "item_id")
         earlier = store.read(PAIRABLE_ITEMS).where(id_range(fresh, "fetch_id"))
         pairs = paired(fresh, fresh.unionByName(earlier)).unionByName(paired(earlier, fresh))
         store.append({OBSERVED_VS_FORECAST: pairs, PAIRABLE_ITEMS: fresh}, batch)
@@ -134,19 +136,21 @@ def stream_observation_vs_forecast(items: DataFrame, store: Store) -> DataStream
     return once_per_batch(without_nan(pairable.select(PAIRABLE_ITEMS.columns)), store, pair_batch)
 
 
-def stream_record_alerts(items: DataFrame, store: Store, current: DataFrame) -> DataStreamWriter:
+def stream_record_alerts(items: DataFrame, store: Store, current: DataFrame | None = None) -> DataStreamWriter:
     """Append an alert for each valid observation beyond its city's highest or lowest temperature in ``current``.
 
-    The records are taken once, when the stream is set up; streamed readings do not move them.
+    By default that is the store's own observation history. The records are taken once, when the
+    stream is set up; streamed readings do not move them.
     """
+    history = scan_current(store) if current is None else current
     temp = F.col("temp_c")
-    records = materialize(current.groupBy("city").agg(F.min(temp).alias("low"), F.max(temp).alias("high")))
+    records = materialize_table(history.groupBy("city").agg(F.min(temp).alias("low"), F.max(temp).alias("high")))
     kind = F.when(temp > F.col("high"), "high").when(temp < F.col("low"), "low")
     beaten = F.when(temp > F.col("high"), F.col("high")).otherwise(F.col("low"))
 
     def alert_batch(observations: DataFrame, batch: Batch) -> None:
         beyond = salted_join(observations, records, ["city"]).where(kind.isNotNull())
-        alerts = beyond.withColumns({"kind": kind, "record_c": beaten})
-        store.append({RECORD_ALERTS: first_seen(store, RECORD_ALERTS, alerts, "item_id")}, batch)
+        alerts = once_per_item(beyond.withColumns({"kind": kind, "record_c": beaten}))
+        store.append(not_yet_stored(store, {RECORD_ALERTS: alerts}, observations, "item_id"), batch)
 
     return once_per_batch(valid_observations(items).select("item_id", "city", "fetched_at", temp), store, alert_batch)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from weatherlake.functions.readings import country_or_blank, hottest_first
 from weatherlake.functions.times import micros, micros_between, period_index
 from weatherlake.operators.ranking import top_per_group
-from weatherlake.plans.incremental import upsert, with_stored
+from weatherlake.plans.incremental import with_stored
 from weatherlake.reports.snapshot import CONDITIONS, latest_per_city
 from weatherlake.schemas import WEATHER_CURRENT, Table
 from weatherlake.session import materialize
@@ -37,7 +37,7 @@ REPORTING_SESSIONS = Table(
 def stream_latest(observations: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each city's newest observation. The state is one row per city, and a silent city stays."""
     return once_per_batch(
-        latest_per_city(observations), store, lambda cities, batch: upsert(store, {LIVE_CONDITIONS: cities}, batch)
+        latest_per_city(observations), store, lambda cities, batch: store.append({LIVE_CONDITIONS: cities}, batch)
     )
 
 
@@ -48,7 +48,7 @@ def stream_hottest_cities(observations: DataFrame, store: Store, k: int = 5) ->
     """
 
     def publish_board(cities: DataFrame, batch: Batch) -> None:
-        upsert(store, {CITY_STANDINGS: cities.withColumn("country", country_or_blank())})
+        store.append({CITY_STANDINGS: cities.withColumn("country", country_or_blank())})
         board = top_per_group(store.read(CITY_STANDINGS), ["country"], hottest_first(), k, "city_rank")
         store.replace({HOTTEST_BOARD: board}, batch)
 
@@ -90,4 +90,4 @@ def _extend_sessions(store: Store, gap: timedelta, readings: DataFrame, batch: B
             F.sum("readings").alias("readings"),
         )
     )
-    upsert(store, {REPORTING_SESSIONS: sessions}, batch)
+    store.append({REPORTING_SESSIONS: sessions}, batch)

@@ -5,10 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from weatherlake.operators.ranking import one_per_key
-from weatherlake.plans.incremental import not_yet_stored
-from weatherlake.schemas import Table
-from weatherlake.session import materialize
 from weatherlake.sources.store import Batch, Store
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -30,15 +26,3 @@ def once_per_batch(stream: DataFrame, store: Store, apply: Callable[[DataFrame,
             apply(rows, batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
-
-
-def first_seen(store: Store, seen: Table, rows: DataFrame, id_column: str) -> DataFrame:
-    """One row for each id of a micro-batch that the table ``seen`` does not hold yet, computed once.
-
-    Without a watermark, ids must be remembered for ever. A table does that in a compressed column,
-    where Spark's own deduplication would keep them all in operator state.
-    """
-    distinct = materialize(one_per_key(rows, [id_column]))
-    if not store.loads(seen):
-        return distinct
-    return materialize(not_yet_stored(store, {seen: distinct}, distinct, id_column)[seen])
