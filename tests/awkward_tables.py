@@ -137,4 +137,5 @@ class _Maker(random.Random):
             row = self.forecast_days(fetch_id)[-1] | {"item_type": "forecast", "forecast_date": self.choice(DATES)}
             faults = {"day_idx": [None], "min_temp_c": [math.nan], "max_temp_c": [math.nan]}
         faults |= {"item_type": [None, "Current", "forecast "], "city": [None, "Newcomer"], "fetched_at": [None]}
-        return row | {"item_id": item_id} | {key: self.choice(bad) for key, bad in faults.items() if self.random() < 0.1}
+        planted = {key: self.choice(bad) for key, bad in faults.items() if self.random() < 0.1}
+        return row | {"item_id": item_id} | planted

@@ -1,7 +1,10 @@
-"""Compare query results with expected rows, in any order and with a tolerance for floats."""
+"""Compare query results with expected rows, in any order and with a tolerance for floats, and inspect plans."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -35,6 +38,19 @@ def assert_matches_sql(result: DataFrame, name: str, tables: str) -> None:
         assert_same_rows(tuples(result), expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No join without a key, no window over a whole table, and no Python call per row."""
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

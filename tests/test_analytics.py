@@ -1,4 +1,5 @@
 import random
+from datetime import date
 from itertools import accumulate
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import hour, june
 from tests.comparing import assert_same_rows, tuples
-from weatherlake.analytics import daily, estimates, forecasts, queries, run_kpis, spatial, timelines
+from weatherlake.analytics import daily, estimates, forecasts, queries, run_kpis, spatial, summaries, timelines
 from weatherlake.schemas import METRICS, WEATHER_CURRENT, WEATHER_FORECAST
 from weatherlake.sources.tables import read_table
 
@@ -27,7 +28,8 @@ def readings(tables):
 def test_a_return_to_an_earlier_place_is_a_new_version(build):
     latitudes = [1, 0, 1, 2, 1]
     rows = [{"fetched_at": hour(n), "country": "X", "latitude": at, "longitude": 0} for n, at in enumerate(latitudes)]
-    versions = tuples(timelines.area_change_history(build.current(*rows)), "version", "latitude", "valid_to", "readings")
+    history = timelines.area_change_history(build.current(*rows))
+    versions = tuples(history, "version", "latitude", "valid_to", "readings")
     assert sorted(versions) == [(1, 1, hour(3), 2), (2, 2, hour(4), 1), (3, 1, None, 1)]
 
 
@@ -49,7 +51,8 @@ def test_smoothing_follows_the_recurrence_over_many_years(build, weight):
     rng = random.Random(4)
     means = [rng.uniform(-10, 40) for _ in range(5000)]
     current = build.current(*[{"fetched_at": hour(24 * n), "temp_c": mean} for n, mean in enumerate(means)])
-    actual = [value for (value,) in tuples(daily.smoothed_temperature(current, weight).orderBy("obs_date"), "smoothed_c")]
+    smoothed = daily.smoothed_temperature(current, weight).orderBy("obs_date")
+    actual = [value for (value,) in tuples(smoothed, "smoothed_c")]
     expected = accumulate(means, lambda before, mean: weight * mean + (1 - weight) * before)
     assert actual == pytest.approx(list(expected), abs=1e-9)
 
@@ -61,6 +64,29 @@ def test_the_forecast_in_force_is_strictly_earlier_even_if_its_values_are_null(b
     assert sorted(paired) == [(1, None, None), (2, 1, True), (3, 2, None)]
 
 
+def test_degree_days_add_up_daily_means_month_by_month(build):
+    readings = [(hour(0, -1), 10), (hour(0), 14), (hour(6), 26), (hour(24), 17), (hour(72), 18)]
+    months = daily.degree_days(build.current(*[{"fetched_at": at, "temp_c": temp} for at, temp in readings]))
+    assert sorted(tuples(months)) == [("A", date(2024, 5, 1), 1, 8, 0), ("A", june(1), 3, 1, 2)]
+
+
+def test_skill_compares_a_forecast_with_the_day_before_it_was_made(build):
+    current = build.current(*[{"fetched_at": hour(24 * day), "temp_c": temp} for day, temp in enumerate([10, 10, 18])])
+    made = [(24, 2, 11), (24, 3, 17), (30, 3, 21), (24, 3, 999), (24, 4, 18), (0, 3, 18), (48, 2, 10)]
+    versions = build.forecast(
+        *[{"fetched_at": hour(at), "forecast_date": june(day), "avg_temp_c": temp} for at, day, temp in made]
+    )
+    assert sorted(tuples(forecasts.forecast_skill(versions, current))) == [(0, 1, 1, 0, None), (1, 2, 2, 8, 0.75)]
+
+
+def test_cities_on_opposite_sides_of_the_earth_share_their_solar_noon(build):
+    readings = [("A", 0, 0, 10), ("A", 0, 12, 20), ("B", -180, 0, 32), ("B", -180, 12, 30), ("noon only", 0, 12, 50)]
+    current = build.current(
+        *[{"city": c, "latitude": 5, "longitude": lon, "fetched_at": hour(h), "temp_c": t} for c, lon, h, t in readings]
+    )
+    assert sorted(tuples(summaries.diurnal_cycle(current))) == [("", 0, 2, 2, -3), ("", 12, 2, 2, 3)]
+
+
 def test_a_city_stays_in_later_runs_until_it_reports_again(build):
     runs = build.runs(*[{"fetched_at": hour(at)} for at in (-1, 0, 100, 200)])
     current = build.current({"temp_c": 30}, {"city": "B"}, {"fetched_at": hour(150), "temp_c": 10})

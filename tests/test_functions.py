@@ -46,10 +46,17 @@ def test_numbers_agree_with_python(build, texts):
 
 def test_real_dates(build):
     good = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)}
-    bad = ["2023-02-29", "2024-06-31", "2024-6-1", "2024-06", "28/06/2024", " 2024-06-01", "2024-06-01T00", "0000-01-01"]
+    bad = ["2023-02-29", "2024-06-31", "2024-6-1", "2024-06", "28/06/2024"]
+    bad += [" 2024-06-01", "2024-06-01T00", "0000-01-01"]
     assert evaluate(build, real_date, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
+def test_exactly_the_days_of_the_calendar_are_real(build):
+    calendar = [date(2023, 1, 1) + timedelta(days) for days in range(365 + 366)]
+    texts = [f"{year}-{month:02}-{day:02}" for year in (2023, 2024) for month in range(14) for day in range(33)]
+    assert evaluate(build, real_date, texts) == dict.fromkeys(texts) | {day.isoformat(): day for day in calendar}
+
+
 def test_clock_minutes(build):
     good = {"05:10 AM": 310, "12:05 AM": 5, "12:05 PM": 725, "11:59 PM": 1439}
     bad = ["5:10 AM", "00:10 AM", "13:00 PM", "05:60 AM", "05:10 am", "05:10 AM\n", "No sunset", "", None]
@@ -95,7 +102,12 @@ def test_an_instant_without_a_zone_is_utc():
 
 def test_great_circle_distances(build):
     degree = math.pi * 6371 / 180
-    cases = [(10, 20, 10, 20, 0), (0, 179.5, 0, -179.5, degree), (89, 0, 89, 180, 2 * degree), (0, 0, 0, 180, 180 * degree)]
+    cases = [
+        (10, 20, 10, 20, 0),
+        (0, 179.5, 0, -179.5, degree),
+        (89, 0, 89, 180, 2 * degree),
+        (0, 0, 0, 180, 180 * degree),
+    ]
     rows = build.frame(cases, **dict.fromkeys(["a", "b", "c", "d", "km"], "double"))
     for actual, expected in rows.select(great_circle_km(*map(F.col, "abcd")), "km").collect():
         assert actual == pytest.approx(expected, rel=1e-12, abs=0)

@@ -86,14 +86,16 @@ def test_forecast_fields_and_defaults(build):
     assert records(rows.orderBy("fetch_id").drop("fetch_id")) == [unchanged | effect for _, effect in FORECAST_CASES]
 
 
-def test_only_one_valid_object_of_the_right_shape_is_readable(build):
+@pytest.mark.parametrize("leaves", [None, ["date"], []])
+def test_only_one_valid_object_of_the_right_shape_is_readable(build, leaves):
     readable = ["{}", " {\n} \n", '{"weather": null}', '{"weather": [null]}', '{"other": [1, {"a": "]}"}]}']
     # Broken bodies, made up for the test.
     broken = [None, "", "null", "3", "[{}]", "{'a': 1}", '{"a": 1', '{"a": NaN}', '{"a": 1,}', "<html>"]
     trailing = ["{} x", "{}{}", "{},{}", "{}]}", "{},"]
     misshapen = ['{"weather": {}}', '{"weather": [1]}', '{"current_condition": [{"weatherDesc": "Sunny"}]}']
-    unreadable = broken + trailing + misshapen
-    parsed = parse_payloads(build.payloads(*[{"body": text} for text in readable + unreadable]))
+    bad_leaves = [body().replace('"Sunny"', leaf) for leaf in ('"a\nb"', r'"\x"', "01", "'a'", "NaN")]
+    unreadable = broken + trailing + misshapen + bad_leaves
+    parsed = parse_payloads(build.payloads(*[{"body": text} for text in readable + unreadable]), leaves)
     assert dict(tuples(parsed, "body", "failure")) == dict.fromkeys(readable) | dict.fromkeys(unreadable, "bad_json")
 
 

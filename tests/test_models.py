@@ -59,7 +59,7 @@ def test_adjusted_means_equal_least_squares(spark, tables, readings):
 def test_adjusted_means_of_a_chain_of_dates_and_of_separate_sets(build):
     cells = [(f"link {n}", n + step, (7 * n + 3 * step) % 11) for n in range(40) for step in (0, 1)]
     cells += [("apart", 60, 5), ("apart", 61, 9), ("apart too", 61, 29), ("alone", 70, 13)]
-    current = build.current(*[{"city": city, "fetched_at": hour(24 * day), "temp_c": temp} for city, day, temp in cells])
+    current = build.current(*[{"city": city, "fetched_at": hour(24 * n), "temp_c": temp} for city, n, temp in cells])
     expected = levels_by_least_squares(current.toArrow().to_pandas())
     assert_same_rows(tuples(trends.coverage_adjusted_daily_mean(current)), expected)
 
@@ -135,7 +135,8 @@ def test_planted_faults_get_the_highest_scores(build):
 def test_feels_like_beats_the_plain_temperature_without_seeing_later_labels(spark, sample_tables, current):
     predicted = queries.feels_like_model(spark, sample_tables)
     rows = predicted.toPandas()
-    assert len(rows) == current.dropna(subset=["humidity", "wind_speed_kmh"]).where(current.fetched_at >= CUTOFF_INSTANT).count()
+    usable = current.dropna(subset=["humidity", "wind_speed_kmh"])
+    assert len(rows) == usable.where(current.fetched_at >= CUTOFF_INSTANT).count()
     assert np.isfinite(rows.predicted_c).all()
     assert (rows.predicted_c - rows.feels_like_c).abs().mean() <= 0.6 * (rows.temp_c - rows.feels_like_c).abs().mean()
     blind = predictions.feels_like_model(changed_from(current, CUTOFF_INSTANT, "feels_like_c", 20.0), TRAINING_CUTOFF)

@@ -1,10 +1,12 @@
 """Every named query against its plain SQL statement, on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql
-from weatherlake.catalog import named_queries
+from tests.comparing import assert_matches_sql, assert_plan_scales
+from weatherlake.catalog import named_queries, summary
 from weatherlake.plain_sql import has_plain_sql
 from weatherlake.plans.reporting import NoObservationsError
 
@@ -26,7 +28,9 @@ def test_sample_tables(spark, sample_tables, name):
 @pytest.mark.usefixtures("heavy_keys_split", "unusual_session")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), name, awkward_tables)
+    result = QUERIES[name](spark, awkward_tables)
+    assert_plan_scales(result)
+    assert_matches_sql(result, name, awkward_tables)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_OBSERVATIONS])
@@ -42,3 +46,8 @@ def test_empty_tables(spark, empty_tables, name):
 def test_reporting_jobs_refuse_empty_tables(spark, empty_tables, name):
     with pytest.raises(NoObservationsError):
         QUERIES[name](spark, empty_tables)
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"`{name}`" not in guide or summary(query) not in guide] == []

@@ -87,7 +87,8 @@ def test_series_equals_a_walk_over_each_key(spark, skewed_rows, skewed, threshol
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(build, skewed_rows, how):
     lookup = build.frame([(0, "a"), (0, "b"), (1, "c"), (99, "d")], key="int", label="string")
-    assert_same_rows(tuples(salted_join(skewed_rows, lookup, ["key"], how)), tuples(skewed_rows.join(lookup, "key", how)))
+    salted = salted_join(skewed_rows, lookup, ["key"], how)
+    assert_same_rows(tuples(salted), tuples(skewed_rows.join(lookup, "key", how)))
 
 
 def test_rows_are_broadcast_only_while_they_are_few(skewed_rows, monkeypatch):

@@ -1,4 +1,5 @@
 import json
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -38,7 +39,8 @@ def test_loads_accumulate_and_store_nothing_twice(store, build):
 def test_the_quarantine_keeps_reasons_and_offending_values(store, build):
     undated = body({"weather.0.date": "today"})
     histories.load_payloads(store, build.payloads({"error": "HTTP 503"}, {"body": TOO_HOT}, {"body": undated}))
-    kept = {reason: json.loads(text) for reason, text in tuples(store.read(PAYLOAD_QUARANTINE), "reason", "content_json")}
+    refused = tuples(store.read(PAYLOAD_QUARANTINE), "reason", "content_json")
+    kept = {reason: json.loads(text) for reason, text in refused}
     assert kept["request_failed"]["error"] == "HTTP 503"
     assert kept["temp_c"]["temp_c"] == 70
     assert kept["invalid_date"]["date_text"] == "today"
@@ -62,7 +64,7 @@ def test_a_run_appears_in_both_histories_once_it_closes(store, build):
     assert ids(store, CURRENT_HISTORY) == ids(store, FORECAST_HISTORY) == [1, 2, 3]
 
 
-@pytest.mark.parametrize(("written", "failing"), [(CURRENT_HISTORY, FORECAST_HISTORY), (FORECAST_HISTORY, CURRENT_HISTORY)])
+@pytest.mark.parametrize(("written", "failing"), list(permutations([CURRENT_HISTORY, FORECAST_HISTORY])))
 def test_a_backfill_resumes_after_a_half_written_batch(store, build, monkeypatch, written, failing):
     deliveries = [build.payloads({"fetch_id": n}, {"fetch_id": n + 1}) for n in (1, 2, 3)]
     write_load = store.write_load

@@ -4,14 +4,13 @@ from collections import defaultdict
 
 import pytest
 
-from tests.building import hour
+from tests.building import hour, june
 from tests.comparing import assert_same_rows, tuples
-from weatherlake.ingest.payloads import parse_payloads
 from weatherlake.quality import queries
 from weatherlake.quality.coverage import city_freshness, city_name_variants
 from weatherlake.quality.feed import fetch_outages, payload_key_census
 from weatherlake.quality.normals import clipped_city_normals
-from weatherlake.quality.readings import neighbour_temperature_check, stuck_readings, temperature_spikes
+from weatherlake.quality.readings import forecast_audit, neighbour_temperature_check, stuck_readings, temperature_spikes
 from weatherlake.schemas import LOCATIONS, WEATHER_CURRENT
 from weatherlake.sources.tables import read_table
 
@@ -33,17 +32,25 @@ def test_spellings_fold_by_case_form_and_spaces_but_not_accents(build):
 def test_an_outage_needs_two_distinct_failures_in_a_row(build):
     errors = [None, "timeout", None, "timeout", "HTTP 500", None, "timeout", "timeout"]
     rows = [{"fetch_id": n, "fetched_at": hour(n), "error": error} for n, error in enumerate(errors)]
-    outages = fetch_outages(parse_payloads(build.payloads(*rows, rows[1])))
+    outages = fetch_outages(build.payloads(*rows, rows[1]))
     assert sorted(tuples(outages)) == [("A", 3, hour(3), hour(4), 2, hour(5)), ("A", 6, hour(6), hour(7), 2, None)]
 
 
 def test_the_census_finds_keys_at_any_depth_and_none_inside_text(build):
     # Odd but valid JSON, made up for the test.
-    text = r'{"a" : [[{"b": null}], 1e5, {"B": {}}], "1": "\"no\": {\\", "a": {"c\"": []}, "é": "' + "x" * 200_000 + '"}'
-    census = payload_key_census(parse_payloads(build.payloads({"body": text})))
+    text = r'{"a" : [[{"b": null}], 1e5, {"B": {}}], "1": "\"no\": {\\", "a": {"c\"": []}, "é": "'
+    text += "x" * 200_000 + '"}'
+    census = payload_key_census(build.payloads({"body": text}))
     assert dict(tuples(census, "key_path", "payloads")) == dict.fromkeys(["a", "a.b", "a.B", 'a.c"', "1", "é"], 1)
 
 
+def test_only_a_date_that_the_same_fetch_gave_before_is_repeated(build):
+    days = [(1, 0, 1), (1, 1, 65), (2, 0, 1), (2, 1, 2), (2, 2, 1), (2, 3, 1)]
+    forecast = build.forecast(*[{"fetch_id": n, "day_idx": idx, "forecast_date": june(day)} for n, idx, day in days])
+    audit = tuples(forecast_audit(forecast), "fetch_id", "day_idx", "rule")
+    assert sorted(audit) == [(2, 2, "repeated_date"), (2, 3, "repeated_date")]
+
+
 def test_a_spike_is_still_the_neighbour_of_the_next_reading(build):
     current = build.current(*[{"temp_c": temp} for temp in (50, 0, 20, 0, 19.9, 0, 50)])
     assert sorted(tuples(temperature_spikes(current), "fetch_id")) == [(2,), (3,)]

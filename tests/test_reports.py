@@ -101,7 +101,8 @@ def test_bubble_sizes(snapshot):
 
 def test_the_filler_for_unknown_wind_can_be_a_bound(snapshot):
     legend = charts.report_bubble_legend(only(snapshot, "BC"))
-    assert_same_rows(tuples(legend, "label", "bubble_size"), [("Low wind (10 km/h)", 100), ("High wind (22 km/h)", 1500)])
+    expected = [("Low wind (10 km/h)", 100), ("High wind (22 km/h)", 1500)]
+    assert_same_rows(tuples(legend, "label", "bubble_size"), expected)
 
 
 def test_one_city_has_no_scale_and_the_smallest_bubble(snapshot):

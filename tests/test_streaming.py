@@ -84,12 +84,14 @@ def test_an_older_forecast_that_arrives_late_replaces_the_one_held(deliver, buil
     forecast = {"item_type": "forecast", "forecast_date": "2024-06-01"}
     deliver(items.stream_first_forecast, FEED_ITEMS, build.items(forecast))
     late = build.items(forecast | {"item_id": 2, "fetched_at": hour(-900)})
-    assert tuples(deliver(items.stream_first_forecast, FEED_ITEMS, late).read(items.FIRST_FORECASTS), "item_id") == [(2,)]
+    store = deliver(items.stream_first_forecast, FEED_ITEMS, late)
+    assert tuples(store.read(items.FIRST_FORECASTS), "item_id") == [(2,)]
 
 
 def test_an_observation_falls_in_four_windows_once(deliver, build):
     deliver(items.stream_country_windows, FEED_ITEMS, build.items({}))
-    store = deliver(items.stream_country_windows, FEED_ITEMS, build.items({}, {"fetched_at": hour(0, -1), "temp_c": 10}))
+    again_and_earlier = build.items({}, {"fetched_at": hour(0, -1), "temp_c": 10})
+    store = deliver(items.stream_country_windows, FEED_ITEMS, again_and_earlier)
     means = dict(tuples(items.country_windows(store), "window_start", "mean_temp_c"))
     assert means == {hour(-24): 10, hour(-18): 15, hour(-12): 15, hour(-6): 15, hour(0): 20}
 

@@ -77,3 +77,20 @@ def smoothed_temperature(current: DataFrame, weight: float = 0.3) -> DataFrame:
         days = days.withColumn("smoothed_c", smoothed + decay * F.lag(smoothed, summed, 0.0).over(calendar))
         summed, decay = 2 * summed, decay * decay
     return days.select("city", "obs_date", mean, F.lag(smoothed).over(calendar).alias("expected_c"), smoothed)
+
+
+def degree_days(current: DataFrame, base_c: float = 18.0) -> DataFrame:
+    """Per city and month, how far the daily means fell short of ``base_c`` and how far they exceeded it.
+
+    These are the usual measures of demand for heating and cooling. Only the ``days`` with readings count.
+    """
+    excess = F.col("mean_temp_c") - base_c
+    return (
+        daily_means(current)
+        .groupBy("city", F.trunc("obs_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
+        )
+    )

@@ -47,6 +47,32 @@ def forecast_accuracy(forecast: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill(forecast: DataFrame, current: DataFrame) -> DataFrame:
+    """Whether forecasts beat persistence, the guess that a date will be like the day before they were made.
+
+    ``skill`` is the share of that guess's mean absolute error that the forecasts remove, by lead
+    time: 1 is perfect, and below 0 they do harm. Only forecasts with both days observed count.
+    """
+    observed, forecasts = F.col("observed_c"), F.col("forecasts")
+    misses = (
+        with_observed(forecast, current)
+        .where(observed.isNotNull() & (F.col("lead_days") >= 0))
+        .groupBy(*CITY_DATE, "lead_days", observed)
+        .agg(F.count("*").alias("forecasts"), F.sum(F.abs(F.col("avg_temp_c") - observed)).alias("missed_by"))
+        .withColumn("obs_date", F.date_sub("forecast_date", F.col("lead_days") + 1))
+    )
+    return (
+        misses.join(daily_means(current), ["city", "obs_date"])
+        .groupBy("lead_days")
+        .agg(
+            F.sum(forecasts).alias("forecasts"),
+            (F.sum("missed_by") / F.sum(forecasts)).alias("mae_c"),
+            (F.sum(forecasts * F.abs(F.col("mean_temp_c") - observed)) / F.sum(forecasts)).alias("persistence_mae_c"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae_c", "persistence_mae_c"))
+    )
+
+
 def forecast_revisions(forecast: DataFrame) -> DataFrame:
     """How the daily mean forecast for each city and date moved from its first to its last version."""
     temp = F.col("avg_temp_c")
@@ -75,8 +101,9 @@ def forecast_in_force(current: DataFrame, forecast: DataFrame) -> DataFrame:
     observations = current.select(
         "city", utc_date("fetched_at").alias("forecast_date"), *TIME_ORDER, F.lit(False).alias("is_forecast"), "temp_c"
     )
-    version = F.struct(*FORECAST_ORDER, "min_temp_c", "max_temp_c")
-    versions = forecast.select(*CITY_DATE, *FORECAST_ORDER, F.lit(True).alias("is_forecast"), "min_temp_c", "max_temp_c")
+    band = ["min_temp_c", "max_temp_c"]
+    version = F.struct(*FORECAST_ORDER, *band)
+    versions = forecast.select(*CITY_DATE, *FORECAST_ORDER, F.lit(True).alias("is_forecast"), *band)
     # At equal times the observation comes first and so does not see the forecast.
     order = ["fetched_at", "is_forecast", "fetch_id", "day_idx"]
     return (

@@ -10,17 +10,17 @@ from weatherlake.sources.tables import read_table
 
 
 def area_change_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Where the feed placed each city over time."""
+    """Where the feed placed each city over time; a move can explain a jump in its readings."""
     return timelines.area_change_history(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def condition_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """How many hours each city spent under each weather description."""
+    """How many hours each city spent under each description, which counts of readings would distort."""
     return timelines.condition_hours(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def rolling_temperature(spark: SparkSession, tables: str) -> DataFrame:
-    """Every observation's trailing three-day temperature mean and band."""
+    """Every observation with its city's mean, low and high over the three days up to it."""
     return timelines.rolling_temperature(read_table(spark, tables, WEATHER_CURRENT))
 
 
@@ -30,39 +30,50 @@ def heat_waves(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_gap_fill(spark: SparkSession, tables: str) -> DataFrame:
-    """A daily temperature series per city with the missed days interpolated."""
+    """A daily temperature series per city with the missed days interpolated, for uses that allow no gaps."""
     return daily.daily_gap_fill(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def smoothed_temperature(spark: SparkSession, tables: str) -> DataFrame:
-    """An exponentially smoothed daily temperature per city."""
+    """An exponentially smoothed daily temperature per city, which is also a guess at the next day's."""
     return daily.smoothed_temperature(read_table(spark, tables, WEATHER_CURRENT))
 
 
+def degree_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Heating and cooling degree days per city and month, the usual stand-in for energy demand."""
+    return daily.degree_days(read_table(spark, tables, WEATHER_CURRENT))
+
+
 def forecast_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """How far forecasts miss what is later observed, by lead time."""
     current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
     return forecasts.forecast_accuracy(forecast, current)
 
 
+def forecast_skill(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether forecasts beat the guess that the weather stays as it was, by lead time."""
+    current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
+    return forecasts.forecast_skill(forecast, current)
+
+
 def forecast_revisions(spark: SparkSession, tables: str) -> DataFrame:
-    """How the forecast for each city and date moved between its versions."""
+    """How the forecast for each city and date moved between its versions, a measure of its steadiness."""
     return forecasts.forecast_revisions(read_table(spark, tables, WEATHER_FORECAST))
 
 
 def forecast_in_force(spark: SparkSession, tables: str) -> DataFrame:
-    """Every observation against the newest forecast known beforehand."""
+    """Every observation against the newest forecast known beforehand, and whether that held."""
     current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
     return forecasts.forecast_in_force(current, forecast)
 
 
 def daylight_minutes(spark: SparkSession, tables: str) -> DataFrame:
-    """The length of day per city and date."""
+    """The length of day per city and date, from the stored sunrise and sunset texts."""
     return forecasts.daylight_minutes(read_table(spark, tables, WEATHER_FORECAST))
 
 
 def kpis_after_each_run(spark: SparkSession, tables: str) -> DataFrame:
-    """The dashboard's headline figures as of every scheduled run."""
+    """The dashboard's headline figures as of every scheduled run, to see how they developed."""
     runs, current = read_table(spark, tables, CRAWL_RUNS), read_table(spark, tables, WEATHER_CURRENT)
     return run_kpis.kpis_after_each_run(runs, current)
 
@@ -77,6 +88,11 @@ def country_rollup(spark: SparkSession, tables: str) -> DataFrame:
     return summaries.country_rollup(read_table(spark, tables, WEATHER_CURRENT))
 
 
+def diurnal_cycle(spark: SparkSession, tables: str) -> DataFrame:
+    """How temperature rises and falls over the local day in each country."""
+    return summaries.diurnal_cycle(read_table(spark, tables, WEATHER_CURRENT))
+
+
 def wind_rose(spark: SparkSession, tables: str) -> DataFrame:
     """Each city's wind frequency and strength by compass point."""
     return summaries.wind_rose(read_table(spark, tables, WEATHER_CURRENT))
@@ -93,12 +109,12 @@ def city_temperature_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def temp_humidity_density(spark: SparkSession, tables: str) -> DataFrame:
-    """All readings on a grid of temperature against humidity."""
+    """All readings counted on a grid of temperature against humidity, since they are too many to plot."""
     return summaries.temp_humidity_density(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def approx_metric_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated percentiles of the four reported metrics per country."""
+    """Estimated percentiles of the four reported metrics per country, for ranges that ignore outliers."""
     return estimates.approx_metric_quantiles(read_table(spark, tables, WEATHER_CURRENT))
 
 
@@ -111,7 +127,7 @@ def approx_cities_reporting(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_most_polled_cities(spark: SparkSession, tables: str) -> DataFrame:
-    """The cities that take at least a thousandth of the forecast history."""
+    """The cities that take at least a thousandth of the forecast history, and may be polled too often."""
     return estimates.approx_most_polled_cities(read_table(spark, tables, WEATHER_FORECAST))
 
 
@@ -121,7 +137,7 @@ def bubble_sample(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_cities(spark: SparkSession, tables: str) -> DataFrame:
-    """Each city's three nearest cities and their current temperatures."""
+    """Each city's three nearest cities and their current temperatures, to fall back on in an outage."""
     return spatial.nearest_cities(read_table(spark, tables, WEATHER_CURRENT))
 
 

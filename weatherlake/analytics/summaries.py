@@ -2,13 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import clamp, or_default
 from weatherlake.functions.compass import COMPASS_POINTS
+from weatherlake.functions.geo import is_placed
 from weatherlake.functions.readings import TIME_ORDER, country_or_blank, hottest_first, obs_date, snapshot_order
-from weatherlake.functions.times import utc_date
+from weatherlake.functions.times import solar_hour, utc_date
 from weatherlake.ingest.validation import has_required
 from weatherlake.operators.quantiles import percentile, with_positions
 from weatherlake.operators.ranking import first_per_key, top_per_group
@@ -56,6 +57,29 @@ def country_rollup(current: DataFrame) -> DataFrame:
     )
 
 
+def diurnal_cycle(current: DataFrame) -> DataFrame:
+    """How much warmer than their own mean a country's cities are at each hour of local solar time.
+
+    A run reads all cities at one instant, which is noon in some and night in others; this shows how
+    much of their difference is only the time of day. Cities weigh the same. Those without a real
+    position, or that are always read in the same hour, say nothing about it and take no part.
+    """
+    readings, temp_sum = F.col("readings"), F.col("temp_sum")
+    hours = (
+        current.where(is_placed())
+        .groupBy(country_or_blank(), "city", solar_hour("fetched_at", F.col("longitude")).alias("solar_hour"))
+        .agg(F.count("*").alias("readings"), F.sum("temp_c").alias("temp_sum"))
+    )
+    whole_day = Window.partitionBy("country", "city")
+    city_mean = F.sum(temp_sum).over(whole_day) / F.sum(readings).over(whole_day)
+    return (
+        hours.withColumns({"departure": temp_sum / readings - city_mean, "hours": F.count("*").over(whole_day)})
+        .where(F.col("hours") > 1)
+        .groupBy("country", "solar_hour")
+        .agg(F.count("*").alias("cities"), F.sum(readings).alias("readings"), F.avg("departure").alias("departure_c"))
+    )
+
+
 def wind_rose(current: DataFrame) -> DataFrame:
     """How often and how hard the wind blew from each of the sixteen points, for each city."""
     points = F.lit(list(COMPASS_POINTS))

@@ -38,8 +38,8 @@ def clock_minutes(text: Column) -> Column:
     return F.when(text.rlike(CLOCK_PATTERN), hour * 60 + text.substr(4, 2).try_cast("int"))
 
 
-def nan_as_null(value: Column) -> Column:
-    return F.when(~F.isnan(value), value)
+def nan_as_null(value: Column | str) -> Column:
+    return F.nanvl(value, F.lit(None))
 
 
 def or_default(value: Column, default: object) -> Column:

@@ -34,3 +34,9 @@ def utc_date(instant: Column | str) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def solar_hour(instant: Column | str, longitude: Column) -> Column:
+    """The hour of the day by the mean sun, which is four minutes ahead of UTC for each degree east."""
+    local_time = F.timestamp_micros(F.unix_micros(instant) + F.floor(longitude * 240) * 1_000_000)
+    return F.pmod(period_index(local_time, HOUR), 24).cast("int")

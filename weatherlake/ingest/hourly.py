@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from weatherlake.functions.arrays import array_sum
 from weatherlake.functions.coercion import number, or_default, real_date, whole_number
 from weatherlake.functions.readings import FORECAST_ORDER
-from weatherlake.ingest.payloads import answered, first_slot_rain, once_per_fetch, raw_days
+from weatherlake.ingest.payloads import answered, first_slot_rain, once_per_fetch, parse_payloads, raw_days
 from weatherlake.ingest.validation import check_forecast_dates
 from weatherlake.operators.ranking import last_per_key
 
 
-def hourly_forecast_slots(parsed: DataFrame) -> DataFrame:
+def hourly_forecast_slots(payloads: DataFrame) -> DataFrame:
     """One typed row per slot of every day of every distinct fetch, with no defaults or range checks."""
+    parsed = parse_payloads(payloads, ["date", "tempC", "humidity", "precipMM"])
     fetches = once_per_fetch(answered(parsed).select("fetch_id", "city", "doc.weather"))
     days = fetches.select("fetch_id", "city", F.posexplode("weather").alias("day_idx", "day"))
     dated = days.withColumn("forecast_date", real_date(F.col("day.date")))
@@ -28,10 +29,10 @@ def hourly_forecast_slots(parsed: DataFrame) -> DataFrame:
     )
 
 
-def daily_rain_totals(parsed: DataFrame) -> DataFrame:
+def daily_rain_totals(payloads: DataFrame) -> DataFrame:
     """Each city's rain over a whole date by its newest forecast, beside the first slot's, which is stored."""
     slots = F.col("day.hourly")
-    amounts = check_forecast_dates(raw_days(parsed)).accepted.select(
+    amounts = check_forecast_dates(raw_days(parse_payloads(payloads, ["date", "precipMM"]))).accepted.select(
         "city",
         "forecast_date",
         *FORECAST_ORDER,

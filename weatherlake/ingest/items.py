@@ -56,7 +56,7 @@ def once_per_item(items: DataFrame) -> DataFrame:
 def without_nan(items: DataFrame) -> DataFrame:
     """Collectors write NaN for an unknown value; the histories know only null."""
     doubles = [column for column, kind in items.dtypes if kind == "double"]
-    return items.withColumns({column: nan_as_null(F.col(column)) for column in doubles})
+    return items.withColumns({column: nan_as_null(column) for column in doubles})
 
 
 def is_tagged(item_type: str) -> Column:

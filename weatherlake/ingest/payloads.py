@@ -4,8 +4,10 @@ Parsing and flattening never shuffle and also work on streams. Redelivered paylo
 afterwards, by ``once_per_fetch``, so that only narrow rows cross the network and never the bodies.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from weatherlake.functions.arrays import array_sum, first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.compass import compass_point
 from weatherlake.operators.ranking import one_per_key
-from weatherlake.schemas import RESPONSE_TYPE, WEATHER_CURRENT
+from weatherlake.schemas import MEASUREMENT_KEYS, POSITION_KEYS, WEATHER_CURRENT, responses_type
 
 REQUEST_FAILED = "request_failed"
 BAD_JSON = "bad_json"
@@ -28,16 +30,19 @@ STRICT_JSON = {
 }
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, leaves: Collection[str] | None = None) -> DataFrame:
     """Add ``failure``, why a payload gave no data, and ``doc``, the parsed body where it did.
 
     A body is readable if it is exactly one valid JSON object of the response's shape. Spark's
     parser ignores whatever follows the first value, so the body is parsed inside a wrapper whose
     last member is reached only if nothing does.
+
+    ``leaves`` names the keys whose values ``doc`` must hold, by default all. Skipping the others
+    makes parsing faster and does not change which bodies are readable.
     """
     wrapped = F.from_json(
         F.concat(F.lit('{"docs":['), F.col("body"), F.lit('],"complete":true}')),
-        f"docs array<{RESPONSE_TYPE}>, complete boolean, corrupt string",
+        f"docs {responses_type(leaves)}, complete boolean, corrupt string",
         STRICT_JSON,
     )
     doc = F.get("docs", 0)
@@ -74,13 +79,14 @@ def raw_days(parsed: DataFrame) -> DataFrame:
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One narrow row per payload: its envelope, ``failure``, the typed observation and an array of ``days``."""
-    doc = F.col("doc")
-    return parse_payloads(payloads).select(
-        *[column for column in payloads.columns if column != "body"],
-        "failure",
-        *_observation(doc),
-        F.transform(doc["weather"], _forecast_day).alias("days"),
-    )
+    envelope = [column for column in payloads.columns if column != "body"]
+    return parse_payloads(payloads).select(*envelope, "failure", *_typed_response(payloads.sparkSession.sparkContext))
+
+
+def observations_only(payloads: DataFrame) -> DataFrame:
+    """The same rows as ``extract_current``, straight from payloads, for jobs that need no forecasts."""
+    parsed = parse_payloads(payloads, [*MEASUREMENT_KEYS, *POSITION_KEYS, "value"])
+    return extract_current(parsed.select("*", *_observation(F.col("doc"))))
 
 
 def extract_current(fetches: DataFrame) -> DataFrame:
@@ -109,6 +115,13 @@ def first_slot_rain(slots: Column) -> Column:
     return number(or_default(first_of(slots)["precipMM"], "0"))
 
 
+@lru_cache(maxsize=1)
+def _typed_response(application: SparkContext) -> tuple[Column, ...]:
+    """Put together once per ``application``, because that takes longer than typing a small batch does."""
+    doc = F.col("doc")
+    return *_observation(doc), F.transform(doc["weather"], _forecast_day).alias("days")
+
+
 def _observation(doc: Column) -> list[Column]:
     """Defaults replace missing text before it is typed, so a present but unparseable value stays null."""
     now, area = first_of(doc["current_condition"]), first_of(doc["nearest_area"])

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlake.ingest import hourly, items, manifests, payloads
-from weatherlake.ingest.payloads import extract_current, flatten_payloads, once_per_fetch, parse_payloads, raw_days
+from weatherlake.ingest.payloads import flatten_payloads, observations_only, once_per_fetch, parse_payloads, raw_days
 from weatherlake.ingest.validation import check_forecast_dates, check_observations
 from weatherlake.schemas import LOCATIONS, PAYLOADS
 from weatherlake.session import work_folder
@@ -31,32 +31,32 @@ def refetch_manifest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fetch_failures(spark: SparkSession, tables: str) -> DataFrame:
-    """The requests that gave no data, and why."""
-    return once_per_fetch(payloads.fetch_failures(parse_payloads(read_payloads(spark, tables))))
+    """The requests that gave no data, telling a feed that was down from one that answered with garbage."""
+    return once_per_fetch(payloads.fetch_failures(parse_payloads(read_payloads(spark, tables), leaves=[])))
 
 
 def rejected_observations(spark: SparkSession, tables: str) -> DataFrame:
-    """The observations that validation refuses, with the first rule that they fail."""
-    refused = check_observations(extract_current(flatten_payloads(read_payloads(spark, tables)))).refused
+    """The observations that validation refuses, with the first failed rule, for tracing gaps in the history."""
+    refused = check_observations(observations_only(read_payloads(spark, tables))).refused
     return once_per_fetch(refused.select("fetch_id", "city", "fetched_at", "reason", "temp_c", "humidity"))
 
 
 def undated_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     """The forecast days that cannot be stored for want of a real date."""
-    refused = check_forecast_dates(raw_days(parse_payloads(read_payloads(spark, tables)))).refused
+    refused = check_forecast_dates(raw_days(parse_payloads(read_payloads(spark, tables), leaves=["date"]))).refused
     return once_per_fetch(refused.select("fetch_id", "day_idx", "city", "fetched_at", "date_text", "reason"), "day_idx")
 
 
 def tagged_items(spark: SparkSession, tables: str) -> DataFrame:
-    """All responses as one flat, unvalidated feed of observation and forecast records."""
+    """All responses as one flat, unvalidated feed of tagged records, for consumers with rules of their own."""
     return items.tagged_items(once_per_fetch(flatten_payloads(read_payloads(spark, tables))))
 
 
 def hourly_forecast_slots(spark: SparkSession, tables: str) -> DataFrame:
-    """Every hourly slot of every forecast day, typed."""
-    return hourly.hourly_forecast_slots(parse_payloads(read_payloads(spark, tables)))
+    """Every hourly slot of every forecast day, typed, for questions that daily means cannot answer."""
+    return hourly.hourly_forecast_slots(read_payloads(spark, tables))
 
 
 def daily_rain_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole day's forecast rain per city and date, beside the first slot's."""
-    return hourly.daily_rain_totals(parse_payloads(read_payloads(spark, tables)))
+    """The whole day's forecast rain per city and date, which shows how far the stored first slot falls short."""
+    return hourly.daily_rain_totals(read_payloads(spark, tables))

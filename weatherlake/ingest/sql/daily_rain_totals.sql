@@ -3,7 +3,9 @@ WITH newest AS (
     SELECT city, forecast_date, fetch_id, day_idx, total_rain_mm
     FROM extracted_forecasts
     WHERE forecast_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY city, forecast_date ORDER BY fetched_at DESC, fetch_id DESC, day_idx DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY city, forecast_date ORDER BY fetched_at DESC, fetch_id DESC, day_idx DESC
+    ) = 1
 )
 SELECT newest.city, newest.forecast_date, fetch_id,
     CAST(count(rain_mm) AS INTEGER) AS slots,

@@ -14,7 +14,9 @@ from weatherlake.session import materialize
 
 PROFILE = ("temp_scaled", "humidity_scaled", "wind_scaled", "feels_scaled")
 
-CLUSTER_CENTRES = Table("cluster_centres", {"cluster_id": "int", "cities": "bigint", **dict.fromkeys(PROFILE, "double")})
+CLUSTER_CENTRES = Table(
+    "cluster_centres", {"cluster_id": "int", "cities": "bigint", **dict.fromkeys(PROFILE, "double")}
+)
 
 # How often k-means starts afresh because it left a cluster unused.
 MOST_RESTARTS = 10

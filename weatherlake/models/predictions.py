@@ -82,7 +82,8 @@ def forecast_bias_correction(forecast: DataFrame, current: DataFrame, cutoff: da
         return F.sum(F.col("forecasts") * value)
 
     mean_miss = F.col("mean_miss")
-    moments = [or_default(summed(x) / F.sum("forecasts"), 0.0) for x in (lead, mean_miss, lead * lead, lead * mean_miss)]
+    terms = (lead, mean_miss, lead * lead, lead * mean_miss)
+    moments = [or_default(summed(term) / F.sum("forecasts"), 0.0) for term in terms]
     usual_lead, usual_miss, lead_squared, lead_times_miss = misses.agg(*moments).first()
     lead_variance = lead_squared - usual_lead**2
     slope = (lead_times_miss - usual_lead * usual_miss) / lead_variance if lead_variance > 0 else 0.0

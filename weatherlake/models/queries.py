@@ -14,7 +14,7 @@ TRAINING_CUTOFF = date(2024, 6, 12)
 
 
 def feels_like_model(spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The felt temperature predicted from temperature, humidity and wind."""
+    """The felt temperature predicted from temperature, humidity and wind, for readings that lack it."""
     return predictions.feels_like_model(read_table(spark, tables, WEATHER_CURRENT), cutoff)
 
 
@@ -30,7 +30,7 @@ def next_day_rain_model(spark: SparkSession, tables: str, cutoff: date = TRAININ
 
 
 def city_temperature_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """A warming or cooling line for every city."""
+    """A straight line through each city's temperatures, which says how fast it warms or cools."""
     return trends.city_temperature_trends(read_table(spark, tables, WEATHER_CURRENT))
 
 
@@ -58,5 +58,5 @@ def metric_principal_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unusual_observation_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How odd every observation's combination of measurements is for its city."""
+    """How odd every observation's combination of measurements is for its city; look at the highest first."""
     return structure.unusual_observation_scores(read_table(spark, tables, WEATHER_CURRENT))

@@ -71,8 +71,8 @@ def unusual_observation_scores(current: DataFrame) -> DataFrame:
     readings, scatter = _sum_of_products(ordinary, columns)
     identity = np.eye(len(columns))
     covariance = (scatter + PRIOR_READINGS * identity) / (readings + PRIOR_READINGS) + RIDGE * identity
-    scored = deviations.withColumn("verdict", _mahalanobis(covariance, MEASUREMENTS))
-    return scored.select("fetch_id", "city", "fetched_at", "verdict.*")
+    scored = deviations.withColumn("oddness", _mahalanobis(covariance, MEASUREMENTS))
+    return scored.select("fetch_id", "city", "fetched_at", "oddness.*")
 
 
 def _city_deviations(current: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ def _city_normals(current: DataFrame) -> DataFrame:
 
 
 def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
-    """The verdict on the deviations in the columns ``names``. Rows that lack the same ones share a matrix."""
+    """The score of the deviations in the columns ``names``. Rows that lack the same ones share a matrix."""
 
     @F.arrow_udf("measurements int, score double, oddest_metric string")
-    def judge(*columns: pa.Array) -> pa.Array:
+    def score_rows(*columns: pa.Array) -> pa.Array:
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         present = ~np.isnan(values)
         patterns = present @ 2 ** np.arange(len(names))
@@ -127,7 +127,7 @@ def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
         fields = [present.sum(axis=1, dtype=np.int32), score, pa.array(names).take(oddest)]
         return pa.StructArray.from_arrays(fields, ["measurements", "score", "oddest_metric"])
 
-    return judge(*names)
+    return score_rows(*names)
 
 
 def _sum_of_products(rows: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:

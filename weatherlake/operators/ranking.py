@@ -38,8 +38,8 @@ def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Order) -> DataFra
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row of each key, for keys whose rows are copies of each other.
 
-    Spark applies the limit in every task before the shuffle, so a much-copied row stays cheap. On
-    wide rows this is over twice as fast as ``dropDuplicates``, which aggregates column by column.
+    Spark applies the limit in every task before the shuffle, so a much-copied row stays cheap.
+    Unlike ``dropDuplicates``, this does not aggregate wide rows column by column.
     """
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")

@@ -1,7 +1,6 @@
-"""The health of the feed itself, from its raw responses. All functions take ``parse_payloads`` rows."""
+"""The health of the feed itself, from its raw responses. A payload that was delivered again counts once."""
 
 import json
-from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,19 +9,22 @@ from pyspark.sql import functions as F
 from weatherlake.functions.arrays import first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.readings import TIME_ORDER
-from weatherlake.ingest.payloads import answered, once_per_fetch
+from weatherlake.ingest.payloads import answered, once_per_fetch, parse_payloads
 from weatherlake.operators.series import Series
+from weatherlake.schemas import MEASUREMENT_KEYS, POSITION_KEYS
 from weatherlake.session import materialize
 
+WHOLE_NUMBER_FIELDS = ("humidity", "winddirDegree", "uvIndex", "hourly_humidity")
+
 # A member's value that is a plain word or numeral in quotes. In valid JSON this cannot match from
 # inside a string: a quote after a colon is not escaped, and one before a letter or digit closes nothing.
 PLAIN_VALUE = r': ?"[-\w][^"\\]*"'
 
 
-def fetch_outages(parsed: DataFrame, min_failures: int = 2) -> DataFrame:
+def fetch_outages(payloads: DataFrame, min_failures: int = 2) -> DataFrame:
     """The stretches of consecutive failed fetches of each city, and when the next one succeeded."""
     failed = F.col("failure").isNotNull().alias("failed")
-    attempts = materialize(once_per_fetch(parsed.select("city", *TIME_ORDER, failed)))
+    attempts = materialize(once_per_fetch(parse_payloads(payloads, leaves=[]).select("city", *TIME_ORDER, failed)))
     series = Series.of(attempts, ["city"], TIME_ORDER).with_neighbours("failed", "fetched_at")
     return (
         series.with_stretch_number("stretch", "failed")
@@ -40,74 +42,61 @@ def fetch_outages(parsed: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
-def field_quality_profile(parsed: DataFrame) -> DataFrame:
+def field_quality_profile(payloads: DataFrame) -> DataFrame:
     """For each numeric field, how many values are missing, unparseable or parsed, and the parsed range.
 
-    Ingest turns the first two into nulls or defaults without a trace. Each response is tallied
-    within its own row, so neither the shuffle nor the aggregate sees a row per value.
+    Ingest turns the first two into nulls or defaults without a trace. A field repeats the same few
+    texts over and over, so they are counted first and each distinct one is typed once.
     """
-    fields = _numeric_fields(F.col("doc"))
-    texts = answered(parsed).select("fetch_id", *[places.alias(name) for name, (places, _) in fields.items()])
-    typed = texts.withColumns({f"{name}_typed": F.transform(name, parse) for name, (_, parse) in fields.items()})
-    tallies = typed.select("fetch_id", *[_tally(F.col(name), F.col(f"{name}_typed")).alias(name) for name in fields])
-
-    def profile(name: str) -> Column:
-        tally = F.col(name)
-        return F.struct(
-            F.lit(name).alias("field"),
-            or_default(F.sum(tally["places"] - tally["present"]), 0).alias("missing"),
-            or_default(F.sum(tally["present"] - tally["parsed"]), 0).alias("unparseable"),
-            or_default(F.sum(tally["parsed"]), 0).alias("parsed"),
-            F.min(tally["low"]).cast("double").alias("min_value"),
-            F.max(tally["high"]).cast("double").alias("max_value"),
-        )
+    fields = _numeric_texts(F.col("doc"))
+    counts = (
+        once_per_fetch(answered(parse_payloads(payloads)).withColumns(fields).select("fetch_id", *fields))
+        .unpivot([], list(fields), "field", "texts")
+        .select("field", F.explode("texts").alias("text"))
+        .groupBy("field", "text")
+        .count()
+    )
+    every_field = payloads.sparkSession.tvf.explode(F.lit(list(fields))).toDF("field")
 
-    profiles = F.array(*map(profile, fields))
-    return once_per_fetch(tallies).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    text = F.col("text")
+    value = F.when(F.col("field").isin(*WHOLE_NUMBER_FIELDS), whole_number(text)).otherwise(number(text))
+    outcomes = {"missing": text.isNull(), "unparseable": text.isNotNull() & value.isNull(), "parsed": value.isNotNull()}
+    return (
+        counts.unionByName(every_field, allowMissingColumns=True)
+        .groupBy("field")
+        .agg(
+            *[or_default(F.sum(F.when(outcome, F.col("count"))), 0).alias(name) for name, outcome in outcomes.items()],
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+    )
 
 
-def _numeric_fields(doc: Column) -> dict[str, tuple[Column, Callable[[Column], Column]]]:
-    """For each field: the array of its texts, one per place where it belongs, and how it is typed."""
+def _numeric_texts(doc: Column) -> dict[str, Column]:
+    """For each field the array of its texts, one per place where it belongs."""
     now, area, days = first_of(doc["current_condition"]), first_of(doc["nearest_area"]), doc["weather"]
     slots = F.flatten(F.array_compact(days["hourly"]))
     return {
-        "temp_C": (F.array(now["temp_C"]), number),
-        "FeelsLikeC": (F.array(now["FeelsLikeC"]), number),
-        "windspeedKmph": (F.array(now["windspeedKmph"]), number),
-        "visibility": (F.array(now["visibility"]), number),
-        "pressure": (F.array(now["pressure"]), number),
-        "humidity": (F.array(now["humidity"]), whole_number),
-        "winddirDegree": (F.array(now["winddirDegree"]), whole_number),
-        "uvIndex": (F.array(now["uvIndex"]), whole_number),
-        "latitude": (F.array(area["latitude"]), number),
-        "longitude": (F.array(area["longitude"]), number),
-        "maxtempC": (days["maxtempC"], number),
-        "mintempC": (days["mintempC"], number),
-        "tempC": (slots["tempC"], number),
-        "hourly_humidity": (slots["humidity"], whole_number),
-        "precipMM": (slots["precipMM"], number),
+        **{key: F.array(now[key]) for key in MEASUREMENT_KEYS},
+        **{key: F.array(area[key]) for key in POSITION_KEYS},
+        "maxtempC": days["maxtempC"],
+        "mintempC": days["mintempC"],
+        "tempC": slots["tempC"],
+        "hourly_humidity": slots["humidity"],
+        "precipMM": slots["precipMM"],
     }
 
 
-def _tally(texts: Column, values: Column) -> Column:
-    return F.struct(
-        F.array_size(texts).alias("places"),
-        F.array_size(F.array_compact(texts)).alias("present"),
-        F.array_size(F.array_compact(values)).alias("parsed"),
-        F.array_min(values).alias("low"),
-        F.array_max(values).alias("high"),
-    )
-
-
-def payload_key_census(parsed: DataFrame) -> DataFrame:
+def payload_key_census(payloads: DataFrame) -> DataFrame:
     """Every key path in the readable bodies, declared or not: how many hold it, since when and until when.
 
     A body with its values blanked is its outline. Most responses share theirs with many others,
     so only the distinct outlines have to be walked.
     """
     outline = F.regexp_replace("body", PLAIN_VALUE, ":0")
+    readable = answered(parse_payloads(payloads, leaves=[]))
     outlines = (
-        once_per_fetch(answered(parsed).select("fetch_id", "fetched_at", outline.alias("outline")))
+        once_per_fetch(readable.select("fetch_id", "fetched_at", outline.alias("outline")))
         .groupBy("outline")
         .agg(F.count("*").alias("payloads"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )

@@ -2,63 +2,62 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.ingest.payloads import parse_payloads
 from weatherlake.quality import coverage, feed, normals, readings
 from weatherlake.schemas import CRAWL_RUNS, LOCATIONS, WEATHER_CURRENT, WEATHER_FORECAST
 from weatherlake.sources.tables import read_payloads, read_table
 
 
 def city_freshness(spark: SparkSession, tables: str) -> DataFrame:
-    """Which cities have a fresh reading, a stale one or none."""
+    """Which cities have a fresh reading, a stale one or none; the reports would not tell them apart."""
     return coverage.city_freshness(read_table(spark, tables, LOCATIONS), read_table(spark, tables, WEATHER_CURRENT))
 
 
 def run_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """How many cities each scheduled run stored in each history."""
+    """How many cities each scheduled run stored in each history, which exposes runs that fell short."""
     current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
     return coverage.run_coverage(read_table(spark, tables, CRAWL_RUNS), current, forecast)
 
 
 def city_name_variants(spark: SparkSession, tables: str) -> DataFrame:
-    """Different spellings of one city, and which of them to keep."""
+    """Spellings that scatter one city's history over several names, and which of them to keep."""
     return coverage.city_name_variants(read_table(spark, tables, LOCATIONS), read_table(spark, tables, WEATHER_CURRENT))
 
 
 def fetch_outages(spark: SparkSession, tables: str) -> DataFrame:
-    """The stretches in which the feed kept failing for a city."""
-    return feed.fetch_outages(parse_payloads(read_payloads(spark, tables)))
+    """The stretches in which the feed kept failing for a city, as opposed to single mishaps."""
+    return feed.fetch_outages(read_payloads(spark, tables))
 
 
 def field_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """How often each numeric feed field is missing or unparseable."""
-    return feed.field_quality_profile(parse_payloads(read_payloads(spark, tables)))
+    """How often each numeric feed field is missing or unparseable, which ingest passes over in silence."""
+    return feed.field_quality_profile(read_payloads(spark, tables))
 
 
 def payload_key_census(spark: SparkSession, tables: str) -> DataFrame:
-    """Which JSON keys the feed sends, how often and since when."""
-    return feed.payload_key_census(parse_payloads(read_payloads(spark, tables)))
+    """Which JSON keys the feed sends, how often and since when, to notice when its format changes."""
+    return feed.payload_key_census(read_payloads(spark, tables))
 
 
 def forecast_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored forecasts that are impossible or contradict themselves."""
+    """Stored forecasts that are impossible or contradict themselves; ingest does not check them."""
     return readings.forecast_audit(read_table(spark, tables, WEATHER_FORECAST))
 
 
 def temperature_spikes(spark: SparkSession, tables: str) -> DataFrame:
-    """Single readings that jump away from those before and after them."""
+    """Single readings that jump away from those before and after them, and are likely glitches."""
     return readings.temperature_spikes(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def stuck_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """The stretches in which a city's reading did not change."""
+    """The stretches in which a city's reading did not change, a sign of a frozen sensor or cache."""
     return readings.stuck_readings(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def neighbour_temperature_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Every reading against the median of the nearby cities in the same run."""
+    """Every reading against the median of nearby cities in its run, to find wrong values or wrong places."""
     return readings.neighbour_temperature_check(read_table(spark, tables, WEATHER_CURRENT))
 
 
 def clipped_city_normals(spark: SparkSession, tables: str) -> DataFrame:
-    """Each city's mean temperature and spread, free of spikes."""
+    """Each city's mean temperature and spread without its spikes, from which to set bounds per city."""
     return normals.clipped_city_normals(read_table(spark, tables, WEATHER_CURRENT))

@@ -31,18 +31,23 @@ def forecast_audit(forecast: DataFrame, limits: Limits = PLAUSIBLE) -> DataFrame
     }
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
     impossible = forecast.where(reduce(or_, rules.values())).withColumn("rule", F.explode(broken))
+    repeated = _repeated_dates(forecast).withColumn("rule", F.lit("repeated_date"))
+    columns = ["fetch_id", "day_idx", "rule", "city", "forecast_date"]
+    return impossible.select(columns).union(repeated.select(columns))
 
-    fetch_date = ["fetch_id", "forecast_date"]
-    days = forecast.select(*fetch_date, "day_idx", "city")
-    given_twice = materialize_table(
-        days.groupBy(fetch_date)
-        .agg(F.min("day_idx").alias("first_idx"), F.count("*").alias("times"))
-        .where(F.col("times") > 1)
-    )
-    repeated = salted_join(days, given_twice, fetch_date).where(F.col("day_idx") > F.col("first_idx"))
 
-    columns = ["fetch_id", "day_idx", "rule", "city", "forecast_date"]
-    return impossible.select(columns).union(repeated.withColumn("rule", F.lit("repeated_date")).select(columns))
+def _repeated_dates(forecast: DataFrame) -> DataFrame:
+    """The days whose date an earlier day of the same fetch has.
+
+    Each date sets one of 64 bits. A fetch with as many bits as days repeats none, and only the few
+    others are looked at day by day.
+    """
+    days = forecast.select("fetch_id", "day_idx", "city", "forecast_date")
+    date_bits = F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(forecast_date), 64))"))
+    fetches = days.groupBy("fetch_id").agg((F.bit_count(date_bits) < F.count("*")).alias("may_repeat"))
+    suspects = materialize(salted_join(days, materialize_table(fetches.where("may_repeat")), ["fetch_id"]))
+    same_date = Series.of(suspects, ["fetch_id", "forecast_date"], ["day_idx"]).with_neighbours("day_idx")
+    return same_date.rows.where(F.col("previous").isNotNull())
 
 
 def temperature_spikes(current: DataFrame, jump_c: float = 20.0) -> DataFrame:

@@ -43,7 +43,7 @@ def snapshot_extremes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_metric_bounds(spark: SparkSession, tables: str) -> DataFrame:
-    """The coverage, range and mean of each current metric."""
+    """The coverage, range and mean of each current metric, for setting axes and spotting empty ones."""
     return snapshot.metric_bounds(_snapshot(spark, tables, *METRICS))
 
 
@@ -53,7 +53,7 @@ def first_forecast_per_date(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def last_forecast_per_date(spark: SparkSession, tables: str) -> DataFrame:
-    """The newest forecast for each city and date."""
+    """The newest forecast for each city and date, for readers who want the best estimate."""
     return dedup_forecast(_forecast(spark, tables), keep="last")
 
 
@@ -75,12 +75,12 @@ def report_hot_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_heatmap(spark: SparkSession, tables: str) -> DataFrame:
-    """Four current metrics of every city on a common scale from 0 to 1."""
+    """Four current metrics of every city, scaled from 0 to 1 so that one colour range serves them all."""
     return charts.report_heatmap(materialize(_snapshot(spark, tables, *METRICS)))
 
 
 def report_humidity_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """All cities from driest to moistest."""
+    """All cities from driest to moistest, as shown beside the heatmap."""
     return charts.report_humidity_ranking(_snapshot(spark, tables, "humidity"))
 
 
@@ -100,12 +100,12 @@ def report_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_wind_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """All cities from calmest to windiest."""
+    """All cities from calmest to windiest, as shown on the dashboard."""
     return dashboard.report_wind_ranking(_snapshot(spark, tables, "wind_speed_kmh"))
 
 
 def actual_vs_feels(spark: SparkSession, tables: str) -> DataFrame:
-    """The measured beside the felt temperature of every city."""
+    """The measured beside the felt temperature of every city, as shown on the dashboard."""
     return dashboard.actual_vs_feels(_snapshot(spark, tables, "temp_c", "feels_like_c"))
 
 

@@ -1,5 +1,6 @@
 """The declared shape of every input table and of the feed's JSON responses."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
 
@@ -110,17 +111,39 @@ FEED_ITEMS = Table(
 
 INPUT_TABLES = (LOCATIONS, CRAWL_RUNS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST, FEED_ITEMS)
 
-# The feed's response. Every leaf is read as text and typed afterwards, so that one bad value
-# costs one field and not the whole response.
-RESPONSE_TYPE = """struct<
-    current_condition: array<struct<
-        temp_C: string, FeelsLikeC: string, humidity: string, windspeedKmph: string,
-        winddirDegree: string, visibility: string, pressure: string, uvIndex: string,
-        weatherDesc: array<struct<value: string>>>>,
-    nearest_area: array<struct<
-        latitude: string, longitude: string, country: array<struct<value: string>>>>,
-    weather: array<struct<
-        date: string, maxtempC: string, mintempC: string,
-        astronomy: array<struct<sunrise: string, sunset: string>>,
-        hourly: array<struct<tempC: string, humidity: string, precipMM: string>>>>
->"""
+# The keys under which a response gives the current measurements and the position.
+MEASUREMENT_KEYS = (
+    "temp_C",
+    "FeelsLikeC",
+    "humidity",
+    "windspeedKmph",
+    "winddirDegree",
+    "visibility",
+    "pressure",
+    "uvIndex",
+)
+POSITION_KEYS = ("latitude", "longitude")
+
+
+def responses_type(leaves: Collection[str] | None = None) -> str:
+    """The type of an array of responses, with all of their arrays and objects but only the given ``leaves``.
+
+    Every leaf is read as text and typed afterwards, so that one bad value costs one field and not
+    the whole response.
+    """
+
+    def objects(*names: str, **nested: str) -> str:
+        members = {name: "string" for name in names if leaves is None or name in leaves} | nested
+        return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in members.items()) + ">>"
+
+    return objects(
+        current_condition=objects(*MEASUREMENT_KEYS, weatherDesc=objects("value")),
+        nearest_area=objects(*POSITION_KEYS, country=objects("value")),
+        weather=objects(
+            "date",
+            "maxtempC",
+            "mintempC",
+            astronomy=objects("sunrise", "sunset"),
+            hourly=objects("tempC", "humidity", "precipMM"),
+        ),
+    )

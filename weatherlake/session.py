@@ -72,9 +72,8 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     constraints, and those multiply with every pass.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "intermediate")
+    folder = f"{Folder(spark, shared_folder(spark)).make_temporary()}/rows"
     rows.write.parquet(folder)
-    Folder(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,9 +53,12 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._hadoop_path(source), self._child(name)):
             raise FileExistsError(f"could not move {source} to {self.path}/{name}")
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for one that it made for itself."""
-        self._files.deleteOnExit(self._location)
+    def make_temporary(self) -> str:
+        """Make a new folder in this one, which is removed when the application ends, and return its path."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -33,7 +33,7 @@ def stream_feed_health(payloads: DataFrame, store: Store) -> DataStreamWriter:
         return counts.groupBy("window_start").agg(*[F.sum(column).alias(column) for column in COUNTS])
 
     def count_batch(delivery: DataFrame, batch: Batch) -> None:
-        outcomes = parse_payloads(delivery).select("fetch_id", "fetched_at", "failure")
+        outcomes = parse_payloads(delivery, leaves=[]).select("fetch_id", "fetched_at", "failure")
         fresh = first_seen(store, COUNTED_FETCHES, outcomes, delivery, "fetch_id")
         counts = fresh.select(
             period_start("fetched_at", HOUR).alias("window_start"),

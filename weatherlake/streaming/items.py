@@ -67,7 +67,12 @@ OBSERVED_VS_FORECAST = Table(
 
 RECORD_ALERTS = Table(
     "record_alerts",
-    {**FEED_ITEMS.types_of("item_id", "city", "fetched_at"), "kind": "string", "temp_c": "double", "record_c": "double"},
+    {
+        **FEED_ITEMS.types_of("item_id", "city", "fetched_at"),
+        "kind": "string",
+        "temp_c": "double",
+        "record_c": "double",
+    },
 )
 
 

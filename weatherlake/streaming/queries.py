@@ -35,7 +35,7 @@ def stream_hottest_cities(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_reporting_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Each city's unbroken periods of reporting, tracked on the stream."""
+    """Each city's unbroken periods of reporting, tracked on the stream; what lies between them is silence."""
     store = _replayed(spark, tables, WEATHER_CURRENT, observations.stream_reporting_sessions)
     return store.read(observations.REPORTING_SESSIONS)
 
