@@ -46,6 +46,8 @@ def test_batch_stream_and_item_loads_share_a_store(command, build, tmp_path, cap
     assert command("compact --store @store") == 0
     assert command("export weather_current --store @store --output @out") == 0
     assert sorted(pd.read_parquet(tmp_path / "out").fetch_id) == [1, 2, 3]
+    assert command("query latest_per_city --tables @store --output @latest") == 0
+    assert list(pd.read_parquet(tmp_path / "latest").fetch_id) == [1]
     assert command("report --store @store --reports @reports") == 0
     assert "report_heatmap" in capsys.readouterr().out
 

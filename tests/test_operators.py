@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,6 +20,7 @@ from weatherlake.operators.quantiles import percentile, with_positions
 from weatherlake.operators.ranking import global_rank, top_per_group
 from weatherlake.operators.series import SLICE, Series, max_of, min_of, sum_of
 from weatherlake.operators.skew import broadcast_if_small, heavy_keys, salted_join
+from weatherlake.operators.stretches import stretches
 from weatherlake.session import parallelism
 
 
@@ -68,21 +71,41 @@ def test_series_equals_a_walk_over_each_key(spark, skewed_rows, skewed, threshol
         _, positions, values = zip(*[row for row in skewed if row[0] == key])
         for n, position in enumerate(positions):
             so_far, onwards = [v for v in values[: n + 1] if v], [v for v in values[n:] if v]
-            stretch = 1 + sum(a != b for a, b in zip(values[:n], values[1:]))
             around = (None, *positions)[n], (*positions, None)[n + 1]
             expected.append(
-                (position, *around, stretch, sum(so_far) or None, max(so_far, default=None), min(onwards, default=None))
+                (position, *around, sum(so_far) or None, max(so_far, default=None), min(onwards, default=None))
             )
 
     value = F.col("value")
     with settings_changed(spark, {skew.HEAVY_KEY_ROWS: threshold}):
         series = Series.of(skewed_rows, ["key"], ["position"])
-    series = series.with_neighbours("position", "value").with_stretch_number("stretch", "value")
+    series = series.with_neighbours("position", "value")
     series = series.with_running(total=sum_of(value), high=max_of(value)).with_remaining(low=min_of(value))
-    actual = series.rows.select("position", "previous.position", "next.position", "stretch", "total", "high", "low")
+    actual = series.rows.select("position", "previous.position", "next.position", "total", "high", "low")
     assert_same_rows(actual.collect(), expected)
 
 
+@pytest.mark.parametrize("threshold", ["3", "100", "50000"])
+@pytest.mark.parametrize("min_length", [1, 3])
+def test_stretches_equal_grouping_each_key_in_order(spark, build, skewed, threshold, min_length):
+    table = skewed + [(-1, position, None) for position in range(400)]
+    expected, numbers = [], []
+    for key in {row[0] for row in table}:
+        groups = [[row[1] for row in alike] for _, alike in groupby((r for r in table if r[0] == key), itemgetter(2))]
+        for number, (positions, following) in enumerate(pairwise([*groups, [None]]), start=1):
+            numbers.append((key, positions[0], number))
+            if len(positions) >= min_length:
+                expected.append((key, len(positions), positions[0], positions[-1], following[0]))
+
+    rows = build.frame(table, key="int", position="int", reading="int")
+    with settings_changed(spark, {skew.HEAVY_KEY_ROWS: threshold}):
+        found = stretches(rows, ["key"], ["position"], ["reading"], min_length)
+    actual = found.select("key", "length", "first.position", "last.position", "following.position")
+    assert_same_rows(actual.collect(), expected)
+    if min_length == 1:
+        assert_same_rows(tuples(found, "key", "first.position", "number"), numbers)
+
+
 @pytest.mark.usefixtures("heavy_keys_split")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(build, skewed_rows, how):

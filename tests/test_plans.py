@@ -3,6 +3,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.building import body, hour, june, write_tables
 from tests.comparing import records, tuples
@@ -46,6 +47,12 @@ def test_the_quarantine_keeps_reasons_and_offending_values(store, build):
     assert kept["invalid_date"]["date_text"] == "today"
 
 
+def test_an_answer_without_its_city_stops_the_whole_load(store, build):
+    with pytest.raises(PySparkException, match="city must not be null"):
+        histories.load_payloads(store, build.payloads({}, {"city": None}))
+    assert ids(store, CURRENT_HISTORY) == ids(store, FORECAST_HISTORY) == []
+
+
 def test_each_history_skips_only_the_fetches_that_it_holds(store, build, tmp_path):
     histories.adopt_histories(store, write_tables(tmp_path, {WEATHER_CURRENT: records(build.current({"fetch_id": 7}))}))
     forecast = {"fetch_id": 7, "item_type": "forecast", "forecast_date": "2024-06-01", "max_temp_c": float("nan")}

@@ -11,6 +11,7 @@ from weatherlake.functions.readings import TIME_ORDER
 from weatherlake.functions.times import HOUR, micros, micros_between, period_index
 from weatherlake.ingest.validation import has_required
 from weatherlake.operators.series import Fold, Series, max_of, min_of, sum_of
+from weatherlake.operators.stretches import stretches
 
 PLACE = ("country", "latitude", "longitude")
 
@@ -23,17 +24,14 @@ def area_change_history(current: DataFrame) -> DataFrame:
 
     Readings without a full place neither form a version nor end one.
     """
-    placed = current.where(has_required(*PLACE) & ~is_default_position()).select("city", *TIME_ORDER, *PLACE)
-    series = Series.of(placed, ["city"], TIME_ORDER).with_neighbours(*PLACE, "fetched_at")
-    moves_next = F.col("next").dropFields("fetched_at") != F.struct(*PLACE)
-    return (
-        series.with_stretch_number("version", *PLACE)
-        .rows.groupBy("city", F.col("version").cast("int").alias("version"), *PLACE)
-        .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max(F.when(moves_next, F.col("next.fetched_at"))).alias("valid_to"),
-            F.count("*").alias("readings"),
-        )
+    placed = current.where(has_required(*PLACE) & ~is_default_position())
+    return stretches(placed, ["city"], TIME_ORDER, PLACE).select(
+        "city",
+        F.col("number").cast("int").alias("version"),
+        *PLACE,
+        F.col("first.fetched_at").alias("valid_from"),
+        F.col("following.fetched_at").alias("valid_to"),
+        F.col("length").alias("readings"),
     )
 
 

@@ -133,7 +133,7 @@ def sql(args: argparse.Namespace) -> None:
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables, or on the histories of a store."""
     _emit(named_queries()[args.name](build_session(), args.tables), args)
 
 

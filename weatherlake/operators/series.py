@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlake.operators.skew import heavy_keys, light_key_rows
@@ -20,13 +20,15 @@ from weatherlake.session import materialize, parallelism
 SLICE = "_slice"
 WHOLE_KEY = -1
 
+Merge = Callable[[Column, Column], Column]
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose results for two parts of a series ``merge`` into that of both."""
 
     value: Column
     aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Merge
 
 
 def sum_of(value: Column) -> Fold:
@@ -63,20 +65,26 @@ class Series:
             rows = rows.where(~heavy.contains_row()).withColumn(SLICE, F.lit(WHOLE_KEY)).unionByName(slices)
         return cls(rows, tuple(keys), tuple(order), bool(heavy))
 
+    def with_columns(self, **columns: Column) -> "Series":
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def narrowed(self, condition: Column, *columns: str) -> "Series":
+        """The series of only the rows that meet ``condition``, with only its keys, its order and ``columns``."""
+        rows = self.rows.where(condition).select(*self._slice_key, *self.order, *columns)
+        # Further summaries of the slices would repeat all windows so far.
+        return replace(self, rows=materialize(rows) if self.sliced else rows)
+
     def with_neighbours(self, *columns: str) -> "Series":
         """Add ``previous`` and ``next``: structs of the adjacent rows' columns, null at a key's ends."""
         value, position = F.struct(*columns), F.struct(*self.order)
-        window = self._within_slice().orderBy(*self.order)
-        inside = {"previous": F.lag(value).over(window), "next": F.lead(value).over(window)}
-        if not self.sliced:
-            return replace(self, rows=self.rows.withColumns(inside))
+        rows = Window.partitionBy(*self._slice_key).orderBy(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        rows = self._with_outside(
+        return self._extended(
+            inside={"previous": F.lag(value).over(rows), "next": F.lead(value).over(rows)},
             summary={"first": F.min_by(value, position), "last": F.max_by(value, position)},
             outside={"previous": F.lag("last").over(slices), "next": F.lead("first").over(slices)},
+            merge={"previous": F.coalesce, "next": F.coalesce},
         )
-        merged = {name: F.coalesce(own, F.col("_outside")[name]) for name, own in inside.items()}
-        return replace(self, rows=rows.withColumns(merged).drop("_outside"))
 
     def with_running(self, **folds: Fold) -> "Series":
         """Add each fold over the rows from the start of the key up to and including this one."""
@@ -88,54 +96,48 @@ class Series:
 
     def with_totals(self, **folds: Fold) -> "Series":
         """Add each fold over all rows of the key."""
-        inside = {name: fold.aggregate(fold.value).over(self._within_slice()) for name, fold in folds.items()}
-        if not self.sliced:
-            return replace(self, rows=self.rows.withColumns(inside))
-        slices = Window.partitionBy(*self.keys)
-        rows = self._with_outside(
+        rows, slices = Window.partitionBy(*self._slice_key), Window.partitionBy(*self.keys)
+        return self._extended(
+            inside={name: fold.aggregate(fold.value).over(rows) for name, fold in folds.items()},
             summary={name: fold.aggregate(fold.value) for name, fold in folds.items()},
             outside={name: fold.aggregate(F.col(name)).over(slices) for name, fold in folds.items()},
+            merge=dict.fromkeys(folds, lambda own_slice, all_slices: F.coalesce(all_slices, own_slice)),
         )
-        merged = {name: F.coalesce(F.col("_outside")[name], own) for name, own in inside.items()}
-        return replace(self, rows=rows.withColumns(merged).drop("_outside"))
-
-    def with_stretch_number(self, name: str, *columns: str) -> "Series":
-        """Number each key's maximal stretches of rows equal in ``columns``, from 1. Null equals null.
-
-        The columns must be among those given to ``with_neighbours`` before.
-        """
-        before = F.struct(*[F.col("previous")[column].alias(column) for column in columns])
-        starts = F.col("previous").isNull() | (before != F.struct(*columns))
-        return self.with_running(**{name: sum_of(starts.cast("int"))})
 
     def _with_folds(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> "Series":
-        window = self._within_slice().orderBy(*map(direction, self.order))
-        window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        inside = {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
-        if not self.sliced:
-            return replace(self, rows=self.rows.withColumns(inside))
-        passed = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
-        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_outside(
+        start = Window.unboundedPreceding
+        rows = Window.partitionBy(*self._slice_key).orderBy(*map(direction, self.order)).rowsBetween(start, 0)
+        slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(start, -1)
+        return self._extended(
+            inside={name: fold.aggregate(fold.value).over(rows) for name, fold in folds.items()},
             summary={name: fold.aggregate(fold.value) for name, fold in folds.items()},
-            outside={name: fold.aggregate(F.col(name)).over(passed) for name, fold in folds.items()},
+            outside={name: fold.aggregate(F.col(name)).over(slices) for name, fold in folds.items()},
+            merge={name: fold.merge for name, fold in folds.items()},
         )
-        merged = {name: fold.merge(inside[name], F.col("_outside")[name]) for name, fold in folds.items()}
-        return replace(self, rows=rows.withColumns(merged).drop("_outside"))
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE) if self.sliced else Window.partitionBy(*self.keys)
+    def _extended(
+        self, inside: dict[str, Column], summary: dict[str, Column], outside: dict[str, Column], merge: dict[str, Merge]
+    ) -> "Series":
+        """Add columns that ``merge`` a window ``inside`` the row's slice with one ``outside`` it.
 
-    def _with_outside(self, summary: dict[str, Column], outside: dict[str, Column]) -> DataFrame:
-        """Attach to each sliced row the struct ``_outside``, computed from its key's slice summaries."""
+        The windows outside run over one ``summary`` row per slice.
+        """
+        if not self.sliced:
+            return self.with_columns(**inside)
         per_slice = (
             self.rows.where(F.col(SLICE) != WHOLE_KEY)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(self._slice_key)
             .agg(*_aliased(summary))
-            .select(*self.keys, SLICE, F.struct(*_aliased(outside)).alias("_outside"))
+            .select(*self._slice_key, F.struct(*_aliased(outside)).alias("_outside"))
         )
         # One row per range partition and heavy key at most: under twice the shuffle partitions.
-        return self.rows.join(F.broadcast(per_slice), [*self.keys, SLICE], "left")
+        rows = self.rows.withColumns(inside).join(F.broadcast(per_slice), self._slice_key, "left")
+        merged = {name: merge[name](F.col(name), F.col("_outside")[name]) for name in inside}
+        return replace(self, rows=rows.withColumns(merged).drop("_outside"))
+
+    @property
+    def _slice_key(self) -> list[str]:
+        return [*self.keys, SLICE] if self.sliced else list(self.keys)
 
 
 def _aliased(columns: dict[str, Column]) -> list[Column]:

@@ -41,13 +41,17 @@ def not_yet_stored(
     }
 
 
-def first_seen(store: Store, seen: Table, rows: DataFrame, delivery: DataFrame, id_column: str) -> DataFrame:
-    """One of ``rows``, which come from ``delivery``, for each id that ``seen`` does not hold yet, computed once.
+def first_seen(
+    store: Store, seen: Table, rows: DataFrame, id_column: str, delivery: DataFrame | None = None
+) -> DataFrame:
+    """One of ``rows`` for each id that the table ``seen`` does not hold yet, computed once.
 
     A copy may come however late, so ids must be remembered for ever. A table does that in a
     compressed column, where a stream's own deduplication would keep them all in operator state.
+    If ``rows`` are costly, pass the ``delivery`` that they were made from, to take the ids' range from.
     """
-    return materialize(not_yet_stored(store, {seen: one_per_key(rows, [id_column])}, delivery, id_column)[seen])
+    distinct = {seen: one_per_key(rows, [id_column])}
+    return materialize(not_yet_stored(store, distinct, rows if delivery is None else delivery, id_column)[seen])
 
 
 def with_stored(store: Store, table: Table, incoming: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from weatherlake.functions.arrays import first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.readings import TIME_ORDER
 from weatherlake.ingest.payloads import answered, once_per_fetch, parse_payloads
-from weatherlake.operators.series import Series
+from weatherlake.operators.stretches import stretches
 from weatherlake.schemas import MEASUREMENT_KEYS, POSITION_KEYS
 from weatherlake.session import materialize
 
@@ -25,20 +25,14 @@ def fetch_outages(payloads: DataFrame, min_failures: int = 2) -> DataFrame:
     """The stretches of consecutive failed fetches of each city, and when the next one succeeded."""
     failed = F.col("failure").isNotNull().alias("failed")
     attempts = materialize(once_per_fetch(parse_payloads(payloads, leaves=[]).select("city", *TIME_ORDER, failed)))
-    series = Series.of(attempts, ["city"], TIME_ORDER).with_neighbours("failed", "fetched_at")
-    return (
-        series.with_stretch_number("stretch", "failed")
-        .rows.where("failed")
-        .groupBy("city", "stretch")
-        .agg(
-            F.min_by("fetch_id", F.struct(*TIME_ORDER)).alias("first_fetch_id"),
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("last_failed_at"),
-            F.count("*").alias("failures"),
-            F.max(F.when(~F.col("next.failed"), F.col("next.fetched_at"))).alias("recovered_at"),
-        )
-        .where(F.col("failures") >= min_failures)
-        .drop("stretch")
+    outages = stretches(attempts, ["city"], TIME_ORDER, ["failed"], min_failures).where("failed")
+    return outages.select(
+        "city",
+        F.col("first.fetch_id").alias("first_fetch_id"),
+        F.col("first.fetched_at").alias("started_at"),
+        F.col("last.fetched_at").alias("last_failed_at"),
+        F.col("length").alias("failures"),
+        F.col("following.fetched_at").alias("recovered_at"),
     )
 
 

@@ -14,6 +14,7 @@ from weatherlake.operators.quantiles import value_at, with_positions
 from weatherlake.operators.ranking import first_per_key
 from weatherlake.operators.series import Series
 from weatherlake.operators.skew import salted_join
+from weatherlake.operators.stretches import stretches
 from weatherlake.session import materialize, materialize_table
 
 # A reading counts as repeated when all of these are.
@@ -70,23 +71,13 @@ def temperature_spikes(current: DataFrame, jump_c: float = 20.0) -> DataFrame:
 
 def stuck_readings(current: DataFrame, min_readings: int = 3) -> DataFrame:
     """The stretches in which the feed returned the same reading for a city again and again."""
-    series = Series.of(current.select("city", *TIME_ORDER, *STUCK_COLUMNS), ["city"], TIME_ORDER)
-    reading = F.struct(*STUCK_COLUMNS)
-    # Nearly every reading is a stretch of its own, and need not be shuffled to find that out.
-    may_qualify = (F.col("previous") == reading) | (F.col("next") == reading) | (min_readings <= 1)
-    return (
-        series.with_neighbours(*STUCK_COLUMNS)
-        .with_stretch_number("stretch", *STUCK_COLUMNS)
-        .rows.where(may_qualify)
-        .groupBy("city", "stretch", "temp_c")
-        .agg(
-            F.min_by("fetch_id", F.struct(*TIME_ORDER)).alias("first_fetch_id"),
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("readings"),
-        )
-        .where(F.col("readings") >= min_readings)
-        .select("first_fetch_id", "city", "started_at", "ended_at", "readings", "temp_c")
+    return stretches(current, ["city"], TIME_ORDER, STUCK_COLUMNS, min_readings).select(
+        F.col("first.fetch_id").alias("first_fetch_id"),
+        "city",
+        F.col("first.fetched_at").alias("started_at"),
+        F.col("last.fetched_at").alias("ended_at"),
+        F.col("length").alias("readings"),
+        "temp_c",
     )
 
 

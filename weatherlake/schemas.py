@@ -10,13 +10,15 @@ class Table:
 
     ``types`` maps each column to its Spark SQL type. In a store, a table with a ``key`` is
     upserted: rows written for a key supersede all that the key held before. A table without one
-    is append-only. ``partition_by`` names the columns that get a folder per value.
+    is append-only. ``partition_by`` names the columns that get a folder per value. A load with a
+    null in a ``required`` column fails.
     """
 
     name: str
     types: dict[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -80,6 +82,7 @@ PAYLOADS = Table(
 WEATHER_CURRENT = Table(
     "weather_current",
     {"fetch_id": "bigint", "city": "string", **OBSERVATION_FIELDS, "fetched_at": "timestamp"},
+    required=("fetch_id", "city", "temp_c", "fetched_at"),
 )
 
 WEATHER_FORECAST = Table(
@@ -92,6 +95,7 @@ WEATHER_FORECAST = Table(
         **FORECAST_FIELDS,
         "fetched_at": "timestamp",
     },
+    required=("fetch_id", "city", "forecast_date", "fetched_at"),
 )
 
 FEED_ITEMS = Table(

@@ -121,7 +121,7 @@ class Store:
     def write_load(self, table: Table, rows: DataFrame) -> str:
         """Write ``rows`` to a new, still unpublished folder of ``table`` and return its name."""
         load = f"{LOAD}={self._next_version()}-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()])
+        rows = rows.selectExpr(*[_as_declared(table, column) for column in table.columns])
         if table.partition_by:
             # Few, well-sized files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *table.partition_by)
@@ -168,3 +168,10 @@ class Store:
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
+
+
+def _as_declared(table: Table, column: str) -> str:
+    value = f"CAST({column} AS {table.types[column]})"
+    if column in table.required:
+        value = f"coalesce({value}, raise_error('{table.name}.{column} must not be null'))"
+    return f"{value} AS {column}"

@@ -1,8 +1,9 @@
-"""Read the input tables from a folder that holds one ``<name>.parquet`` for each."""
+"""Read the input tables from a folder that holds one ``<name>.parquet`` for each, or that is a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlake.schemas import PAYLOADS, Table
+from weatherlake.sources.store import Store
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -11,6 +12,9 @@ def table_path(folder: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table under its declared schema, so no file is opened to infer one."""
+    store = Store(spark, folder)
+    if store.has_table(table):
+        return store.read(table)
     return spark.read.schema(table.ddl).parquet(table_path(folder, table))
 
 

@@ -34,7 +34,7 @@ def stream_feed_health(payloads: DataFrame, store: Store) -> DataStreamWriter:
 
     def count_batch(delivery: DataFrame, batch: Batch) -> None:
         outcomes = parse_payloads(delivery, leaves=[]).select("fetch_id", "fetched_at", "failure")
-        fresh = first_seen(store, COUNTED_FETCHES, outcomes, delivery, "fetch_id")
+        fresh = first_seen(store, COUNTED_FETCHES, outcomes, "fetch_id", delivery)
         counts = fresh.select(
             period_start("fetched_at", HOUR).alias("window_start"),
             F.lit(1).alias("payloads"),
