@@ -3,7 +3,7 @@ import shlex
 import pandas as pd
 import pytest
 
-from tests.building import hour, write_tables
+from tests.building import hour, june, write_tables
 from tests.comparing import records
 from weatherlake.cli import main
 from weatherlake.schemas import LOCATIONS, WEATHER_CURRENT
@@ -59,6 +59,10 @@ def test_an_open_run_is_held_back_and_a_backfill_adds_only_what_is_missing(comma
     assert answer("SELECT fetch_id FROM weather_current") == [(1,)]
     assert command("backfill --landing @landing --store @store --name june --batches 2") == 0
     assert answer("SELECT fetch_id FROM weather_current JOIN weather_forecast USING (fetch_id)") == [(1,), (2,)]
+    assert command("accounts --store @store --output @accounts") == 0
+    assert list(pd.read_parquet(tmp_path / "accounts").fetched_at) == [hour(6), hour(0)]
+    assert command("copy-by-day --store @store") == 0
+    assert answer("SELECT obs_date, count(*) FROM observations_by_day GROUP BY obs_date") == [(june(1), 2)]
 
 
 def test_items_update_derived_tables_and_raise_alerts_on_adopted_histories(command, answer, build, tmp_path):
@@ -82,6 +86,18 @@ def test_reporting_on_no_data_fails_and_writes_nothing(command, tmp_path, capsys
     assert "empty" in capsys.readouterr().err and list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("export report_dashboard --store @store", "has no table report_dashboard"),
+        ("ingest --landing @nowhere --store @store", "does not exist"),
+        ("backfill --landing @ --store @store --name june --batches 0", "at least one batch"),
+    ],
+)
+def test_a_mistaken_command_fails_with_a_short_message(command, capsys, line, complaint):
+    assert command(line) == 1 and complaint in capsys.readouterr().err
+
+
 def test_the_work_list_is_written_as_json_lines(command, build, tmp_path):
     write_landed(build.table(LOCATIONS, [{"city_ord": 1, "city": "A"}]), str(tmp_path / "cities"))
     assert command("manifest --locations @cities --template https://example.invalid/{city} --requests @work") == 0

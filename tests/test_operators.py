@@ -19,7 +19,7 @@ from weatherlake.operators.proximity import tally_within
 from weatherlake.operators.quantiles import percentile, with_positions
 from weatherlake.operators.ranking import global_rank, top_per_group
 from weatherlake.operators.series import SLICE, Series, max_of, min_of, sum_of
-from weatherlake.operators.skew import broadcast_if_small, heavy_keys, salted_join
+from weatherlake.operators.skew import broadcast_if_small, fan_out_join, heavy_keys, salted_join
 from weatherlake.operators.stretches import stretches
 from weatherlake.session import parallelism
 
@@ -114,6 +114,15 @@ def test_salted_join_equals_a_plain_join(build, skewed_rows, how):
     assert_same_rows(tuples(salted), tuples(skewed_rows.join(lookup, "key", how)))
 
 
+@pytest.mark.usefixtures("heavy_keys_split")
+def test_a_fan_out_join_spreads_one_key_over_several_tasks(build, skewed_rows):
+    lookup = build.frame([(0, label) for label in range(20)], key="int", label="int")
+    joined = fan_out_join(skewed_rows, lookup, ["key"])
+    assert_same_rows(tuples(joined), tuples(skewed_rows.join(lookup, "key")))
+    per_task = Counter(tuples(joined.select(F.spark_partition_id().alias("task"))))
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_rows_are_broadcast_only_while_they_are_few(skewed_rows, monkeypatch):
     assert broadcast_if_small(skewed_rows) is not skewed_rows
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)

@@ -6,11 +6,12 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from weatherlake.catalog import STORED_TABLES, STREAMS, named_queries, register_views, summary
 from weatherlake.ingest.manifests import refetch_manifest, request_manifest
-from weatherlake.plans import histories, maintenance, reporting
+from weatherlake.plans import accounting, histories, maintenance, reporting
 from weatherlake.plans.incremental import in_batches
 from weatherlake.schemas import CRAWL_RUNS, FEED_ITEMS, LOCATIONS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST
 from weatherlake.session import build_session
@@ -115,14 +116,28 @@ def report(args: argparse.Namespace) -> None:
     reporting.report_totals(reporting.build_reports(current, forecast, args.reports, args.at)).show(truncate=False)
 
 
+def accounts(args: argparse.Namespace) -> None:
+    """Show what became of each run's payloads, newest run first."""
+    _emit(accounting.run_accounts(Store(build_session(), args.store)).orderBy("fetched_at", ascending=False), args)
+
+
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the histories, which gain files with every load, into few large files."""
     histories.open_histories(build_session(), args.store).compact(*histories.HISTORY_TABLES)
 
 
+def copy_by_day(args: argparse.Namespace) -> None:
+    """Copy the observations into a table with a folder per day and one row per city and run."""
+    store = Store(build_session(), args.store)
+    maintenance.compact_observations(store, histories.scan_current(store))
+
+
 def export(args: argparse.Namespace) -> None:
     """Print a stored table, or copy it out for other tools."""
-    _emit(Store(build_session(), args.store).read(STORED_TABLES[args.table]), args)
+    store, table = Store(build_session(), args.store), STORED_TABLES[args.table]
+    if not store.has_table(table):
+        raise ValueError(f"the store at {store.root} has no table {table.name}")
+    _emit(store.read(table), args)
 
 
 def sql(args: argparse.Namespace) -> None:
@@ -174,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     add(merge_items, "--landing", "--format", "--store", "--tables")
     add(stream, "--job", "--landing", "--format", "--store", "--checkpoint", "--every", "--files-per-batch")
     add(report, "--store", "--reports", "--at")
+    add(accounts, "--store", "--output", "--output-format")
     add(compact, "--store")
+    add(copy_by_day, "--store")
     add(export, "--store", "--output", "--output-format").add_argument("table", choices=STORED_TABLES, metavar="table")
     add(sql, "--store", "--output", "--output-format").add_argument("statement")
     add(query, "--tables", "--output", "--output-format").add_argument("name", choices=named_queries(), metavar="name")
@@ -188,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("weatherlake").setLevel(logging.INFO)
     try:
         args.command(args)
-    except reporting.NoObservationsError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"weatherlake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
 from weatherlake.operators.ranking import top_per_group
-from weatherlake.operators.skew import salted_join
+from weatherlake.operators.skew import fan_out_join, salted_join
 from weatherlake.session import materialize
 
 # The shortest search radius, as a share of the whole range. It keeps cell numbers within 64 bits.
@@ -44,7 +44,7 @@ def nearest_neighbours(
     on_all_levels = targets.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
     residents = with_own_cell(on_all_levels, axes, side).select(*cell, F.struct(*points.columns).alias("neighbour"))
     candidates = (
-        salted_join(residents, visits, cell)
+        fan_out_join(residents, visits, cell)
         .withColumn("distance", _distance_to(F.col("neighbour"), axes))
         .where(F.col("distance") <= F.col("reach"))
         .select(*axes, "neighbour", "distance")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
-from weatherlake.operators.skew import salted_join
+from weatherlake.operators.skew import fan_out_join
 from weatherlake.session import materialize, materialize_table
 
 # A cell with more sites than this is subdivided.
@@ -78,7 +78,7 @@ class _Search:
         """The tallies of ``sites`` from the visitors of their cells."""
         distance = length(F.col(axis) - F.col("point")[axis] for axis in self.axes)
         return (
-            salted_join(visits, sites, self.cell)
+            fan_out_join(visits, sites, self.cell)
             .where(F.col("point").isNull() | (distance <= self.radius))
             .groupBy(*self.cell, *self.axes, self.value)
             .agg(F.sum("count").alias("count"))
@@ -98,7 +98,7 @@ class _Search:
         to_nearest = length(F.greatest(below, above, F.lit(0.0)) for below, above in offsets)
         to_farthest = length(F.least(below, above) for below, above in offsets)
 
-        met = salted_join(visits, subcells, self.cell)
+        met = fan_out_join(visits, subcells, self.cell)
         columns = [*self.keys, "subcell.*", "point", self.value, "count"]
         reach_part = met.where((to_nearest <= self.radius) & (to_farthest > self.radius)).select(columns)
         reach_all = met.where(point.isNull() | (to_farthest <= self.radius)).select(columns)

@@ -81,13 +81,30 @@ def salted_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     ``lookup`` rows are copied to all of them. Adaptive execution cannot do this when ``lookup``
     is an aggregate on the join key, which is the usual case here.
     """
+    large, lookup, on = _salted(large, lookup, keys)
+    return large.join(lookup, on, how).drop(SALT)
+
+
+def fan_out_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A salted inner join in which a row can find dozens of partners.
+
+    Spark sizes tasks by the bytes that go in, which says little about the work of such a join. So
+    it is spread over all shuffle partitions, however small its sides are.
+    """
+    large, lookup, on = _salted(large, lookup, keys)
+    tasks = parallelism(large.sparkSession)
+    return large.repartition(tasks, *on).join(lookup.repartition(tasks, *on).hint("merge"), on).drop(SALT)
+
+
+def _salted(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, with a salt if ``large`` has heavy keys, and the columns to join them on."""
     heavy = heavy_keys(large, keys)
     if not heavy:
-        return large.join(lookup, list(keys), how)
+        return large, lookup, list(keys)
     # The partition number parts rows that are exact copies.
     dealt = large.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *large.columns), heavy.tasks_of_row()))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), heavy.tasks_of_row() - 1)))
-    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+    return dealt, copied, [*keys, SALT]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ def id_range(delivery: DataFrame, id_column: str) -> Column:
 
 def in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]:
     """All of ``rows`` as consecutive ranges of ids. The same rows are always cut in the same places."""
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
     ids = F.col(id_column)
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(ids), F.max(ids)).first())
     ends = [lowest + (highest - lowest) * number // batches for number in range(1, batches + 1)]
