@@ -107,7 +107,7 @@ def test_stretches_equal_grouping_each_key_in_order(spark, build, skewed, thresh
 
 
 @pytest.mark.usefixtures("heavy_keys_split")
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_join(build, skewed_rows, how):
     lookup = build.frame([(0, "a"), (0, "b"), (1, "c"), (99, "d")], key="int", label="string")
     salted = salted_join(skewed_rows, lookup, ["key"], how)
@@ -172,6 +172,22 @@ def test_tally_within_equals_comparing_all_points(build, radius, sites_per_cell)
     assert sorted(tuples(actual)) == sorted((*key, count) for key, count in expected.items())
 
 
+@pytest.mark.usefixtures("heavy_keys_split")
+def test_a_tally_of_only_the_middle_keeps_it_exact_in_far_fewer_rows(build):
+    rng = random.Random(8)
+    points = [(*point, rng.random()) for point in clustered_points(2, 2)]
+    rows = build.frame(points, x="double", y="double", value="double")
+    tally = tuples(tally_within(rows, [], ["x", "y"], "value", 0.05, sites_per_cell=45, middle_only=True))
+    pairs = 0
+    for site in {point[:2] for point in points}:
+        expected = sorted(value for x, y, value in points if math.dist(site, (x, y)) <= 0.05)
+        actual = sorted(value for x, y, value, count in tally if (x, y) == site for _ in range(count))
+        middle = slice(max(len(expected) // 2 - 1, 0), (len(expected) + 1) // 2 + 1)
+        assert len(actual) == len(expected) and actual[middle] == expected[middle]
+        pairs += len(expected)
+    assert len(tally) < pairs / 10
+
+
 @pytest.mark.usefixtures("heavy_keys_split")
 @pytest.mark.parametrize(("dimensions", "size", "k"), [(2, 220, 1), (4, 220, 5), (3, 3, 5), (3, 1, 2)])
 def test_nearest_neighbours_equal_comparing_all_points(spark, build, dimensions, size, k):

@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.building import hour, june
-from tests.comparing import assert_same_rows, tuples
+from tests.building import hour, june, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from weatherlake.quality import queries
 from weatherlake.quality.coverage import city_freshness, city_name_variants
 from weatherlake.quality.feed import fetch_outages, payload_key_census
@@ -68,6 +68,23 @@ def test_the_neighbour_median_leaves_out_the_reading_itself(build):
     assert sorted(checked) == [("A", 2, 15, True), ("B", 2, 30, True), ("C", 2, 25, False)]
 
 
+def test_neighbour_medians_in_a_crowded_region_equal_comparing_all_cities(spark, tmp_path):
+    rng = random.Random(5)
+    cities = [
+        {
+            "fetch_id": n,
+            "city": f"c{n}",
+            "fetched_at": hour(0),
+            "latitude": rng.gauss(35, spread),
+            "longitude": rng.gauss(51, spread),
+            "temp_c": round(rng.uniform(0, 50), rng.choice([0, 6])),
+        }
+        for n, spread in enumerate([0.0] * 50 + [0.05] * 500 + [0.4] * 300)
+    ]
+    tables = write_tables(tmp_path, {WEATHER_CURRENT: cities})
+    assert_matches_sql(queries.neighbour_temperature_check(spark, tables), "neighbour_temperature_check", tables)
+
+
 def clipped_by_brute_force(readings):
     by_city = defaultdict(list)
     for city, temp in readings:

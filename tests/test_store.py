@@ -116,7 +116,7 @@ def test_adopted_files_are_extended_without_being_touched(store, rows, tmp_path)
         store.adopt({LOG: str(source)})
 
 
-@pytest.mark.parametrize("values", [[], [5], [-(2**63), -1, 0, 0, 2**63 - 1], list(range(10))])
+@pytest.mark.parametrize("values", [[], [None], [5], [-(2**63), -1, 0, 0, 2**63 - 1], list(range(10))])
 def test_batches_hold_every_row_once_in_id_order(rows, values):
     batches = in_batches(rows(*[("a", value) for value in values]), "value", 3)
     assert len(batches) == 3 and [value for batch in batches for _, value in sorted(tuples(batch))] == values

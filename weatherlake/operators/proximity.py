@@ -1,5 +1,6 @@
 """Count what lies within a fixed distance of every site, exactly, also where sites are dense."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
+from weatherlake.operators.series import Series, sum_of
 from weatherlake.operators.skew import fan_out_join
 from weatherlake.session import materialize, materialize_table
 
@@ -28,6 +30,7 @@ def tally_within(
     value: str,
     radius: float,
     sites_per_cell: int = SITES_PER_CELL,
+    middle_only: bool = False,
 ) -> DataFrame:
     """For every site, how many points of each ``value`` lie within ``radius``, its own included.
 
@@ -38,6 +41,9 @@ def tally_within(
     compared with the sites there. A cell with many sites is subdivided first, and the visitors
     that reach all of a subcell merge into one count per value. So a visitor never meets more than
     ``sites_per_cell`` sites at a time, and a dense cluster does not yield all of its pairs.
+
+    For a median, pass ``middle_only``. Each site's middle two or three values stay exact, but the rest
+    may be counted as minus or plus infinity, so that they merge even if no value occurs twice.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
@@ -54,16 +60,19 @@ def tally_within(
         if crowded.isEmpty():
             break
         found.append(search.compare(*(rows.join(crowded, search.cell, "left_anti") for rows in (sites, visits))))
+        sites, visits = (rows.join(crowded, search.cell, "left_semi") for rows in (sites, visits))
         side /= 2**HALVINGS
-        sites = materialize_table(with_own_cell(sites.join(crowded, search.cell, "left_semi"), axes, side))
+        sites = materialize_table(with_own_cell(sites, axes, side))
         visits = materialize_table(search.descend(sites, visits))
+        if middle_only:
+            visits = materialize_table(search.merge_tails(visits))
     found.append(search.compare(sites, visits))
     return reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The two steps of ``tally_within``. A visit with a null ``point`` reaches its whole cell."""
+    """The steps of ``tally_within``. A visit with a null ``point`` reaches its whole cell."""
 
     keys: list[str]
     axes: list[str]
@@ -104,3 +113,20 @@ class _Search:
         reach_all = met.where(point.isNull() | (to_farthest <= self.radius)).select(columns)
         merged = reach_all.groupBy(*self.cell, self.value).agg(F.sum("count").alias("count"))
         return reach_part.unionByName(merged, allowMissingColumns=True)
+
+    def merge_tails(self, visits: DataFrame) -> DataFrame:
+        """Merge the values that lie below the middle for every site of their cell, and likewise those above.
+
+        A value does if the visits beyond it that reach the whole cell outnumber, by two, all visits up to it.
+        """
+        count = F.col("count")
+        sure = F.when(F.col("point").isNull(), count).otherwise(0)
+        placed = (
+            Series.of(visits, self.cell, [self.value, "point"])
+            .with_running(all_so_far=sum_of(count), sure_so_far=sum_of(sure))
+            .with_totals(all_in_cell=sum_of(count), sure_in_cell=sum_of(sure))
+        )
+        below = F.col("sure_in_cell") - F.col("sure_so_far") >= F.col("all_so_far") + 2
+        above = F.col("sure_so_far") - sure >= F.col("all_in_cell") - F.col("all_so_far") + count + 2
+        value = F.when(below, -math.inf).when(above, math.inf).otherwise(F.col(self.value))
+        return placed.rows.groupBy(*self.cell, "point", value.alias(self.value)).agg(F.sum(count).alias("count"))

@@ -75,7 +75,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
 
 
 def salted_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join for a ``lookup`` side that has few rows per key.
+    """An inner, left or anti join for a ``lookup`` side that has few rows per key.
 
     The rows of each heavy key of ``large`` are dealt out to several tasks, and only the matching
     ``lookup`` rows are copied to all of them. Adaptive execution cannot do this when ``lookup``

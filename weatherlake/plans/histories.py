@@ -98,9 +98,11 @@ def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limit
     An item is skipped if its history already holds its fetch, so deliver a fetch's forecast days
     together.
     """
-    observations, forecasts, refused = map(once_per_item, route_items(items, limits))
-    accepted = not_yet_stored(store, {CURRENT_HISTORY: observations, FORECAST_HISTORY: forecasts}, items, "fetch_id")
-    store.append(accepted | not_yet_stored(store, {ITEM_QUARANTINE: refused}, items, "item_id"), batch)
+    routed = route_items(items, limits)
+    accepted = {CURRENT_HISTORY: routed.observations, FORECAST_HISTORY: routed.forecasts}
+    new = not_yet_stored(store, accepted, items, "fetch_id", shared_ids=True)
+    new |= not_yet_stored(store, {ITEM_QUARANTINE: routed.refused}, items, "item_id", shared_ids=True)
+    store.append({table: once_per_item(rows) for table, rows in new.items()}, batch)
 
 
 def load_closed_runs(store: Store, payloads: DataFrame, crawl_runs: DataFrame) -> None:

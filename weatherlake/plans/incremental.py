@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.ranking import Order, first_per_key, one_per_key
+from weatherlake.operators.skew import salted_join
 from weatherlake.schemas import Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
@@ -27,20 +28,28 @@ def in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]
     ids = F.col(id_column)
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(ids), F.max(ids)).first())
     ends = [lowest + (highest - lowest) * number // batches for number in range(1, batches + 1)]
-    return [rows.where(ids <= ends[0])] + [rows.where((ids > start) & (ids <= end)) for start, end in pairwise(ends)]
+    ranges = [ids.isNull() | (ids <= ends[0]), *((ids > start) & (ids <= end) for start, end in pairwise(ends))]
+    return [rows.where(in_range) for in_range in ranges]
 
 
 def not_yet_stored(
-    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str
+    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str, shared_ids: bool = False
 ) -> dict[Table, DataFrame]:
-    """For each table, the candidates from ``delivery`` whose ``id_column`` it does not hold yet."""
+    """For each table, the candidates from ``delivery`` whose ``id_column`` it does not hold yet.
+
+    Pass ``shared_ids`` if any number of candidates may have the same id.
+    """
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
     in_range = id_range(delivery, id_column)
-    return {
-        table: rows.join(store.read(table).where(in_range).select(id_column).distinct(), id_column, "left_anti")
-        for table, rows in candidates.items()
-    }
+
+    def new_rows(table: Table, rows: DataFrame) -> DataFrame:
+        held = store.read(table).where(in_range).select(id_column).distinct()
+        if shared_ids:
+            return salted_join(rows, held, [id_column], "left_anti")
+        return rows.join(held, id_column, "left_anti")
+
+    return {table: new_rows(table, rows) for table, rows in candidates.items()}
 
 
 def first_seen(

@@ -95,7 +95,7 @@ def neighbour_temperature_check(
         first_per_key(placed, ["city", "fetched_at"], ["fetch_id"]).withColumns(position).drop("latitude", "longitude")
     )
     site = ["fetched_at", *position]
-    around = tally_within(readings, ["fetched_at"], list(position), "temp_c", chord_km(radius_km))
+    around = tally_within(readings, ["fetched_at"], list(position), "temp_c", chord_km(radius_km), middle_only=True)
 
     # The counts include the reading itself. Once it is taken out, a position holds the value
     # that was there if that is below the reading's own, and otherwise the one after.

@@ -1,7 +1,7 @@
 """The dashboard's four panels, each alone and all in one long table."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from weatherlake.functions.times import as_utc
 from weatherlake.operators.ranking import global_rank
 from weatherlake.reports.charts import forecast_lines
 from weatherlake.reports.snapshot import extremes, first_cities, sort_by_metric
+from weatherlake.session import concurrently
 
 CARDS = ("Hottest", "Coolest", "Moistest")
 
@@ -42,13 +43,18 @@ def report_dashboard_forecast(snapshot: DataFrame, forecast: DataFrame, k: int =
 def report_dashboard(snapshot: DataFrame, forecast: DataFrame, at: datetime) -> DataFrame:
     """Every value on the dashboard, by ``panel`` and ``series``, stamped with the instant ``at``."""
     cards = report_kpis(snapshot).withColumn("city_rank", F.lit(1))
-    feels = actual_vs_feels(snapshot)
+    rankings = [
+        partial(report_wind_ranking, snapshot),
+        partial(actual_vs_feels, snapshot),
+        partial(report_dashboard_forecast, snapshot, forecast),
+    ]
+    wind, feels, outlook = concurrently(snapshot.sparkSession, rankings)
     panels = [
         _series(cards, "kpi", F.col("kpi"), "value"),
-        _series(report_wind_ranking(snapshot), "wind", F.lit("Wind"), "wind_speed_kmh"),
+        _series(wind, "wind", F.lit("Wind"), "wind_speed_kmh"),
         _series(feels, "feels", F.lit("Actual"), "temp_c"),
         _series(feels, "feels", F.lit("Feels Like"), "feels_like_c"),
-        _series(report_dashboard_forecast(snapshot, forecast), "forecast", F.lit("Mean"), "avg_temp_c"),
+        _series(outlook, "forecast", F.lit("Mean"), "avg_temp_c"),
     ]
     return reduce(DataFrame.unionByName, panels).withColumn("generated_at", F.lit(as_utc(at).strftime(STAMP_FORMAT)))
 
