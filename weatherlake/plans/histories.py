@@ -101,8 +101,8 @@ def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limit
     routed = route_items(items, limits)
     accepted = {CURRENT_HISTORY: routed.observations, FORECAST_HISTORY: routed.forecasts}
     new = not_yet_stored(store, accepted, items, "fetch_id", shared_ids=True)
-    new |= not_yet_stored(store, {ITEM_QUARANTINE: routed.refused}, items, "item_id", shared_ids=True)
-    store.append({table: once_per_item(rows) for table, rows in new.items()}, batch)
+    refused = not_yet_stored(store, {ITEM_QUARANTINE: once_per_item(routed.refused)}, items, "item_id")
+    store.append({table: once_per_item(rows) for table, rows in new.items()} | refused, batch)
 
 
 def load_closed_runs(store: Store, payloads: DataFrame, crawl_runs: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.ranking import Order, first_per_key, one_per_key
-from weatherlake.operators.skew import salted_join
+from weatherlake.operators.skew import heavy_keys, salted_join
 from weatherlake.schemas import Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
@@ -42,10 +42,11 @@ def not_yet_stored(
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
     in_range = id_range(delivery, id_column)
+    skewed = shared_ids and bool(heavy_keys(delivery, [id_column]))
 
     def new_rows(table: Table, rows: DataFrame) -> DataFrame:
         held = store.read(table).where(in_range).select(id_column).distinct()
-        if shared_ids:
+        if skewed:
             return salted_join(rows, held, [id_column], "left_anti")
         return rows.join(held, id_column, "left_anti")
 
