@@ -53,6 +53,12 @@ def test_an_answer_without_its_city_stops_the_whole_load(store, build):
     assert ids(store, CURRENT_HISTORY) == ids(store, FORECAST_HISTORY) == []
 
 
+def test_items_without_an_id_are_not_taken_for_copies_of_each_other(store, build):
+    with pytest.raises(Exception, match="item_id must not be null"):
+        histories.load_items(store, build.items({"item_id": None}, {"item_id": None}))
+    assert ids(store, CURRENT_HISTORY) == []
+
+
 def test_each_history_skips_only_the_fetches_that_it_holds(store, build, tmp_path):
     histories.adopt_histories(store, write_tables(tmp_path, {WEATHER_CURRENT: records(build.current({"fetch_id": 7}))}))
     forecast = {"fetch_id": 7, "item_type": "forecast", "forecast_date": "2024-06-01", "max_temp_c": float("nan")}

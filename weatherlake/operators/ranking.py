@@ -36,13 +36,14 @@ def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Order) -> DataFra
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row of each key, for keys whose rows are copies of each other.
+    """Any one row of each key, for keys whose rows are copies of each other. A null key is an error.
 
     Spark applies the limit in every task before the shuffle, so a much-copied row stays cheap.
     Unlike ``dropDuplicates``, this does not aggregate wide rows column by column.
     """
+    identified = rows.withColumns({key: F.coalesce(key, F.raise_error(f"{key} must not be null")) for key in keys})
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+    return identified.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def top_ranked(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
