@@ -1,3 +1,10 @@
 """Ingest, validation, reports and analytics for polled weather feeds, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library code that they run, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

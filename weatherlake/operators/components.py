@@ -1,6 +1,7 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 from weatherlake.session import materialize_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, edges_at_once: int = 500_000) -> DataFrame:
     """``node`` and ``component`` for the nodes that an undirected edge ``a``, ``b`` links to another.
 
     Nodes are numbers or strings, and a component is named after one of its own. This is randomised
     contraction: in each pass the nodes draw lots, and every node merges into the one with the
     lowest lot that some task can reach from it. The graph shrinks by a constant factor per pass,
-    so even a long chain takes only logarithmically many.
+    so even a long chain takes only logarithmically many. A task holds about ``edges_at_once`` edges
+    at a time, and the last pass is the one that starts with no more than that.
     """
-    remaining = _distinct_links(edges.select("a", "b").union(edges.select("b", "a")))
+    remaining = _distinct_links(edges)
     passes = []
-    while not remaining.isEmpty():
+    while edge_count := remaining.count():
         lots = {f"lot_{end}": F.xxhash64(F.lit(len(passes)), end) for end in ("a", "b")}
-        offers = _lowest_within_tasks(remaining.withColumns(lots))
+        tasks = math.ceil(edge_count / edges_at_once)
+        offers = _lowest_within_tasks(remaining.withColumns(lots).coalesce(tasks), edges_at_once)
+        if tasks == 1:
+            passes.append(materialize_table(offers.drop("lot")))
+            break
         merges = materialize_table(offers.groupBy("node").agg(F.min_by("component", "lot").alias("component")))
         remaining = _distinct_links(_renamed(_renamed(remaining, "a", merges), "b", merges))
         passes.append(merges)
@@ -35,34 +41,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_within_tasks(edges: DataFrame) -> DataFrame:
-    """For each partition and ``node`` in it, the ``component`` with the lowest ``lot`` that its edges lead to."""
+def joined_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's lowest reachable node, given that ``root`` so far and more edges as two rows of ``ends``."""
+    root = root.copy()
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches put together until they have at least ``rows`` rows; the last may have fewer."""
+    held, held_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_rows += batch.num_rows
+        if held_rows >= rows:
+            yield pa.concat_batches(held)
+            held, held_rows = [], 0
+    if held_rows:
+        yield pa.concat_batches(held)
+
+
+def _lowest_within_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """For each share of edges and ``node`` in it, the ``component`` with the lowest ``lot`` that they lead to."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        names = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        lots = np.zeros(len(names.dictionary), dtype=np.int64)
-        lots[names.indices] = np.concatenate([batch[end] for end in ("lot_a", "lot_b") for batch in batches])
-        # From here on a node is its rank by lot. Roots hook on to lower roots until no edge joins two trees.
-        by_lot = np.argsort(lots)
-        ends = np.argsort(by_lot)[names.indices].reshape(2, -1)
-        root = np.arange(len(lots))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        nodes = names.dictionary.take(by_lot)
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root), "lot": lots[by_lot][root]})
+        for share in gathered(batches, edges_at_once):
+            names = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
+            lots = np.zeros(len(names.dictionary), dtype=np.int64)
+            lots[names.indices] = np.concatenate([share["lot_a"], share["lot_b"]])
+            # From here on a node is its rank by lot.
+            by_lot = np.argsort(lots)
+            root = joined_roots(np.arange(len(lots)), np.argsort(by_lot)[names.indices].reshape(2, -1))
+            nodes = names.dictionary.take(by_lot)
+            yield pa.record_batch({"node": nodes, "component": nodes.take(root), "lot": lots[by_lot][root]})
 
     kind = dict(edges.dtypes)["a"]
     return edges.mapInArrow(follow, f"node {kind}, component {kind}, lot bigint")
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    return materialize_table(edges.where(F.col("a") != F.col("b")).distinct())
+    links = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize_table(links.where(F.col("a") != F.col("b")).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

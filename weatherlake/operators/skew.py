@@ -101,8 +101,9 @@ def _salted(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     heavy = heavy_keys(large, keys)
     if not heavy:
         return large, lookup, list(keys)
-    # The partition number parts rows that are exact copies.
-    dealt = large.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *large.columns), heavy.tasks_of_row()))
+    # The partition number parts rows that are exact copies. Spark cannot hash maps and variants.
+    hashable = [column for column, kind in large.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = large.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), heavy.tasks_of_row()))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), heavy.tasks_of_row() - 1)))
     return dealt, copied, [*keys, SALT]
 
