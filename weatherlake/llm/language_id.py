@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.texts import SLICE_BYTES, Fragments, bytes_of, cut, edges_of, per_text, slices, text_for_tasks
+from weatherlake.llm.texts import (
+    SLICE_BYTES,
+    Fragments,
+    bytes_of,
+    cut,
+    edges_of,
+    per_text,
+    slices,
+    text_for_tasks,
+    text_or_empty,
+)
 from weatherlake.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
@@ -93,7 +103,7 @@ BLANK = ord(" ")
 # Maps A-Z to lower case and all other ASCII but letters to a blank.
 FOLDED_BYTE = bytes(byte if byte > 127 or chr(byte).isalpha() else BLANK for byte in range(256)).lower()
 
-VERDICT = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+VERDICT = "struct<lang_pred: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 
 
 @dataclass(frozen=True)
@@ -179,7 +189,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, **settings:
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, *, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose language scores above ``min_score``. Texts without letters never do."""
+    """The rows, unchanged, whose language scores above ``min_score``. Texts without letters never do.
+
+    Without a profile nothing speaks against the other texts, and they all stay.
+    """
+    if not profiles.languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     return docs.where(language_of_text(docs.sparkSession, profiles)["score"] > min_score)
 
 
@@ -233,7 +248,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 letters = np.bincount(spellings.scripts, uses * spellings.letters, len(SCRIPTS))
                 counts = np.concatenate([ngrams, letters], dtype=np.float64)
                 seen = np.flatnonzero(counts)
-                yield pa.record_batch({"language": np.full_like(seen, language), "feature": seen, "count": counts[seen]})
+                columns = {"language": np.full_like(seen, language), "feature": seen, "count": counts[seen]}
+                yield pa.record_batch(columns)
 
 
 def _word_scores(spellings: _Spellings, profiles: LanguageProfiles, word_evidence: float) -> np.ndarray:

@@ -62,7 +62,7 @@ def _forward(
             # Past its end a sequence idles on a spare step, which scores nothing.
             at = np.where(starts + step < limits, starts + step, spare)
             leader[at], entered[:, at] = state.argmax(axis=0), state < -penalty
-            np.maximum(state, -penalty, out=state)
+            np.maximum(state, np.where(at == spare, -np.inf, -penalty).astype(state.dtype), out=state)
         after[:, stale] = state
         followed = stale[~is_last[stale]]
         stale = followed[(after[:, followed] != before[:, followed + 1]).any(axis=0)] + 1
