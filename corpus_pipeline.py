@@ -18,7 +18,7 @@ from weatherlake.session import materialize_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop those that are in none of them.
 
-    Null texts and texts without letters go. So does everything if no document has a label.
+    Null texts and texts without letters always go, and only they do if no document has a label.
     """
     docs = production.on_all_cores(docs)
     return keep_identified(docs, train_language_profiles(docs))
