@@ -20,8 +20,8 @@ Digest = Callable[[Column], Column]
 # How many tasks share the copies of one text.
 SALTS = 256
 
-# Only this many digests, the most copied, are salted; that bounds their broadcast. Any other digest has at
-# most one in this many rows, which one task can merge, so its text crosses the network only once.
+# A repeated digest is salted if it has over one in this many rows, so fewer than this many are broadcast.
+# One task can merge the rows of any other digest, whose text then crosses the network only once.
 SALTED_DIGESTS = 100_000
 
 
@@ -76,8 +76,7 @@ def _salt() -> Column:
 
 
 def _salt_most_copied(texts: DataFrame, members: DataFrame) -> DataFrame:
-    copied = members.groupBy("digest").count().where(F.col("count") > 1)
-    most_copied = copied.orderBy(F.desc("count"), "digest").limit(SALTED_DIGESTS)
+    most_copied = members.groupBy("digest").count().where(F.col("count") > max(1, members.count() / SALTED_DIGESTS))
     marked = texts.join(F.broadcast(most_copied), "digest", "left")
     return marked.withColumn("salt", F.when(F.col("count").isNotNull(), _salt()))
 
