@@ -76,6 +76,11 @@ def binaries(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or binaries as Python objects, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def edges_of(lengths: np.ndarray) -> np.ndarray:
     """Zero, then the running total of ``lengths``."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.llm.texts import bytes_of, cut, edges_of, per_text, text_for_tasks
+from weatherlake.llm.texts import as_list, bytes_of, cut, edges_of, per_text, text_for_tasks
 
 # What stands for a space in the pieces of a SentencePiece model.
 SPACE_MARK = "▁"
@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], *, trie_nodes: in
             data, edges = bytes_of(texts)
             fragments = cut(data, edges, parted[data[:-1].astype(np.uint16) << 8 | data[1:]])
             pre_tokens = fragments.values.dictionary_encode()
-            counts = np.fromiter(map(trie.insert, pre_tokens.dictionary.to_pylist()), np.int64)
+            counts = np.fromiter(map(trie.insert, as_list(pre_tokens.dictionary)), np.int64)
             yield pa.array(np.diff(edges_of(counts[pre_tokens.indices.to_numpy()])[fragments.text_edges]))
 
     text = F.replace(text_for_tasks(spark), F.lit(SPACE_MARK), F.lit(" "))
