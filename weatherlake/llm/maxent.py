@@ -85,7 +85,10 @@ class ClassSoftmax:
         for _, rows, chosen, odds, odds_sum in self._choices(symbols, lengths):
             odds /= -odds_sum[:, None]
             odds.ravel()[chosen] += 1
-            for line, values in zip(sums, [*np.ascontiguousarray(odds.T), np.ones_like(odds_sum)]):
+            # np.add.at is ten times slower unless both sides have the same dtype object, which a broadcast copies.
+            terms = np.ones((len(sums), len(odds)), dtype=sums.dtype)
+            terms[:-1] = odds.T
+            for line, values in zip(sums, terms):
                 for feature_rows in rows:
                     np.add.at(line, feature_rows, values)
 
