@@ -8,6 +8,7 @@ No task has to see the pile. A running sum gives its height at every row, and a
 seat that last lay at the piece's height. Gaps then shrink by what they took, and the pass repeats.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +22,10 @@ from weatherlake.session import materialize, materialize_table
 # The kinds of row in the line. Of one size the gaps come first, since a piece fits a gap of its own length.
 GAP, PIECE = 0, 1
 
+# Pieces are short once any so many of them fit one sequence. Short pieces combine easily, so all the
+# sequences that their tokens are sure to need are then opened at once, which saves many passes.
+SHORT_PIECES_PER_SEQUENCE = 3
+
 
 @dataclass(frozen=True)
 class _Sweep:
@@ -102,24 +107,45 @@ def _plan_sweep(line: DataFrame, capacity: int) -> _Sweep:
     is_gap = kind == GAP
     longest = size[~is_gap].max(initial=1)
 
-    # A gap offers a seat for every piece that it is sure to hold, so that short pieces need few passes.
-    seats = np.where(is_gap, (size // longest).clip(1), 0)
+    seats = _seats_per_gap(size, is_gap, rows)
     change = np.where(is_gap, rows * seats, -rows)
     height = np.cumsum(change)
     lowest_ahead = np.minimum.accumulate(height[::-1])[::-1]
     for name, values in {"seats": seats, "height": height - change, "lowest_ahead": lowest_ahead}.items():
         runs = runs.append_column(name, pa.array(values))
 
-    # Sequences are opened only for tokens that the gaps cannot hold, or for want of seats for the longest pieces.
+    # New sequences seat the longest pieces: those of which a sequence takes as many as of the very longest.
     new_seats, unseated = capacity // longest, -height.min(initial=0)
-    excess_tokens = np.cumsum(np.where(is_gap, -rows, rows) * size).max(initial=0)
     longest_unseated = -height[capacity // size <= new_seats].min(initial=0)
-    needed = max(-(-excess_tokens // capacity), -(-longest_unseated // new_seats))
-    new_sequences = min(needed, -(-unseated // new_seats))
+    needed = math.ceil(longest_unseated / new_seats)
+    if new_seats >= SHORT_PIECES_PER_SEQUENCE:
+        excess_tokens = np.cumsum(np.where(is_gap, -rows, rows) * size).max(initial=0)
+        needed = max(needed, math.ceil(excess_tokens / capacity))
+    new_sequences = min(needed, math.ceil(unseated / new_seats))
     shortest = size[~is_gap].min(initial=capacity)
     return _Sweep(runs, int(shortest), int(unseated), int(new_sequences), int(new_seats))
 
 
+def _seats_per_gap(size: np.ndarray, is_gap: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A gap offers a seat for every piece that it is sure to hold, so that short pieces need few passes.
+
+    That goes by the first piece for which the pile sinks to the gap's run, since no later one is longer.
+    """
+    seats, taken, pile = np.zeros_like(size), np.zeros_like(size), []
+    for run, seeking in enumerate(np.where(is_gap, 0, rows)):
+        if is_gap[run]:
+            pile.append(run)
+        while seeking and pile:
+            top = pile[-1]
+            seats[top] = seats[top] or size[top] // size[run]
+            seated = min(seeking, rows[top] * seats[top] - taken[top])
+            seeking -= seated
+            taken[top] += seated
+            if taken[top] == rows[top] * seats[top]:
+                pile.pop()
+    return seats
+
+
 def _match(line: DataFrame, sweep: _Sweep, opened: int) -> DataFrame:
     """The line's pieces, each with the ``sequence_id`` that takes it, or null if it has to wait."""
     carried = line.join(F.broadcast(line.sparkSession.createDataFrame(sweep.runs)), ["part", "size", "kind"])
