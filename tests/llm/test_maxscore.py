@@ -13,6 +13,7 @@ from weatherlake.llm.maxscore import InvertedIndex, quantized, top_k_search
 VECTORS = pa.schema({"vec_id": pa.int64(), "terms": pa.list_(pa.int64()), "weights": pa.list_(pa.int64())})
 
 sparse_vector = st.dictionaries(st.integers(0, 7), st.integers(-4, 4), max_size=6)
+shard_rows = st.lists(st.tuples(st.integers(0, 40), sparse_vector), min_size=1, max_size=40)
 
 
 def table(vectors):
@@ -31,7 +32,7 @@ def search(index, query, k, own_id):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), sparse_vector), min_size=1, max_size=40), sparse_vector, st.integers(1, 4))
+@given(shard_rows, sparse_vector, st.integers(1, 4))
 def test_a_shard_gives_what_scoring_every_row_does(vectors, query, k):
     assert search(InvertedIndex(table(vectors)), query, k, 0) == best_by_hand(vectors, 0, query, k)
 

@@ -44,7 +44,7 @@ def test_one_more_shard_moves_about_its_share_and_the_old_version_stays(spark, d
     second = write_shards(read_shards(spark, folder), folder, 5)
     assert (first.version, second.version) == (1, 2)
     assert (load_slot_map(spark, folder, 1), load_slot_map(spark, folder)) == (first, second)
-    before, after = (read_shards(spark, folder, number).toPandas().set_index("doc_id").sort_index() for number in (1, 2))
+    before, after = (read_shards(spark, folder, n).toPandas().set_index("doc_id").sort_index() for n in (1, 2))
     moved = after[before.shard != after.shard]
     assert before.virtual_slot.equals(after.virtual_slot) and set(moved.shard) == {4}
     assert moved["size"].sum() / after["size"].sum() == pytest.approx(0.2, abs=0.01)

@@ -43,7 +43,13 @@ class SlotMap:
 
 
 def write_shards(
-    docs: DataFrame, folder: str, shards: int, *, slots: int = 4096, tolerance: float = 0.01, file_bytes: int = 128 << 20
+    docs: DataFrame,
+    folder: str,
+    shards: int,
+    *,
+    slots: int = 4096,
+    tolerance: float = 0.01,
+    file_bytes: int = 128 << 20,
 ) -> SlotMap:
     """Write ``docs`` as the next version of the sharded corpus in ``folder``, and return its map.
 
