@@ -110,6 +110,37 @@ def test_principal_components_equal_numpy(spark, tables, readings):
     assert_same_rows(tuples(queries.metric_principal_components(spark, tables)), expected)
 
 
+def test_an_odd_combination_ranks_first_although_one_measurement_is_never_reported(build):
+    rng = np.random.default_rng(7)
+    ordinary = [
+        {"temp_c": temp, "feels_like_c": temp + rng.normal(0, 0.5), "humidity": 40 + n % 20 if n % 2 else None}
+        for n, temp in enumerate(rng.normal(30, 5, 400))
+    ]
+    scored = structure.unusual_observation_scores(build.current({"temp_c": 37, "feels_like_c": 23}, *ordinary))
+    (first, highest), (_, runner_up) = tuples(scored.orderBy(F.desc("score")).limit(2), "fetch_id", "score")
+    assert first == 1 and highest > 2 * runner_up
+
+
+def test_unused_clusters_are_reseeded_and_run_until_they_settle(build):
+    spots = [(0.1 * n + 0.01 * (n % 3), 0.0, 0.0, 0.0) for n in range(10)]
+    profiles = build.frame(spots, **dict.fromkeys(climate.PROFILE, "double"))
+    rows = climate.settled_clusters(profiles, [[0.0] * 4, [0.0] * 4, [9.0] * 4], 4).toPandas()
+    centres = rows.groupby("cluster_id").temp_scaled.mean()
+    assert list(centres.index) == [0, 1, 2, 3]
+    assert [(centres - at).abs().idxmin() for at in rows.temp_scaled] == list(rows.cluster_id)
+
+
+def test_severe_wind_chill_is_learned_despite_some_wild_labels(build):
+    rng = np.random.default_rng(1)
+    temp, wind = rng.uniform(-45, -28, 3000), rng.uniform(40, 70, 3000)
+    chill = 13.12 + 0.6215 * temp - 11.37 * wind**0.16 + 0.3965 * temp * wind**0.16
+    rows = [{"temp_c": t, "wind_speed_kmh": w, "feels_like_c": c, "humidity": 70} for t, w, c in zip(temp, wind, chill)]
+    wild = [row | {"feels_like_c": 999} for row in rows[:30]]
+    current = build.current(*wild, *rows[30:1500], *[row | {"fetched_at": hour(24)} for row in rows[1500:]])
+    later = predictions.feels_like_model(current, june(2)).toPandas()
+    assert len(later) == 1500 and (later.predicted_c - later.feels_like_c).abs().mean() < 0.5
+
+
 @pytest.mark.usefixtures("heavy_keys_split")
 def test_planted_faults_get_the_highest_scores(build):
     rng = np.random.default_rng(7)

@@ -35,6 +35,15 @@ def country_or_blank() -> Column:
     return or_default(F.col("country"), "").alias("country")
 
 
+def reports_rain() -> Column:
+    return or_default(F.col("weather_desc").rlike("(?i)rain"), False)
+
+
+def lead_days() -> Column:
+    """How many days after the UTC date of its fetch a forecast's date lies; negative if before."""
+    return F.datediff("forecast_date", utc_date("fetched_at")).alias("lead_days")
+
+
 def in_band(value: Column, low: Column, high: Column) -> Column:
     """Whether ``low <= value <= high``; null as soon as either bound is unknown."""
     return F.when(low.isNotNull() & high.isNotNull(), value.between(low, high))

@@ -1,12 +1,13 @@
 """Compare cities by their climate profile: the long-run means of the four reported metrics."""
 
-from itertools import count
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.operators.grid import length
 from weatherlake.operators.nearest import nearest_neighbours
 from weatherlake.operators.scaling import minmax_normalise
 from weatherlake.schemas import METRICS, Table
@@ -18,8 +19,8 @@ CLUSTER_CENTRES = Table(
     "cluster_centres", {"cluster_id": "int", "cities": "bigint", **dict.fromkeys(PROFILE, "double")}
 )
 
-# How often k-means starts afresh because it left a cluster unused.
-MOST_RESTARTS = 10
+# Clusters have settled when no centre is further than this from the mean of its members.
+SETTLED = 1e-3
 
 
 def city_profiles(current: DataFrame) -> DataFrame:
@@ -42,12 +43,28 @@ def climate_clusters(current: DataFrame, k: int = 6, seed: int = 0) -> DataFrame
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-    for restart in count():
-        kmeans = KMeans(k=clusters, seed=seed + restart, initSteps=2 + restart, predictionCol="cluster_id")
-        model = kmeans.setMaxIter(100).setTol(1e-3).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == clusters or restart == MOST_RESTARTS:
-            return model.transform(points).drop("features")
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED).fit(points)
+    return settled_clusters(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+
+
+def settled_clusters(profiles: DataFrame, centres: list[list[float]], k: int) -> DataFrame:
+    """Carry k-means on from ``centres`` until ``k`` clusters are in use and have settled; mostly they are at once.
+
+    An unused cluster restarts at the profile that is farthest from its centre. Each pass lowers the
+    sum of squared distances, so this ends provided that ``k`` profiles differ.
+    """
+    while True:
+        distances = [length(F.col(axis) - at for axis, at in zip(PROFILE, centre)) for centre in centres]
+        options = [F.struct(distance.alias("distance"), F.lit(n).alias("n")) for n, distance in enumerate(distances)]
+        assigned = profiles.withColumn("nearest", F.array_min(F.array(*options)))
+        mean, outlier = F.array(*map(F.avg, PROFILE)), F.max(F.array("nearest.distance", *PROFILE))
+        used = sorted(assigned.groupBy("nearest.n").agg(mean.alias("mean"), outlier.alias("outlier")).collect())
+        means = [cluster.mean for cluster in used]
+        if len(used) < k:
+            means.append(max(cluster.outlier for cluster in used)[1:])
+        elif max(map(math.dist, centres, means)) <= SETTLED:
+            return assigned.select(*profiles.columns, F.col("nearest.n").alias("cluster_id"))
+        centres = means
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

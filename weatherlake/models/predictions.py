@@ -9,73 +9,67 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.analytics.daily import city_calendar
 from weatherlake.analytics.forecasts import with_observed
 from weatherlake.functions.coercion import clamp, or_default
-from weatherlake.functions.readings import FORECAST_ORDER, obs_date
+from weatherlake.functions.readings import FORECAST_ORDER, obs_date, reports_rain
 from weatherlake.ingest.validation import has_required
+from weatherlake.models.fitting import robust_line
 from weatherlake.operators.skew import salted_join
 from weatherlake.session import materialize, materialize_table
 
-# A felt temperature further than this from the measured one is a faulty reading, not weather.
-LARGEST_FELT_DIFFERENCE_C = 15.0
-
-# Wind outside this range is treated as its nearest end, so that a faulty value cannot dominate the fit.
-WIND_RANGE_KMH = (0.0, 150.0)
-
-# A forecast miss counts as this much at most, so that one faulty value cannot set a city's bias.
-LARGEST_MISS_C = 12.0
-
-# Lead times outside this range are too rare to extend the line to.
-LEAD_RANGE_DAYS = (-1, 7)
-
 # A city's bias is shrunk towards none as if it had this many more forecasts without a miss.
 PRIOR_FORECASTS = 3
 
-# Sea-level pressures outside this range are sensor faults; the feed uses 0 for "unknown".
-PLAUSIBLE_PRESSURE_MB = (850, 1100)
-
 
-def feels_like_model(current: DataFrame, cutoff: date) -> DataFrame:
+def feels_like_model(
+    current: DataFrame, cutoff: date, usual_error_c: float = 2.0, strongest_wind_kmh: float = 150.0
+) -> DataFrame:
     """The felt temperature as predicted from temperature, humidity and wind, for filling it where it is missing.
 
     A linear model learns the felt minus the measured temperature from terms for damp heat and for
-    wind chill. Without training data that difference is 0.
+    wind chill. Without training data that difference is 0. Every labelled row takes part, but one
+    that the model misses by more than ``usual_error_c`` weighs less. Wind above ``strongest_wind_kmh``
+    counts as that much, and negative wind as none, so that a faulty value cannot dominate the fit.
     """
     usable = current.where(has_required("humidity", "wind_speed_kmh"))
-    temp, wind = F.col("temp_c"), clamp(F.col("wind_speed_kmh"), *WIND_RANGE_KMH)
+    temp, wind = F.col("temp_c"), clamp(F.col("wind_speed_kmh"), 0.0, strongest_wind_kmh)
     # The Magnus formula for the pressure of the water vapour in the air, in hPa.
     vapour = F.col("humidity") / 100 * 6.105 * F.exp(17.27 * temp / (237.7 + temp))
     features = [temp, F.col("humidity"), vapour, wind, F.sqrt(wind), temp * F.sqrt(wind)]
 
-    difference = F.col("feels_like_c") - temp
-    past = usable.where(_fetched_before(cutoff) & (F.abs(difference) <= LARGEST_FELT_DIFFERENCE_C))
-    learned = F.lit(0.0)
-    if not past.isEmpty():
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(_examples(past, features, difference))
-        learned = _linear(model, features)
+    past = usable.where(_fetched_before(cutoff) & has_required("feels_like_c"))
+    examples = materialize_table(past.groupBy("temp_c", "humidity", "wind_speed_kmh", "feels_like_c").count())
+    learned = robust_line(examples, features, F.col("feels_like_c") - temp, usual_error_c)
     return usable.where(~_fetched_before(cutoff)).select(
         "fetch_id", "city", "temp_c", "feels_like_c", (temp + learned).alias("predicted_c")
     )
 
 
-def forecast_bias_correction(forecast: DataFrame, current: DataFrame, cutoff: date) -> DataFrame:
+def forecast_bias_correction(
+    forecast: DataFrame,
+    current: DataFrame,
+    cutoff: date,
+    largest_miss_c: float = 12.0,
+    lead_range_days: tuple[int, int] = (-1, 7),
+) -> DataFrame:
     """Forecast daily means with the bias taken out that earlier forecasts showed.
 
     The bias is a line over lead time that all cities share, plus each city's own shrunken mean miss.
-    A city without past forecasts gets the shared part only.
+    A city without past forecasts gets the shared part only. A miss counts as ``largest_miss_c`` at
+    most, so that one faulty value cannot set a city's bias. Beyond ``lead_range_days``, where
+    forecasts are too rare to extend it, the line stays level.
     """
     miss = F.col("avg_temp_c") - F.col("observed_c")
-    lead = clamp(F.col("lead_days"), *LEAD_RANGE_DAYS)
+    lead = clamp(F.col("lead_days"), *lead_range_days)
     past = with_observed(forecast.where(_fetched_before(cutoff)), current.where(_fetched_before(cutoff)))
     misses = materialize_table(
         past.where(miss.isNotNull())
         .groupBy("city", lead.alias("lead_days"))
-        .agg(F.count("*").alias("forecasts"), F.avg(clamp(miss, -LARGEST_MISS_C, LARGEST_MISS_C)).alias("mean_miss"))
+        .agg(F.count("*").alias("forecasts"), F.avg(clamp(miss, -largest_miss_c, largest_miss_c)).alias("mean_miss"))
     )
 
     def summed(value: Column) -> Column:
@@ -98,14 +92,17 @@ def forecast_bias_correction(forecast: DataFrame, current: DataFrame, cutoff: da
     )
 
 
-def next_day_rain_model(current: DataFrame, cutoff: date) -> DataFrame:
+def next_day_rain_model(
+    current: DataFrame, cutoff: date, plausible_pressure_mb: tuple[float, float] = (850, 1100)
+) -> DataFrame:
     """For each city and date, the probability that the city reports rain on the next date.
 
     A logistic regression sees only that day's own means; a missing one is replaced by the training
     mean. Unless the training data has both outcomes, the probability is its smoothed share of rain.
+    A pressure outside ``plausible_pressure_mb`` counts as missing; the feed uses 0 for "unknown".
     """
-    raining = or_default(F.col("weather_desc").rlike("(?i)rain"), False)
-    pressure = F.when(F.col("pressure_mb").between(*PLAUSIBLE_PRESSURE_MB), F.col("pressure_mb"))
+    raining = reports_rain()
+    pressure = F.when(F.col("pressure_mb").between(*plausible_pressure_mb), F.col("pressure_mb"))
     signs = {
         "pressure": F.avg(pressure),
         "humidity": F.avg("humidity"),

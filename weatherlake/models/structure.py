@@ -1,9 +1,7 @@
 """How the seven measurements of an observation vary together, and which observations break the pattern."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations_with_replacement
-from operator import and_
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import or_default
+from weatherlake.models.fitting import sum_of_products
 from weatherlake.operators.skew import salted_join
 from weatherlake.session import materialize, materialize_table
 
@@ -20,12 +19,12 @@ LOADINGS = pa.schema(
     {"component": pa.int32(), "metric": pa.string(), "explained_share": pa.float64(), "loading": pa.float64()}
 )
 
-# A value more standard deviations out than this is left out of what counts as normal.
-ORDINARY_DEVIATION = 5.0
-
 # A city's variance is blended with the one within all cities, which counts as this many readings.
 PRIOR_READINGS = 10
 
+# A city whose values weigh less than this in all has only outliers, and is measured against the overall mean.
+LEAST_CITY_WEIGHT = 0.1
+
 # The feed reports whole units, so a smaller spread would make an ordinary step look odd.
 SMALLEST_SPREAD = 0.5
 
@@ -44,7 +43,7 @@ def metric_principal_components(current: DataFrame, k: int = 3) -> DataFrame:
     summary = complete.agg(*[F.when(F.min(name) < F.max(name), F.avg(name)) for name in MEASUREMENTS]).first()
     means = {name: mean for name, mean in zip(MEASUREMENTS, summary) if mean is not None}
 
-    _, scatter = _sum_of_products(complete, [F.col(name) - mean for name, mean in means.items()])
+    scatter = sum_of_products(complete, [F.col(name) - mean for name, mean in means.items()])
     lengths = np.sqrt(scatter.diagonal())
     eigenvalues, eigenvectors = np.linalg.eigh(scatter / np.outer(lengths, lengths))
 
@@ -56,7 +55,7 @@ def metric_principal_components(current: DataFrame, k: int = 3) -> DataFrame:
     return current.sparkSession.createDataFrame(pa.Table.from_pylist(rows, LOADINGS))
 
 
-def unusual_observation_scores(current: DataFrame) -> DataFrame:
+def unusual_observation_scores(current: DataFrame, outlier_deviations: float = 5.0) -> DataFrame:
     """How odd each observation's combination of measurements is for its city.
 
     Measurements are expressed in standard deviations from their city's mean. ``score`` is the
@@ -64,35 +63,62 @@ def unusual_observation_scores(current: DataFrame) -> DataFrame:
     ordinary observations of all cities share. It is near 1 for ordinary weather, and high both for
     one wild value and for values that are each plausible but do not occur together.
     ``oddest_metric`` is the measurement that the others explain worst.
+
+    Every value takes part in what counts as normal, whichever others its row lacks. Its weight
+    fades as it nears and passes ``outlier_deviations`` standard deviations.
     """
-    deviations = _city_deviations(current)
-    columns = [F.col(name) for name in MEASUREMENTS]
-    ordinary = deviations.where(reduce(and_, [F.abs(column) <= ORDINARY_DEVIATION for column in columns]))
-    readings, scatter = _sum_of_products(ordinary, columns)
-    identity = np.eye(len(columns))
-    covariance = (scatter + PRIOR_READINGS * identity) / (readings + PRIOR_READINGS) + RIDGE * identity
+    deviations = _city_deviations(current, outlier_deviations)
+    covariance = _shared_covariance(deviations, outlier_deviations)
     scored = deviations.withColumn("oddness", _mahalanobis(covariance, MEASUREMENTS))
     return scored.select("fetch_id", "city", "fetched_at", "oddness.*")
 
 
-def _city_deviations(current: DataFrame) -> DataFrame:
+def _fading_weight(deviation: Column, outlier_deviations: float) -> Column:
+    """Close to 1 up to half of ``outlier_deviations``, about a third there, and next to nothing at twice that."""
+    return F.exp(-F.pow(deviation / outlier_deviations, 4))
+
+
+def _shared_covariance(deviations: DataFrame, outlier_deviations: float) -> np.ndarray:
+    """The covariance of the measurements. Each correlation comes from all the rows that have its two."""
+    widest = F.greatest(*map(F.abs, MEASUREMENTS))
+    weighted, weight = deviations.withColumn("weight", _fading_weight(widest, outlier_deviations)), F.col("weight")
+    columns, size = [F.col(name) for name in MEASUREMENTS], len(MEASUREMENTS)
+
+    # Sums of weights and of each measurement's squares, over the rows that have a second one.
+    terms = product([F.lit(1.0), *(column * column for column in columns)], columns)
+    sums = weighted.agg(*[or_default(F.sum(F.when(second.isNotNull(), weight * term)), 0.0) for term, second in terms])
+    readings, squares = np.split(np.reshape(sums.first(), (size + 1, size)) + PRIOR_READINGS, [1])
+    scatter = sum_of_products(weighted, [F.sqrt(weight) * column for column in columns])
+    correlation = (scatter + PRIOR_READINGS * np.eye(size)) / np.sqrt(squares * squares.T)
+    spread = np.sqrt(squares.diagonal() / readings)
+
+    # Correlations from different rows may contradict each other, which shows as a negative eigenvalue.
+    eigenvalues, eigenvectors = np.linalg.eigh(correlation * np.outer(spread, spread))
+    return eigenvectors * (eigenvalues.clip(0) + RIDGE) @ eigenvectors.T
+
+
+def _city_deviations(current: DataFrame, outlier_deviations: float) -> DataFrame:
     """Replace each measurement by its distance from the city's mean, in the city's standard deviations."""
     identifiers = ["fetch_id", "city", "fetched_at"]
-    observations = salted_join(current.select(*identifiers, *MEASUREMENTS), _city_normals(current), ["city"])
+    normals = _city_normals(current, outlier_deviations)
+    observations = salted_join(current.select(*identifiers, *MEASUREMENTS), normals, ["city"])
     deviations = {name: (F.col(name) - F.col(f"{name}_mean")) * F.col(f"{name}_scale") for name in MEASUREMENTS}
     return observations.withColumns(deviations).select(*identifiers, *MEASUREMENTS)
 
 
-def _city_normals(current: DataFrame) -> DataFrame:
+def _city_normals(current: DataFrame, outlier_deviations: float) -> DataFrame:
     """Per city, each measurement's ``_mean`` and ``_scale``, which is one over its standard deviation."""
     everywhere = current.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASUREMENTS]).first()
 
     def moments(name: str, mean: float | None, spread: float | None) -> Column:
-        ordinary = F.when(F.abs(F.col(name) - mean) <= ORDINARY_DEVIATION * F.lit(spread), F.col(name))
+        offset = F.col(name) - (mean or 0.0)
+        weight = _fading_weight(offset / (spread or 1.0), outlier_deviations)
+        shift = F.sum(weight * offset) / F.greatest(F.sum(weight), F.lit(LEAST_CITY_WEIGHT))
+        squares = F.sum(weight * offset * offset) - shift * F.sum(weight * offset)
         return F.struct(
-            F.count(ordinary).alias("readings"),
-            or_default(F.avg(ordinary), mean).alias("mean"),
-            or_default(F.var_pop(ordinary) * F.count(ordinary), 0.0).alias("squares"),
+            or_default(F.sum(weight), 0.0).alias("readings"),
+            (or_default(shift, 0.0) + (mean or 0.0)).alias("mean"),
+            F.greatest(squares, F.lit(0.0)).alias("squares"),
         ).alias(name)
 
     cities = materialize(
@@ -128,14 +154,3 @@ def _mahalanobis(covariance: np.ndarray, names: Sequence[str]) -> Column:
         return pa.StructArray.from_arrays(fields, ["measurements", "score", "oddest_metric"])
 
     return score_rows(*names)
-
-
-def _sum_of_products(rows: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
-    """The number of rows, and for every two of ``columns`` the sum of their products."""
-    vectors = rows.select(*[column.alias(f"x{n}") for n, column in enumerate(columns)])
-    pairs = combinations_with_replacement(map(F.col, vectors.columns), 2)
-    products = [or_default(F.sum(a * b), 0.0) for a, b in pairs]
-    count, *upper_triangle = vectors.agg(F.count("*"), *products).first()
-    matrix = np.zeros((len(columns), len(columns)))
-    matrix[np.triu_indices_from(matrix)] = upper_triangle
-    return count, matrix + np.triu(matrix, 1).T
