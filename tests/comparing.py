@@ -3,8 +3,6 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,18 +28,38 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, name: str, tables: str) -> None:
+    assert_matches_statement(result, plain_sql(name), tables)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, tables: str) -> None:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             connection.read_parquet(f"{tables}/{table.name}.parquet").create_view(table.name)
-        expected = connection.sql(plain_sql(name))
+        expected = connection.sql(statement)
         assert result.columns == expected.columns
         assert_same_rows(tuples(result), expected.fetchall())
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    # What explain() prints, without going through the standard output, which threads share.
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_made(result: DataFrame, operator: str, metric: str = "numOutputRows") -> int:
+    """Compute ``result``, and count the rows put out by the plan nodes that have ``operator`` in their name."""
+    execution = result.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    pending, rows = [execution.executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif operator in node.nodeName():
+            rows += node.metrics().apply(metric).value()
+        pending.extend(node.children().apply(n) for n in range(node.children().size()))
+    return rows
 
 
 def assert_plan_scales(result: DataFrame) -> None:

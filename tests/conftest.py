@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.building import Builder
@@ -33,6 +33,8 @@ def build(spark) -> Builder:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -41,6 +43,16 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch) -> list[DataFrame]:
+    """Fills with every DataFrame that is checkpointed or written, whose plans a final result no longer shows."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames.append(rows) or write(rows)))
+    return frames
+
+
 @contextmanager
 def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

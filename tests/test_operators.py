@@ -19,7 +19,7 @@ from weatherlake.operators.proximity import tally_within
 from weatherlake.operators.quantiles import percentile, with_positions
 from weatherlake.operators.ranking import global_rank, top_per_group
 from weatherlake.operators.series import SLICE, Series, max_of, min_of, sum_of
-from weatherlake.operators.skew import broadcast_if_small, fan_out_join, heavy_keys, salted_join
+from weatherlake.operators.skew import broadcast_if_small, fan_out_join, heavy_keys, salted_join, two_sided_join
 from weatherlake.operators.stretches import stretches
 from weatherlake.session import parallelism
 
@@ -123,6 +123,16 @@ def test_a_fan_out_join_spreads_one_key_over_several_tasks(build, skewed_rows):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+@pytest.mark.usefixtures("heavy_keys_split")
+def test_a_two_sided_join_spreads_a_key_that_is_heavy_on_both(spark, skewed_rows):
+    other = skewed_rows.where("position % 20 = 0").select("key", F.col("position").alias("other"))
+    joined = two_sided_join(skewed_rows, other, ["key"], heavy_keys(skewed_rows, ["key"]))
+    assert_same_rows(tuples(joined), tuples(skewed_rows.join(other, "key")))
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = Counter(tuples(joined.select(F.spark_partition_id().alias("task"))))
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_rows_are_broadcast_only_while_they_are_few(skewed_rows, monkeypatch):
     assert broadcast_if_small(skewed_rows) is not skewed_rows
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
@@ -190,7 +200,9 @@ def test_a_tally_of_only_the_middle_keeps_it_exact_in_far_fewer_rows(build):
 
 @pytest.mark.usefixtures("heavy_keys_split")
 @pytest.mark.parametrize(("dimensions", "size", "k"), [(2, 220, 1), (4, 220, 5), (3, 3, 5), (3, 1, 2)])
-def test_nearest_neighbours_equal_comparing_all_points(spark, build, dimensions, size, k):
+def test_nearest_neighbours_equal_comparing_all_points(spark, build, monkeypatch, dimensions, size, k):
+    monkeypatch.setattr("weatherlake.operators.nearest.POINTS_PER_TASK", 15)
+    monkeypatch.setattr("weatherlake.operators.nearest.POINTS_PER_LEAF", 2)
     points = dict(enumerate(clustered_points(dimensions, dimensions)[:size]))
     expected = [
         (name, rank, other, distance)
@@ -206,13 +218,13 @@ def test_nearest_neighbours_equal_comparing_all_points(spark, build, dimensions,
     assert_same_rows(tuples(actual.withColumn("neighbour", F.col("neighbour.name"))), expected)
 
 
-@pytest.mark.parametrize("rows_per_file", ["0", "40"])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, build, rows_per_file):
+@pytest.mark.parametrize(("rows_per_file", "edges_at_once"), [("0", 1000), ("40", 40)])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, build, rows_per_file, edges_at_once):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000 + n, 1000) for n in range(1, 100)]
     edges = build.frame([*chain, *star, (2000, 2001), (2001, 2000), (7000, 7000)], a="int", b="int")
     # Small files spread the edges over many tasks, so that no task sees a whole component.
     with settings_changed(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
-        labels = connected_components(edges)
+        labels = connected_components(edges, edges_at_once=edges_at_once)
     members = sorted(sorted(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect())
     assert members == [list(range(301)), list(range(1000, 1100)), [2000, 2001]]

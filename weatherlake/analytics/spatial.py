@@ -9,8 +9,8 @@ from weatherlake.functions.coercion import clamp
 from weatherlake.functions.geo import EARTH_RADIUS_KM, chord_km, great_circle_km, is_placed, position_km, surface_km
 from weatherlake.functions.readings import hottest_first
 from weatherlake.operators.components import connected_components
+from weatherlake.operators.linkage import linked_cubes, own_cube
 from weatherlake.operators.nearest import nearest_neighbours
-from weatherlake.operators.proximity import tally_within
 from weatherlake.operators.skew import salted_join
 from weatherlake.reports.snapshot import latest_per_city
 from weatherlake.session import materialize
@@ -113,12 +113,9 @@ def hot_regions(current: DataFrame, hot_c: float = 30.0, link_km: float = 50.0)
     built on those cubes, and its size is bounded by the earth's surface, not by the number of cities.
     """
     link = chord_km(link_km)
-    side = link / math.sqrt(len(AXES))
-    cube = F.concat_ws(" ", *[F.floor(F.col(axis) / side) for axis in AXES])
-    cities = materialize(placed_cities(current).where(F.col("temp_c") >= hot_c).withColumn("node", cube))
-
-    in_reach = tally_within(cities, [], AXES, "node", link)
-    components = connected_components(in_reach.select(cube.alias("a"), F.col("node").alias("b")))
+    hot = placed_cities(current).where(F.col("temp_c") >= hot_c)
+    cities = materialize(hot.withColumn("node", own_cube(AXES, link)))
+    components = connected_components(linked_cubes(cities, AXES, link))
     members = materialize(
         salted_join(cities, components, ["node"], "left").select(
             "city", "temp_c", "fetched_at", "fetch_id", F.coalesce("component", "node").alias("region")

@@ -1,17 +1,28 @@
 """Exact nearest neighbours in a few dimensions, at any density and any distance."""
 
+import math
+from collections import deque
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
+from weatherlake.operators.boxes import distances, distances_to_box, halves
+from weatherlake.operators.grid import length
 from weatherlake.operators.ranking import top_per_group
-from weatherlake.operators.skew import fan_out_join, salted_join
-from weatherlake.session import materialize
+from weatherlake.operators.skew import salted_join
+from weatherlake.session import materialize, parallelism
 
-# The shortest search radius, as a share of the whole range. It keeps cell numbers within 64 bits.
-SHORTEST_REACH = 2.0**-32
+# A task holds about this many points, and as many searches.
+POINTS_PER_TASK = 200_000
+
+# Within a task, boxes with no more points than this are compared point by point.
+POINTS_PER_LEAF = 48
+
+# Lengthens a reach beyond any float error.
+SLACK = 1 + 1e-9
 
 
 def nearest_neighbours(
@@ -30,25 +41,18 @@ def nearest_neighbours(
     distances that rank equal may differ by ``tie_margin`` at most. ``points`` is read twice.
 
     Any ``k`` other points prove how far a point must look at most, and its neighbours along a
-    Z-order curve prove a short distance. Each point then searches a grid whose cells match that
-    distance, so it meets few candidates in a dense cluster and still finds its neighbours from
-    an empty region. Points with equal coordinates search once, together.
+    Z-order curve prove a short distance. The curve is cut into sections, in one of which each point
+    resides. A search visits the sections whose bounding box is within its reach, mostly just its
+    own, and prunes ever smaller boxes there. Points with equal coordinates search once, together.
     """
     # Of the points at one site, only the first k + 1 by name can be anyone's neighbour.
     targets = materialize(top_per_group(points, axes, [name], k + 1, "place"))
-    searches = materialize(_with_reach(targets, axes, span, k, tie_margin).where(F.col("place") == 1))
-    levels = [level for (level,) in searches.select("level").distinct().collect()]
-
-    cell, side = ["level", *cell_columns(axes)], F.pow(2.0, "level")
-    visits = with_cells_between(searches.select(*axes, "reach", "level"), box_around(axes, F.col("reach")), side)
-    on_all_levels = targets.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-    residents = with_own_cell(on_all_levels, axes, side).select(*cell, F.struct(*points.columns).alias("neighbour"))
-    candidates = (
-        fan_out_join(residents, visits, cell)
-        .withColumn("distance", _distance_to(F.col("neighbour"), axes))
-        .where(F.col("distance") <= F.col("reach"))
-        .select(*axes, "neighbour", "distance")
-    )
+    placed = materialize(_in_sections(targets, axes, span, k))
+    residents = placed.select("section", *points.columns)
+    searches = placed.where(F.col("place") == 1).select(*axes, (F.col("reach") * SLACK + tie_margin).alias("reach"))
+    visits = materialize(searches.withColumn("section", F.explode_outer(_sections_in_reach(placed, axes))))
+    candidates = _candidates(residents, visits, axes, k + 1, tie_margin)
+    candidates = candidates.withColumn("distance", _distance_to(F.col("neighbour"), axes))
 
     closest = top_per_group(candidates, axes, [rank_by(F.col("distance")), F.col("neighbour")[name]], k + 1, "place")
     shortlists = closest.groupBy(*axes).agg(
@@ -66,22 +70,95 @@ def _distance_to(other: Column, axes: Sequence[str]) -> Column:
     return length(F.col(axis) - other[axis] for axis in axes)
 
 
-def _with_reach(
-    targets: DataFrame, axes: Sequence[str], span: tuple[float, float], k: int, tie_margin: float
-) -> DataFrame:
-    """Add ``reach``, within which ``k`` other targets lie if there are that many, and its grid ``level``."""
-    width = span[1] - span[0]
+def _in_sections(targets: DataFrame, axes: Sequence[str], span: tuple[float, float], k: int) -> DataFrame:
+    """Add each target's ``section``, and a ``reach`` within which ``k`` other targets lie if there are that many."""
     curve = [*_z_order(axes, span), *axes]
     along = Window.partitionBy("section").orderBy(*curve).rowsBetween(-2 * k, 2 * k)
-    distances = F.sort_array(F.transform("nearby", lambda other: _distance_to(other, axes)))
-    proven = F.coalesce(F.get(distances, k), F.lit(width * len(axes)))
-    return (
-        targets.repartitionByRange(*curve)
-        .withColumn("section", F.spark_partition_id())
-        .withColumn("nearby", F.collect_list(F.struct(*axes)).over(along))
-        .select(*axes, "place", F.greatest(proven + tie_margin, F.lit(width * SHORTEST_REACH)).alias("reach"))
-        .withColumn("level", F.ceil(F.log2("reach")))
+    nearby = F.sort_array(F.transform("nearby", lambda other: _distance_to(other, axes)))
+    reach = F.coalesce(F.get(nearby, k), F.lit(math.inf))
+    sections = max(math.ceil(targets.count() / POINTS_PER_TASK), targets.sparkSession.sparkContext.defaultParallelism)
+    # The cuts come from a sample, so the sections are fixed before anything is shuffled by them.
+    cut = materialize(targets.repartitionByRange(sections, *curve).withColumn("section", F.spark_partition_id()))
+    surrounded = cut.withColumn("nearby", F.collect_list(F.struct(*axes)).over(along))
+    return surrounded.select(*cut.columns, reach.alias("reach"))
+
+
+def _sections_in_reach(placed: DataFrame, axes: Sequence[str]) -> Column:
+    """The sections whose bounding box lies within a row's ``reach``. One box per section is fetched."""
+    corners = F.array(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
+    boxes = {section: np.array(box) for section, box in placed.groupBy("section").agg(corners).collect()}
+
+    @F.arrow_udf("array<int>")
+    def in_reach(*columns: pa.Array) -> pa.Array:
+        reach, points = columns[0].to_numpy(), np.column_stack(columns[1:])
+        low, high = (points - 2 * reach[:, None]).min(axis=0), (points + 2 * reach[:, None]).max(axis=0)
+        reached = [[] for _ in reach]
+        for section, box in boxes.items():
+            if (box[0] <= high).all() and (box[1] >= low).all():
+                for row in np.flatnonzero(distances_to_box(points, box)[0] <= reach):
+                    reached[row].append(section)
+        return pa.array(reached, pa.list_(pa.int32()))
+
+    return in_reach("reach", *axes)
+
+
+def _candidates(
+    residents: DataFrame, visits: DataFrame, axes: Sequence[str], count: int, tie_margin: float
+) -> DataFrame:
+    """For each visit, every ``neighbour`` in its section that may be among its ``count`` nearest.
+
+    A much-visited section is shared among several tasks, each of which gets a copy of its residents.
+    """
+    columns = [column for column in residents.columns if column != "section"]
+    schema = residents.select(*[F.col(axis).alias(f"from_{axis}") for axis in axes], *columns).schema.toNullable()
+
+    def search(section: pa.Table, visitors: pa.Table) -> pa.Table:
+        places, points = (np.column_stack([rows[axis] for axis in axes]) for rows in (section, visitors))
+        visit, found = _closest(places, points, visitors["reach"].to_numpy().copy(), count, tie_margin)
+        return pa.table([*points[visit].T, *section.select(columns).take(found).columns], names=schema.names)
+
+    visitor_counts = dict(visits.groupBy("section").count().collect())
+    per_section = F.lit([visitor_counts.get(section, 0) for section in range(max(visitor_counts, default=0) + 1)])
+    lanes = F.floor(F.get(per_section, F.col("section")) / (2 * POINTS_PER_TASK)) + 1
+    sides = (
+        residents.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+        # Renaming gives the columns identities of their own; a cogroup loses those that both sides share.
+        visits.toDF(*visits.columns).withColumn("lane", F.pmod(F.xxhash64(*axes), lanes)),
     )
+    tasks = parallelism(visits.sparkSession)
+    sections, visitors = (side.repartition(tasks, "section", "lane").groupBy("section", "lane") for side in sides)
+    found = sections.cogroup(visitors).applyInArrow(search, schema)
+    return found.select(*[F.col(f"from_{axis}").alias(axis) for axis in axes], F.struct(*columns).alias("neighbour"))
+
+
+def _closest(
+    places: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int, tie_margin: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a place that may be among its ``count`` nearest.
+
+    The places are halved level by level. A box with ``count`` places shortens the ``reach`` of the
+    points to its farthest corner, and a box beyond a point's reach is not opened for it.
+    """
+    found = []
+    pending = deque([(np.arange(len(places)), np.arange(len(points)))])
+    while pending:
+        members, seekers = pending.popleft()
+        nearest, farthest = distances_to_box(points[seekers], places[members])
+        near = nearest <= reach[seekers]
+        seekers, enough = seekers[near], farthest[near]
+        is_leaf = len(members) <= max(POINTS_PER_LEAF, 2 * count)
+        if is_leaf:
+            apart = distances(points[seekers], places[members])
+        if len(members) >= count:
+            enough = np.partition(apart, count - 1, axis=1)[:, count - 1] if is_leaf else enough
+            reach[seekers] = np.minimum(reach[seekers], enough * SLACK + tie_margin)
+        if is_leaf:
+            row, column = np.nonzero(apart <= reach[seekers, None])
+            found.append((seekers[row], members[column], apart[row, column]))
+        elif len(seekers):
+            pending.extend((half, seekers) for half in halves(places, members))
+    point, place, apart = (np.concatenate(parts) for parts in zip(*found, np.empty((3, 0), dtype=int)))
+    return point[apart <= reach[point]], place[apart <= reach[point]]
 
 
 def _z_order(axes: Sequence[str], span: tuple[float, float]) -> list[Column]:

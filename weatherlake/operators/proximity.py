@@ -1,20 +1,31 @@
 """Count what lies within a fixed distance of every site, exactly, also where sites are dense."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.operators.boxes import distances, distances_to_box, halves
 from weatherlake.operators.grid import box_around, cell_columns, length, with_cells_between, with_own_cell
 from weatherlake.operators.series import Series, sum_of
 from weatherlake.operators.skew import fan_out_join
-from weatherlake.session import materialize, materialize_table
+from weatherlake.session import materialize, materialize_table, parallelism
 
-# A cell with more sites than this is subdivided.
-SITES_PER_CELL = 128
+# A cell is subdivided if it has more sites than this, or so many times more visitors that reach only part of it.
+# A packed cell then takes some tens of megabytes at most.
+SITES_PER_CELL = 32_768
+VISITORS_PER_SITE = 16
+
+# Within a task, groups of this many sites are compared with the visitors on their rim.
+SITES_PER_LEAF = 48
+
+# A median needs three values in the middle, and a tail on either side.
+MIDDLE_VALUES = 5
 
 # Each subdivision halves a cell's side this often, so finer cells nest exactly.
 HALVINGS = 2
@@ -37,17 +48,16 @@ def tally_within(
     A site is a distinct combination of ``keys`` and ``axes``, and sees only points with its keys.
     Returns ``keys``, ``axes``, ``value`` and ``count``.
 
-    Equal points are counted once up front. Each then visits the grid cells around it and is
-    compared with the sites there. A cell with many sites is subdivided first, and the visitors
-    that reach all of a subcell merge into one count per value. So a visitor never meets more than
-    ``sites_per_cell`` sites at a time, and a dense cluster does not yield all of its pairs.
+    Equal points are counted once up front. Each then visits the grid cells around it. A cell's sites
+    and visitors are packed into one row of arrays, so no row is made for a pair. A cell too crowded
+    for that is subdivided first, and the visitors that reach all of a subcell merge into one count per value.
 
     For a median, pass ``middle_only``. Each site's middle two or three values stay exact, but the rest
-    may be counted as minus or plus infinity, so that they merge even if no value occurs twice.
+    are counted as minus or plus infinity, which leaves a site at most ``MIDDLE_VALUES`` rows.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
-    search = _Search(list(keys), list(axes), value, radius)
+    search = _Search(list(keys), list(axes), value, radius, middle_only)
     entries = materialize(points.groupBy(*keys, *axes, value).count())
     side = 4.0 * radius
     sites = with_own_cell(entries.select(*keys, *axes).distinct(), axes, side)
@@ -56,7 +66,7 @@ def tally_within(
 
     found = []
     for _ in range(DEEPEST_LEVEL):
-        crowded = materialize_table(sites.groupBy(search.cell).count().where(F.col("count") > sites_per_cell))
+        crowded = materialize_table(search.crowded(sites, visits, sites_per_cell))
         if crowded.isEmpty():
             break
         found.append(search.compare(*(rows.join(crowded, search.cell, "left_anti") for rows in (sites, visits))))
@@ -78,21 +88,41 @@ class _Search:
     axes: list[str]
     value: str
     radius: float
+    middle_only: bool
 
     @property
     def cell(self) -> list[str]:
         return [*self.keys, *cell_columns(self.axes)]
 
+    def crowded(self, sites: DataFrame, visits: DataFrame, sites_per_cell: int) -> DataFrame:
+        """The cells that have sites and are too large to be packed."""
+        rim = visits.where(F.col("point").isNotNull()).select(*self.cell, F.lit(False).alias("is_site"))
+        residents, visitors = F.count_if("is_site"), F.count_if(~F.col("is_site"))
+        too_large = (residents > sites_per_cell) | (residents > 0) & (visitors > VISITORS_PER_SITE * sites_per_cell)
+        cells = rim.union(sites.select(*self.cell, F.lit(True))).groupBy(self.cell)
+        return cells.agg(too_large.alias("too_large")).where("too_large")
+
     def compare(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
         """The tallies of ``sites`` from the visitors of their cells."""
-        distance = length(F.col(axis) - F.col("point")[axis] for axis in self.axes)
-        return (
-            fan_out_join(visits, sites, self.cell)
-            .where(F.col("point").isNull() | (distance <= self.radius))
-            .groupBy(*self.cell, *self.axes, self.value)
-            .agg(F.sum("count").alias("count"))
-            .drop(*cell_columns(self.axes))
+        keys, axes, value, radius, middle_only = self.keys, self.axes, self.value, self.radius, self.middle_only
+
+        def tally_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in batches:
+                yield _tally_cells(cells, keys, axes, value, radius, middle_only)
+
+        rows = sites.select(*self.cell, F.struct(*axes).alias("site")).unionByName(
+            visits.select(*self.cell, F.struct(value, "count", "point.*").alias("visit")), allowMissingColumns=True
+        )
+        # Spark would size the tasks by their bytes, which say little about the work.
+        packed = (
+            rows.repartition(parallelism(sites.sparkSession), *self.cell)
+            .groupBy(self.cell)
+            .agg(F.collect_list("site").alias("sites"), F.sort_array(F.collect_list("visit")).alias("visits"))
+            .where(F.size("sites") > 0)
         )
+        kinds = dict(visits.dtypes) | dict(sites.dtypes)
+        schema = ", ".join(f"{name} {kinds[name]}" for name in [*keys, *axes, value, "count"])
+        return packed.mapInArrow(tally_cells, schema)
 
     def descend(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
         """Pass ``visits`` on to the subcells that they reach. ``sites`` already lie in those."""
@@ -130,3 +160,79 @@ class _Search:
         above = F.col("sure_so_far") - sure >= F.col("all_in_cell") - F.col("all_so_far") + count + 2
         value = F.when(below, -math.inf).when(above, math.inf).otherwise(F.col(self.value))
         return placed.rows.groupBy(*self.cell, "point", value.alias(self.value)).agg(F.sum(count).alias("count"))
+
+
+def _tally_cells(
+    cells: pa.RecordBatch, keys: list[str], axes: list[str], value: str, radius: float, middle_only: bool
+) -> pa.RecordBatch:
+    """The tallies of packed cells, whose visits are sorted by value."""
+    sites, visits = cells["sites"].flatten(), cells["visits"].flatten()
+    site_edges, visit_edges = (
+        np.cumsum([0, *cells[name].value_lengths().to_pylist()]) for name in ("sites", "visits")
+    )
+    places, points = (
+        np.column_stack([rows.field(axis).to_numpy(zero_copy_only=False) for axis in axes]) for rows in (sites, visits)
+    )
+    values, counts = (visits.field(name).to_numpy(zero_copy_only=False) for name in (value, "count"))
+
+    found = []
+    for cell in range(cells.num_rows):
+        own = slice(*visit_edges[cell : cell + 2])
+        distinct, codes = np.unique(values[own], return_inverse=True)
+        members = np.arange(*site_edges[cell : cell + 2])
+        for leaf, lowest, tally in _tally_leaves(places, members, points[own], codes, counts[own], radius, middle_only):
+            named = distinct[lowest : lowest + tally.shape[1]]
+            if middle_only:
+                tally, named = _with_tails_merged(tally), np.concatenate([[-math.inf], named, [math.inf]])
+            site, column = np.nonzero(tally)
+            found.append((leaf[site], named[column], tally[site, column].astype(np.int64)))
+    site, named, count = map(np.concatenate, zip(*found))
+    owners = cells.select(keys).take(np.searchsorted(site_edges, site, side="right") - 1)
+    columns = [*owners.columns, *sites.take(site).flatten(), pa.array(named, visits.field(value).type), pa.array(count)]
+    return pa.record_batch(columns, names=[*keys, *axes, value, "count"])
+
+
+def _tally_leaves(
+    places: np.ndarray,
+    members: np.ndarray,
+    points: np.ndarray,
+    codes: np.ndarray,
+    counts: np.ndarray,
+    radius: float,
+    middle_only: bool,
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Small groups of a cell's sites, each with a first value code and every site's counts from that code on.
+
+    The sites are halved again and again. A visitor that reaches all of a half is added to its ``sure``
+    counts, and only one that reaches part of it stays on its ``rim``.
+    """
+    everywhere = np.isnan(points[:, 0])
+    pending = [(members, np.flatnonzero(~everywhere), np.bincount(codes, counts * everywhere))]
+    while pending:
+        group, rim, sure = pending.pop()
+        if len(group) > SITES_PER_LEAF:
+            for half in halves(places, group):
+                nearest, farthest = distances_to_box(points[rim], places[half])
+                gained = np.bincount(codes[rim], counts[rim] * (farthest <= radius), len(sure))
+                pending.append((half, rim[(nearest <= radius) & (farthest > radius)], sure + gained))
+            continue
+
+        lowest, highest = 0, len(sure) - 1
+        if middle_only and len(sure) > SITES_PER_LEAF:
+            # Values that are below or above the middle for every site of the group need only one column each.
+            at_least, at_most = np.cumsum(sure), np.cumsum(sure + np.bincount(codes[rim], counts[rim], len(sure)))
+            lowest = max(lowest, np.searchsorted(at_most, at_least[-1] // 2 - 1, side="right") - 1)
+            highest = min(highest, np.searchsorted(at_least, (at_most[-1] + 1) // 2, side="right") + 1)
+            sure = np.bincount(np.arange(len(sure)).clip(lowest, highest) - lowest, sure)
+        site, visit = np.nonzero(distances(places[group], points[rim]) <= radius)
+        entries = site * len(sure) + (codes[rim].clip(lowest, highest) - lowest)[visit]
+        from_rim = np.bincount(entries, counts[rim][visit], len(group) * len(sure))
+        yield group, lowest, sure + from_rim.reshape(len(group), -1)
+
+
+def _with_tails_merged(tally: np.ndarray) -> np.ndarray:
+    """Move each site's counts that lie wholly below or above its middle to a new first and last column."""
+    up_to = np.cumsum(tally, axis=1)
+    total = up_to[:, -1:]
+    below, above = tally * (up_to < total // 2), tally * (up_to - tally > (total + 1) // 2)
+    return np.column_stack([below.sum(axis=1), tally - below - above, above.sum(axis=1)])

@@ -96,14 +96,34 @@ def fan_out_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     return large.repartition(tasks, *on).join(lookup.repartition(tasks, *on).hint("merge"), on).drop(SALT)
 
 
+def two_sided_join(left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """An inner join in which the rows of a ``heavy`` key may lie on either side, or on both.
+
+    Such a key gets a square of tasks. Each side is dealt out along one edge of it and copied along the other.
+    """
+    if not heavy:
+        return left.join(right, list(keys))
+    edge = F.ceil(F.sqrt(heavy.tasks_of_row())).cast("int")
+
+    def placed(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        return rows.withColumn(dealt, _lot(rows, edge)).withColumn(copied, F.explode(F.sequence(F.lit(0), edge - 1)))
+
+    square = ["_across", "_down"]
+    return placed(left, *square).join(placed(right, *reversed(square)), [*keys, *square]).drop(*square)
+
+
+def _lot(rows: DataFrame, lots: Column) -> Column:
+    # The partition number parts rows that are exact copies. Spark cannot hash maps and variants.
+    hashable = [column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), lots)
+
+
 def _salted(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, with a salt if ``large`` has heavy keys, and the columns to join them on."""
     heavy = heavy_keys(large, keys)
     if not heavy:
         return large, lookup, list(keys)
-    # The partition number parts rows that are exact copies. Spark cannot hash maps and variants.
-    hashable = [column for column, kind in large.dtypes if "map<" not in kind and "variant" not in kind]
-    dealt = large.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), heavy.tasks_of_row()))
+    dealt = large.withColumn(SALT, _lot(large, heavy.tasks_of_row()))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), heavy.tasks_of_row() - 1)))
     return dealt, copied, [*keys, SALT]
 

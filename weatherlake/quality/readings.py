@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from weatherlake.functions.geo import chord_km, is_placed, position_km
 from weatherlake.functions.readings import TIME_ORDER
 from weatherlake.ingest.validation import PLAUSIBLE, Limits
-from weatherlake.operators.proximity import tally_within
+from weatherlake.operators.proximity import MIDDLE_VALUES, tally_within
 from weatherlake.operators.quantiles import value_at, with_positions
 from weatherlake.operators.ranking import first_per_key
 from weatherlake.operators.series import Series
-from weatherlake.operators.skew import salted_join
+from weatherlake.operators.skew import BROADCAST_ROWS, salted_join
 from weatherlake.operators.stretches import stretches
 from weatherlake.session import materialize, materialize_table
 
@@ -30,25 +30,27 @@ def forecast_audit(forecast: DataFrame, limits: Limits = PLAUSIBLE) -> DataFrame
         "min_above_max": low > high,
         "mean_outside": (mean < low) | (mean > high),
     }
-    broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
-    impossible = forecast.where(reduce(or_, rules.values())).withColumn("rule", F.explode(broken))
-    repeated = _repeated_dates(forecast).withColumn("rule", F.lit("repeated_date"))
+    broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()])).alias("broken")
+    doubtful = _fetches_that_may_repeat_a_date(forecast)
+    if doubtful.count() <= BROADCAST_ROWS:
+        marked = forecast.join(F.broadcast(doubtful), "fetch_id", "left")
+    else:
+        marked = salted_join(forecast, doubtful, ["fetch_id"], "left")
+    suspects = marked.where(reduce(or_, rules.values()) | F.col("may_repeat"))
+    suspects = materialize(suspects.select("fetch_id", "day_idx", "city", "forecast_date", "may_repeat", broken))
+
+    impossible = suspects.withColumn("rule", F.explode("broken"))
+    same_date = Series.of(suspects.where("may_repeat"), ["fetch_id", "forecast_date"], ["day_idx"])
+    repeated = same_date.with_neighbours("day_idx").rows.where(F.col("previous").isNotNull())
     columns = ["fetch_id", "day_idx", "rule", "city", "forecast_date"]
-    return impossible.select(columns).union(repeated.select(columns))
+    return impossible.select(columns).union(repeated.withColumn("rule", F.lit("repeated_date")).select(columns))
 
 
-def _repeated_dates(forecast: DataFrame) -> DataFrame:
-    """The days whose date an earlier day of the same fetch has.
-
-    Each date sets one of 64 bits. A fetch with as many bits as days repeats none, and only the few
-    others are looked at day by day.
-    """
-    days = forecast.select("fetch_id", "day_idx", "city", "forecast_date")
+def _fetches_that_may_repeat_a_date(forecast: DataFrame) -> DataFrame:
+    """Each date sets one of 64 bits. A fetch with as many bits as days repeats none, which leaves only a few."""
     date_bits = F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(forecast_date), 64))"))
-    fetches = days.groupBy("fetch_id").agg((F.bit_count(date_bits) < F.count("*")).alias("may_repeat"))
-    suspects = materialize(salted_join(days, materialize_table(fetches.where("may_repeat")), ["fetch_id"]))
-    same_date = Series.of(suspects, ["fetch_id", "forecast_date"], ["day_idx"]).with_neighbours("day_idx")
-    return same_date.rows.where(F.col("previous").isNotNull())
+    fetches = forecast.groupBy("fetch_id").agg((F.bit_count(date_bits) < F.count("*")).alias("may_repeat"))
+    return materialize_table(fetches.where("may_repeat"))
 
 
 def temperature_spikes(current: DataFrame, jump_c: float = 20.0) -> DataFrame:
@@ -107,7 +109,7 @@ def neighbour_temperature_check(
 
     neighbours = F.col("total") - 1
     middles = (
-        with_positions(around, site, "temp_c", most_values=readings.select("temp_c").distinct().count())
+        with_positions(around, site, "temp_c", most_values=MIDDLE_VALUES)
         .where(neighbours >= max(min_neighbours, 1))
         .groupBy(site)
         .agg(
