@@ -5,7 +5,7 @@ import pytest
 from tests.building import ABSENT, body, hour, june
 from tests.comparing import records, tuples
 from weatherlake.ingest.items import route_items, tagged_items
-from weatherlake.ingest.manifests import refetch_manifest, request_manifest
+from weatherlake.ingest.manifests import first_retry_id, refetch_manifest, request_manifest
 from weatherlake.ingest.payloads import extract_current, extract_forecast, flatten_payloads, parse_payloads
 from weatherlake.ingest.validation import Limits, check_forecast_dates, check_observations
 from weatherlake.schemas import FEED_ITEMS, LOCATIONS
@@ -99,6 +99,23 @@ def test_only_one_valid_object_of_the_right_shape_is_readable(build, leaves):
     assert dict(tuples(parsed, "body", "failure")) == dict.fromkeys(readable) | dict.fromkeys(unreadable, "bad_json")
 
 
+@pytest.mark.parametrize("leaves", [None, ["date"], []])
+def test_a_body_can_neither_pose_as_its_wrapper_nor_nest_anything_in_a_leaf(build, leaves):
+    # Hostile bodies, made up for the test.
+    posing = ['{}],"complete":true}', body() + '],"complete":true} <html>']
+    posing += ['{}],"docs":[{}', '{}],"corrupt":null,"x":[1']
+    nested = [body({f"{NOW}.weatherDesc.0.value": {"a": 1}}), body({f"{DAY}.hourly.3.tempC": []})]
+    respelled = ['{"weather": [{"date"\n:\t[1]}]}', r'{"weather": [{"d\u0061te": {"a": 1, "a": 2}}]}']
+    harmless = [
+        body({f"{NOW}.weatherDesc.0.value": '{"value":{"a":1},"corrupt":1}'}),
+        body({"value": {"date": []}, f"{DAY}.hourly.0.date": {}, "corrupt": 1}),
+        '{"weather" : [{"date" : "[]", "maxtempC": 1e400}]}',
+    ]
+    unreadable = posing + nested + respelled
+    parsed = parse_payloads(build.payloads(*[{"body": text} for text in harmless + unreadable]), leaves)
+    assert dict(tuples(parsed, "body", "failure")) == dict.fromkeys(harmless) | dict.fromkeys(unreadable, "bad_json")
+
+
 def test_a_failed_request_gives_no_rows_whatever_its_body(build):
     fetches = flatten_payloads(build.payloads({"error": "timeout"}))
     assert tuples(fetches, "failure") == [("request_failed",)]
@@ -170,6 +187,15 @@ def test_request_ids_rise_along_the_list_and_from_run_to_run(build):
         request_manifest(locations, "https://example.invalid/", hour(0))
 
 
+def test_ids_of_runs_and_retries_never_meet(build):
+    locations = build.table(LOCATIONS, [{"city_ord": -5, "city": "A"}, {"city_ord": 10**15, "city": "B"}])
+    starts = [hour(0), hour(0) + timedelta(seconds=1)]
+    first, second = (sorted(tuples(request_manifest(locations, "{city}", at), "fetch_id")) for at in starts)
+    assert first[1][0] + 10**6 < first_retry_id(first[0][0], 10**6) < second[0][0] - 10**6
+    with pytest.raises(ValueError, match="whole second"):
+        request_manifest(locations, "{city}", hour(0, 500_000))
+
+
 def test_only_a_newest_request_with_a_passing_error_is_retried(build):
     payloads = build.payloads(
         {"city": "busy"},

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.readings import TIME_ORDER
 from weatherlake.functions.times import as_utc
+from weatherlake.operators.ranking import global_rank
 
 CITY_PLACEHOLDER = "{city}"
 
 # A run's fetch ids start at its epoch second times this, so later runs get higher ids.
 FETCH_IDS_PER_SECOND = 10**9
 
+# A run may use this many of its second's ids. The others are kept for retries.
+MOST_REQUESTS_PER_RUN = FETCH_IDS_PER_SECOND // 2
+
 # The HTTP statuses that signal a passing problem.
 RETRYABLE_STATUSES = (408, 429, 500, 502, 503, 504)
 
@@ -22,6 +26,32 @@ def stamp_run(rows: DataFrame, at: datetime) -> DataFrame:
     return rows.withColumn("fetched_at", F.lit(as_utc(at)))
 
 
+def as_run(requests: DataFrame, order: str, at: datetime) -> DataFrame:
+    """Make ``requests`` the run that starts ``at``: stamp them, and number their ``fetch_id`` by the column ``order``.
+
+    Two runs within one second would share ids, and a load would take the second for a repeat of the
+    first. So a run must start on a whole second.
+    """
+    if as_utc(at).microsecond:
+        raise ValueError("a run must start on a whole second")
+    too_many = F.raise_error(f"a run may have at most {MOST_REQUESTS_PER_RUN} requests")
+    place = F.when(F.col("_rank") <= MOST_REQUESTS_PER_RUN, F.col("_rank") - 1).otherwise(too_many)
+    fetch_id = place + int(as_utc(at).timestamp()) * FETCH_IDS_PER_SECOND
+    return stamp_run(global_rank(requests, [order], "_rank"), at).withColumn("fetch_id", fetch_id).drop("_rank")
+
+
+def first_retry_id(highest_id: int, attempts: int) -> int:
+    """The first of ``attempts`` consecutive ids above ``highest_id`` that no run uses, now or later."""
+    second, place = divmod(highest_id + 1, FETCH_IDS_PER_SECOND)
+    place = max(place, MOST_REQUESTS_PER_RUN)
+    if place + attempts > FETCH_IDS_PER_SECOND:
+        second, place = second + 1, MOST_REQUESTS_PER_RUN
+    first = second * FETCH_IDS_PER_SECOND + place
+    if place + attempts > FETCH_IDS_PER_SECOND or first + attempts > 2**63:
+        raise ValueError(f"there is no room for {attempts} more fetch ids")
+    return first
+
+
 def request_manifest(locations: DataFrame, template: str, at: datetime) -> DataFrame:
     """One request per listed location for the run that starts ``at``. Repeating it gives the same ids.
 
@@ -29,14 +59,8 @@ def request_manifest(locations: DataFrame, template: str, at: datetime) -> DataF
     """
     if CITY_PLACEHOLDER not in template:
         raise ValueError(f"the URL template must contain {CITY_PLACEHOLDER}")
-    first_id = int(as_utc(at).timestamp()) * FETCH_IDS_PER_SECOND
-    return stamp_run(locations, at).select(
-        "city_ord",
-        "city",
-        F.replace(F.lit(template), F.lit(CITY_PLACEHOLDER), F.col("city")).alias("url"),
-        "fetched_at",
-        (F.col("city_ord") + first_id).alias("fetch_id"),
-    )
+    url = F.replace(F.lit(template), F.lit(CITY_PLACEHOLDER), F.col("city"))
+    return as_run(locations.select("city_ord", "city", url.alias("url")), "city_ord", at)
 
 
 def is_retryable(error: Column) -> Column:
@@ -46,7 +70,11 @@ def is_retryable(error: Column) -> Column:
 
 
 def refetch_manifest(payloads: DataFrame) -> DataFrame:
-    """The newest request of each city, if it failed in a retryable way. Bodies are not read."""
+    """The newest request of each city, if it failed in a retryable way. Bodies are not read.
+
+    The rows are the failures themselves. Hand them to a fetcher through ``as_run``, or the answers
+    would land under the failures' ids.
+    """
     per_city = payloads.groupBy("city").agg(
         F.max_by(F.struct("fetch_id", "url", "fetched_at", "error"), F.struct(*TIME_ORDER)).alias("newest"),
         F.max(F.when(F.col("error").isNull(), F.col("fetched_at"))).alias("last_answered_at"),

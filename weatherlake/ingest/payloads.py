@@ -4,6 +4,7 @@ Parsing and flattening never shuffle and also work on streams. Redelivered paylo
 afterwards, by ``once_per_fetch``, so that only narrow rows cross the network and never the bodies.
 """
 
+import uuid
 from collections.abc import Callable, Collection
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ from weatherlake.functions.arrays import array_sum, first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.compass import compass_point
 from weatherlake.operators.ranking import one_per_key
-from weatherlake.schemas import MEASUREMENT_KEYS, POSITION_KEYS, WEATHER_CURRENT, responses_type
+from weatherlake.schemas import LEAF_KEYS, MEASUREMENT_KEYS, POSITION_KEYS, WEATHER_CURRENT, responses_type
 
 REQUEST_FAILED = "request_failed"
 BAD_JSON = "bad_json"
@@ -29,27 +30,31 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The key under which a body is wrapped. No body can know it, so none can close the wrapper and reopen it.
+WRAPPER_KEY = f"wrapped_{uuid.uuid4().hex}"
+
+# Whatever might be an object or array under the key of a leaf: after that key, or after any key and a space.
+NESTED_LEAF = r":(?=\s*[\[{])(?:(?<=\s:)|" + "|".join(f'(?<="{key}":)' for key in LEAF_KEYS) + ")"
+
+# A key may also be spelled with escapes for its letters.
+ESCAPED_LETTER = r"\\u00[4-7]"
+
 
 def parse_payloads(payloads: DataFrame, leaves: Collection[str] | None = None) -> DataFrame:
     """Add ``failure``, why a payload gave no data, and ``doc``, the parsed body where it did.
 
-    A body is readable if it is exactly one valid JSON object of the response's shape. Spark's
-    parser ignores whatever follows the first value, so the body is parsed inside a wrapper whose
-    last member is reached only if nothing does.
+    A body is readable if it is exactly one valid JSON object of the response's shape, in which no
+    leaf is an object or an array.
 
     ``leaves`` names the keys whose values ``doc`` must hold, by default all. Skipping the others
     makes parsing faster and does not change which bodies are readable.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit('{"docs":['), F.col("body"), F.lit('],"complete":true}')),
-        f"docs {responses_type(leaves)}, complete boolean, corrupt string",
-        STRICT_JSON,
-    )
-    doc = F.get("docs", 0)
-    readable = F.col("corrupt").isNull() & F.col("complete") & (F.size("docs") == 1) & doc.isNotNull()
+    wrapped = _wrapped_body(responses_type(leaves, seal=WRAPPER_KEY))
+    doc, seal = F.get(WRAPPER_KEY, 0), F.get(WRAPPER_KEY, 1)[WRAPPER_KEY]
+    readable = F.col("corrupt").isNull() & seal & doc.isNotNull()
     failure = F.when(F.col("error").isNotNull(), REQUEST_FAILED).when(readable, None).otherwise(BAD_JSON)
     # Behind a generator the body is parsed once. In a projection, every filter would parse it again.
-    return payloads.select("*", F.inline(F.array(wrapped))).select(
+    return payloads.select("*", F.inline(F.array(F.when(~_has_nested_leaf(), wrapped)))).select(
         *payloads.columns,
         failure.alias("failure"),
         F.when(failure.isNull(), doc).alias("doc"),
@@ -115,6 +120,28 @@ def first_slot_rain(slots: Column) -> Column:
     return number(or_default(first_of(slots)["precipMM"], "0"))
 
 
+def _wrapped_body(responses: str) -> Column:
+    """The body parsed as the first of an array of ``responses``, whose second is a seal.
+
+    Spark's parser ignores whatever follows the first value of a text. In the array, the seal comes
+    second only if the body is one value and nothing else.
+    """
+    text = F.concat(F.lit(f'{{"{WRAPPER_KEY}":['), F.col("body"), F.lit(f',{{"{WRAPPER_KEY}":true}}]}}'))
+    return F.from_json(text, f"{WRAPPER_KEY} {responses}, corrupt string", STRICT_JSON)
+
+
+def _has_nested_leaf() -> Column:
+    """Whether a leaf holds an object or array, which Spark would read as its text.
+
+    A quick search clears nearly all bodies. The others are parsed with the leaves' own types, and
+    written out without their undeclared keys, in which form the same search is exact.
+    """
+    body = F.col("body")
+    suspect = body.rlike(NESTED_LEAF) | (body.contains(r"\u00") & body.rlike(ESCAPED_LETTER))
+    declared_part = F.to_json(_wrapped_body(responses_type(leaf_type="variant")))
+    return F.when(suspect, declared_part.rlike(f'{NESTED_LEAF}|[{{,]"corrupt":')).otherwise(False)
+
+
 @lru_cache(maxsize=1)
 def _typed_response(application: SparkContext) -> tuple[Column, ...]:
     """Put together once per ``application``, because that takes longer than typing a small batch does."""

@@ -11,7 +11,8 @@ class Table:
     ``types`` maps each column to its Spark SQL type. In a store, a table with a ``key`` is
     upserted: rows written for a key supersede all that the key held before. A table without one
     is append-only. ``partition_by`` names the columns that get a folder per value. A load with a
-    null in a ``required`` column fails.
+    null in a ``required`` column fails. Compaction sorts a table by ``sort_by``, so that file
+    statistics can narrow a search on those columns.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -83,6 +85,7 @@ WEATHER_CURRENT = Table(
     "weather_current",
     {"fetch_id": "bigint", "city": "string", **OBSERVATION_FIELDS, "fetched_at": "timestamp"},
     required=("fetch_id", "city", "temp_c", "fetched_at"),
+    sort_by=("fetch_id",),
 )
 
 WEATHER_FORECAST = Table(
@@ -96,6 +99,7 @@ WEATHER_FORECAST = Table(
         "fetched_at": "timestamp",
     },
     required=("fetch_id", "city", "forecast_date", "fetched_at"),
+    sort_by=("fetch_id", "day_idx"),
 )
 
 FEED_ITEMS = Table(
@@ -111,6 +115,7 @@ FEED_ITEMS = Table(
         "forecast_date": "string",
         **FORECAST_FIELDS,
     },
+    sort_by=("item_id",),
 )
 
 INPUT_TABLES = (LOCATIONS, CRAWL_RUNS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST, FEED_ITEMS)
@@ -128,26 +133,28 @@ MEASUREMENT_KEYS = (
 )
 POSITION_KEYS = ("latitude", "longitude")
 
+# Those under which it gives a forecast day, its sun times and an hourly slot.
+DAY_KEYS = ("date", "maxtempC", "mintempC")
+SUN_KEYS = ("sunrise", "sunset")
+SLOT_KEYS = ("tempC", "humidity", "precipMM")
 
-def responses_type(leaves: Collection[str] | None = None) -> str:
+LEAF_KEYS = tuple(dict.fromkeys((*MEASUREMENT_KEYS, *POSITION_KEYS, *DAY_KEYS, *SUN_KEYS, *SLOT_KEYS, "value")))
+
+
+def responses_type(leaves: Collection[str] | None = None, leaf_type: str = "string", seal: str | None = None) -> str:
     """The type of an array of responses, with all of their arrays and objects but only the given ``leaves``.
 
-    Every leaf is read as text and typed afterwards, so that one bad value costs one field and not
-    the whole response.
+    By default a leaf is read as text and typed afterwards, so that one bad value costs one field
+    and not the whole response. ``seal`` names one more member, a boolean.
     """
 
     def objects(*names: str, **nested: str) -> str:
-        members = {name: "string" for name in names if leaves is None or name in leaves} | nested
+        members = {name: leaf_type for name in names if leaves is None or name in leaves} | nested
         return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in members.items()) + ">>"
 
     return objects(
         current_condition=objects(*MEASUREMENT_KEYS, weatherDesc=objects("value")),
         nearest_area=objects(*POSITION_KEYS, country=objects("value")),
-        weather=objects(
-            "date",
-            "maxtempC",
-            "mintempC",
-            astronomy=objects("sunrise", "sunset"),
-            hourly=objects("tempC", "humidity", "precipMM"),
-        ),
+        weather=objects(*DAY_KEYS, astronomy=objects(*SUN_KEYS), hourly=objects(*SLOT_KEYS)),
+        **({seal: "boolean"} if seal else {}),
     )
