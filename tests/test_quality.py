@@ -1,11 +1,12 @@
 import random
+import re
 import statistics
 from collections import defaultdict
 
 import pytest
 
 from tests.building import hour, june, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_made, tuples
 from weatherlake.quality import queries
 from weatherlake.quality.coverage import city_freshness, city_name_variants
 from weatherlake.quality.feed import fetch_outages, payload_key_census
@@ -116,3 +117,19 @@ def test_clipping_equals_brute_force(build):
 def test_clipping_the_sample_tables_equals_brute_force(spark, sample_tables):
     readings = tuples(read_table(spark, sample_tables, WEATHER_CURRENT), "city", "temp_c")
     assert_same_rows(tuples(queries.clipped_city_normals(spark, sample_tables)), clipped_by_brute_force(readings))
+
+
+def test_the_census_skips_hostile_bodies_and_walks_each_outline_once(build):
+    # Bodies made up for the test. They differ only in values, among them bare numbers and text that looks like JSON.
+    alike = [{"body": f'{{"a":{n}.5e1,"b": "é\\":{n},\\"c\\":{{","k\\":1":null}}'} for n in range(200)]
+    census = payload_key_census(build.payloads(*alike, {"body": '{}],"complete":true}'}))
+    assert dict(tuples(census, "key_path", "payloads")) == {"a": 200, "b": 200, 'k":1': 200}
+    assert rows_made(census, "ArrowEvalPython", "pythonNumRowsReceived") == 1
+
+
+@pytest.mark.usefixtures("heavy_keys_split")
+def test_clipping_spreads_a_dominant_city_over_several_tasks(build, stored_frames):
+    temps = [20 + n / 1000 for n in range(300)]
+    normals = clipped_city_normals(build.current(*[{"temp_c": temp} for temp in [*temps, 60]]))
+    assert_same_rows(tuples(normals), [("A", 301, 300, statistics.mean(temps), statistics.stdev(temps))])
+    assert any(re.search(r"Join \[city#\d+, _salt", physical_plan(step)) for step in stored_frames)

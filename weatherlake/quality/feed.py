@@ -16,9 +16,9 @@ from weatherlake.session import materialize
 
 WHOLE_NUMBER_FIELDS = ("humidity", "winddirDegree", "uvIndex", "hourly_humidity")
 
-# A member's value that is a plain word or numeral in quotes. In valid JSON this cannot match from
-# inside a string: a quote after a colon is not escaped, and one before a letter or digit closes nothing.
-PLAIN_VALUE = r': ?"[-\w][^"\\]*"'
+# A member's value that is a string or a number. In valid JSON this cannot match from inside a string:
+# a quote after a letter or digit is not escaped and opens nothing, so it closes a key.
+PLAIN_VALUE = r':(?<=\w":)\s*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[-\d][-+.\deE]*+)'
 
 
 def fetch_outages(payloads: DataFrame, min_failures: int = 2) -> DataFrame:
@@ -85,14 +85,21 @@ def payload_key_census(payloads: DataFrame) -> DataFrame:
     """Every key path in the readable bodies, declared or not: how many hold it, since when and until when.
 
     A body with its values blanked is its outline. Most responses share theirs with many others,
-    so only the distinct outlines have to be walked.
+    so only the distinct outlines are shuffled and walked. A fetch travels with just its outline's digest.
     """
-    outline = F.regexp_replace("body", PLAIN_VALUE, ":0")
     readable = answered(parse_payloads(payloads, leaves=[]))
-    outlines = (
-        once_per_fetch(readable.select("fetch_id", "fetched_at", outline.alias("outline")))
-        .groupBy("outline")
-        .agg(F.count("*").alias("payloads"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    outlined = readable.select("fetch_id", "fetched_at", F.regexp_replace("body", PLAIN_VALUE, ":0").alias("outline"))
+    # One pass over the bodies yields both kinds of row, and each task drops its repeats of either.
+    fetches_and_outlines = (
+        outlined.withColumn("digest", F.unhex(F.sha2("outline", 256)))
+        .groupingSets([["digest", *TIME_ORDER], ["digest", "outline"]], "digest", *TIME_ORDER, "outline")
+        .agg(F.grouping("outline").cast("boolean").alias("is_fetch"))
+    )
+    outlines = fetches_and_outlines.groupBy("digest").agg(
+        F.max("outline").alias("outline"),
+        F.count_if("is_fetch").alias("payloads"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
     )
     return (
         outlines.withColumn("key_path", F.explode(_key_paths(F.col("outline"))))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.operators.skew import salted_join
 from weatherlake.session import materialize, materialize_table
 
 # A value exactly on the limit is kept, also when float error puts it a hair beyond.
@@ -26,10 +27,11 @@ def clipped_city_normals(current: DataFrame, deviations: float = 3.0) -> DataFra
         return (F.col("low") < F.col("high")) & (F.abs(F.col(temp) - F.col("mean_temp_c")) > limit)
 
     unsettled = is_outlier("low") | is_outlier("high")
-    counts = current.groupBy("city", "temp_c").count()
+    counts = materialize_table(current.groupBy("city", "temp_c").count())
     passes = [materialize(_unclipped(current))]
     while not passes[-1].where(unsettled).isEmpty():
-        survivors = materialize_table(counts.join(passes[-1].where(unsettled), "city").where(~is_outlier("temp_c")))
+        beside_figures = salted_join(counts, passes[-1].where(unsettled), ["city"])
+        survivors = materialize_table(beside_figures.where(~is_outlier("temp_c")))
         passes.append(materialize(_recomputed(survivors)))
         counts = survivors.select(counts.columns)
 
