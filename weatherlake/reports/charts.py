@@ -63,14 +63,17 @@ def report_temp_comparison(snapshot: DataFrame) -> DataFrame:
 def forecast_lines(leaders: DataFrame, forecast: DataFrame, *values: str) -> DataFrame:
     """``values`` of the first forecast for every stored date, past ones too, of a top-k list of cities.
 
-    A city without forecasts has no line, and the next one does not move up. The few names are
-    fetched first and become a filter, with which the scan can skip what does not hold them.
+    The rows come by ``city_rank`` and date, ready to draw. A city without forecasts has no line, and
+    the next one does not move up. The few names are fetched first and become a filter, with which
+    the scan can skip what does not hold them.
     """
     listed = leaders.toArrow()
     theirs = forecast.where(F.col("city").isin(listed["city"].to_pylist()))
     lines = dedup_forecast(theirs.select("city", "forecast_date", *FORECAST_ORDER, *values))
     ranks = F.broadcast(forecast.sparkSession.createDataFrame(listed))
-    return lines.join(ranks, "city").select(*leaders.columns, "forecast_date", *values)
+    ranked = lines.join(ranks, "city").select(*leaders.columns, "forecast_date", *values)
+    # A few cities have no more rows than one task can sort, which spares a sampling pass and a shuffle.
+    return ranked.coalesce(1).sortWithinPartitions("city_rank", "forecast_date")
 
 
 def report_hot_trend(snapshot: DataFrame, forecast: DataFrame, k: int = 5) -> DataFrame:

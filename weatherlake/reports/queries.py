@@ -16,15 +16,22 @@ GENERATED_AT = datetime(2024, 7, 3, 6, 30, tzinfo=timezone.utc)
 FORECAST_VALUES = ("max_temp_c", "min_temp_c", "avg_temp_c", "avg_humidity", "total_rain_mm")
 
 
-def scan_current(spark: SparkSession, tables: str) -> DataFrame:
-    """The reported columns of the whole observation history, newest first."""
-    current = read_table(spark, tables, WEATHER_CURRENT)
-    return current.select("city", "fetch_id", *snapshot.CONDITIONS, "fetched_at").orderBy(snapshot_order())
+def scan_current(spark: SparkSession, tables: str, ordered: bool = False) -> DataFrame:
+    """The reported columns of the whole observation history.
 
+    Pass ``ordered`` to have the newest first, for display; that sorts the whole history.
+    """
+    rows = read_table(spark, tables, WEATHER_CURRENT).select("city", "fetch_id", *snapshot.CONDITIONS, "fetched_at")
+    return rows.orderBy(snapshot_order()) if ordered else rows
 
-def scan_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The reported columns of the whole forecast history, by city and date."""
-    return _forecast(spark, tables).orderBy("city", "forecast_date", *FORECAST_ORDER)
+
+def scan_forecast(spark: SparkSession, tables: str, ordered: bool = False) -> DataFrame:
+    """The reported columns of the whole forecast history.
+
+    Pass ``ordered`` to have them by city and date, for display; that sorts the whole history.
+    """
+    rows = _forecast(spark, tables)
+    return rows.orderBy("city", "forecast_date", *FORECAST_ORDER) if ordered else rows
 
 
 def latest_per_city(spark: SparkSession, tables: str) -> DataFrame:
