@@ -68,7 +68,9 @@ def approx_most_polled_cities(forecast: DataFrame, one_in: int = 1000) -> DataFr
     A frequent-items summary of ``2 * one_in`` counters cannot miss such a city, but also names
     innocent ones. A second scan counts only those suspects.
     """
-    suspects = forecast.freqItems(["city"], 0.5 / one_in).select(F.explode("city_freqItems").alias("city"))
+    # The tasks' summaries are merged in one place, so there is one per core instead of one per file.
+    cities = forecast.select("city").coalesce(forecast.sparkSession.sparkContext.defaultParallelism)
+    suspects = cities.freqItems(["city"], 0.5 / one_in).select(F.explode("city_freqItems").alias("city"))
     total_rows = forecast.count()
     return (
         forecast.join(F.broadcast(suspects), "city", "left_semi")

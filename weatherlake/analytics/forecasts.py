@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.analytics.daily import daily_means
 from weatherlake.functions.coercion import clock_minutes
-from weatherlake.functions.readings import FORECAST_ORDER, TIME_ORDER, in_band
+from weatherlake.functions.readings import FORECAST_ORDER, TIME_ORDER, in_band, lead_days, reports_rain
 from weatherlake.functions.times import utc_date
 from weatherlake.ingest.validation import PLAUSIBLE
 from weatherlake.operators.series import Series, max_of
@@ -27,7 +27,7 @@ def with_observed(forecast: DataFrame, current: DataFrame, *also: str) -> DataFr
         "city", F.col("obs_date").alias("forecast_date"), F.col("mean_temp_c").alias("observed_c")
     )
     paired = salted_join(plausible, observed, CITY_DATE, "left")
-    return paired.withColumn("lead_days", F.datediff("forecast_date", utc_date("fetched_at")))
+    return paired.withColumn("lead_days", lead_days())
 
 
 def forecast_accuracy(forecast: DataFrame, current: DataFrame) -> DataFrame:
@@ -73,6 +73,29 @@ def forecast_skill(forecast: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def rain_forecast_verification(forecast: DataFrame, current: DataFrame, rain_above_mm: float = 0.0) -> DataFrame:
+    """By lead time, how often rain was forecast against how often the city reported any on that UTC date.
+
+    Every revision with an amount counts, if its date has observations. ``detection_rate`` is the share
+    of the wet ones that foresaw rain, and ``false_alarm_ratio`` the share of the warnings that stayed dry.
+    """
+    observed = current.groupBy("city", utc_date("fetched_at").alias("forecast_date"))
+    calls = forecast.select(*CITY_DATE, lead_days(), (F.col("total_rain_mm") > rain_above_mm).alias("warned"))
+    warned, wet, hits, false_alarms = map(F.col, ("warned", "wet", "hits", "false_alarms"))
+    return (
+        salted_join(calls.where(warned.isNotNull()), observed.agg(F.bool_or(reports_rain()).alias("wet")), CITY_DATE)
+        .groupBy("lead_days")
+        .agg(
+            F.count_if(warned & wet).alias("hits"),
+            F.count_if(warned & ~wet).alias("false_alarms"),
+            F.count_if(~warned & wet).alias("misses"),
+            F.count_if(~warned & ~wet).alias("correct_dry"),
+        )
+        .withColumn("detection_rate", F.try_divide(hits, hits + F.col("misses")))
+        .withColumn("false_alarm_ratio", F.try_divide(false_alarms, hits + false_alarms))
+    )
+
+
 def forecast_revisions(forecast: DataFrame) -> DataFrame:
     """How the daily mean forecast for each city and date moved from its first to its last version."""
     temp = F.col("avg_temp_c")

@@ -56,6 +56,12 @@ def forecast_skill(spark: SparkSession, tables: str) -> DataFrame:
     return forecasts.forecast_skill(forecast, current)
 
 
+def rain_forecast_verification(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of the reported rain was forecast, and how many warnings were false, by lead time."""
+    current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
+    return forecasts.rain_forecast_verification(forecast, current)
+
+
 def forecast_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """How the forecast for each city and date moved between its versions, a measure of its steadiness."""
     return forecasts.forecast_revisions(read_table(spark, tables, WEATHER_FORECAST))
