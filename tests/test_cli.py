@@ -2,12 +2,16 @@ import shlex
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import hour, june, write_tables
-from tests.comparing import records
+from tests.building import body, hour, june, write_tables
+from tests.comparing import records, tuples
 from weatherlake.cli import main
-from weatherlake.schemas import LOCATIONS, WEATHER_CURRENT
-from weatherlake.sources.landing import write_landed
+from weatherlake.plans.histories import CURRENT_HISTORY, FORECAST_HISTORY
+from weatherlake.plans.reporting import PLOTTED_COLUMNS
+from weatherlake.schemas import LOCATIONS, PAYLOADS, WEATHER_CURRENT
+from weatherlake.sources.landing import read_landed, write_landed
+from weatherlake.sources.store import Store
 
 
 @pytest.fixture
@@ -81,6 +85,54 @@ def test_the_retry_list_names_the_failed_cities(command, build, tmp_path):
     assert list(pd.concat(pd.read_json(path, lines=True) for path in (tmp_path / "work").glob("*.json")).city) == ["B"]
 
 
+@pytest.mark.parametrize("issue", ["refetch", "retry --store @store"])
+def test_the_answer_to_a_retried_request_is_stored(spark, command, answer, build, tmp_path, issue):
+    write_landed(build.payloads({"error": "timeout", "body": None}), str(tmp_path / "landing" / "failed"))
+    assert command(f"{issue} --landing @landing --requests @work") == 0
+    answers = read_landed(spark, str(tmp_path / "work"), PAYLOADS).withColumn("body", F.lit(body()))
+    write_landed(answers, str(tmp_path / "landing" / "answered"))
+    assert command("ingest --landing @landing --store @store") == 0
+    assert answer("SELECT temp_c FROM weather_current") == [(31,)]
+    assert answer("SELECT fetch_id FROM payload_quarantine") == [(1,)]
+    assert command(f"{issue} --landing @landing --requests @more") == 0
+    assert read_landed(spark, str(tmp_path / "more"), PAYLOADS).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        "run --reports @reports",
+        "backfill --name june --batches 2",
+        "stream --checkpoint @progress",
+        "live --checkpoint @progress --reports @reports",
+    ],
+)
+def test_a_half_landed_run_is_seen_nowhere_and_appears_whole_once_it_closes(spark, command, build, tmp_path, load):
+    def cities_after(runs):
+        assert command(f"{load} --landing @landing --store @store --runs @{runs}") == 0
+        places = [("store", CURRENT_HISTORY), ("store", FORECAST_HISTORY)]
+        places += [("reports", table) for table in PLOTTED_COLUMNS if "--reports" in load]
+        seen = [tuples(Store(spark, str(tmp_path / folder)).read(table), "city") for folder, table in places]
+        return {"".join(sorted({city for (city,) in cities})) for cities in seen}
+
+    for name, closed_at in {"open": None, "closed": hour(7)}.items():
+        write_landed(build.runs({"fetched_at": hour(6), "closed_at": closed_at}), str(tmp_path / name))
+    payloads = build.payloads({}, *[{"city": city, "fetched_at": hour(6)} for city in "BC"]).coalesce(1)
+    write_landed(payloads.where("city < 'C'"), str(tmp_path / "landing" / "half"))
+    assert cities_after("open") == {"A"}
+    write_landed(payloads.where("city = 'C'"), str(tmp_path / "landing" / "rest"))
+    assert cities_after("closed") == {"ABC"}
+
+
+def test_histories_are_archived_and_exported_as_documents(command, answer, build, tmp_path):
+    write_tables(tmp_path, {WEATHER_CURRENT: records(build.current({}, {"fetched_at": hour(6)}))})
+    assert command("adopt --tables @ --store @store") == 0
+    assert command("archive --store @store --before 2024-07-01") == 0
+    assert answer("SELECT fetch_id FROM weather_current_archive") == [(1,)]
+    assert command("export-documents --store @store --documents @documents") == 0
+    assert (tmp_path / "documents" / "export-000001").is_dir()
+
+
 def test_reporting_on_no_data_fails_and_writes_nothing(command, tmp_path, capsys):
     assert command("report --store @store --reports @reports") == 1
     assert "empty" in capsys.readouterr().err and list(tmp_path.iterdir()) == []

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -6,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.building import hour
 from tests.comparing import tuples
-from weatherlake.plans.incremental import in_batches
+from weatherlake.plans.incremental import in_batches, near_ids
 from weatherlake.schemas import PAYLOADS, Table
 from weatherlake.session import shared_folder, work_folder
-from weatherlake.sources.landing import read_landed, write_landed
+from weatherlake.sources.landing import read_in_whole_runs, read_landed, write_landed
 from weatherlake.sources.store import Batch, Store
 
 TYPES = {"name": "string", "value": "bigint"}
@@ -142,3 +143,47 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a/"}, sparkContext=context)
     assert shared_folder(configured) == "hdfs:///a"
+
+
+def test_forty_upserts_never_rewrite_a_partition_that_they_do_not_touch(store, rows, tmp_path):
+    table = replace(STATE, partition_by=("name",))
+    store.append({table: rows(("quiet", 0), ("busy/day", 0))})
+    for value in range(1, 41):
+        store.append({table: rows(("busy/day", value))})
+    assert seen(store, table) == [("busy/day", 40), ("quiet", 0)] and len(store.loads(table)) < 12
+    assert len(list(tmp_path.rglob("name=quiet"))) == 1
+
+
+def test_small_upserts_are_merged_without_the_large_load_before_them(store, rows, monkeypatch):
+    monkeypatch.setattr("weatherlake.sources.store.MOST_LOADS", 2)
+    store.append({STATE: rows(*[(str(n), n) for n in range(5000)])})
+    (large,) = store.loads(STATE)
+    for value in (-1, -2, -3):
+        store.append({STATE: rows(("0", value))})
+    assert store.loads(STATE)[0] == large and len(store.loads(STATE)) == 2
+    assert seen(store, STATE)[:2] == [("0", -3), ("1", 1)]
+
+
+def test_the_newest_version_is_found_without_listing_them(store, monkeypatch):
+    monkeypatch.delattr("weatherlake.sources.folders.Folder.names")
+    for version in range(20):
+        assert Store(store.spark, store.root).version == version
+        store.replace({})
+
+
+@pytest.mark.parametrize("step", [1, 10**5])
+def test_one_old_id_does_not_widen_the_search_for_known_ones(spark, step):
+    recent = spark.range(10**12, 10**12 + 9000 * step, step)
+    delivery = recent.union(spark.range(5, 6))
+    near = near_ids(delivery, "id")
+    assert delivery.where(near).count() == 9001 and spark.range(6, 10**12, 10**8).where(near).isEmpty()
+
+
+def test_batches_of_landed_files_split_no_run_and_open_only_the_files_they_need(spark, build, tmp_path):
+    for name, hours in {"a [1]": [0, 0, 6], "b %20": [6, 12, 12], "c": [18, 18, 18]}.items():
+        write_landed(build.payloads(*[{"fetched_at": hour(at)} for at in hours]).coalesce(1), str(tmp_path / "next"))
+        (tmp_path / "next").rename(tmp_path / name)
+    batches = read_in_whole_runs(spark, str(tmp_path), PAYLOADS, 3)
+    runs = [sorted(at.hour for (at,) in tuples(batch, "fetched_at")) for batch in batches]
+    assert runs == [[0, 0, 6, 6], [12, 12], [18, 18, 18]]
+    assert [len(batch.inputFiles()) for batch in batches] == [2, 1, 1]

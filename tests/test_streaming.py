@@ -112,3 +112,19 @@ def test_alerts_are_raised_once_and_do_not_move_the_records(deliver, build):
     later = build.items({"temp_c": 40}, {"temp_c": 30}, {"temp_c": 20}, {"temp_c": 5}, {"city": "B", "temp_c": 50})
     alerts = tuples(deliver(job, FEED_ITEMS, later).read(items.RECORD_ALERTS), "item_id", "kind", "record_c")
     assert sorted(alerts) == [(1, "high", 20), (2, "high", 20), (4, "low", 10)]
+
+
+def test_the_standings_are_read_only_for_countries_whose_leader_fell(deliver, build, monkeypatch):
+    asked, read_matching = [], Store.read_matching
+    monkeypatch.setattr(Store, "read_matching", lambda *given: asked.extend(tuples(given[2])) or read_matching(*given))
+    feed = partial(deliver, partial(observations.stream_hottest_cities, k=1), WEATHER_CURRENT)
+
+    def readings(turn, **temps):
+        rows = [{"city": city, "country": city[0], "temp_c": temp} for city, temp in temps.items()]
+        numbered = enumerate(rows, start=10 * turn)
+        return build.current(*[row | {"fetch_id": n, "fetched_at": hour(turn)} for n, row in numbered])
+
+    feed(readings(0, X1=30, X2=20, Y1=30, Y2=20))
+    feed(readings(1, X1=31, Y2=35))
+    store = feed(readings(2, X1=10, Y1=10))
+    assert asked == [("X",)] and sorted(tuples(store.read(observations.HOTTEST_BOARD), "city")) == [("X2",), ("Y2",)]

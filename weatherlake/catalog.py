@@ -6,7 +6,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.plans import histories, maintenance, reporting
+from weatherlake.plans import histories, legacy, maintenance, reporting, retries
+from weatherlake.plans.incremental import archive_of
 from weatherlake.schemas import FEED_ITEMS, PAYLOADS, WEATHER_CURRENT
 from weatherlake.sources.store import Store
 from weatherlake.streaming import ingest, items, observations
@@ -33,6 +34,11 @@ STORED_TABLES = {
     table.name: table
     for table in (
         *histories.HISTORY_TABLES,
+        histories.HELD_PAYLOADS,
+        archive_of(histories.CURRENT_HISTORY),
+        archive_of(histories.FORECAST_HISTORY),
+        legacy.DUMP_QUARANTINE,
+        retries.RETRIES,
         *reporting.REPORT_TABLES,
         maintenance.SNAPSHOT,
         maintenance.LATEST_FORECAST,

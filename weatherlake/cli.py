@@ -2,22 +2,26 @@
 
 import argparse
 import logging
+import math
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherlake.catalog import STORED_TABLES, STREAMS, named_queries, register_views, summary
-from weatherlake.ingest.manifests import refetch_manifest, request_manifest
-from weatherlake.plans import accounting, histories, maintenance, reporting
-from weatherlake.plans.incremental import in_batches
+from weatherlake.ingest.manifests import as_run, refetch_manifest, request_manifest
+from weatherlake.plans import accounting, documents, histories, legacy, maintenance, reporting, retries
+from weatherlake.plans.archive import archive_histories
 from weatherlake.schemas import CRAWL_RUNS, FEED_ITEMS, LOCATIONS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST
-from weatherlake.session import build_session
-from weatherlake.sources.landing import read_landed, stream_landed, write_landed
+from weatherlake.session import build_session, materialize_table
+from weatherlake.sources.landing import read_in_whole_runs, read_landed, stream_landed, write_landed
 from weatherlake.sources.store import Store
 from weatherlake.sources.tables import read_table
+from weatherlake.streaming.live import catch_up_closed_runs, commit_and_report
 from weatherlake.streaming.replay import catch_up
 
 OPTIONS = {
@@ -27,11 +31,15 @@ OPTIONS = {
     "--tables": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--reports": {"required": True, "help": "folder in which the reports are published"},
     "--requests": {"required": True, "help": "new folder for the work list"},
+    "--documents": {"required": True, "help": "folder in which the documents are published"},
+    "--dump": {"required": True, "help": "folder with weather_current and weather_forecast as CSV"},
+    "--before": {"type": datetime.fromisoformat, "required": True, "help": "ISO instant before which rows are old"},
     "--locations": {"required": True, "help": "file or folder with the list of cities"},
     "--template": {"required": True, "help": "URL with {city} in place of the name"},
     "--runs": {"help": "file or folder with the scheduled runs; those not closed yet are held back"},
     "--name": {"required": True, "help": "name under which finished batches are recorded; new for each backfill"},
     "--batches": {"type": int, "required": True, "help": "number of batches to load one by one"},
+    "--max-retries": {"type": int, "default": 3, "help": "most retries of one request (default: 3)"},
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "--job": {"default": "ingest", "choices": list(STREAMS), "help": "streaming job (default: ingest)"},
     "--every": {"help": "interval between batches, such as '5 minutes' (default: catch up and stop)"},
@@ -45,20 +53,27 @@ OPTIONS = {
 def run(args: argparse.Namespace) -> None:
     """Load landed responses into the histories, then publish all reports."""
     spark = build_session()
-    payloads = read_landed(spark, args.landing, PAYLOADS, args.format)
-    reports = reporting.ingest_and_report(spark, payloads, args.store, args.reports, args.at)
+    reports = reporting.ingest_and_report(spark, _publishable(spark, args), args.store, args.reports, _instant(args))
     reporting.report_totals(reports).show(truncate=False)
 
 
 def manifest(args: argparse.Namespace) -> None:
     """Write one run's work list for the fetcher."""
     locations = read_landed(build_session(), args.locations, LOCATIONS, args.format)
-    write_landed(request_manifest(locations, args.template, args.at), args.requests)
+    write_landed(request_manifest(locations, args.template, _run_start(args)), args.requests)
 
 
 def refetch(args: argparse.Namespace) -> None:
-    """Write the work list of the cities whose newest request is worth retrying."""
-    write_landed(refetch_manifest(read_landed(build_session(), args.landing, PAYLOADS, args.format)), args.requests)
+    """Write the work list for an extra run, over the cities whose newest request is worth retrying."""
+    failures = refetch_manifest(read_landed(build_session(), args.landing, PAYLOADS, args.format))
+    write_landed(as_run(failures.select("city", "url"), "city", _run_start(args)), args.requests)
+
+
+def retry(args: argparse.Namespace) -> None:
+    """Write the work list of the failed requests that are due another attempt within their own run."""
+    store = histories.open_histories(build_session(), args.store)
+    payloads = read_landed(store.spark, args.landing, PAYLOADS, args.format)
+    write_landed(retries.issue_retries(store, payloads, args.max_retries), args.requests)
 
 
 def adopt(args: argparse.Namespace) -> None:
@@ -66,35 +81,41 @@ def adopt(args: argparse.Namespace) -> None:
     histories.adopt_histories(histories.open_histories(build_session(), args.store), args.tables)
 
 
+def import_dump(args: argparse.Namespace) -> None:
+    """Add the CSV dump of a single-machine weather database to the histories."""
+    legacy.import_dump(build_session(), args.dump, args.store)
+
+
 def ingest(args: argparse.Namespace) -> None:
     """Load landed responses into the histories."""
     store = histories.open_histories(build_session(), args.store)
-    payloads = read_landed(store.spark, args.landing, PAYLOADS, args.format)
-    if args.runs:
-        histories.load_closed_runs(store, payloads, read_landed(store.spark, args.runs, CRAWL_RUNS, args.format))
-    else:
-        histories.load_payloads(store, payloads)
+    histories.load_payloads(store, _publishable(store.spark, args))
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Load a large, complete folder of responses in batches. The same command resumes after a stop."""
+    """Load a large folder of responses in batches of whole runs. The same command resumes after a stop."""
     store = histories.open_histories(build_session(), args.store)
-    payloads = read_landed(store.spark, args.landing, PAYLOADS, args.format)
-    histories.backfill(store, f"{args.name}/{args.batches}", in_batches(payloads, "fetch_id", args.batches))
+    crawl_runs = materialize_table(_runs(store.spark, args)) if args.runs else None
+    deliveries = read_in_whole_runs(store.spark, args.landing, PAYLOADS, args.batches, args.format)
+    # Finished batches are skipped only while the files and the open runs are the same.
+    job = f"{args.name}/{args.batches}/{sum(len(delivery.inputFiles()) for delivery in deliveries)}"
+    if args.runs:
+        job += f"/{histories.unfinished_runs(crawl_runs).agg(F.bit_xor(F.xxhash64('fetched_at'))).first()[0]}"
+        deliveries = [histories.without_open_runs(delivery, crawl_runs) for delivery in deliveries]
+    histories.backfill(store, job, deliveries)
 
 
 def ingest_items(args: argparse.Namespace) -> None:
     """Load landed feed items into the histories."""
     store = histories.open_histories(build_session(), args.store)
-    histories.load_items(store, read_landed(store.spark, args.landing, FEED_ITEMS, args.format))
+    histories.load_items(store, _items(store.spark, args))
 
 
 def merge_items(args: argparse.Namespace) -> None:
     """Merge landed feed items into the snapshot, the latest forecasts and the daily summary."""
     spark = build_session()
     current, forecast = (read_table(spark, args.tables, table) for table in (WEATHER_CURRENT, WEATHER_FORECAST))
-    items = read_landed(spark, args.landing, FEED_ITEMS, args.format)
-    maintenance.merge_into_derived_tables(Store(spark, args.store), items, current, forecast)
+    maintenance.merge_into_derived_tables(Store(spark, args.store), _items(spark, args), current, forecast)
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -102,18 +123,43 @@ def stream(args: argparse.Namespace) -> None:
     spark = build_session()
     source, job = STREAMS[args.job]
     rows = stream_landed(spark, args.landing, source, args.format, args.files_per_batch)
-    writer = job(rows, Store(spark, args.store))
-    if args.every:
-        writer.trigger(processingTime=args.every).start(checkpointLocation=args.checkpoint).awaitTermination()
+    store = Store(spark, args.store)
+    if args.runs and args.job != "ingest":
+        raise ValueError("only the ingest stream can hold back open runs")
+    if args.runs:
+        _repeat(spark, lambda: catch_up_closed_runs(rows, _runs(spark, args), store, args.checkpoint), args.every)
+    elif args.every:
+        job(rows, store).trigger(processingTime=args.every).start(checkpointLocation=args.checkpoint).awaitTermination()
     else:
-        catch_up(writer, args.checkpoint)
+        catch_up(job(rows, store), args.checkpoint)
+
+
+def live(args: argparse.Namespace) -> None:
+    """Stream landed responses into the histories as their runs close, and keep the reports up to date."""
+    spark = build_session()
+
+    def turn() -> None:
+        commit_and_report(
+            spark,
+            landing=args.landing,
+            runs=args.runs,
+            root=args.store,
+            reports=args.reports,
+            checkpoint=args.checkpoint,
+            at=_instant(args),
+            file_format=args.format,
+            files_per_batch=args.files_per_batch,
+        )
+
+    _repeat(spark, turn, args.every)
 
 
 def report(args: argparse.Namespace) -> None:
     """Publish all reports from the histories."""
     store = Store(build_session(), args.store)
     current, forecast = histories.scan_current(store), histories.scan_forecast(store)
-    reporting.report_totals(reporting.build_reports(current, forecast, args.reports, args.at)).show(truncate=False)
+    reports = reporting.build_reports(current, forecast, args.reports, _instant(args))
+    reporting.report_totals(reports).show(truncate=False)
 
 
 def accounts(args: argparse.Namespace) -> None:
@@ -126,6 +172,18 @@ def compact(args: argparse.Namespace) -> None:
     histories.open_histories(build_session(), args.store).compact(*histories.HISTORY_TABLES)
 
 
+def archive(args: argparse.Namespace) -> None:
+    """Move the old rows that no report needs from the histories to their archives."""
+    archive_histories(Store(build_session(), args.store), args.before)
+
+
+def export_documents(args: argparse.Namespace) -> None:
+    """Publish one JSON document per city, with its current conditions and its forecast line."""
+    store = Store(build_session(), args.store)
+    cities = documents.city_documents(histories.scan_current(store), histories.scan_forecast(store))
+    documents.export_documents(cities, args.documents)
+
+
 def copy_by_day(args: argparse.Namespace) -> None:
     """Copy the observations into a table with a folder per day and one row per city and run."""
     store = Store(build_session(), args.store)
@@ -158,6 +216,49 @@ def queries(args: argparse.Namespace) -> None:
         print(f"{name:32}{summary(function)}")
 
 
+def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_landed(spark, args.runs, CRAWL_RUNS, args.format)
+
+
+def _publishable(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The landed payloads, without those of open runs if the runs are given."""
+    # The runs are read first: one that closed after the files were listed could lack its last ones.
+    crawl_runs = materialize_table(_runs(spark, args)) if args.runs else None
+    payloads = read_landed(spark, args.landing, PAYLOADS, args.format)
+    return histories.without_open_runs(payloads, crawl_runs) if args.runs else payloads
+
+
+def _items(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The landed items. Loads scan them several times, so JSON is parsed once into a table of columns."""
+    items = read_landed(spark, args.landing, FEED_ITEMS, args.format)
+    return materialize_table(items) if args.format == "json" else items
+
+
+def _instant(args: argparse.Namespace) -> datetime:
+    return args.at or datetime.now(timezone.utc)
+
+
+def _run_start(args: argparse.Namespace) -> datetime:
+    """By default a run waits for the next whole second, which no earlier command can have taken."""
+    if args.at:
+        return args.at
+    now = time.time()
+    time.sleep(math.floor(now) + 1 - now)
+    return datetime.fromtimestamp(math.floor(now) + 1, timezone.utc)
+
+
+def _repeat(spark: SparkSession, turn: Callable[[], None], every: str | None) -> None:
+    """Take one ``turn``, or with an interval such as '5 minutes' go on for ever with that pause."""
+    turn()
+    while every:
+        seconds = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(every).cast("interval")) / 1e6
+        (pause,) = spark.range(1).select(seconds).first()
+        if pause is None:
+            raise ValueError(f"{every!r} is not an interval")
+        time.sleep(pause)
+        turn()
+
+
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         # By default the CSV writer trims text, but spaces are part of a city's name.
@@ -176,21 +277,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
-        subparser.set_defaults(command=command, at=datetime.now(timezone.utc))
+        subparser.set_defaults(command=command, at=None)
         return subparser
 
-    add(run, "--landing", "--format", "--store", "--reports", "--at")
+    add(run, "--landing", "--format", "--store", "--runs", "--reports", "--at")
     add(manifest, "--locations", "--format", "--template", "--requests", "--at")
-    add(refetch, "--landing", "--format", "--requests")
+    add(refetch, "--landing", "--format", "--requests", "--at")
+    add(retry, "--landing", "--format", "--store", "--requests", "--max-retries")
     add(adopt, "--tables", "--store")
+    add(import_dump, "--dump", "--store")
     add(ingest, "--landing", "--format", "--store", "--runs")
-    add(backfill, "--landing", "--format", "--store", "--name", "--batches")
+    add(backfill, "--landing", "--format", "--store", "--runs", "--name", "--batches")
     add(ingest_items, "--landing", "--format", "--store")
     add(merge_items, "--landing", "--format", "--store", "--tables")
-    add(stream, "--job", "--landing", "--format", "--store", "--checkpoint", "--every", "--files-per-batch")
+    streamed = ["--landing", "--format", "--store", "--checkpoint", "--every", "--files-per-batch"]
+    add(stream, "--job", *streamed, "--runs")
+    add(live, *streamed, "--reports", "--at").add_argument("--runs", required=True, **OPTIONS["--runs"])
     add(report, "--store", "--reports", "--at")
     add(accounts, "--store", "--output", "--output-format")
     add(compact, "--store")
+    add(archive, "--store", "--before")
+    add(export_documents, "--store", "--documents")
     add(copy_by_day, "--store")
     add(export, "--store", "--output", "--output-format").add_argument("table", choices=STORED_TABLES, metavar="table")
     add(sql, "--store", "--output", "--output-format").add_argument("statement")

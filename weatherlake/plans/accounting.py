@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlake.functions.readings import FORECAST_ORDER, snapshot_order
 from weatherlake.ingest.payloads import BAD_JSON, REQUEST_FAILED
 from weatherlake.plans.histories import (
     CURRENT_HISTORY,
@@ -86,6 +87,24 @@ def city_holdings(store: Store) -> DataFrame:
     )
 
 
+def city_control_totals(store: Store) -> DataFrame:
+    """Per city, figures by which to compare two copies of the histories: counts, text lengths and what reports show."""
+    current, forecast = store.read(CURRENT_HISTORY), store.read(FORECAST_HISTORY)
+    observed = current.groupBy("city").agg(
+        F.count("*").alias("observations"),
+        F.count_if(F.col("weather_desc").isNull()).alias("null_descriptions"),
+        F.sum(F.octet_length("weather_desc")).alias("description_bytes"),
+        F.min_by(F.struct("fetched_at", "temp_c"), F.struct(*snapshot_order())).alias("newest"),
+    )
+    point = F.struct(F.col("forecast_date").alias("last_forecast_date"), "avg_temp_c")
+    foreseen = forecast.groupBy("city").agg(
+        F.count("*").alias("forecasts"),
+        F.min_by(point, F.struct(-F.unix_date("forecast_date"), *FORECAST_ORDER)).alias("last"),
+    )
+    counts = ("observations", "forecasts", "null_descriptions", "description_bytes")
+    return observed.join(foreseen, "city", "full").select("city", *counts, "newest.*", "last.*").fillna(0, counts)
+
+
 def item_contributions(store: Store) -> DataFrame:
     """Each city's rows in the histories, and how many of them came from feed items."""
     from_item = F.col("item_id").isNotNull()

@@ -20,7 +20,7 @@ from weatherlake.ingest.payloads import (
 )
 from weatherlake.ingest.validation import PLAUSIBLE, Limits, check_forecast_dates, check_observations
 from weatherlake.plans.incremental import not_yet_stored
-from weatherlake.schemas import FEED_ITEMS, WEATHER_CURRENT, WEATHER_FORECAST, Table
+from weatherlake.schemas import FEED_ITEMS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Batch, Store
 from weatherlake.sources.tables import table_path
@@ -42,12 +42,16 @@ PAYLOAD_QUARANTINE = Table(
         "part": "string",
         "content_json": "string",
     },
+    sort_by=("fetch_id",),
 )
 
 ITEM_QUARANTINE = replace(FEED_ITEMS.with_columns(reason="string"), name="item_quarantine")
 
 HISTORY_TABLES = (CURRENT_HISTORY, FORECAST_HISTORY, PAYLOAD_QUARANTINE, ITEM_QUARANTINE)
 
+# Where a stream, which sees each file only once, keeps the payloads of runs that have not closed.
+HELD_PAYLOADS = replace(PAYLOADS, name="held_payloads")
+
 
 def open_histories(spark: SparkSession, root: str) -> Store:
     """The store at ``root``, with the history and quarantine tables created if they are absent."""
@@ -76,6 +80,10 @@ def load_payloads(store: Store, payloads: DataFrame, batch: Batch | None = None,
 
     A rejected observation does not keep the same response's forecasts out.
     """
+    store.append(_new_rows(store, payloads, limits), batch)
+
+
+def _new_rows(store: Store, payloads: DataFrame, limits: Limits = PLAUSIBLE) -> dict[Table, DataFrame]:
     fetches = materialize(once_per_fetch(flatten_payloads(payloads)))
     observations = check_observations(extract_current(fetches), limits)
     forecasts = check_forecast_dates(extract_forecast(fetches))
@@ -89,7 +97,7 @@ def load_payloads(store: Store, payloads: DataFrame, batch: Batch | None = None,
         FORECAST_HISTORY: forecasts.accepted.withColumn("item_id", F.lit(None)),
         PAYLOAD_QUARANTINE: refused.hint("rebalance"),
     }
-    store.append(not_yet_stored(store, rows, fetches, "fetch_id"), batch)
+    return not_yet_stored(store, rows, fetches, "fetch_id")
 
 
 def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limits: Limits = PLAUSIBLE) -> None:
@@ -107,7 +115,26 @@ def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limit
 
 def load_closed_runs(store: Store, payloads: DataFrame, crawl_runs: DataFrame) -> None:
     """Load all payloads except those of unfinished runs. Once such a run closes, the next call adds it whole."""
-    load_payloads(store, payloads.join(unfinished_runs(crawl_runs), "fetched_at", "left_anti"))
+    load_payloads(store, without_open_runs(payloads, crawl_runs))
+
+
+def without_open_runs(payloads: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    return payloads.join(unfinished_runs(crawl_runs), "fetched_at", "left_anti")
+
+
+def load_or_hold(store: Store, payloads: DataFrame, runs: DataFrame, batch: Batch | None = None) -> None:
+    """Load a delivery that will not be offered again. Its payloads of these ``runs`` are only held in the store."""
+    rows = _new_rows(store, payloads.join(runs, "fetched_at", "left_anti"))
+    store.append(rows | {HELD_PAYLOADS: payloads.join(runs, "fetched_at", "left_semi")}, batch)
+
+
+def release_held(store: Store, open_runs: DataFrame) -> None:
+    """Move the held payloads of all runs but the ``open_runs`` to the histories, in one step."""
+    held = store.read(HELD_PAYLOADS)
+    released = held.join(open_runs, "fetched_at", "left_anti")
+    if not released.isEmpty():
+        still_held = held.join(open_runs, "fetched_at", "left_semi")
+        store.append(_new_rows(store, released), replacing={HELD_PAYLOADS: still_held})
 
 
 def unfinished_runs(crawl_runs: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Bring stored tables up to date from a delivery, writing only what it changes."""
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
+from dataclasses import replace
+from functools import reduce
+from itertools import chain, count, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +15,32 @@ from weatherlake.schemas import Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
 
+# A delivery's ids are summed up in at most this many buckets, and those in at most so many ranges.
+MOST_ID_BUCKETS = 4096
+MOST_ID_RANGES = 16
 
-def id_range(delivery: DataFrame, id_column: str) -> Column:
-    """A filter for the ids from a delivery's lowest to its highest.
+# Ids that differ in no more than these low bits are too close for file statistics to tell apart.
+ID_BUCKET_BITS = 6
 
-    Ids rise with arrival, so with it a scan skips nearly all of a long history by file statistics.
+
+def near_ids(delivery: DataFrame, id_column: str) -> Column:
+    """A filter of a few ranges that hold all of a delivery's ids and leave out the widest gaps between them.
+
+    Ids rise with arrival, so with it a scan skips nearly all of a long history by file statistics,
+    even if the delivery has some old rows.
     """
-    return F.col(id_column).between(*delivery.agg(F.min(id_column), F.max(id_column)).first())
+    ids = F.col(id_column)
+    for bits in count(ID_BUCKET_BITS, 8):
+        ends = delivery.where(ids.isNotNull()).groupBy(F.shiftright(ids, min(bits, 63))).agg(F.min(ids), F.max(ids))
+        buckets = sorted(ends.limit(MOST_ID_BUCKETS + 1).collect())
+        if len(buckets) <= MOST_ID_BUCKETS:
+            break
+    if not buckets:
+        return F.lit(False)
+    gaps = [(high, low) for (_, _, high), (_, low, _) in pairwise(buckets) if low - high > 1 << ID_BUCKET_BITS]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_ID_RANGES - 1]
+    edges = sorted([buckets[0][1], *chain(*widest), buckets[-1][2]])
+    return reduce(or_, map(ids.between, edges[::2], edges[1::2]))
 
 
 def in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]:
@@ -32,20 +54,28 @@ def in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]
     return [rows.where(in_range) for in_range in ranges]
 
 
+def archive_of(table: Table) -> Table:
+    """Where the rows lie that have been moved out of ``table``."""
+    return replace(table, name=f"{table.name}_archive")
+
+
 def not_yet_stored(
     store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str, shared_ids: bool = False
 ) -> dict[Table, DataFrame]:
-    """For each table, the candidates from ``delivery`` whose ``id_column`` it does not hold yet.
+    """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet.
 
     Pass ``shared_ids`` if any number of candidates may have the same id.
     """
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
-    in_range = id_range(delivery, id_column)
+    in_range = near_ids(delivery, id_column)
     skewed = shared_ids and bool(heavy_keys(delivery, [id_column]))
 
     def new_rows(table: Table, rows: DataFrame) -> DataFrame:
-        held = store.read(table).where(in_range).select(id_column).distinct()
+        stored = store.read(table)
+        if store.has_table(archive_of(table)):
+            stored = stored.union(store.read(archive_of(table)))
+        held = stored.where(in_range).select(id_column).distinct()
         if skewed:
             return salted_join(rows, held, [id_column], "left_anti")
         return rows.join(held, id_column, "left_anti")
@@ -60,7 +90,7 @@ def first_seen(
 
     A copy may come however late, so ids must be remembered for ever. A table does that in a
     compressed column, where a stream's own deduplication would keep them all in operator state.
-    If ``rows`` are costly, pass the ``delivery`` that they were made from, to take the ids' range from.
+    If ``rows`` are costly, pass the ``delivery`` that they were made from, to take the ids' ranges from.
     """
     distinct = {seen: one_per_key(rows, [id_column])}
     return materialize(not_yet_stored(store, distinct, rows if delivery is None else delivery, id_column)[seen])

@@ -12,7 +12,7 @@ from weatherlake.functions.readings import obs_date, snapshot_order
 from weatherlake.ingest.items import once_per_item, refused_items, valid_forecasts, valid_observations
 from weatherlake.operators.ranking import Order, first_per_key
 from weatherlake.plans.histories import ITEM_QUARANTINE
-from weatherlake.plans.incremental import folded_in, id_range, not_yet_stored, winners
+from weatherlake.plans.incremental import folded_in, near_ids, not_yet_stored, winners
 from weatherlake.schemas import WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
@@ -103,7 +103,7 @@ def refresh_daily_summary(store: Store, items: DataFrame, current: DataFrame) ->
     observations = valid_observations(items).select(
         "item_id", "fetch_id", "city", "fetched_at", "temp_c", "humidity", "wind_speed_kmh"
     )
-    summarised = current.where(id_range(items, "fetch_id")).select("fetch_id")
+    summarised = current.where(near_ids(items, "fetch_id")).select("fetch_id")
     uncounted = once_per_item(observations).join(summarised, "fetch_id", "left_anti")
     fresh = materialize(not_yet_stored(store, {SUMMARISED_ITEMS: uncounted}, items, "item_id")[SUMMARISED_ITEMS])
     days = folded_in(store, DAILY_SUMMARY, _as_day_partials(fresh), _add_up_days)

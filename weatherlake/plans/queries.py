@@ -4,11 +4,11 @@ Each works in a new folder under the shared one, so the input tables stay untouc
 """
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.plans import accounting, histories, maintenance, reporting
+from weatherlake.plans import accounting, archive, documents, histories, maintenance, reporting
 from weatherlake.plans.incremental import in_batches
 from weatherlake.plans.maintenance import LATEST_FORECAST, SNAPSHOT
 from weatherlake.reports.queries import GENERATED_AT
@@ -20,6 +20,8 @@ from weatherlake.sources.tables import on_all_cores, read_payloads, read_table
 
 BATCHES = 3
 
+ARCHIVE_CUTOFF = datetime(2024, 6, 12, tzinfo=timezone.utc)
+
 
 def ingest_and_report(spark: SparkSession, tables: str, at: datetime = GENERATED_AT) -> DataFrame:
     """Extend both histories with the payloads, publish all reports, and return the trend report."""
@@ -128,10 +130,25 @@ def compact_observation_history(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.compaction_totals(store, current)
 
 
+def archive_old_history(spark: SparkSession, tables: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the old rows that no report needs to archives, and count both sides day by day."""
+    store = _given_histories(spark, tables)
+    archive.archive_histories(store, cutoff)
+    return archive.archive_totals(Store(spark, store.root))
+
+
+def export_city_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish a JSON document per city with its conditions and forecast line, and return the points as read back."""
+    current, forecast = read_table(spark, tables, WEATHER_CURRENT), read_table(spark, tables, WEATHER_FORECAST)
+    output = work_folder(spark, "documents")
+    documents.export_documents(documents.city_documents(current, forecast), output)
+    return documents.document_points(documents.read_documents(spark, output))
+
+
 class _StoreThatStops(Store):
     """Lets one load through, then gives up on the next one's forecasts while its observations get written."""
 
-    def write_load(self, table: Table, rows: DataFrame) -> str:
+    def write_load(self, table: Table, rows: DataFrame) -> list[str]:
         if table == histories.FORECAST_HISTORY and self.loads(table):
             raise InterruptedError(f"stopped before writing {table.name}")
         return super().write_load(table, rows)

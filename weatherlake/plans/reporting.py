@@ -12,7 +12,7 @@ from weatherlake.reports.dashboard import report_dashboard
 from weatherlake.reports.snapshot import latest_per_city
 from weatherlake.schemas import METRICS, Table
 from weatherlake.session import concurrently, materialize
-from weatherlake.sources.store import Store
+from weatherlake.sources.store import Batch, Store
 
 TEMP_COMPARISON = Table(
     "report_temp_comparison",
@@ -82,8 +82,10 @@ class NoObservationsError(ValueError):
     """There is nothing to report on."""
 
 
-def build_reports(current: DataFrame, forecast: DataFrame, output: str, at: datetime) -> Store:
-    """Replace all reports in the store at ``output`` in one step, and return that store.
+def build_reports(
+    current: DataFrame, forecast: DataFrame, output: str, at: datetime, batch: Batch | None = None
+) -> Store:
+    """Replace all reports in the store at ``output``, and record ``batch``, in one step. Returns that store.
 
     Without any observation it fails before writing, and earlier reports stay as they are.
     """
@@ -100,7 +102,7 @@ def build_reports(current: DataFrame, forecast: DataFrame, output: str, at: date
         DASHBOARD: partial(report_dashboard, snapshot, forecast, at),
     }
     reports = Store(current.sparkSession, output)
-    reports.replace(dict(zip(makers, concurrently(reports.spark, list(makers.values())))))
+    reports.replace(dict(zip(makers, concurrently(reports.spark, list(makers.values())))), batch)
     return reports
 
 

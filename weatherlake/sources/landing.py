@@ -1,5 +1,10 @@
 """Folders through which fetchers get their work lists and land their responses, by default as JSON lines."""
 
+import re
+from bisect import bisect_left
+from itertools import accumulate, pairwise
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,39 @@ def read_landed(spark: SparkSession, folder: str, table: Table, file_format: str
     return spark.read.schema(table.ddl).options(**READ_OPTIONS).format(file_format).load(folder)
 
 
+def read_in_whole_runs(
+    spark: SparkSession, folder: str, table: Table, batches: int, file_format: str = "json"
+) -> list[DataFrame]:
+    """All rows under ``folder`` in at most ``batches`` of similar size, oldest first, none of which splits a run.
+
+    One pass finds each file's span of ``fetched_at``, and a batch then opens only the files that
+    reach into its own. The same files are always cut in the same places.
+    """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
+    # A row without a time must reach some load, which then refuses it.
+    run = F.coalesce(F.unix_micros("fetched_at"), F.lit(0))
+    spans = read_landed(spark, folder, table, file_format).groupBy(F.col("_metadata.file_path").alias("uri"))
+    files = spans.agg(F.min(run).alias("first"), F.max(run).alias("last"), F.count("*").alias("rows")).collect()
+    if not files:
+        return []
+    files.sort(key=lambda file: file.last)
+    rows_so_far = list(accumulate(file.rows for file in files))
+    ends = {files[bisect_left(rows_so_far, rows_so_far[-1] * part / batches)].last for part in range(1, batches + 1)}
+
+    def between(after: int, last: int) -> DataFrame:
+        paths = [_literal_path(file.uri) for file in files if file.first <= last and file.last > after]
+        rows = spark.read.schema(table.ddl).options(**READ_OPTIONS).format(file_format).load(paths)
+        return rows.where((run > after) & (run <= last))
+
+    return [between(*span) for span in pairwise([min(file.first for file in files) - 1, *sorted(ends)])]
+
+
+def _literal_path(uri: str) -> str:
+    """The path that makes a reader open just the file at ``uri``, even if its name looks like a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def stream_landed(
     spark: SparkSession,
     folder: str,

@@ -4,7 +4,7 @@ Plain Parquet has no transaction across folders, but a reader must never see a r
 without its forecasts. So Spark writes every load to a folder of its own, and the load counts only
 once a manifest lists it::
 
-    <root>/<table>/load=<version>-<attempt>/part-*.parquet
+    <root>/<table>/load=<version>-<attempt>/[<partition>/]part-*.parquet
     <root>/_manifests/<version>.json
 
 A job that dies before its manifest leaves folders that nobody reads, and can simply run again.
@@ -15,6 +15,8 @@ store at a time; a writer that finds itself overtaken fails instead of publishin
 import json
 import logging
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -33,7 +35,7 @@ LOAD = "load"
 # Versions are padded to this width, so that names sort by age.
 VERSION_DIGITS = 10
 
-# Loads are merged once a table has more than this many, so that frequent appends do not slow reads.
+# Loads are merged once a table, or one partition of it, has more than this many, so that reads stay fast.
 MOST_LOADS = 32
 
 # In an append-only table, a load of this size is not worth rewriting.
@@ -54,9 +56,14 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        names = self._manifests.names()
-        empty = {"version": 0, "loads": {}, "finished": {}}
-        self._manifest = json.loads(self._manifests.read_text(names[-1])) if names else empty
+        self._manifest = {"version": 0, "loads": {}, "finished": {}}
+        if version := self._newest_version():
+            self._manifest = json.loads(self._manifests.read_text(f"{_padded(version)}.json"))
+
+    @property
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._manifest["version"]
 
     def has_table(self, table: Table) -> bool:
         return table.name in self._manifest["loads"]
@@ -71,16 +78,29 @@ class Store:
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The published rows of ``table``; for a table with a key, those of each key's newest load.
 
-        ``keys`` narrows such a table to the keys in it before the loads are reconciled.
+        ``keys`` narrows such a table to the keys in it before the loads are reconciled. Partitions
+        with a single load need no reconciling.
         """
-        rows = self._rows_of(table, self.loads(table))
-        if keys is not None:
-            rows = rows.join(keys.select(*table.key), list(table.key), "left_semi")
-        if table.key and len(self.loads(table)) > 1:
-            version = F.substring(LOAD, 1, VERSION_DIGITS).cast("bigint")
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(version.desc()))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(table.columns)
+        settled, layered = [], []
+        for loads in _by_partition(self.loads(table)).values():
+            (layered if table.key and len(loads) > 1 else settled).extend(loads)
+
+        def narrowed(loads: Sequence[str]) -> DataFrame:
+            rows = self._rows_of(table, loads)
+            return rows if keys is None else rows.join(keys.select(*table.key), list(table.key), "left_semi")
+
+        parts = [narrowed(settled).select(table.columns)] if settled or not layered else []
+        if layered:
+            parts.append(_newest_per_key(table, narrowed(layered)))
+        return reduce(DataFrame.union, parts)
+
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a table with a key that agree with one of ``wanted`` in its columns.
+
+        Only the keys that have ever had such a row are reconciled.
+        """
+        candidates = self._rows_of(table, self.loads(table)).join(wanted, wanted.columns, "left_semi")
+        return self.read(table, keys=candidates).join(wanted, wanted.columns, "left_semi")
 
     def ensure_tables(self, *tables: Table) -> None:
         """Create the tables that do not exist yet. Those that do keep their rows."""
@@ -95,40 +115,50 @@ class Store:
 
         The files must stay as they are until the table is next compacted.
         """
-        if filled := [table.name for table in paths if self.loads(table)]:
-            raise ValueError(f"only empty tables can adopt files, not {', '.join(filled)}")
+        if unfit := [table.name for table in paths if self.loads(table) or table.partition_by]:
+            raise ValueError(f"only empty tables without partitions can adopt files, not {', '.join(unfit)}")
         self._publish({table.name: [Folder(self.spark, path).full_path()] for table, path in paths.items()})
 
-    def append(self, additions: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
+    def append(
+        self,
+        additions: Mapping[Table, DataFrame],
+        batch: Batch | None = None,
+        replacing: Mapping[Table, DataFrame] | None = None,
+    ) -> None:
         """Add rows to several tables, and record ``batch`` as finished, in one step.
 
-        For a table with a key this is an upsert.
+        For a table with a key this is an upsert. ``replacing`` gives other tables new contents in the same step.
         """
-        written = self._write_all(additions)
-        self._publish({table.name: [*self.loads(table), load] for table, load in written.items()}, batch)
+        written = self._write_all({**additions, **(replacing or {})})
+        kept = {table: self.loads(table) for table in additions}
+        self._publish({table.name: kept.get(table, []) + loads for table, loads in written.items()}, batch)
         for table in additions:
-            if len(self.loads(table)) > MOST_LOADS:
-                self._merge_loads(table)
+            self._merge_loads(table)
 
     def replace(self, contents: Mapping[Table, DataFrame], batch: Batch | None = None) -> None:
         """Give several tables new contents, and record ``batch`` as finished, in one step."""
-        self._publish({table.name: [load] for table, load in self._write_all(contents).items()}, batch)
+        self._publish({table.name: loads for table, loads in self._write_all(contents).items()}, batch)
 
     def compact(self, *tables: Table) -> None:
         """Rewrite each table as a single load, so that reads open fewer files."""
-        self.replace({table: self.read(table) for table in tables})
+        contents = {table: self.read(table) for table in tables}
+        self.replace({table: rows.sort(*table.sort_by) if table.sort_by else rows for table, rows in contents.items()})
 
-    def write_load(self, table: Table, rows: DataFrame) -> str:
-        """Write ``rows`` to a new, still unpublished folder of ``table`` and return its name."""
-        load = f"{LOAD}={self._next_version()}-{uuid.uuid4().hex}"
+    def write_load(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a new, still unpublished folder of ``table``, and name it or its partitions."""
+        load = f"{LOAD}={_padded(self.version + 1)}-{uuid.uuid4().hex}"
         rows = rows.selectExpr(*[_as_declared(table, column) for column in table.columns])
         if table.partition_by:
             # Few, well-sized files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder(table)}/{load}")
-        return load
+        folders = [load]
+        for _ in table.partition_by:
+            inside = {folder: Folder(self.spark, f"{self._folder(table)}/{folder}").names() for folder in folders}
+            folders = [f"{folder}/{name}" for folder, names in inside.items() for name in names]
+        return folders
 
-    def _write_all(self, rows: Mapping[Table, DataFrame]) -> dict[Table, str]:
+    def _write_all(self, rows: Mapping[Table, DataFrame]) -> dict[Table, list[str]]:
         writes = [partial(self.write_load, table, table_rows) for table, table_rows in rows.items()]
         return dict(zip(rows, concurrently(self.spark, writes)))
 
@@ -137,39 +167,81 @@ class Store:
             nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         schema = f"{table.ddl}, {LOAD} string"
-        parts = [self.spark.read.schema(schema).parquet(adopted) for adopted in loads if "/" in adopted]
-        if folders := [f"{self._folder(table)}/{name}" for name in loads if "/" not in name]:
+        parts = [self.spark.read.schema(schema).parquet(adopted) for adopted in loads if not _is_own(adopted)]
+        if folders := [f"{self._folder(table)}/{name}" for name in loads if _is_own(name)]:
             parts.append(self.spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*folders))
         return reduce(DataFrame.unionByName, parts)
 
     def _merge_loads(self, table: Table) -> None:
-        """Drop the superseded rows of a table with a key. Of any other, rewrite only a run of small loads."""
-        older, newest = self.loads(table)[:-MOST_LOADS], self.loads(table)[-MOST_LOADS:]
+        """Rewrite some of the newest loads of each partition that has too many. Other partitions are not touched."""
+        crowded = [loads for loads in _by_partition(self.loads(table)).values() if len(loads) > MOST_LOADS]
+        if merged := [load for loads in crowded for load in self._worth_merging(table, loads)]:
+            rows = self._rows_of(table, merged)
+            rewritten = self.write_load(table, _newest_per_key(table, rows) if table.key else rows)
+            self._publish({table.name: [load for load in self.loads(table) if load not in merged] + rewritten})
+
+    def _worth_merging(self, table: Table, loads: list[str]) -> list[str]:
+        """Of an append-only table, a run of small loads. Of one with a key, the newest two at least.
+
+        An older load of the latter joins in only once those after it have as many bytes, so a large
+        table is not rewritten for the sake of small changes.
+        """
         folder = Folder(self.spark, self._folder(table))
-        if table.key:
-            self.compact(table)
-        elif all(folder.bytes_in(load) < LARGE_LOAD_BYTES for load in newest):
-            self._publish({table.name: [*older, self.write_load(table, self._rows_of(table, newest))]})
+        if not table.key:
+            newest = loads[-MOST_LOADS:]
+            return newest if all(folder.bytes_in(load) < LARGE_LOAD_BYTES for load in newest) else []
+        sizes = [folder.bytes_in(load) for load in loads]
+        outgrown = (place for place in range(len(loads) - 2) if sizes[place] <= sum(sizes[place + 1 :]))
+        return loads[next(outgrown, -2) :]
 
     def _publish(self, loads: dict[str, list[str]], batch: Batch | None = None) -> None:
         manifest = {
-            "version": self._manifest["version"] + 1,
+            "version": self.version + 1,
             "loads": self._manifest["loads"] | loads,
             "finished": self._manifest["finished"] | ({batch.job: batch.number} if batch else {}),
         }
         draft = f"_draft-{uuid.uuid4().hex}"
         self._manifests.write_text(draft, json.dumps(manifest))
-        self._manifests.move_in(f"{self._manifests.path}/{draft}", f"{self._next_version()}.json")
+        self._manifests.move_in(f"{self._manifests.path}/{draft}", f"{_padded(self.version + 1)}.json")
         self._manifest = manifest
         logger.info("published version %d of %s: %s", manifest["version"], self.root, ", ".join(loads))
 
-    def _next_version(self) -> str:
-        return str(self._manifest["version"] + 1).zfill(VERSION_DIGITS)
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a few probes find the last of any number of them."""
+
+        def is_absent(version: int) -> bool:
+            return not self._manifests.holds(f"{_padded(version)}.json")
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
 
+def _padded(version: int) -> str:
+    return str(version).zfill(VERSION_DIGITS)
+
+
+def _is_own(load: str) -> bool:
+    return load.startswith(f"{LOAD}=")
+
+
+def _by_partition(loads: Sequence[str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for load in loads:
+        groups[load.partition("/")[2] if _is_own(load) else ""].append(load)
+    return groups
+
+
+def _newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    version = F.substring(LOAD, 1, VERSION_DIGITS).cast("bigint")
+    age = F.rank().over(Window.partitionBy(*table.key).orderBy(version.desc()))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).select(table.columns)
+
+
 def _as_declared(table: Table, column: str) -> str:
     value = f"CAST({column} AS {table.types[column]})"
     if column in table.required:

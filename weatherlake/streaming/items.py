@@ -19,9 +19,9 @@ from weatherlake.ingest.items import (
     without_nan,
 )
 from weatherlake.operators.ranking import first_per_key
-from weatherlake.operators.skew import salted_join
+from weatherlake.operators.skew import HeavyKeys, heavy_keys, salted_join, two_sided_join
 from weatherlake.plans.histories import scan_current
-from weatherlake.plans.incremental import first_seen, folded_in, id_range, not_yet_stored
+from weatherlake.plans.incremental import first_seen, folded_in, near_ids, not_yet_stored
 from weatherlake.schemas import FEED_ITEMS, Table
 from weatherlake.session import materialize_table
 from weatherlake.sources.store import Batch, Store
@@ -123,18 +123,20 @@ def stream_observation_vs_forecast(items: DataFrame, store: Store) -> DataStream
     A pair is written by the batch that brings its second half, and therefore once.
     """
 
-    def paired(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
+    def paired(observations: DataFrame, forecasts: DataFrame, heavy: HeavyKeys) -> DataFrame:
         observed = observations.where(is_tagged(CURRENT)).select("fetch_id", "item_id", "city", "temp_c")
         bands = forecasts.where(is_tagged(FORECAST)).select(
             "fetch_id", F.col("item_id").alias("forecast_item_id"), "min_temp_c", "max_temp_c"
         )
         inside = in_band(F.col("temp_c"), F.col("min_temp_c"), F.col("max_temp_c"))
-        return observed.join(bands, "fetch_id").withColumn("in_band", inside)
+        return two_sided_join(observed, bands, ["fetch_id"], heavy).withColumn("in_band", inside)
 
     def pair_batch(halves: DataFrame, batch: Batch) -> None:
         fresh = first_seen(store, PAIRABLE_ITEMS, halves, "item_id")
-        earlier = store.read(PAIRABLE_ITEMS).where(id_range(fresh, "fetch_id"))
-        pairs = paired(fresh, fresh.unionByName(earlier)).unionByName(paired(earlier, fresh))
+        earlier = store.read(PAIRABLE_ITEMS).where(near_ids(fresh, "fetch_id"))
+        both = fresh.unionByName(earlier)
+        heavy = heavy_keys(both, ["fetch_id"])
+        pairs = paired(fresh, both, heavy).unionByName(paired(earlier, fresh, heavy))
         store.append({OBSERVED_VS_FORECAST: pairs, PAIRABLE_ITEMS: fresh}, batch)
 
     pairable = items.where(is_valid_observation() | (is_tagged(FORECAST) & (F.col("day_idx") == 0)))

@@ -13,7 +13,7 @@ from weatherlake.operators.ranking import top_per_group
 from weatherlake.plans.incremental import with_stored
 from weatherlake.reports.snapshot import CONDITIONS, latest_per_city
 from weatherlake.schemas import WEATHER_CURRENT, Table
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 from weatherlake.sources.store import Batch, Store
 from weatherlake.streaming.sink import once_per_batch
 
@@ -23,6 +23,7 @@ LIVE_CONDITIONS = Table(
 CITY_STANDINGS = Table(
     "city_standings", WEATHER_CURRENT.types_of("city", "fetch_id", "fetched_at", "country", "temp_c"), key=("city",)
 )
+LEADING_CITIES = Table("leading_cities", CITY_STANDINGS.types)
 HOTTEST_BOARD = Table(
     "hottest_board",
     {"country": "string", "city_rank": "int", **WEATHER_CURRENT.types_of("city", "temp_c", "fetched_at")},
@@ -44,17 +45,33 @@ def stream_latest(observations: DataFrame, store: Store) -> DataStreamWriter:
 def stream_hottest_cities(observations: DataFrame, store: Store, k: int = 5) -> DataStreamWriter:
     """Publish, after each batch, the ``k`` cities of each country that are hottest by their newest observation.
 
-    All cities are kept, not only the leaders: when a leader cools, a silent city may have to move up.
+    A batch's cities are merged into the old board. All cities are kept as well, and are looked at only
+    for the countries in which a leader has cooled or left, since a silent city may then move up.
     """
 
     def publish_board(cities: DataFrame, batch: Batch) -> None:
-        store.append({CITY_STANDINGS: cities.withColumn("country", country_or_blank())})
-        board = top_per_group(store.read(CITY_STANDINGS), ["country"], hottest_first(), k, "city_rank")
-        store.replace({HOTTEST_BOARD: board}, batch)
+        changed = materialize_table(cities.withColumn("country", country_or_blank()).select(CITY_STANDINGS.columns))
+        store.append({CITY_STANDINGS: changed})
+        leaders = store.read(LEADING_CITIES)
+        contenders = changed.union(leaders.join(changed, "city", "anti"))
+        vacated = materialize_table(_vacated_countries(leaders, changed))
+        if not vacated.isEmpty():
+            everyone = store.read_matching(CITY_STANDINGS, vacated)
+            contenders = contenders.join(vacated, "country", "anti").unionByName(everyone)
+        board = materialize(top_per_group(contenders, ["country"], hottest_first(), k, "city_rank"))
+        store.replace({HOTTEST_BOARD: board, LEADING_CITIES: board}, batch)
 
     return once_per_batch(latest_per_city(observations, ["country", "temp_c"]), store, publish_board)
 
 
+def _vacated_countries(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The countries in which one of the ``leaders`` now ranks lower than it did, or is no longer."""
+    standing = F.struct(*hottest_first()).cast("struct<heat: double, age: bigint, fetch_id: bigint>")
+    now = changed.select("city", F.col("country").alias("country_now"), standing.alias("standing_now"))
+    fallen = (F.col("country_now") != F.col("country")) | (F.col("standing_now") > standing)
+    return leaders.join(now, "city").where(fallen).select("country").distinct()
+
+
 def stream_reporting_sessions(
     observations: DataFrame, store: Store, gap: timedelta = timedelta(hours=30)
 ) -> DataStreamWriter:
