@@ -27,9 +27,10 @@ def test_sample_tables(spark, sample_tables, name):
 
 @pytest.mark.usefixtures("heavy_keys_split", "unusual_session")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_tables, name):
+def test_awkward_tables(spark, awkward_tables, stored_frames, name):
     result = QUERIES[name](spark, awkward_tables)
-    assert_plan_scales(result)
+    for step in [*stored_frames, result]:
+        assert_plan_scales(step)
     assert_matches_sql(result, name, awkward_tables)
 
 
