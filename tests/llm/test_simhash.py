@@ -83,6 +83,14 @@ def test_links_connect_exactly_what_close_pairs_do(build, monkeypatch, distance,
     assert groups_of(prints, tuples(links)) == groups_of(prints, close_pairs(prints, distance))
 
 
+def test_a_crowded_cell_is_parted_within_its_task_and_loses_no_link(build, monkeypatch):
+    monkeypatch.setattr(simhash, "COMPARED_MEMBERS", 12)
+    prints = {bits >> 40 for bits in chains(1, [9, 11, 13])}
+    assert len(simhash._finer_grids(np.array(sorted(prints)).view(np.uint64), 3)) == 4
+    links = fingerprint_links(build.frame([(bits,) for bits in prints], fingerprint="bigint"), 3, 10_000)
+    assert groups_of(prints, tuples(links)) == groups_of(prints, close_pairs(prints, 3))
+
+
 def test_fingerprints_with_equal_counts_are_still_told_apart(build):
     prints = {signed(int("".join(parts) + "0" * 40, 2)) for parts in product(["010101", "101010"], repeat=4)}
     assert fingerprint_links(build.frame([(bits,) for bits in prints], fingerprint="bigint"), 4, 99).isEmpty()

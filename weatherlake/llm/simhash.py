@@ -32,12 +32,17 @@ LOWER_BITS = 0x5555555555555555
 MOST_GRID_AXES = 16
 LEAST_GRID_AXES = 2
 
+# A cell with more members than a task should hold is laid out again by a shuffle. Within a task, the
+# same is done for a cell with more members than are worth comparing.
+CELL_ROWS = 500_000
+COMPARED_MEMBERS = 2048
+
 SHINGLES_AT_ONCE = 1 << 15
 MEMBERS_AT_ONCE = 200_000
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_rows: int = 4096
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """One row per document: ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``.
 
@@ -46,7 +51,7 @@ def near_duplicates(
     included, have fingerprint zero and are linked like any other. Repeated rows each get their row.
     A row with a null id takes part but names no component, so one of only such rows has a null name.
     Other columns are ignored, and an empty table gives no rows. ``cell_rows`` bounds the
-    fingerprints that are compared with each other; it does not alter the result.
+    fingerprints that have to meet in one task; it does not alter the result.
     """
     prints = docs.select("doc_id", fingerprint(docs.sparkSession, shingle_words).alias("fingerprint"))
     grouped = _with_least_of_component(prints, F.col("doc_id"), max_distance, cell_rows)
@@ -54,7 +59,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_rows: int = 4096
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, with all its columns unchanged.
 
@@ -199,26 +204,51 @@ def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
 
 def _spanning_links(members: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """At most one edge per fingerprint of these whole cells, however many of their pairs are close."""
-    cells, points, prints = (members[name].to_numpy() for name in ("cell", "point", "fingerprint"))
-    names, nodes = np.unique(prints, return_inverse=True)
-    root = np.arange(len(names))
-
-    def close(values: np.ndarray, left: np.ndarray, offset: int) -> np.ndarray:
-        return left[np.bitwise_count((values[left] ^ values[left + offset]).view(np.uint64)) <= max_distance]
-
-    # Residents come first in their cell. All of them at once look at the member that is ``offset`` rows on.
-    followers = np.searchsorted(cells, cells, side="right") - np.arange(len(cells)) - 1
-    residents = np.flatnonzero(~members["visitor"].to_numpy(zero_copy_only=False))
-    found, found_count = [], 0
-    last_offset = followers[residents].max(initial=0)
-    for offset in range(1, last_offset + 1):
-        residents = residents[followers[residents] >= offset]
-        within_range = close(points, residents, offset)
-        verified = close(prints, within_range, offset)
-        found.append(nodes[np.stack([verified, verified + offset])])
-        found_count += len(verified)
-        if found_count > len(root) or offset == last_offset:
-            root = joined_roots(root, np.hstack(found))
-            found, found_count = [], 0
+    cells, points, prints = (members[name].to_numpy().view(np.uint64) for name in ("cell", "point", "fingerprint"))
+    visitors = members["visitor"].to_numpy(zero_copy_only=False)
+    names, nodes = np.unique(prints.view(np.int64), return_inverse=True)
+    root, found, found_count = np.arange(len(names)), [], 0
+    for pairs in _range_join(np.arange(len(cells)), cells, points, visitors, max_distance):
+        found.append(nodes[pairs[:, np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= max_distance]])
+        found_count += found[-1].shape[1] + 1
+        if found_count > len(root):
+            root, found, found_count = joined_roots(root, np.hstack(found)), [], 0
+    if found:
+        root = joined_roots(root, np.hstack(found))
     linked = root != np.arange(len(root))
     return pa.record_batch({"a": names[linked], "b": names[root[linked]]})
+
+
+def _range_join(
+    rows: np.ndarray, cells: np.ndarray, points: np.ndarray, visitors: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """Batches of the pairs of ``rows`` that share a cell and whose points are within Manhattan ``max_distance``.
+
+    All four arrays are in the order of the cells, with the residents of each before its visitors.
+    """
+    ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells))
+    sizes = np.diff(ends, prepend=0)
+    followers = np.repeat(ends, sizes) - np.arange(len(cells)) - 1
+    for end, size in zip(ends[sizes > COMPARED_MEMBERS], sizes[sizes > COMPARED_MEMBERS]):
+        for axes in _finer_grids(points[end - size : end], max_distance):
+            followers[end - size : end] = 0
+            order = end - size + np.argsort(points[end - size : end] & axes, kind="stable")
+            yield from _range_join(rows[order], points[order] & axes, points[order], visitors[order], max_distance)
+
+    # All residents at once look at the member that is ``offset`` places on.
+    residents = np.flatnonzero(~visitors)
+    for offset in range(1, followers[residents].max(initial=0) + 1):
+        residents = residents[followers[residents] >= offset]
+        within = residents[np.bitwise_count(points[residents] ^ points[residents + offset]) <= max_distance]
+        if len(within):
+            yield rows[np.stack([within, within + offset])]
+
+
+def _finer_grids(points: np.ndarray, max_distance: int) -> list[np.uint64]:
+    """Masks of axes such that close points agree under one of them; none if that would not halve the pairs."""
+    shifts = 2 * np.arange(SEGMENTS, dtype=np.uint64)
+    spread = np.bitwise_count(points[:: 1 + len(points) // 256, None] >> shifts & np.uint64(3)).std(axis=0)
+    by_spread = np.uint64(3) << shifts[np.argsort(-spread)]
+    grids = [np.bitwise_or.reduce(by_spread[grid :: max_distance + 1]) for grid in range(max_distance + 1)]
+    pairs = sum((np.unique(points & axes, return_counts=True)[1] ** 2).sum() for axes in grids)
+    return grids if 2 * pairs <= len(points) ** 2 else []
