@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.llm.mixing import Recipe, cyclic_weights
-from weatherlake.llm.packing import pack_pieces
+from weatherlake.llm.packing import assemble_sequences, pack_pieces
 from weatherlake.llm.texts import tokenizer_file
 from weatherlake.llm.tokenizing import token_pieces
 
@@ -46,5 +46,14 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    pieces = _token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """One row per training sequence, with its token ids and the pieces that they come from."""
+    return assemble_sequences(pack_pieces(_token_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
