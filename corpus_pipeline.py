@@ -5,6 +5,9 @@ tables. All but the last return rows of their input, with all columns unchanged;
 passes through all of them. The operators' docstrings say more on nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlake.llm import production
@@ -12,7 +15,7 @@ from weatherlake.llm.exact_dedup import drop_exact_duplicates
 from weatherlake.llm.language_id import keep_identified, train_language_profiles
 from weatherlake.llm.mixing import mixed_documents
 from weatherlake.llm.simhash import drop_near_duplicates
-from weatherlake.session import materialize_table
+from weatherlake.session import build_session, materialize_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read again."""
     rows = production.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         rows = materialize_table(stage(spark, rows, sf_dir))
     return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the training sequences themselves, with their token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    production.training_sequences(run(build_session(), args.tables, STAGES[:-1])).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
