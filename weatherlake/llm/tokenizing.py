@@ -1,6 +1,7 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.llm.texts import binaries, bytes_of, cut, edges_of, per_text, places_within, text_for_tasks
+from weatherlake.llm.texts import as_list, binaries, bytes_of, cut, edges_of, per_text, places_within, text_for_tasks
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -18,7 +19,13 @@ PIECES = "array<struct<piece: int, start: bigint, length: bigint, token_ids: bin
 
 # A task forgets the words that it has encoded once they have this many characters.
 CACHED_CHARACTERS = 4_000_000
-WORDS_AT_ONCE = 2048
+
+# Byte-level vocabularies spell a byte that is a space or not printable with the next free character from 256 on.
+HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+SPELLING = {byte: 256 + place for place, byte in enumerate(HIDDEN_BYTES)}
+
+# Below this code point, recent versions of Unicode agree on what is a letter.
+STABLE_LETTERS_END = "\u0800"
 
 # The kinds of byte that decide where a text may be cut. UNSURE ones may begin a white-space character.
 OTHER, LETTER, PUNCTUATION, SPACE, UNSURE = range(5)
@@ -70,12 +77,13 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        splitter = self.tokenizer.pre_tokenizer
+        self.model, splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.by_word = (
             self.tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
         self.cache: dict[str, bytes] = {}
         self.cached_characters = 0
@@ -87,18 +95,18 @@ class _Encoder:
         data, edges = bytes_of(texts)
         fragments = cut(data, edges, _safe_cuts(data, edges) & self.by_word)
         words = fragments.values.view(pa.large_string()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        unseen = [word for word in distinct if word not in self.cache]
-        for start in range(0, len(unseen), WORDS_AT_ONCE):
-            self._learn(unseen[start : start + WORDS_AT_ONCE])
-        ids, id_edges = bytes_of(pa.array([self.cache[word] for word in distinct], pa.binary()).take(words.indices))
+        encoded = [self.cache.get(word) or self._learn(word) for word in as_list(words.dictionary)]
+        ids, id_edges = bytes_of(pa.array(encoded, pa.binary()).take(words.indices))
         return ids.view(TOKEN_ID), id_edges[fragments.text_edges] // TOKEN_ID.itemsize
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        self.cache.update(zip(words, binaries(np.array(encoding.ids, TOKEN_ID), edges).to_pylist()))
-        self.cached_characters += sum(map(len, words))
+    def _learn(self, word: str) -> bytes:
+        if self.by_word and word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < STABLE_LETTERS_END):
+            # The split pattern leaves such a word whole, and running it would take most of the time.
+            ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(SPELLING))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self.cached_characters += len(word)
+        return self.cache.setdefault(word, struct.pack(f"<{len(ids)}I", *ids))
 
 
 def _safe_cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
