@@ -122,7 +122,8 @@ def _with_least_of_component(prints: DataFrame, value: Column, max_distance: int
     linked = materialize_table(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("least").alias("least"))
     offers = salted_join(linked.drop("least"), leaders, ["component"]).drop("component").unionByName(distinct)
-    return salted_join(prints, offers.groupBy("fingerprint").agg(F.min("least").alias("least")), ["fingerprint"])
+    least = materialize_table(offers.groupBy("fingerprint").agg(F.min("least").alias("least")))
+    return salted_join(prints, least, ["fingerprint"])
 
 
 def _bounded_cells(everyone: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
