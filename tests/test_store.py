@@ -154,6 +154,14 @@ def test_forty_upserts_never_rewrite_a_partition_that_they_do_not_touch(store, r
     assert len(list(tmp_path.rglob("name=quiet"))) == 1
 
 
+def test_a_manifest_that_names_a_partitioned_load_as_a_whole_is_still_reconciled(store, rows):
+    table = replace(STATE, partition_by=("name",))
+    first, _ = store.write_load(table, rows(("a", 1), ("b", 2)))
+    store._publish({table.name: [first.partition("/")[0]]})
+    store.append({table: rows(("a", 3))})
+    assert seen(store, table) == [("a", 3), ("b", 2)]
+
+
 def test_small_upserts_are_merged_without_the_large_load_before_them(store, rows, monkeypatch):
     monkeypatch.setattr("weatherlake.sources.store.MOST_LOADS", 2)
     store.append({STATE: rows(*[(str(n), n) for n in range(5000)])})

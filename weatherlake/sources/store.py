@@ -73,7 +73,8 @@ class Store:
 
     def loads(self, table: Table) -> list[str]:
         """What ``table`` is made of, oldest first: the names of its own folders, or the path of adopted files."""
-        return self._manifest["loads"].get(table.name, [])
+        listed = self._manifest["loads"].get(table.name, [])
+        return [folder for load in listed for folder in self._partitions_of(table, load)]
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The published rows of ``table``; for a table with a key, those of each key's newest load.
@@ -152,8 +153,12 @@ class Store:
             # Few, well-sized files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder(table)}/{load}")
+        return self._partitions_of(table, load)
+
+    def _partitions_of(self, table: Table, load: str) -> list[str]:
+        """The partition folders in ``load``, or itself if it has none. Older manifests name only whole loads."""
         folders = [load]
-        for _ in table.partition_by:
+        for _ in table.partition_by[load.count("/") :]:
             inside = {folder: Folder(self.spark, f"{self._folder(table)}/{folder}").names() for folder in folders}
             folders = [f"{folder}/{name}" for folder, names in inside.items() for name in names]
         return folders
