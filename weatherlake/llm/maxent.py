@@ -12,7 +12,7 @@ told apart by their counts. Those stay in a table that grows with the corpus and
 import heapq
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The exponential of this still fits a single-precision float.
 LARGEST_LOGIT = 60.0
 
-TOKENS_AT_ONCE = 1 << 15
+TOKENS_AT_ONCE = 1 << 14
 TOKENS_PER_GRADIENT = 3_000_000
 GRADIENT_BLOCKS = 256
 
@@ -80,17 +80,18 @@ class ClassSoftmax:
             total[tokens] += np.log10(odds.ravel()[chosen].astype(np.float64) / odds_sum)
         return total
 
-    def add_gradient(self, symbols: np.ndarray, lengths: np.ndarray, sums: np.ndarray) -> None:
-        """Add the log-likelihood's gradient, transposed, to ``sums``, and to its last line each row's uses."""
+    def add_gradient(self, symbols: np.ndarray, lengths: np.ndarray, gradient: np.ndarray, uses: np.ndarray) -> None:
+        """Add the log-likelihood's gradient to a table like the weights, and count the ``uses`` of each row."""
+        # Seen as complex numbers, two weights are added at a time.
+        pairs, pairs_per_row = gradient.view(np.complex64).ravel(), CLASS_SIZE // 2
+        columns = np.tile(np.arange(pairs_per_row), TOKENS_AT_ONCE)
         for _, rows, chosen, odds, odds_sum in self._choices(symbols, lengths):
             odds /= -odds_sum[:, None]
             odds.ravel()[chosen] += 1
-            # np.add.at is ten times slower unless both sides have the same dtype object, which a broadcast copies.
-            terms = np.ones((len(sums), len(odds)), dtype=sums.dtype)
-            terms[:-1] = odds.T
-            for line, values in zip(sums, terms):
-                for feature_rows in rows:
-                    np.add.at(line, feature_rows, values)
+            terms = odds.view(np.complex64).ravel()
+            for feature_rows in rows:
+                np.add.at(pairs, np.repeat(feature_rows * pairs_per_row, pairs_per_row) + columns[: len(terms)], terms)
+            np.add.at(uses, rows.ravel(), 1)
 
     def _choices(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of softmaxes on the way from each symbol to the outermost class.
@@ -181,14 +182,13 @@ def train_language_model(
     # A task sends a whole table of gradients, so there are no more tasks than keep the cluster busy.
     worthwhile_tasks = math.ceil((words + ends + 1) / max(steps, 1) / TOKENS_PER_GRADIENT)
     tasks = min(worthwhile_tasks, 4 * spark.sparkContext.defaultParallelism)
-    uses = np.zeros(1 << hash_bits, dtype=np.float32)
+    weights, largest_weight, uses = softmax.weights, LARGEST_LOGIT / len(features), 0
     for step in range(steps):
         batch = texts.where(F.pmod(F.xxhash64("doc_id"), steps) == step).select("text").coalesce(tasks)
-        sums = _gradient(batch, softmax)
-        uses += sums[-1]
-        moved = softmax.weights + (sums[:-1] * (learning_rate / (uses + caution))).T
-        largest = LARGEST_LOGIT / len(features)
-        softmax = replace(softmax, weights=np.ascontiguousarray(moved.clip(-largest, largest)))
+        gradient, new_uses = np.hsplit(_gradient(batch, softmax), [CLASS_SIZE])
+        uses += new_uses
+        weights += gradient * (learning_rate / (uses + caution))
+        weights.clip(-largest_weight, largest_weight, out=weights)
     return LanguageModel(softmax, counts, words + ends, distinct_words + (ends > 0))
 
 
@@ -282,35 +282,40 @@ def _share(rows: DataFrame, softmax: ClassSoftmax) -> Broadcast:
 
 
 def _gradient(texts: DataFrame, softmax: ClassSoftmax) -> np.ndarray:
-    """What ``add_gradient`` gives for all ``texts``. It is summed in blocks, so only one table is fetched."""
+    """The gradient over all ``texts``, with the uses as a last column. Tasks sum it in blocks; one table is fetched."""
     shared = _share(texts, softmax)
-    shape = (CLASS_SIZE + 1, len(softmax.weights))
+    shape = (len(softmax.weights), CLASS_SIZE + 1)
+
+    def as_row(number: int, block: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"block": [number], "sums": [block.astype(np.float32).tobytes()]})
+
+    def blocks_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        for number, block in zip(rows["block"].to_pylist(), rows["sums"]):
+            yield number, np.frombuffer(block.as_buffer(), np.float32)
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sums = ClassSoftmax(**shared.value), np.zeros(shape)
+        # Single precision is faster, but would lose small terms in a long task, so it serves a slice at a time.
+        of_slice, uses = np.zeros_like(current.weights), np.zeros(len(sums), dtype=np.int64)
         for batch in batches:
             for text_slice in slices(batch["text"]):
-                # Single precision is faster, but would stop counting in a long task.
-                slice_sums = np.zeros(shape, dtype=np.float32)
-                current.add_gradient(*current.encode(text_slice)[:2], slice_sums)
-                sums += slice_sums
-        for number, block in enumerate(np.hsplit(sums, GRADIENT_BLOCKS)):
-            if block.any():
-                yield pa.record_batch({"block": [number], "sums": [block.astype(np.float32).tobytes()]})
+                current.add_gradient(*current.encode(text_slice)[:2], of_slice, uses)
+                sums[:, :-1] += of_slice
+                of_slice.fill(0)
+        sums[:, -1] = uses
+        yield from (as_row(*numbered) for numbered in enumerate(np.vsplit(sums, GRADIENT_BLOCKS)) if numbered[1].any())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for number, block in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(block.as_buffer(), np.float32).astype(float)
-        for number, total in totals.items():
-            yield pa.record_batch({"block": [number], "sums": [total.astype(np.float32).tobytes()]})
+            for number, block in blocks_in(batch):
+                totals[number] = totals.get(number, 0) + block.astype(np.float64)
+        yield from (as_row(*numbered) for numbered in totals.items())
 
     schema = "block bigint, sums binary"
-    blocks = texts.mapInArrow(in_task, schema).repartition("block").mapInArrow(add_up, schema).collect()
+    summed = texts.mapInArrow(in_task, schema).repartition("block").mapInArrow(add_up, schema).toArrow()
     shared.destroy()
-    sums = np.zeros(shape, dtype=np.float32)
-    views = np.hsplit(sums, GRADIENT_BLOCKS)
-    for number, block in blocks:
-        views[number][:] = np.frombuffer(block, np.float32).reshape(len(sums), -1)
-    return sums
+    table = np.zeros(shape, dtype=np.float32)
+    for number, block in blocks_in(summed):
+        table.reshape(GRADIENT_BLOCKS, -1)[number] = block
+    return table
