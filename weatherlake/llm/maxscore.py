@@ -79,7 +79,10 @@ def top_k_search(queries: DataFrame, vectors: DataFrame, k: int, *, block_postin
 
 
 class InvertedIndex:
-    """One shard's postings, by term and then by row. Rows are numbered in the order of their ids."""
+    """One shard's postings, by term and then by row. Rows are numbered in the order of their ids.
+
+    A list that has most of the rows is also kept as a column with a weight for each, which needs no searching.
+    """
 
     def __init__(self, shard: pa.Table):
         shard = shard.sort_by("vec_id")
@@ -94,6 +97,9 @@ class InvertedIndex:
         self.edges = edges_of(lengths)
         self.highest = np.maximum.reduceat(self.weights, self.edges[:-1])
         self.lowest = np.minimum.reduceat(self.weights, self.edges[:-1])
+        self.columns = {}
+        for number in np.flatnonzero(2 * lengths > len(self.ids)):
+            self.columns[number] = self._probe(number, np.arange(len(self.ids)))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the shard's ``k`` best rows."""
@@ -140,10 +146,15 @@ class InvertedIndex:
 
     def _traverse(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
         for number, weight in zip(lists, weights):
-            rows, row_weights = self._postings(number)
-            np.add.at(scores, rows, weight * row_weights)
+            if number in self.columns:
+                scores += weight * self.columns[number]
+            else:
+                rows, row_weights = self._postings(number)
+                np.add.at(scores, rows, weight * row_weights)
 
     def _probe(self, number: int, wanted: np.ndarray) -> np.ndarray:
+        if number in self.columns:
+            return self.columns[number].take(wanted)
         rows, weights = self._postings(number)
         places = rows.searchsorted(wanted)
         return weights.take(places, mode="clip") * (rows.take(places, mode="clip") == wanted)
