@@ -24,8 +24,8 @@ VISITORS_PER_SITE = 16
 # Within a task, groups of this many sites are compared with the visitors on their rim.
 SITES_PER_LEAF = 48
 
-# A median needs three values in the middle, and a tail on either side.
-MIDDLE_VALUES = 5
+# A cell with no more visits than this is not worth handing to Python.
+FEW_VISITS = 64
 
 # Each subdivision halves a cell's side this often, so finer cells nest exactly.
 HALVINGS = 2
@@ -49,11 +49,11 @@ def tally_within(
     Returns ``keys``, ``axes``, ``value`` and ``count``.
 
     Equal points are counted once up front. Each then visits the grid cells around it. A cell's sites
-    and visitors are packed into one row of arrays, so no row is made for a pair. A cell too crowded
+    and visitors are packed into one row of arrays, so no pair is ever shuffled. A cell too crowded
     for that is subdivided first, and the visitors that reach all of a subcell merge into one count per value.
 
     For a median, pass ``middle_only``. Each site's middle two or three values stay exact, but the rest
-    are counted as minus or plus infinity, which leaves a site at most ``MIDDLE_VALUES`` rows.
+    may be counted as minus or plus infinity, which leaves a site at most ``FEW_VISITS`` rows.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
@@ -122,7 +122,20 @@ class _Search:
         )
         kinds = dict(visits.dtypes) | dict(sites.dtypes)
         schema = ", ".join(f"{name} {kinds[name]}" for name in [*keys, *axes, value, "count"])
-        return packed.mapInArrow(tally_cells, schema)
+        sparse = F.size("visits") <= FEW_VISITS
+        return self._tally_sparse(packed.where(sparse)).union(packed.where(~sparse).mapInArrow(tally_cells, schema))
+
+    def _tally_sparse(self, packed: DataFrame) -> DataFrame:
+        visit = F.col("visit")
+        distance = length(F.col(axis) - visit[axis] for axis in self.axes)
+        return (
+            packed.select(*self.cell, "visits", F.inline("sites"))
+            .withColumn("visit", F.explode("visits"))
+            .where(distance.isNull() | (distance <= self.radius))
+            .groupBy(*self.cell, *self.axes, visit[self.value].alias(self.value))
+            .agg(F.sum(visit["count"]).alias("count"))
+            .drop(*cell_columns(self.axes))
+        )
 
     def descend(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
         """Pass ``visits`` on to the subcells that they reach. ``sites`` already lie in those."""

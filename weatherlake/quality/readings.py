@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weatherlake.functions.geo import chord_km, is_placed, position_km
 from weatherlake.functions.readings import TIME_ORDER
 from weatherlake.ingest.validation import PLAUSIBLE, Limits
-from weatherlake.operators.proximity import MIDDLE_VALUES, tally_within
+from weatherlake.operators.proximity import FEW_VISITS, tally_within
 from weatherlake.operators.quantiles import value_at, with_positions
 from weatherlake.operators.ranking import first_per_key
 from weatherlake.operators.series import Series
@@ -109,7 +109,7 @@ def neighbour_temperature_check(
 
     neighbours = F.col("total") - 1
     middles = (
-        with_positions(around, site, "temp_c", most_values=MIDDLE_VALUES)
+        with_positions(around, site, "temp_c", most_values=FEW_VISITS)
         .where(neighbours >= max(min_neighbours, 1))
         .groupBy(site)
         .agg(
