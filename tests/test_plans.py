@@ -69,6 +69,23 @@ def test_each_history_skips_only_the_fetches_that_it_holds(store, build, tmp_pat
     assert ids(store, ITEM_QUARANTINE, "item_id") == [3]
 
 
+@pytest.mark.parametrize("skewed", [False, True])
+def test_a_late_forecast_day_joins_its_stored_fetch_once(store, build, request, skewed):
+    if skewed:
+        request.getfixturevalue("heavy_keys_split")
+
+    def day(item_id, day_idx, date, fetch_id=7):
+        place = {"fetch_id": fetch_id, "day_idx": day_idx, "forecast_date": str(june(date))}
+        return {"item_id": item_id, "item_type": "forecast", **place}
+
+    histories.load_items(store, build.items(day(1, 0, 1), day(2, None, 2)))
+    known_place, known_dates = day(3, 0, 9), [day(4, None, 1), day(5, None, 2)]
+    late = [day(6, 1, 1), day(7, 2, 2), day(8, None, 3), day(9, 0, 1, fetch_id=8)]
+    for _ in range(2):
+        histories.load_items(store, build.items(known_place, *known_dates, *late * 4))
+        assert ids(store, FORECAST_HISTORY, "item_id") == [1, 2, 6, 7, 8, 9]
+
+
 def test_a_run_appears_in_both_histories_once_it_closes(store, build):
     payloads = build.payloads({}, {"fetched_at": hour(6)}, {"fetched_at": hour(6)})
     histories.load_closed_runs(store, payloads, build.runs({"fetched_at": hour(6)}))

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.ingest.items import once_per_item, route_items
+from weatherlake.ingest.items import RoutedItems, once_per_item, route_items
 from weatherlake.ingest.payloads import (
     extract_current,
     extract_forecast,
@@ -19,7 +19,8 @@ from weatherlake.ingest.payloads import (
     once_per_fetch,
 )
 from weatherlake.ingest.validation import PLAUSIBLE, Limits, check_forecast_dates, check_observations
-from weatherlake.plans.incremental import not_yet_stored
+from weatherlake.operators.skew import heavy_keys, salted_join
+from weatherlake.plans.incremental import near_ids, not_yet_stored, with_archive
 from weatherlake.schemas import FEED_ITEMS, PAYLOADS, WEATHER_CURRENT, WEATHER_FORECAST, Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Batch, Store
@@ -103,16 +104,33 @@ def _new_rows(store: Store, payloads: DataFrame, limits: Limits = PLAUSIBLE) ->
 def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limits: Limits = PLAUSIBLE) -> None:
     """Route a delivery of tagged items to the histories.
 
-    An item is skipped if its history already holds its fetch, so deliver a fetch's forecast days
-    together.
+    An observation is skipped if its fetch is stored, and a forecast only if its own day is. So the
+    days of one fetch may come in different deliveries.
     """
     routed = route_items(items, limits)
-    accepted = {CURRENT_HISTORY: routed.observations, FORECAST_HISTORY: routed.forecasts}
-    new = not_yet_stored(store, accepted, items, "fetch_id", shared_ids=True)
+    new = _new_items(store, routed, items)
     refused = not_yet_stored(store, {ITEM_QUARANTINE: once_per_item(routed.refused)}, items, "item_id")
     store.append({table: once_per_item(rows) for table, rows in new.items()} | refused, batch)
 
 
+def _new_items(store: Store, routed: RoutedItems, delivery: DataFrame) -> dict[Table, DataFrame]:
+    """The accepted items that are not stored yet. A day is known by its place in its fetch, or else by its date."""
+    if not (store.loads(CURRENT_HISTORY) or store.loads(FORECAST_HISTORY)):
+        return {CURRENT_HISTORY: routed.observations, FORECAST_HISTORY: routed.forecasts}
+    by_place = F.struct("fetch_id", "day_idx", F.lit(None).cast("date").alias("forecast_date"))
+    by_date = F.struct("fetch_id", F.lit(None).cast("int").alias("day_idx"), "forecast_date")
+    days = routed.forecasts.withColumn("day", F.when(F.col("day_idx").isNull(), by_date).otherwise(by_place))
+
+    in_range = near_ids(delivery, "fetch_id")
+    current, forecast = (with_archive(store, table).where(in_range) for table in (CURRENT_HISTORY, FORECAST_HISTORY))
+    held_days = forecast.select(F.explode(F.array(by_place, by_date)).alias("day"))
+    join = salted_join if heavy_keys(delivery, ["fetch_id"]) else DataFrame.join
+    return {
+        CURRENT_HISTORY: join(routed.observations, current.select("fetch_id").distinct(), ["fetch_id"], "left_anti"),
+        FORECAST_HISTORY: join(days, held_days.distinct(), ["day"], "left_anti").drop("day"),
+    }
+
+
 def load_closed_runs(store: Store, payloads: DataFrame, crawl_runs: DataFrame) -> None:
     """Load all payloads except those of unfinished runs. Once such a run closes, the next call adds it whole."""
     load_payloads(store, without_open_runs(payloads, crawl_runs))

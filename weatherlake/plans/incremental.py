@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.ranking import Order, first_per_key, one_per_key
-from weatherlake.operators.skew import heavy_keys, salted_join
 from weatherlake.schemas import Table
 from weatherlake.session import materialize
 from weatherlake.sources.store import Store
@@ -59,28 +58,24 @@ def archive_of(table: Table) -> Table:
     return replace(table, name=f"{table.name}_archive")
 
 
+def with_archive(store: Store, table: Table) -> DataFrame:
+    """All rows ever stored in ``table``, whether they are still live or have been moved out."""
+    live = store.read(table)
+    return live.union(store.read(archive_of(table))) if store.has_table(archive_of(table)) else live
+
+
 def not_yet_stored(
-    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str, shared_ids: bool = False
+    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str
 ) -> dict[Table, DataFrame]:
-    """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet.
-
-    Pass ``shared_ids`` if any number of candidates may have the same id.
-    """
+    """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet."""
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
     in_range = near_ids(delivery, id_column)
-    skewed = shared_ids and bool(heavy_keys(delivery, [id_column]))
-
-    def new_rows(table: Table, rows: DataFrame) -> DataFrame:
-        stored = store.read(table)
-        if store.has_table(archive_of(table)):
-            stored = stored.union(store.read(archive_of(table)))
-        held = stored.where(in_range).select(id_column).distinct()
-        if skewed:
-            return salted_join(rows, held, [id_column], "left_anti")
-        return rows.join(held, id_column, "left_anti")
-
-    return {table: new_rows(table, rows) for table, rows in candidates.items()}
+
+    def held_ids(table: Table) -> DataFrame:
+        return with_archive(store, table).where(in_range).select(id_column).distinct()
+
+    return {table: rows.join(held_ids(table), id_column, "left_anti") for table, rows in candidates.items()}
 
 
 def first_seen(
