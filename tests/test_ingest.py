@@ -86,6 +86,19 @@ def test_forecast_fields_and_defaults(build):
     assert records(rows.orderBy("fetch_id").drop("fetch_id")) == [unchanged | effect for _, effect in FORECAST_CASES]
 
 
+def test_a_bare_number_in_a_text_leaf_keeps_its_spelling(build):
+    members = {
+        '"value": 1.50': "1.50",
+        '"value":-0': "-0",
+        '"value"\n :\t1E+3 ': "1E+3",
+        r'"valu\u0065": 2.0e0': "2.0e0",
+        r'"value": "a \"value\": 1.50, b : 2}"': 'a "value": 1.50, b : 2}',
+    }
+    payloads = build.payloads(*[{"body": body().replace('"value": "Sunny"', member)} for member in members])
+    rows = extract_current(flatten_payloads(payloads)).orderBy("fetch_id")
+    assert tuples(rows, "weather_desc", "temp_c") == [(text, 31.0) for text in members.values()]
+
+
 @pytest.mark.parametrize("leaves", [None, ["date"], []])
 def test_only_one_valid_object_of_the_right_shape_is_readable(build, leaves):
     readable = ["{}", " {\n} \n", '{"weather": null}', '{"weather": [null]}', '{"other": [1, {"a": "]}"}]}']

@@ -16,7 +16,7 @@ from weatherlake.functions.arrays import array_sum, first_of
 from weatherlake.functions.coercion import number, or_default, whole_number
 from weatherlake.functions.compass import compass_point
 from weatherlake.operators.ranking import one_per_key
-from weatherlake.schemas import LEAF_KEYS, MEASUREMENT_KEYS, POSITION_KEYS, WEATHER_CURRENT, responses_type
+from weatherlake.schemas import LEAF_KEYS, MEASUREMENT_KEYS, POSITION_KEYS, TEXT_KEYS, WEATHER_CURRENT, responses_type
 
 REQUEST_FAILED = "request_failed"
 BAD_JSON = "bad_json"
@@ -36,6 +36,12 @@ WRAPPER_KEY = f"wrapped_{uuid.uuid4().hex}"
 # Whatever might be an object or array under the key of a leaf: after that key, or after any key and a space.
 NESTED_LEAF = r":(?=\s*[\[{])(?:(?<=\s:)|" + "|".join(f'(?<="{key}":)' for key in LEAF_KEYS) + ")"
 
+# The same for a bare number under the key of a leaf that is kept as text.
+NUMBER_AS_TEXT = r":(?=\s*[-\d])(?:(?<=\s:)|" + "|".join(f'(?<="{key}":)' for key in TEXT_KEYS) + ")"
+
+# A key's end and the bare number after it. In valid JSON a quote that follows a letter or digit closes a string.
+BARE_NUMBER = r'(\w"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)(?=\s*[,}])'
+
 # A key may also be spelled with escapes for its letters.
 ESCAPED_LETTER = r"\\u00[4-7]"
 
@@ -49,12 +55,12 @@ def parse_payloads(payloads: DataFrame, leaves: Collection[str] | None = None) -
     ``leaves`` names the keys whose values ``doc`` must hold, by default all. Skipping the others
     makes parsing faster and does not change which bodies are readable.
     """
-    wrapped = _wrapped_body(responses_type(leaves, seal=WRAPPER_KEY))
+    wrapped = _wrapped(_plain_body(), responses_type(leaves, seal=WRAPPER_KEY))
     doc, seal = F.get(WRAPPER_KEY, 0), F.get(WRAPPER_KEY, 1)[WRAPPER_KEY]
     readable = F.col("corrupt").isNull() & seal & doc.isNotNull()
     failure = F.when(F.col("error").isNotNull(), REQUEST_FAILED).when(readable, None).otherwise(BAD_JSON)
     # Behind a generator the body is parsed once. In a projection, every filter would parse it again.
-    return payloads.select("*", F.inline(F.array(F.when(~_has_nested_leaf(), wrapped)))).select(
+    return payloads.select("*", F.inline(F.array(wrapped))).select(
         *payloads.columns,
         failure.alias("failure"),
         F.when(failure.isNull(), doc).alias("doc"),
@@ -120,26 +126,30 @@ def first_slot_rain(slots: Column) -> Column:
     return number(or_default(first_of(slots)["precipMM"], "0"))
 
 
-def _wrapped_body(responses: str) -> Column:
+def _wrapped(body: Column, responses: str) -> Column:
     """The body parsed as the first of an array of ``responses``, whose second is a seal.
 
     Spark's parser ignores whatever follows the first value of a text. In the array, the seal comes
     second only if the body is one value and nothing else.
     """
-    text = F.concat(F.lit(f'{{"{WRAPPER_KEY}":['), F.col("body"), F.lit(f',{{"{WRAPPER_KEY}":true}}]}}'))
+    text = F.concat(F.lit(f'{{"{WRAPPER_KEY}":['), body, F.lit(f',{{"{WRAPPER_KEY}":true}}]}}'))
     return F.from_json(text, f"{WRAPPER_KEY} {responses}, corrupt string", STRICT_JSON)
 
 
-def _has_nested_leaf() -> Column:
-    """Whether a leaf holds an object or array, which Spark would read as its text.
+def _plain_body() -> Column:
+    """The body in a form whose leaves Spark reads as they were written; null if one holds an object or array.
 
-    A quick search clears nearly all bodies. The others are parsed with the leaves' own types, and
-    written out without their undeclared keys, in which form the same search is exact.
+    Spark would take such a leaf for text, and would respell a bare ``1.50`` as ``1.5``. One quick
+    search clears nearly all bodies of both. The others are parsed with the leaves' own types, and
+    written out without their undeclared keys, in which form the search for nested leaves is exact.
+    Their bare numbers are put in quotes.
     """
     body = F.col("body")
-    suspect = body.rlike(NESTED_LEAF) | (body.contains(r"\u00") & body.rlike(ESCAPED_LETTER))
-    declared_part = F.to_json(_wrapped_body(responses_type(leaf_type="variant")))
-    return F.when(suspect, declared_part.rlike(f'{NESTED_LEAF}|[{{,]"corrupt":')).otherwise(False)
+    unquoted_leaf = f':(?! ?")(?:{NESTED_LEAF.removeprefix(":")}|{NUMBER_AS_TEXT.removeprefix(":")})'
+    suspect = body.rlike(unquoted_leaf) | (body.contains(r"\u00") & body.rlike(ESCAPED_LETTER))
+    declared_part = F.to_json(_wrapped(body, responses_type(leaf_type="variant")))
+    nested = declared_part.rlike(f'{NESTED_LEAF}|[{{,]"corrupt":')
+    return F.when(~suspect, body).when(~nested, F.regexp_replace(body, BARE_NUMBER, '$1"$2"'))
 
 
 @lru_cache(maxsize=1)

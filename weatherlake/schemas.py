@@ -140,6 +140,9 @@ SLOT_KEYS = ("tempC", "humidity", "precipMM")
 
 LEAF_KEYS = tuple(dict.fromkeys((*MEASUREMENT_KEYS, *POSITION_KEYS, *DAY_KEYS, *SUN_KEYS, *SLOT_KEYS, "value")))
 
+# The leaves that are not read as numbers.
+TEXT_KEYS = ("date", *SUN_KEYS, "value")
+
 
 def responses_type(leaves: Collection[str] | None = None, leaf_type: str = "string", seal: str | None = None) -> str:
     """The type of an array of responses, with all of their arrays and objects but only the given ``leaves``.
