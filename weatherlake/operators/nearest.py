@@ -1,7 +1,7 @@
 """Exact nearest neighbours in a few dimensions, at any density and any distance."""
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -42,7 +42,7 @@ def nearest_neighbours(
 
     Any ``k`` other points prove how far a point must look at most, and its neighbours along a
     Z-order curve prove a short distance. The curve is cut into sections, in one of which each point
-    resides. A search visits the sections whose bounding box is within its reach, mostly just its
+    resides. A search visits the sections that have a bounding box within its reach, mostly just its
     own, and prunes ever smaller boxes there. Points with equal coordinates search once, together.
     """
     # Of the points at one site, only the first k + 1 by name can be anyone's neighbour.
@@ -71,7 +71,11 @@ def _distance_to(other: Column, axes: Sequence[str]) -> Column:
 
 
 def _in_sections(targets: DataFrame, axes: Sequence[str], span: tuple[float, float], k: int) -> DataFrame:
-    """Add each target's ``section``, and a ``reach`` within which ``k`` other targets lie if there are that many."""
+    """Add each target's ``section`` and ``z_cell``, and a ``reach`` that holds ``k`` others if there are that many.
+
+    The curve jumps, so one box around a section would cover much of the others. Its cells overlap no
+    others: each has the targets whose place first differs from the section's ends in the same bits.
+    """
     curve = [*_z_order(axes, span), *axes]
     along = Window.partitionBy("section").orderBy(*curve).rowsBetween(-2 * k, 2 * k)
     nearby = F.sort_array(F.transform("nearby", lambda other: _distance_to(other, axes)))
@@ -80,22 +84,29 @@ def _in_sections(targets: DataFrame, axes: Sequence[str], span: tuple[float, flo
     # The cuts come from a sample, so the sections are fixed before anything is shuffled by them.
     cut = materialize(targets.repartitionByRange(sections, *curve).withColumn("section", F.spark_partition_id()))
     surrounded = cut.withColumn("nearby", F.collect_list(F.struct(*axes)).over(along))
-    return surrounded.select(*cut.columns, reach.alias("reach"))
+    ends = (end(curve[0]).over(Window.partitionBy("section")) for end in (F.min, F.max))
+    z_cell = F.array(*[F.length(F.bin(curve[0].bitwiseXOR(end))) for end in ends])
+    return surrounded.select(*cut.columns, z_cell.alias("z_cell"), reach.alias("reach"))
 
 
 def _sections_in_reach(placed: DataFrame, axes: Sequence[str]) -> Column:
-    """The sections whose bounding box lies within a row's ``reach``. One box per section is fetched."""
+    """The sections with a cell whose bounding box lies within a row's ``reach``. Each has at most 120 to fetch."""
     corners = F.array(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
-    boxes = {section: np.array(box) for section, box in placed.groupBy("section").agg(corners).collect()}
+    cells = defaultdict(list)
+    for section, _, box in placed.groupBy("section", "z_cell").agg(corners).collect():
+        cells[section].append(box)
+    boxes = {section: np.array(own) for section, own in cells.items()}
 
     @F.arrow_udf("array<int>")
     def in_reach(*columns: pa.Array) -> pa.Array:
         reach, points = columns[0].to_numpy(), np.column_stack(columns[1:])
         low, high = (points - 2 * reach[:, None]).min(axis=0), (points + 2 * reach[:, None]).max(axis=0)
         reached = [[] for _ in reach]
-        for section, box in boxes.items():
-            if (box[0] <= high).all() and (box[1] >= low).all():
-                for row in np.flatnonzero(distances_to_box(points, box)[0] <= reach):
+        for section, own in boxes.items():
+            nearby = own[((own[:, 0] <= high) & (own[:, 1] >= low)).all(axis=1)]
+            if len(nearby):
+                apart = np.min([distances_to_box(points, box)[0] for box in nearby], axis=0)
+                for row in np.flatnonzero(apart <= reach):
                     reached[row].append(section)
         return pa.array(reached, pa.list_(pa.int32()))
 
