@@ -36,16 +36,23 @@ def test_case_and_spaces_matter_but_null_is_empty(documents):
     assert dict(bag(exact_duplicates(docs), "doc_id", "keep_id").keys()) == {1: 4, 2: 2, 3: 3, 4: 4, 5: 6, 6: 6}
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_one_unchanged_row_of_each_text_stays(odd_docs, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("weatherlake.llm.rows.BROADCAST_ROWS", broadcast_rows)
-    remaining = drop_exact_duplicates(odd_docs)
+@pytest.mark.parametrize(("digest", "salted"), [(F.xxhash64, 10**5), (often_colliding, 100), (often_colliding, 2)])
+def test_one_unchanged_row_of_each_text_stays(odd_docs, monkeypatch, digest, salted):
+    monkeypatch.setattr(exact_dedup, "SALTED_DIGESTS", salted)
+    remaining = drop_exact_duplicates(odd_docs, digest=digest)
     rows = bag(remaining)
     assert remaining.dtypes == odd_docs.dtypes and rows <= bag(odd_docs)
     expected = {(doc_id, text) for doc_id, _, _, kept, text in verdicts_by_hand(ODD_DOCUMENTS) if kept}
     assert Counter((doc_id, text or "") for doc_id, text, *_ in rows.elements()) == Counter(expected)
 
 
+def test_a_null_text_that_stays_is_still_null_and_maps_are_carried(documents):
+    docs = documents([(1, ""), (2, None), (3, "a"), (4, "a")])
+    remaining = drop_exact_duplicates(docs.withColumn("document", F.create_map(F.lit("id"), "doc_id")))
+    assert sorted(remaining.select("doc_id", "text", "document.id").collect()) == [(2, None, 2), (4, "a", 4)]
+    assert not re.search("Python|Arrow|Pandas|SortMergeJoin", physical_plan(remaining))
+
+
 def test_a_hot_text_is_merged_under_several_salts_and_no_plan_runs_python(documents, monkeypatch):
     winners, plans = [], []
     salt_winners, materialize_table = exact_dedup._salt_winners, exact_dedup.materialize_table

@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.llm.rows import keep_documents, row_key
 from weatherlake.llm.texts import text_or_empty
+from weatherlake.operators.ranking import last_per_key
 from weatherlake.operators.skew import salted_join
 from weatherlake.session import materialize_table
 
@@ -41,13 +41,24 @@ def exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, *, digest: Digest = F.xxhash64) -> DataFrame:
     """The one row that stays of each text, as ``exact_duplicates`` chooses it, with all its columns unchanged.
 
-    Of rows that agree in both id and text, any one is returned.
+    Of rows that agree in both id and text, any one is returned. The other columns travel with the
+    text through the three stages, so the winners are the result and nothing is joined back.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"), row_key().alias("row_key"))
-    return keep_documents(docs, _verdicts(texts, digest))
+    whole = docs.select(text_or_empty().alias("text"), F.struct("*").alias("document"))
+    # The document's own text is blanked, and only tells null from empty until it is put back.
+    blanked = F.col("document").withField("text", F.when(F.col("document.text").isNotNull(), ""))
+    texts = whole.select("text", blanked.alias("document"), digest(F.col("text")).alias("digest"))
+    salted = _salt_most_copied(texts, materialize_table(texts.select("digest"))).drop("count")
+
+    winners = last_per_key(salted, ["digest", "salt", "text"], ["document.doc_id"])
+    complete = winners.where(F.col("salt").isNull()).drop("salt")
+    partial = winners.where(F.col("salt").isNotNull()).drop("salt")
+    kept = complete.unionByName(last_per_key(partial, ["digest", "text"], ["document.doc_id"]))
+    restored = F.col("document").withField("text", F.concat("document.text", "text"))
+    return kept.select(restored.alias("document")).select("document.*")
 
 
 def _verdicts(texts: DataFrame, digest: Digest) -> DataFrame:
