@@ -34,7 +34,7 @@ def columns_read(plan: str) -> set[str]:
 def test_a_body_is_parsed_once_in_the_jvm_and_without_a_shuffle(spark, awkward_tables):
     fetches = flatten_payloads(read_table(spark, awkward_tables, PAYLOADS))
     plan = physical_plan(check_observations(extract_current(fetches)).accepted)
-    second_look = re.findall(r"CASE WHEN \(RLIKE\(body.*? THEN RLIKE\(.*?from_json", plan)
+    second_look = re.findall(r"CASE WHEN \(NOT RLIKE\(body.*? THEN body#\d+ WHEN NOT RLIKE\(.*?from_json", plan)
     assert plan.count("from_json") - len(second_look) == 1 and "Exchange" not in plan and "Python" not in plan
 
 
