@@ -147,6 +147,13 @@ def test_global_rank_counts_on_across_partitions(spark, skewed_rows, skewed):
     assert tuples(ranked) == [(rank, *row) for rank, row in enumerate(in_order, start=1)]
 
 
+def test_global_rank_gives_the_same_ranks_when_rows_need_not_stay_sorted(spark, skewed_rows, skewed):
+    with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = global_rank(skewed_rows, [F.desc("key"), "position"], "rank", keep_sorted=False)
+    in_order = sorted(skewed, key=lambda row: (-row[0], row[1]))
+    assert sorted(tuples(ranked)) == [(rank, *row) for rank, row in enumerate(in_order, start=1)]
+
+
 def test_top_per_group(skewed_rows, skewed):
     expected = [
         (*row, rank)

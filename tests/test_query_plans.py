@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan, tuples
 from tests.conftest import settings_changed
 from weatherlake.catalog import named_queries
 from weatherlake.ingest.payloads import extract_current, flatten_payloads, once_per_fetch
 from weatherlake.ingest.validation import check_observations
-from weatherlake.plans import histories, maintenance
+from weatherlake.operators import skew
+from weatherlake.plans import histories, legacy, maintenance
 from weatherlake.plans.incremental import not_yet_stored, with_stored
 from weatherlake.schemas import PAYLOADS
 from weatherlake.sources.store import Store
@@ -27,6 +28,14 @@ def plan_of(spark, awkward_tables):
     return lambda name: physical_plan(named_queries()[name](spark, awkward_tables))
 
 
+@pytest.fixture
+def tiny_broadcasts(spark, monkeypatch):
+    """Broadcast no more than three rows, so that small inputs take the joins meant for large ones."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def columns_read(plan: str) -> set[str]:
     return {column for schema in re.findall(r"ReadSchema: (.*)", plan) for column in re.findall(r"(\w+):", schema)}
 
@@ -82,6 +91,48 @@ def test_a_load_searches_the_history_only_within_its_own_ids(spark, awkward_tabl
     assert columns_read(plan) == {"fetch_id"}
 
 
+@pytest.mark.usefixtures("tiny_broadcasts")
+@pytest.mark.parametrize(
+    ("held", "new", "shuffled"),
+    [
+        ([2], [1, 3, 5, 7, None], False),
+        ([2, 4, 4, 6, 8], [], False),
+        ([2, 4, 4, 6, 8], [5, 5, 9, None], False),
+        ([2, 4, 4, 6, 8], [1, 3, 5, 5, 7, None], True),
+    ],
+)
+def test_a_delivery_is_shuffled_only_if_many_ids_are_held_and_many_are_new(spark, build, tmp_path, held, new, shuffled):
+    store, table = Store(spark, str(tmp_path)), histories.CURRENT_HISTORY
+    store.append({table: build.current(*[{"fetch_id": n} for n in held]).selectExpr("*", "NULL AS item_id")})
+    delivery = build.frame([("A", n) for n in held + new], city="string", fetch_id="bigint")
+    rows = not_yet_stored(store, {table: delivery}, delivery, "fetch_id", ids_first=True)[table]
+    assert ("Exchange hashpartitioning" in physical_plan(rows)) == shuffled
+    assert_same_rows(tuples(rows), [(n, "A") for n in new])
+
+
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_a_repeated_import_shuffles_no_readings_and_a_longer_dump_adds_its_new_rows(spark, stored_frames, tmp_path):
+    def import_fetches(count: int) -> Store:
+        # A dump made up for the test, with an observation and two days for each fetch.
+        at = "2024-06-01T00:00:00+00:00"
+        current = [f"{n},C{n},,,,20,,,,,,,,,{at}" for n in range(count)]
+        forecast = [f"{2 * n + day},C{n},2024-06-0{day},,,,,,,,{at}" for n in range(count) for day in (1, 2)]
+        for table, lines in {legacy.DUMPED_CURRENT: current, legacy.DUMPED_FORECAST: forecast}.items():
+            (tmp_path / table.name).write_text("\n".join([",".join(table.columns), *reversed(lines)]))
+        return legacy.import_dump(spark, str(tmp_path), str(tmp_path / "store"))
+
+    import_fetches(5)
+    stored_frames.clear()
+    import_fetches(5)
+    shuffles = [plan for plan in map(physical_plan, stored_frames) if "Exchange hashpartitioning" in plan]
+    assert columns_read("\n".join(shuffles)) == {"id", "fetch_id", "city", "fetched_at", "reason"}
+
+    store = import_fetches(6)
+    assert tuples(histories.scan_current(store).sort("fetch_id"), "city") == [(f"C{n}",) for n in range(6)]
+    days = tuples(histories.scan_forecast(store).sort("fetch_id", "day_idx"), "city", "day_idx")
+    assert days == [(f"C{n}", day) for n in range(6) for day in (0, 1)]
+
+
 def test_a_refresh_reads_only_the_folders_of_the_days_that_it_touches(spark, build, tmp_path):
     store, table = Store(spark, str(tmp_path)), maintenance.DAILY_SUMMARY
     maintenance.start_daily_summary(store, build.current({}))

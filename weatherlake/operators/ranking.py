@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 
 Order = Sequence[Column | str]
 
@@ -71,20 +71,22 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, ra
     )
 
 
-def global_rank(rows: DataFrame, order: Order, rank: str) -> DataFrame:
+def global_rank(rows: DataFrame, order: Order, rank: str, keep_sorted: bool = True) -> DataFrame:
     """All rows sorted by ``order``, which must be total, and numbered from 1 in ``rank``.
 
     The sort is spread over range partitions. A row's rank is its place in its partition plus the
     sizes of the partitions before it, so only one count per partition is fetched.
+
+    Without ``keep_sorted``, the rows get the same ranks but come in any order. They can then be
+    kept as columns meanwhile, which takes a fraction of a checkpoint's disk space.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {
-                "_partition": F.spark_partition_id(),
-                "_place": F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK),
-            }
-        )
+    placed = rows.orderBy(*order).withColumns(
+        {
+            "_partition": F.spark_partition_id(),
+            "_place": F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK),
+        }
     )
+    placed = materialize(placed) if keep_sorted else materialize_table(placed, compression="zstd")
     sizes = dict(placed.groupBy("_partition").count().collect())
     first_ranks = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1)
     first_rank = F.lit(list(first_ranks))[F.col("_partition")]

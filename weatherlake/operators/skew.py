@@ -128,6 +128,11 @@ def _salted(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     return dealt, copied, [*keys, SALT]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a count shows that fixed-width ``rows`` are few enough to be sent to every executor."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark fixed-width ``rows`` for broadcast if a count shows that they fit; else the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

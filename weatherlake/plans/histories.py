@@ -98,7 +98,7 @@ def _new_rows(store: Store, payloads: DataFrame, limits: Limits = PLAUSIBLE) ->
         FORECAST_HISTORY: forecasts.accepted.withColumn("item_id", F.lit(None)),
         PAYLOAD_QUARANTINE: refused.hint("rebalance"),
     }
-    return not_yet_stored(store, rows, fetches, "fetch_id")
+    return not_yet_stored(store, rows, fetches, "fetch_id", ids_first=True)
 
 
 def load_items(store: Store, items: DataFrame, batch: Batch | None = None, limits: Limits = PLAUSIBLE) -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.operators.ranking import Order, first_per_key, one_per_key
+from weatherlake.operators.skew import broadcast_if_small, fits_broadcast
 from weatherlake.schemas import Table
-from weatherlake.session import materialize
+from weatherlake.session import materialize, materialize_table
 from weatherlake.sources.store import Store
 
 # A delivery's ids are summed up in at most this many buckets, and those in at most so many ranges.
@@ -65,17 +66,33 @@ def with_archive(store: Store, table: Table) -> DataFrame:
 
 
 def not_yet_stored(
-    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str
+    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str, ids_first: bool = False
 ) -> dict[Table, DataFrame]:
-    """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet."""
+    """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet.
+
+    With ``ids_first``, a repeated delivery is recognised by its ids, so its rows are not shuffled only to be
+    dropped. That may read the candidates twice, and gains nothing if they are already shuffled by id.
+    """
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
     in_range = near_ids(delivery, id_column)
 
-    def held_ids(table: Table) -> DataFrame:
-        return with_archive(store, table).where(in_range).select(id_column).distinct()
+    def new_rows(table: Table, rows: DataFrame) -> DataFrame:
+        held = with_archive(store, table).where(in_range).select(id_column)
+        return _without_ids(rows, held, id_column) if ids_first else rows.join(held.distinct(), id_column, "left_anti")
+
+    return {table: new_rows(table, rows) for table, rows in candidates.items()}
+
 
-    return {table: rows.join(held_ids(table), id_column, "left_anti") for table, rows in candidates.items()}
+def _without_ids(rows: DataFrame, held: DataFrame, id_column: str) -> DataFrame:
+    """An anti join that shuffles whole ``rows`` only if both the ``held`` ids and the new ones are many."""
+    if fits_broadcast(held):
+        return rows.join(F.broadcast(held), id_column, "left_anti")
+    new = materialize_table(rows.select(id_column).distinct().join(held.distinct(), id_column, "left_anti"))
+    rows = rows.select(id_column, *rows.drop(id_column).columns)
+    if new.isEmpty():
+        return rows.limit(0)
+    return rows.join(broadcast_if_small(new), rows[id_column].eqNullSafe(new[id_column]), "left_semi")
 
 
 def first_seen(

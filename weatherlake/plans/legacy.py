@@ -2,6 +2,7 @@
 
 A dump is a folder with ``weather_current`` and ``weather_forecast``, each a file or a folder of files
 with a header. Text may be quoted, with quotes doubled. An empty field is null unless it is quoted.
+The files in a folder may be gzipped. Texts can hold line breaks, so a file is read by one task either way.
 """
 
 import uuid
@@ -54,19 +55,19 @@ def import_dump(spark: SparkSession, dump: str, root: str) -> Store:
     import can be repeated, and a store can take the dumps of only one database.
     """
     store = open_histories(spark, root)
-    current = _typed(spark, dump, DUMPED_CURRENT, CURRENT_HISTORY, parity=0)
-    forecast = _typed(spark, dump, DUMPED_FORECAST, FORECAST_HISTORY, parity=1)
+    current = _typed(spark, dump, DUMPED_CURRENT, CURRENT_HISTORY)
+    forecast = _typed(spark, dump, DUMPED_FORECAST, FORECAST_HISTORY)
     everything, accepted = current.unionByName(forecast, allowMissingColumns=True), F.col("reason").isNull()
     rows = {
         CURRENT_HISTORY: current.where(accepted),
         FORECAST_HISTORY: _in_fetches(forecast.where(accepted)),
         DUMP_QUARANTINE: everything.where(~accepted),
     }
-    store.append(not_yet_stored(store, rows, everything, "fetch_id"))
+    store.append(not_yet_stored(store, rows, everything, "fetch_id", ids_first=True))
     return store
 
 
-def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table, parity: int) -> DataFrame:
+def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table) -> DataFrame:
     """One table of the dump, parsed once, with the columns of its ``history`` and of the quarantine."""
     # Spark would read a quoted empty text as null too, unless null goes by a name that no text has.
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
@@ -77,14 +78,15 @@ def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table, parity
         typed["forecast_date"] = real_date(F.col("forecast_date"))
         reason = reason.when(typed["forecast_date"].isNull(), "bad_date")
     reason = reason.when(~has_required(*[name for name in history.required if name in dumped.types]), "missing_value")
-    added = {
-        "fetch_id": FIRST_IMPORTED_ID + 2 * F.col("id") + parity,
-        "item_id": F.lit(None).cast("bigint"),
-        "history": F.lit(history.name),
-        "reason": reason,
-        "content_json": F.when(reason.isNotNull(), F.to_json(F.struct(*dumped.columns))),
-    }
-    return materialize_table(rows.withColumns(added).withColumns(typed))
+    refusal = {"reason": reason, "content_json": F.when(reason.isNotNull(), F.to_json(F.struct(*dumped.columns)))}
+    parsed = materialize_table(rows.withColumns(refusal).withColumns(typed), compression="zstd")
+    return parsed.withColumns(_new_ids(history, F.col("id")) | {"history": F.lit(history.name)})
+
+
+def _new_ids(history: Table, old_id: Column) -> dict[str, Column]:
+    """These follow from the old id, so they are added last instead of being stored or shuffled beside it."""
+    parity = int(history == FORECAST_HISTORY)
+    return {"fetch_id": FIRST_IMPORTED_ID + 2 * old_id + parity, "item_id": F.lit(None).cast("bigint")}
 
 
 def _instant(text: Column) -> Column:
@@ -95,5 +97,5 @@ def _in_fetches(days: DataFrame) -> DataFrame:
     """Days of one city and run with consecutive ids came from one fetch, which is named after the first."""
     begins_fetch = ~F.col("previous.id").eqNullSafe(F.col("id") - 1)
     runs = Series.of(days, ["city", "fetched_at"], ["id"]).with_neighbours("id")
-    placed = runs.with_running(first=max_of(F.when(begins_fetch, F.struct("id", "fetch_id")))).rows
-    return placed.withColumns({"fetch_id": F.col("first.fetch_id"), "day_idx": F.col("id") - F.col("first.id")})
+    placed = runs.with_running(first=max_of(F.when(begins_fetch, F.col("id")))).rows
+    return placed.withColumns(_new_ids(FORECAST_HISTORY, F.col("first")) | {"day_idx": F.col("id") - F.col("first")})

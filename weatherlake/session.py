@@ -68,16 +68,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, which is removed when the application ends.
 
     That is slower to write and loses the row order, but Spark learns the true size and can choose
     a join strategy by it. Loops need it: a checkpoint keeps the old plan's estimates and
-    constraints, and those multiply with every pass.
+    constraints, and those multiply with every pass. ``compression`` overrides the session's codec.
     """
     spark = rows.sparkSession
     folder = f"{Folder(spark, shared_folder(spark)).make_temporary()}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
