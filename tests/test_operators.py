@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, rows_made, tuples
 from tests.conftest import settings_changed
 from weatherlake.operators import skew
 from weatherlake.operators.components import connected_components
@@ -189,6 +189,13 @@ def test_tally_within_equals_comparing_all_points(build, radius, sites_per_cell)
     assert sorted(tuples(actual)) == sorted((*key, count) for key, count in expected.items())
 
 
+def test_a_much_repeated_point_is_merged_also_in_cells_that_have_no_site(build):
+    rows = build.frame([(0.0, 0.0, 7)] * 100, x="double", y="double", value="int")
+    tally = tally_within(rows, [], ["x", "y"], "value", 1.0, sites_per_cell=4)
+    assert tuples(tally) == [(0, 0, 7, 100)]
+    assert rows_made(tally, "Join") < 100
+
+
 @pytest.mark.usefixtures("heavy_keys_split")
 def test_a_tally_of_only_the_middle_keeps_it_exact_in_far_fewer_rows(build):
     rng = random.Random(8)

@@ -69,6 +69,23 @@ def test_the_neighbour_median_leaves_out_the_reading_itself(build):
     assert sorted(checked) == [("A", 2, 15, True), ("B", 2, 30, True), ("C", 2, 25, False)]
 
 
+def test_neighbours_with_nulls_repeated_ids_and_either_zero(build):
+    rows = [(1, "A", 0.0, 10), (1, "A", 0.0, 10), (1, "B", -0.0, 20), (2, None, 0.1, 30), (3, None, 0.1, 60)]
+    rows += [(4, "no temperature", 0.1, None), (5, "no place", None, 60)]
+    timed = [dict(zip(["fetch_id", "city", "latitude", "temp_c"], row), longitude=5) for row in rows]
+    current = build.current(*timed, *[row | {"fetched_at": None} for row in timed])
+    checked = tuples(neighbour_temperature_check(current), "fetch_id", "city", "neighbours", "median_temp_c")
+    assert_same_rows(checked, [(1, "A", 3, 20), (1, "B", 3, 10), (2, None, 3, 10), (4, "no temperature", 3, 20)])
+    assert neighbour_temperature_check(current.limit(0)).isEmpty()
+
+
+def test_equal_readings_on_one_position_all_count_and_a_missing_one_counts_as_lowest(build):
+    temps = [None] * 4 + [10] * 38 + [20] * 40
+    place = {"latitude": 5, "longitude": 5}
+    current = build.current(*[{"city": f"c{n}", "temp_c": temp, **place} for n, temp in enumerate(temps)])
+    assert tuples(neighbour_temperature_check(current), "neighbours", "median_temp_c") == [(81, 10)] * 82
+
+
 def test_neighbour_medians_in_a_crowded_region_equal_comparing_all_cities(spark, tmp_path):
     rng = random.Random(5)
     cities = [

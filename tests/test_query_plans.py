@@ -12,6 +12,7 @@ from weatherlake.ingest.validation import check_observations
 from weatherlake.operators import skew
 from weatherlake.plans import histories, legacy, maintenance
 from weatherlake.plans.incremental import not_yet_stored, with_stored
+from weatherlake.quality.readings import neighbour_temperature_check
 from weatherlake.schemas import PAYLOADS
 from weatherlake.sources.store import Store
 from weatherlake.sources.tables import read_table
@@ -82,6 +83,17 @@ def test_the_charted_cities_are_pushed_down_to_the_forecast_scan(plan_of, name):
     assert "PushedFilters: [In(city, [" in plan_of(name)
 
 
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_the_neighbour_check_shuffles_once_by_cell_and_each_side_once_by_site(build, stored_frames):
+    cities = [{"city": f"c{n}", "latitude": 5 + n / 1000, "longitude": 5 if n < 80 else 50} for n in range(90)]
+    checked = neighbour_temperature_check(build.current(*cities))
+    assert len(checked.collect()) == 90
+    plans = [physical_plan(step).partition("== Initial Plan ==")[0] for step in [*stored_frames, checked]]
+    keys = re.findall(r"- Exchange hashpartitioning\((.*)", "\n".join(plans))
+    assert [sum(column in key for key in keys) for column in ("city", "bucket", "cell_x", "site")] == [1, 1, 1, 2]
+    assert len(keys) == 5
+
+
 def test_a_load_searches_the_history_only_within_its_own_ids(spark, awkward_tables, build, tmp_path):
     store, table = Store(spark, str(tmp_path)), histories.CURRENT_HISTORY
     histories.adopt_histories(store, awkward_tables)

Shuffle less in neighbour_temperature_check

Symptom: neighbour_temperature_check shuffled 785 MB for 21 MB of readings, because it dealt out the same points again and again.
Evidence: Sites and visits were shuffled by cell twice (198 MB each), sites were deduplicated three times (34 MB each), all cells were shuffled only to be counted (62 MB), and medians twice more on their way to the join (48 MB).
Fix: A point's visit to its own cell doubles as its site, sparse and dense cells share one shuffle, only busy buckets of cells are merged and counted exactly, and the medians share the join's shuffle. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 1102 s, shuffle 9.18 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 470 -> 319 MB; at 6 GB of input CPU 5552 -> 4958 s, shuffle 54.69 -> 21.11 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 1052 -> 863 s, shuffle 7.72 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -21,10 +21,13 @@ from weatherlake.session import materialize, materialize_table, parallelism
 SITES_PER_CELL = 32_768
 VISITORS_PER_SITE = 16
 
+# Cells are first counted together, in this many buckets per shuffle partition.
+BUCKETS_PER_PARTITION = 256
+
 # Within a task, groups of this many sites are compared with the visitors on their rim.
 SITES_PER_LEAF = 48
 
-# A cell with no more visits than this is not worth handing to Python.
+# A cell with no more distinct visits than this is not worth handing to Python.
 FEW_VISITS = 64
 
 # Each subdivision halves a cell's side this often, so finer cells nest exactly.
@@ -48,9 +51,10 @@ def tally_within(
     A site is a distinct combination of ``keys`` and ``axes``, and sees only points with its keys.
     Returns ``keys``, ``axes``, ``value`` and ``count``.
 
-    Equal points are counted once up front. Each then visits the grid cells around it. A cell's sites
-    and visitors are packed into one row of arrays, so no pair is ever shuffled. A cell too crowded
-    for that is subdivided first, and the visitors that reach all of a subcell merge into one count per value.
+    Each point visits the grid cells around it, and is also a site in its own. A cell's sites and visitors
+    are packed into one row of arrays, so no pair is ever shuffled. Where a cell may be too crowded for
+    that, equal points are merged first. If it still is, it is subdivided, and the visitors that reach all
+    of a subcell merge into one count per value. ``points`` are read more than once, so materialize costly ones.
 
     For a median, pass ``middle_only``. Each site's middle two or three values stay exact, but the rest
     may be counted as minus or plus infinity, which leaves a site at most ``FEW_VISITS`` rows.
@@ -58,13 +62,17 @@ def tally_within(
     if radius <= 0:
         raise ValueError("the radius must be positive")
     search = _Search(list(keys), list(axes), value, radius, middle_only)
-    entries = materialize(points.groupBy(*keys, *axes, value).count())
     side = 4.0 * radius
-    sites = with_own_cell(entries.select(*keys, *axes).distinct(), axes, side)
-    visits = with_cells_between(entries, box_around(axes, radius), side)
-    visits = visits.select(*search.cell, F.struct(*axes).alias("point"), value, "count")
-
-    found = []
+    visits = search.first_visits(points, side)
+    busy = materialize_table(visits.groupBy("bucket").count().where(F.col("count") > sites_per_cell))
+    if busy.isEmpty():
+        return search.compare_unmerged(visits)
+    found = [search.compare_unmerged(visits.join(busy, "bucket", "left_anti"))]
+
+    visits = visits.join(busy, "bucket", "left_semi")
+    entries = materialize(visits.groupBy(*search.cell, *axes, value, "is_site").count())
+    sites = materialize_table(entries.where("is_site").select(*search.cell, *axes).distinct())
+    visits = entries.select(*search.cell, F.struct(*axes).alias("point"), value, "count")
     for _ in range(DEEPEST_LEVEL):
         crowded = materialize_table(search.crowded(sites, visits, sites_per_cell))
         if crowded.isEmpty():
@@ -94,6 +102,20 @@ class _Search:
     def cell(self) -> list[str]:
         return [*self.keys, *cell_columns(self.axes)]
 
+    def first_visits(self, points: DataFrame, side: float) -> DataFrame:
+        """One row per point and cell in its reach, with the cell's ``bucket`` and whether the point ``is_site`` there.
+
+        A cell cannot hold more than its bucket, so the counts of a few buckets clear most cells of being crowded.
+        """
+        points = points.select(*self.keys, *self.axes, self.value)
+        # Adding zero turns -0.0 into 0.0. A set of sites would keep the two apart.
+        points = points.withColumns({name: F.col(name) + 0.0 for name, kind in points.dtypes if kind == "double"})
+        indices = F.struct(*cell_columns(self.axes))
+        at_home = with_own_cell(points, self.axes, side).withColumn("home", indices)
+        bucket = F.pmod(F.xxhash64(*self.cell), BUCKETS_PER_PARTITION * parallelism(points.sparkSession))
+        visits = with_cells_between(at_home, box_around(self.axes, self.radius), side)
+        return visits.withColumns({"is_site": indices == F.col("home"), "bucket": bucket})
+
     def crowded(self, sites: DataFrame, visits: DataFrame, sites_per_cell: int) -> DataFrame:
         """The cells that have sites and are too large to be packed."""
         rim = visits.where(F.col("point").isNotNull()).select(*self.cell, F.lit(False).alias("is_site"))
@@ -102,27 +124,40 @@ class _Search:
         cells = rim.union(sites.select(*self.cell, F.lit(True))).groupBy(self.cell)
         return cells.agg(too_large.alias("too_large")).where("too_large")
 
+    def compare_unmerged(self, visits: DataFrame) -> DataFrame:
+        """The tallies of the sites among ``first_visits``, which need no rows of their own."""
+        site = F.when(F.col("is_site"), F.struct(*self.axes))
+        visit = F.struct(self.value, F.lit(1).cast("bigint").alias("count"), *self.axes)
+        rows = self._dealt_out(visits.select(*self.cell, *self.axes, self.value, "is_site"))
+        return self._tally(rows.select(*self.cell, site.alias("site"), visit.alias("visit")))
+
     def compare(self, sites: DataFrame, visits: DataFrame) -> DataFrame:
         """The tallies of ``sites`` from the visitors of their cells."""
+        sites = sites.select(*self.cell, F.struct(*self.axes).alias("site"))
+        visits = visits.select(*self.cell, F.struct(self.value, "count", "point.*").alias("visit"))
+        return self._tally(self._dealt_out(sites.unionByName(visits, allowMissingColumns=True)))
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        # Spark would size the tasks by their bytes, which say little about the work.
+        return rows.repartition(parallelism(rows.sparkSession), *self.cell)
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        """Pack ``rows``, each of which has a ``site``, a ``visit`` or both, and tally every cell."""
         keys, axes, value, radius, middle_only = self.keys, self.axes, self.value, self.radius, self.middle_only
 
         def tally_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells in batches:
                 yield _tally_cells(cells, keys, axes, value, radius, middle_only)
 
-        rows = sites.select(*self.cell, F.struct(*axes).alias("site")).unionByName(
-            visits.select(*self.cell, F.struct(value, "count", "point.*").alias("visit")), allowMissingColumns=True
-        )
-        # Spark would size the tasks by their bytes, which say little about the work.
         packed = (
-            rows.repartition(parallelism(sites.sparkSession), *self.cell)
-            .groupBy(self.cell)
-            .agg(F.collect_list("site").alias("sites"), F.sort_array(F.collect_list("visit")).alias("visits"))
+            rows.groupBy(self.cell)
+            .agg(F.collect_set("site").alias("sites"), F.sort_array(F.collect_list("visit")).alias("visits"))
             .where(F.size("sites") > 0)
         )
-        kinds = dict(visits.dtypes) | dict(sites.dtypes)
+        kinds = dict(rows.select(*keys, "visit.*").dtypes)
         schema = ", ".join(f"{name} {kinds[name]}" for name in [*keys, *axes, value, "count"])
-        sparse = F.size("visits") <= FEW_VISITS
+        distinct = F.filter("visits", lambda visit, place: ~visit.eqNullSafe(F.get("visits", place - 1)))
+        sparse = (F.size("visits") <= FEW_VISITS) | (F.size(distinct) <= FEW_VISITS)
         return self._tally_sparse(packed.where(sparse)).union(packed.where(~sparse).mapInArrow(tally_cells, schema))
 
     def _tally_sparse(self, packed: DataFrame) -> DataFrame:

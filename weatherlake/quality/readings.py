@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlake.functions.geo import chord_km, is_placed, position_km
@@ -91,35 +91,44 @@ def neighbour_temperature_check(
     Only a city's first placed answer in a run takes part. The median comes from temperature
     counts per site, so cities that share a position share the work.
     """
-    placed = current.where(is_placed()).select("city", *TIME_ORDER, "latitude", "longitude", "temp_c")
+    takes_part = is_placed() & F.col("fetched_at").isNotNull()
+    placed = current.where(takes_part).select("city", *TIME_ORDER, "latitude", "longitude", "temp_c")
     position = position_km(F.col("latitude"), F.col("longitude"))
     readings = materialize(
         first_per_key(placed, ["city", "fetched_at"], ["fetch_id"]).withColumns(position).drop("latitude", "longitude")
     )
-    site = ["fetched_at", *position]
     around = tally_within(readings, ["fetched_at"], list(position), "temp_c", chord_km(radius_km), middle_only=True)
 
+    # Sparse and dense cells are tallied from one shuffle. A join on the bare columns would push
+    # its null filter down to the sparse ones alone, and each kind would then need its own.
+    site = F.struct("fetched_at", *position).alias("site")
+    # The windows and the join share a shuffle too. Grouping by coordinates in between would take two more.
+    whole_site = Window.partitionBy("site")
+
     # The counts include the reading itself. Once it is taken out, a position holds the value
     # that was there if that is below the reading's own, and otherwise the one after.
     def with_successor(middle: Column) -> Column:
-        return F.struct(value_at("temp_c", middle).alias("there"), value_at("temp_c", middle + 1).alias("after"))
+        there, after = (value_at("temp_c", place).over(whole_site) for place in (middle, middle + 1))
+        return F.struct(there.alias("there"), after.alias("after"))
 
     def without_own(pair: Column) -> Column:
         return F.when(pair["there"] < F.col("temp_c"), pair["there"]).otherwise(pair["after"])
 
     neighbours = F.col("total") - 1
     middles = (
-        with_positions(around, site, "temp_c", most_values=FEW_VISITS)
+        with_positions(around.select(site, "temp_c", "count"), ["site"], "temp_c", most_values=FEW_VISITS)
         .where(neighbours >= max(min_neighbours, 1))
-        .groupBy(site)
-        .agg(
-            F.max(neighbours).alias("neighbours"),
+        .select(
+            "site",
+            "below",
+            neighbours.alias("neighbours"),
             with_successor(F.floor((neighbours - 1) / 2)).alias("lower"),
             with_successor(F.floor(neighbours / 2)).alias("upper"),
         )
+        .where(F.col("below") == 0)
     )
     median = (without_own(F.col("lower")) + without_own(F.col("upper"))) / 2
-    return salted_join(readings, middles, site).select(
+    return salted_join(readings.select(site, "fetch_id", "city", "temp_c"), middles, ["site"]).select(
         "fetch_id",
         "city",
         "temp_c",
