@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import body, hour, june
-from tests.comparing import records, tuples
+from tests.comparing import assert_same_rows, records, rows_made, tuples
+from weatherlake.ingest.manifests import MOST_REQUESTS_PER_RUN
 from weatherlake.plans import archive, documents, histories, legacy, retries
 from weatherlake.plans.histories import CURRENT_HISTORY, FORECAST_HISTORY
 from weatherlake.plans.incremental import archive_of
@@ -40,6 +41,31 @@ def test_an_attempt_that_has_not_landed_is_listed_again_under_the_same_id(store,
     assert tuples(retries.retry_outcomes(store, failed), "outcome") == [("pending",)]
 
 
+def answer_all(work_list):
+    return work_list.withColumns({"error": F.lit(None).cast("string"), "body": F.lit(body())})
+
+
+def test_retrying_reads_answered_payloads_only_once_after_their_load(store, build, stored_frames, tmp_path):
+    landing, requests = str(tmp_path / "landing"), str(tmp_path / "requests")
+    write_landed(build.payloads({"error": "timeout"}, *[{}] * 199), f"{landing}/run")
+    outcomes = retries.ingest_with_retries(store, landing, requests, answer_all)
+    assert tuples(outcomes, "fetch_id", "outcome") == [(1, "stored")]
+    read = [rows_made(step, "Scan json") + rows_made(step, "Scan parquet") for step in stored_frames]
+    assert [rows for rows in read if rows > 10] == [200, 200]
+
+
+def test_retries_with_nulls_and_copies_get_ids_above_those_of_answered_requests(store, build):
+    assert retries.issue_retries(store, build.payloads()).isEmpty()
+    highest = MOST_REQUESTS_PER_RUN + 7
+    unnamed = {"fetch_id": 1, "city": None, "url": None, "fetched_at": None, "error": ""}
+    unequal_copies = [{"fetch_id": 2}, {"fetch_id": 2, "error": "timeout"}]
+    payloads = build.payloads(unnamed, unnamed, *unequal_copies, {"fetch_id": None}, {"fetch_id": highest})
+    work_list = tuples(retries.issue_retries(store, payloads), "fetch_id", "request_id", "city")
+    assert_same_rows(work_list, [(highest + 1, 1, None), (highest + 2, 2, "A")])
+    answered = payloads.union(build.payloads({"fetch_id": highest + 2}))
+    assert tuples(retries.issue_retries(store, answered), "fetch_id") == [(highest + 1,)]
+
+
 def test_archiving_spares_what_reports_show_and_a_redelivery_does_not_bring_rows_back(store, build):
     payloads = build.payloads({}, {"fetched_at": hour(6)}, {"fetched_at": hour(48)}, {"city": "silent since"})
     for _ in range(2):

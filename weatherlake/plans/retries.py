@@ -7,7 +7,7 @@ its own. The store remembers them, which makes issuing safe to repeat.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import or_default
@@ -30,26 +30,41 @@ RETRIES = Table("retries", PAYLOADS.types_of(*REQUEST)).with_columns(request_id=
 GAVE_UP, PENDING = "gave_up", "pending"
 
 
-def issue_retries(store: Store, payloads: DataFrame, max_retries: int = 3) -> DataFrame:
+def issue_retries(store: Store, payloads: DataFrame, max_retries: int = 3, highest_id: int | None = None) -> DataFrame:
     """Record a new attempt for each request whose last one failed in a passing way, and return the work list.
 
     ``payloads`` is all that has landed, earlier attempts included. The list has every recorded
     attempt that is not among them. An attempt keeps its request's city, URL and ``fetched_at``.
+
+    If ``payloads`` are already cut down to a table of the failures and attempts, pass the ``highest_id``
+    from before that cut. New ids lie above it too.
     """
-    landed = materialize_table(payloads.select(*REQUEST, "error"))
+    if highest_id is None:
+        payloads, highest_id = _failures_and_attempts(store, payloads)
     issued = store.read(RETRIES)
-    failed = once_per_fetch(landed.where(is_retryable(F.col("error"))))
+    failed = once_per_fetch(payloads.where(is_retryable(F.col("error"))))
+    counted = Observation()
     due = materialize_table(
         failed.join(issued.select("fetch_id", "request_id", "retry"), "fetch_id", "left")
         .withColumns({"request_id": F.coalesce("request_id", "fetch_id"), "retry": or_default(F.col("retry"), 0) + 1})
         .where(F.col("retry") <= max_retries)
         .join(issued, ["request_id", "retry"], "anti")
+        .observe(counted, F.count("*").alias("attempts"))
     )
-    if attempts := due.count():
-        (highest_id,) = landed.select("fetch_id").union(issued.select("fetch_id")).agg(F.max("fetch_id")).first()
+    if attempts := counted.get["attempts"]:
+        taken = payloads.select("fetch_id").union(issued.select("fetch_id"))
+        (highest_id,) = taken.agg(F.greatest(F.max("fetch_id"), F.lit(highest_id))).first()
         new_id = F.col("rank") + (first_retry_id(highest_id, attempts) - 1)
         store.append({RETRIES: global_rank(due, ["request_id", "retry"], "rank").withColumn("fetch_id", new_id)})
-    return store.read(RETRIES).join(landed, "fetch_id", "anti")
+    return store.read(RETRIES).join(payloads, "fetch_id", "anti")
+
+
+def _failures_and_attempts(store: Store, payloads: DataFrame) -> tuple[DataFrame, int | None]:
+    """From one pass: the payloads that are retryable or may be attempts, without bodies, and the highest id of all."""
+    seen = Observation()
+    rows = payloads.select(*REQUEST, "error").observe(seen, F.max("fetch_id").alias("highest_id"))
+    kept = materialize_table(rows.where(is_retryable(F.col("error")) | near_ids(store.read(RETRIES), "fetch_id")))
+    return kept, seen.get["highest_id"]
 
 
 def ingest_with_retries(
@@ -61,15 +76,15 @@ def ingest_with_retries(
     Each list is kept under ``requests``, and its answers land beside the failures.
     """
     load_payloads(store, read_landed(store.spark, landing, PAYLOADS))
-    landed = materialize_table(read_landed(store.spark, landing, PAYLOADS).drop("body"))
-    while not (work_list := issue_retries(store, landed, max_retries)).isEmpty():
+    landed, highest_id = _failures_and_attempts(store, read_landed(store.spark, landing, PAYLOADS))
+    while not (work_list := materialize_table(issue_retries(store, landed, max_retries, highest_id))).isEmpty():
         name = f"retries-{uuid.uuid4().hex}"
         answers = fetch(write_landed(work_list, f"{requests}/{name}"))
         attempts = write_landed(answers.select(PAYLOADS.columns), f"{landing}/{name}")
         if attempts.isEmpty():
             raise RuntimeError(f"the fetcher returned nothing for {requests}/{name}")
         load_payloads(store, attempts)
-        landed = landed.unionByName(attempts.drop("body"))
+        landed = landed.unionByName(materialize_table(attempts.drop("body")))
     return retry_outcomes(store, landed)
 
 
