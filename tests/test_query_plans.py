@@ -145,6 +145,14 @@ def test_a_repeated_import_shuffles_no_readings_and_a_longer_dump_adds_its_new_r
     assert days == [(f"C{n}", day) for n in range(6) for day in (0, 1)]
 
 
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_a_scan_that_is_too_large_to_broadcast_is_not_read_to_its_end(spark):
+    fits = [skew.fits_broadcast(spark.range(rows), stop_early=True) for rows in (0, 3, 4)]
+    assert fits == [True, True, False]
+    unreadable_tail = spark.range(0, 100, 1, 10).where("assert_true(id < 10) IS NULL")
+    assert not skew.fits_broadcast(unreadable_tail, stop_early=True)
+
+
 def test_a_refresh_reads_only_the_folders_of_the_days_that_it_touches(spark, build, tmp_path):
     store, table = Store(spark, str(tmp_path)), maintenance.DAILY_SUMMARY
     maintenance.start_daily_summary(store, build.current({}))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import body, hour, june
 from tests.comparing import assert_same_rows, records, rows_made, tuples
 from weatherlake.ingest.manifests import MOST_REQUESTS_PER_RUN
-from weatherlake.plans import archive, documents, histories, legacy, retries
+from weatherlake.plans import archive, documents, histories, incremental, legacy, retries
 from weatherlake.plans.histories import CURRENT_HISTORY, FORECAST_HISTORY
 from weatherlake.plans.incremental import archive_of
 from weatherlake.sources.landing import write_landed
@@ -100,6 +100,43 @@ def test_a_dump_keeps_its_texts_and_order_and_its_unreadable_rows_are_set_aside(
     assert sorted(refused) == [(3, "bad_time"), (4, "missing_value"), (5, "bad_date")]
 
 
+def import_rows(spark, folder, observations, days):
+    """Import a dump made up for the test. Each of its rows is given as an id and a city."""
+    at = "2024-06-01T00:00:00+00:00"
+    current = [f"{number},{city},,,,20,,,,,,,,,{at}" for number, city in observations]
+    forecast = [f"{number},{city},2024-06-01,,,,,,,,{at}" for number, city in days]
+    for table, lines in {legacy.DUMPED_CURRENT: current, legacy.DUMPED_FORECAST: forecast}.items():
+        (folder / table.name).write_text("\n".join([",".join(table.columns), *lines]))
+    store = legacy.import_dump(spark, str(folder), str(folder / "store"))
+    return [store.read(table).count() for table in (CURRENT_HISTORY, FORECAST_HISTORY, legacy.DUMP_QUARANTINE)]
+
+
+@pytest.mark.parametrize(("last_id", "searched"), [(3, False), (10**12, True)])
+def test_a_dump_is_searched_for_its_ids_only_if_they_have_wide_gaps(spark, tmp_path, monkeypatch, last_id, searched):
+    scheduler, near_ids, jobs = spark.sparkContext._jsc.sc().dagScheduler(), incremental.near_ids, []
+
+    def counting_jobs(*args):
+        before = scheduler.numTotalJobs()
+        in_range = near_ids(*args)
+        jobs.append(scheduler.numTotalJobs() - before)
+        return in_range
+
+    monkeypatch.setattr(incremental, "near_ids", counting_jobs)
+    for _ in range(2):
+        assert import_rows(spark, tmp_path, [(1, "A"), (last_id, "B")], [(900, "A"), (901, "A")]) == [2, 2, 0]
+    assert [count > 0 for count in jobs] == [searched]
+
+
+def test_dumps_with_no_rows_null_cities_and_repeated_or_missing_ids(spark, tmp_path):
+    assert import_rows(spark, tmp_path, [], []) == [0, 0, 0]
+    rows = [(1, "A"), (1, "A"), (2, "A"), (3, "")]
+    assert import_rows(spark, tmp_path, rows, []) == [3, 0, 1]
+    for _ in range(2):
+        assert import_rows(spark, tmp_path, [(0, "B"), *rows], rows) == [4, 3, 2]
+    with pytest.raises(Exception, match="fetch_id must not be null"):
+        import_rows(spark, tmp_path, [*rows, ("", "A")], rows)
+
+
 def test_a_new_export_replaces_the_documents_and_their_lines_are_in_date_order(spark, build, tmp_path):
     dates = [june(2), june(1), june(2)]
     forecast = build.forecast(*[{"city": "B", "forecast_date": day, "avg_temp_c": n} for n, day in enumerate(dates)])

@@ -128,8 +128,13 @@ def _salted(large: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     return dealt, copied, [*keys, SALT]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a count shows that fixed-width ``rows`` are few enough to be sent to every executor."""
+def fits_broadcast(rows: DataFrame, stop_early: bool = False) -> bool:
+    """Whether a count shows that fixed-width ``rows`` are few enough to be sent to every executor.
+
+    For a scan that may be far too large, pass ``stop_early``. It then ends once it has found one row too many.
+    """
+    if stop_early:
+        return not rows.select().offset(BROADCAST_ROWS).take(1)
     return rows.count() <= BROADCAST_ROWS
 
 

@@ -1,6 +1,6 @@
 """Bring stored tables up to date from a delivery, writing only what it changes."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import chain, count, pairwise
@@ -22,14 +22,20 @@ MOST_ID_RANGES = 16
 # Ids that differ in no more than these low bits are too close for file statistics to tell apart.
 ID_BUCKET_BITS = 6
 
+# A lowest and a highest id.
+Span = tuple[int, int]
 
-def near_ids(delivery: DataFrame, id_column: str) -> Column:
+
+def near_ids(delivery: DataFrame, id_column: str, spans: Sequence[Span] = ()) -> Column:
     """A filter of a few ranges that hold all of a delivery's ids and leave out the widest gaps between them.
 
     Ids rise with arrival, so with it a scan skips nearly all of a long history by file statistics,
-    even if the delivery has some old rows.
+    even if the delivery has some old rows. Where such ranges are already known, pass them as ``spans``,
+    and the delivery is not read.
     """
     ids = F.col(id_column)
+    if spans:
+        return reduce(or_, [ids.between(*span) for span in spans])
     for bits in count(ID_BUCKET_BITS, 8):
         ends = delivery.where(ids.isNotNull()).groupBy(F.shiftright(ids, min(bits, 63))).agg(F.min(ids), F.max(ids))
         buckets = sorted(ends.limit(MOST_ID_BUCKETS + 1).collect())
@@ -66,16 +72,22 @@ def with_archive(store: Store, table: Table) -> DataFrame:
 
 
 def not_yet_stored(
-    store: Store, candidates: Mapping[Table, DataFrame], delivery: DataFrame, id_column: str, ids_first: bool = False
+    store: Store,
+    candidates: Mapping[Table, DataFrame],
+    delivery: DataFrame,
+    id_column: str,
+    ids_first: bool = False,
+    spans: Sequence[Span] = (),
 ) -> dict[Table, DataFrame]:
     """For each table, the candidates from ``delivery`` whose ``id_column`` neither it nor its archive holds yet.
 
     With ``ids_first``, a repeated delivery is recognised by its ids, so its rows are not shuffled only to be
     dropped. That may read the candidates twice, and gains nothing if they are already shuffled by id.
+    ``spans`` are as for ``near_ids``.
     """
     if not any(store.loads(table) for table in candidates):
         return dict(candidates)
-    in_range = near_ids(delivery, id_column)
+    in_range = near_ids(delivery, id_column, spans)
 
     def new_rows(table: Table, rows: DataFrame) -> DataFrame:
         held = with_archive(store, table).where(in_range).select(id_column)
@@ -86,7 +98,7 @@ def not_yet_stored(
 
 def _without_ids(rows: DataFrame, held: DataFrame, id_column: str) -> DataFrame:
     """An anti join that shuffles whole ``rows`` only if both the ``held`` ids and the new ones are many."""
-    if fits_broadcast(held):
+    if fits_broadcast(held, stop_early=True):
         return rows.join(F.broadcast(held), id_column, "left_anti")
     new = materialize_table(rows.select(id_column).distinct().join(held.distinct(), id_column, "left_anti"))
     rows = rows.select(id_column, *rows.drop(id_column).columns)

@@ -7,14 +7,14 @@ The files in a folder may be gzipped. Texts can hold line breaks, so a file is r
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.functions.coercion import real_date
 from weatherlake.ingest.validation import has_required
 from weatherlake.operators.series import Series, max_of
 from weatherlake.plans.histories import CURRENT_HISTORY, FORECAST_HISTORY, open_histories
-from weatherlake.plans.incremental import not_yet_stored
+from weatherlake.plans.incremental import Span, not_yet_stored
 from weatherlake.schemas import FORECAST_FIELDS, OBSERVATION_FIELDS, Table
 from weatherlake.session import materialize_table
 from weatherlake.sources.store import Store
@@ -55,20 +55,24 @@ def import_dump(spark: SparkSession, dump: str, root: str) -> Store:
     import can be repeated, and a store can take the dumps of only one database.
     """
     store = open_histories(spark, root)
-    current = _typed(spark, dump, DUMPED_CURRENT, CURRENT_HISTORY)
-    forecast = _typed(spark, dump, DUMPED_FORECAST, FORECAST_HISTORY)
+    current, current_ids = _typed(spark, dump, DUMPED_CURRENT, CURRENT_HISTORY)
+    forecast, forecast_ids = _typed(spark, dump, DUMPED_FORECAST, FORECAST_HISTORY)
     everything, accepted = current.unionByName(forecast, allowMissingColumns=True), F.col("reason").isNull()
     rows = {
         CURRENT_HISTORY: current.where(accepted),
         FORECAST_HISTORY: _in_fetches(forecast.where(accepted)),
         DUMP_QUARANTINE: everything.where(~accepted),
     }
-    store.append(not_yet_stored(store, rows, everything, "fetch_id", ids_first=True))
+    spans = _filled_spans(current_ids, forecast_ids)
+    store.append(not_yet_stored(store, rows, everything, "fetch_id", ids_first=True, spans=spans))
     return store
 
 
-def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table) -> DataFrame:
-    """One table of the dump, parsed once, with the columns of its ``history`` and of the quarantine."""
+def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table) -> tuple[DataFrame, dict[str, int]]:
+    """One table of the dump, parsed once, with the columns of its ``history`` and of the quarantine.
+
+    The same pass gives the ``count`` of its new ids, and the ``lowest`` and ``highest``.
+    """
     # Spark would read a quoted empty text as null too, unless null goes by a name that no text has.
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     rows = reader.schema(dumped.ddl).csv(f"{dump}/{dumped.name}")
@@ -79,8 +83,22 @@ def _typed(spark: SparkSession, dump: str, dumped: Table, history: Table) -> Dat
         reason = reason.when(typed["forecast_date"].isNull(), "bad_date")
     reason = reason.when(~has_required(*[name for name in history.required if name in dumped.types]), "missing_value")
     refusal = {"reason": reason, "content_json": F.when(reason.isNotNull(), F.to_json(F.struct(*dumped.columns)))}
-    parsed = materialize_table(rows.withColumns(refusal).withColumns(typed), compression="zstd")
-    return parsed.withColumns(_new_ids(history, F.col("id")) | {"history": F.lit(history.name)})
+    new_ids, seen = _new_ids(history, F.col("id")), Observation()
+    fetch_id = new_ids["fetch_id"]
+    figures = F.count(fetch_id).alias("count"), F.min(fetch_id).alias("lowest"), F.max(fetch_id).alias("highest")
+    parsed = materialize_table(rows.withColumns(refusal).withColumns(typed).observe(seen, *figures), compression="zstd")
+    return parsed.withColumns(new_ids | {"history": F.lit(history.name)}), seen.get
+
+
+def _filled_spans(*tables: dict[str, int]) -> list[Span]:
+    """The span of each table's new ids, or none if one has gaps that are worth a search.
+
+    A table takes every second id, so it fills half of its span if it has one id in four.
+    """
+    numbered = [ids for ids in tables if ids["count"]]
+    if any(ids["highest"] - ids["lowest"] > 4 * ids["count"] for ids in numbered):
+        return []
+    return [(ids["lowest"], ids["highest"]) for ids in numbered]
 
 
 def _new_ids(history: Table, old_id: Column) -> dict[str, Column]:
